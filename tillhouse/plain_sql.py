@@ -1,15 +1,15 @@
 """The models restated in plain SQL for DuckDB, against which the tests compare Spark's results.
 
 Each package keeps one file per result in its ``sql`` folder. The files say what a result is in the most direct
-way, with no thought for scale, and read each other's results by name.
+way, with no thought for scale, for the default run date. They read each other's results by name.
+
+DuckDB divides in floating point, so the files cast a quotient to nine places before rounding it. That lets an
+exact half round as a half.
 """
 
 import re
 from pathlib import Path
 
-# DuckDB divides decimals in floating point, so the files write ``rounded(numerator; denominator; places)``,
-# which is spelled out here in integers: the quotient rounded half away from zero, null for a zero denominator.
-ROUNDED = re.compile(r"rounded\(([^;]+);([^;]+);\s*(\d)\s*\)")
 READS = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
@@ -17,7 +17,7 @@ def load_plain_sql(*more_folders: Path) -> dict[str, str]:
     """A self-contained statement over the raw tables for each SQL file in the library and the given folders."""
     folders = [Path(__file__).parent, *more_folders]
     texts = {file.stem: file.read_text(encoding="utf-8") for folder in folders for file in folder.rglob("*.sql")}
-    return {name: ROUNDED.sub(_in_integers, _with_inputs(name, texts)) for name in texts}
+    return {name: _with_inputs(name, texts) for name in texts}
 
 
 def _with_inputs(name: str, texts: dict[str, str]) -> str:
@@ -27,13 +27,5 @@ def _with_inputs(name: str, texts: dict[str, str]) -> str:
 
 def _steps(name: str, texts: dict[str, str]) -> list[str]:
     """The files that a file needs, each after those it reads, and then the file itself."""
-    inputs = [each for each in READS.findall(texts[name]) if each in texts]
-    return list(dict.fromkeys([*(step for each in dict.fromkeys(inputs) for step in _steps(each, texts)), name]))
-
-
-def _in_integers(call: re.Match) -> str:
-    top, bottom = (f"CAST(CAST({part.strip()} AS DECIMAL(30, 6)) * 1000000 AS HUGEINT)" for part in call.group(1, 2))
-    places = int(call[3])
-    units = f"(2 * abs({top}) * {10**places} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
-    signed = f"CAST(sign({top}) * sign({bottom}) * ({units}) AS DECIMAL(30, 0))"
-    return f"CAST({signed} * {10**-places:.{places}f} AS DECIMAL(18, {places}))"
+    inputs = dict.fromkeys(each for each in READS.findall(texts[name]) if each in texts)
+    return list(dict.fromkeys([*(step for each in inputs for step in _steps(each, texts)), name]))

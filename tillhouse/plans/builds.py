@@ -3,7 +3,7 @@
 Each table is replaced all at once, so a build that was stopped is finished by simply running it again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -13,15 +13,15 @@ from tillhouse.plans.models import MODELS, layer_of, with_upstream
 from tillhouse.plans.shop import Shop
 from tillhouse.quality import declared
 from tillhouse.quality.profile import profile_columns
-from tillhouse.quality.suite import CHECK_KEY, Check, measure_and_check, run_checks
+from tillhouse.quality.suite import CHECK_KEY, measure_and_check, run_checks
 from tillhouse.run import Run
 from tillhouse.session import side_by_side
 from tillhouse.sources.csv_files import seed
 from tillhouse.sources.schemas import SHOP_SOURCES
-from tillhouse.sources.warehouse import AUDIT
+from tillhouse.sources.warehouse import AUDIT, RAW
 
 # The shop's core models, each with the column whose sum serves as its control total.
-SHOP_MODELS = {
+CORE_MODELS = {
     "stg_customers": "customer_lifetime_value",
     "stg_orders": "total_amount",
     "stg_order_items": "line_total_after_discount",
@@ -33,20 +33,25 @@ SHOP_MODELS = {
     "rpt_customer_metrics": "total_revenue",
     "rpt_product_performance": "net_revenue",
 }
-CATEGORY_MODELS = ("stg_categories", "dim_categories", "rpt_sales_by_category")
-REVIEW_MODELS = ("stg_reviews", "fct_reviews", "rpt_product_ratings", "rpt_customer_review_activity")
-INVENTORY_MODELS = (
-    "stg_suppliers",
-    "stg_product_suppliers",
-    "stg_inventory_transactions",
-    "stg_inventory_snapshots",
-    "dim_suppliers",
-    "fct_inventory_movements",
-    "dim_inventory_history",
-    "rpt_inventory_health",
-    "rpt_supplier_performance",
-    "rpt_inventory_anomalies",
-)
+
+# The relations on which the build of each subject area reports.
+AREAS = {
+    "shop": (*SHOP_SOURCES, *CORE_MODELS),
+    "categories": ("stg_categories", "dim_categories", "rpt_sales_by_category"),
+    "reviews": ("stg_reviews", "fct_reviews", "rpt_product_ratings", "rpt_customer_review_activity"),
+    "inventory": (
+        "stg_suppliers",
+        "stg_product_suppliers",
+        "stg_inventory_transactions",
+        "stg_inventory_snapshots",
+        "dim_suppliers",
+        "fct_inventory_movements",
+        "dim_inventory_history",
+        "rpt_inventory_health",
+        "rpt_supplier_performance",
+        "rpt_inventory_anomalies",
+    ),
+}
 
 
 def seed_raw_tables(
@@ -63,16 +68,14 @@ def run_models(shop: Shop, layer: str | None = None, model: str | None = None) -
 
     Returns a row per published model, measured by reading it back. Only core models have a control total.
     """
-    if model and model not in MODELS:
-        raise ValueError(f"there is no model {model}")
-    candidates = [name for name in with_upstream([model]) if name in MODELS] if model else list(SHOP_MODELS)
-    names = [name for name in candidates if layer in (None, layer_of(name))]
+    candidates = with_upstream([model]) if model else CORE_MODELS
+    names = [name for name in candidates if name in MODELS and layer in (None, layer_of(name))]
     if not names:
-        raise ValueError(f"none of the chosen models is in layer {layer}")
+        raise ValueError(f"no model matches layer={layer} and model={model}")
 
     def publish_and_measure(name: str) -> DataFrame:
         shop.publish(name, after=names)
-        total = money_or_zero(f"sum({SHOP_MODELS[name]})") if name in SHOP_MODELS else money("NULL")
+        total = money_or_zero(f"sum({CORE_MODELS[name]})") if name in CORE_MODELS else money("NULL")
         return shop.read(name).selectExpr(
             f"{literal(name)} AS model_name",
             f"{literal(layer_of(name))} AS layer",
@@ -86,46 +89,54 @@ def run_models(shop: Shop, layer: str | None = None, model: str | None = None) -
 
 def check_tables(shop: Shop, layer: str | None = None, table: str | None = None) -> DataFrame:
     """Run the checks on the shop's sources and core models, those on one layer, or those on any one table."""
-    candidates = declared.all_checks(shop.run.as_of) if table else declared.SHOP_CHECKS
-    checks = [each for each in candidates if table in (None, each.table) and layer in (None, layer_of(each.table))]
+    tables = [name for name in ([table] if table else AREAS["shop"]) if layer in (None, layer_of(name))]
+    checks = [check for check in declared.all_checks(shop.run.as_of) if check.table in tables]
     if not checks:
-        raise ValueError(f"no checks are declared for {table or layer}")
+        raise ValueError(f"no checks match layer={layer} and table={table}")
     return run_checks(shop.read, checks)
 
 
-def build(
-    shop: Shop, title: str, names: Sequence[str], checks: Sequence[Check], incremental: bool = False
-) -> DataFrame:
-    """Publish models with everything upstream, and run each one's checks as soon as it is there.
+def medallion_build(spark: SparkSession, csv_dir: str, run: Run = Run()) -> DataFrame:
+    """The whole shop: load the five CSV sources, publish the core models and run all their checks."""
+    return build_area(Shop(spark, run=run), "shop", csv_dir)
+
+
+def build_area(shop: Shop, area: str, csv_dir: str | None = None, full_refresh: bool = False) -> DataFrame:
+    """Publish a subject area with everything upstream, and run each relation's checks as soon as it is there.
 
-    Failed checks stop nothing. Their outcomes replace the table ``audit.<title>_checks``, and the result sums
-    them up in one row per given name.
+    With a ``csv_dir``, the area's sources are loaded from it first. Incremental models are merged unless
+    ``full_refresh`` is set. Failed checks stop nothing: their outcomes replace the table ``audit.<area>_checks``,
+    and the result sums them up in one row per relation.
     """
+    names = AREAS[area]
+    checks = [check for check in declared.all_checks(shop.run.as_of) if check.table in names]
     everything = with_upstream([*names, *(check.parent for check in checks if check.parent)])
+    if csv_dir and shop.data_dir:
+        raise ValueError("a build takes its sources from CSV files or from a data folder, not from both")
+    if csv_dir:
+        seed(shop.warehouse, csv_dir, [name for name in everything if layer_of(name) == RAW])
 
     def publish_and_check(name: str) -> tuple[int, list[Row]]:
         own = [check for check in checks if check.table == name]
         for needed in [name, *(check.parent for check in own if check.parent)]:
-            shop.publish(needed, after=everything, incremental=incremental)
+            shop.publish(needed, after=everything, incremental=not full_refresh)
         return measure_and_check(shop.read, name, own)
 
-    # The last models have the longest chains behind them, so they are started first.
-    reports = side_by_side(shop.spark, publish_and_check, reversed(names))[::-1]
+    # The last relations have the longest chains behind them, so they are started first.
+    order = names[::-1]
+    return _report(shop, area, dict(zip(order, side_by_side(shop.spark, publish_and_check, order))))
 
-    outcomes = [outcome for _, own in reports for outcome in own]
+
+def _report(shop: Shop, area: str, measured: Mapping[str, tuple[int, list[Row]]]) -> DataFrame:
+    """Store the outcome of every check, and return the tally per relation."""
+    outcomes = [outcome for _, own in measured.values() for outcome in own]
     log = literal_rows(shop.spark, outcomes, **dict.fromkeys(CHECK_KEY, "STRING"), failures="BIGINT", status="STRING")
-    shop.warehouse.table(AUDIT, f"{title}_checks").replace(log.coalesce(1))
+    shop.warehouse.table(AUDIT, f"{area}_checks").replace(log.coalesce(1))
 
-    summary = []
-    for name, (row_count, own) in zip(names, reports):
+    tally = []
+    for name in AREAS[area]:
+        row_count, own = measured[name]
         failures = [outcome.failures for outcome in own if outcome.failures]
-        summary.append((name, layer_of(name), row_count, len(own), len(failures), sum(failures)))
+        tally.append((name, layer_of(name), row_count, len(own), len(failures), sum(failures)))
     counts = dict.fromkeys(["row_count", "checks_run", "checks_failed", "failures"], "BIGINT")
-    return literal_rows(shop.spark, summary, table_name="STRING", layer="STRING", **counts)
-
-
-def medallion_build(spark: SparkSession, csv_dir: str, run: Run = Run()) -> DataFrame:
-    """The whole shop: load the five CSV sources, publish the core models and run all their checks."""
-    shop = Shop(spark, run=run)
-    seed(shop.warehouse, csv_dir)
-    return build(shop, "shop", [*SHOP_SOURCES, *SHOP_MODELS], declared.SHOP_CHECKS)
+    return literal_rows(shop.spark, tally, table_name="STRING", layer="STRING", **counts)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import builds
 from tillhouse.plans.shop import Shop
-from tillhouse.quality import declared
 from tillhouse.run import Run
 
 
@@ -15,23 +14,17 @@ def run_models(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFram
 
 def category_mart_build(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Build and check the category models, from the raw list to the stored sales report."""
-    shop = Shop(spark, data_dir, run)
-    return builds.build(shop, "category", builds.CATEGORY_MODELS, declared.CATEGORY_CHECKS)
+    return builds.build_area(Shop(spark, data_dir, run), "categories")
 
 
 def review_mart_build(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Build and check the review models, from raw reviews to the stored product and reviewer reports."""
-    shop = Shop(spark, data_dir, run)
-    return builds.build(shop, "review", builds.REVIEW_MODELS, declared.REVIEW_CHECKS)
+    return builds.build_area(Shop(spark, data_dir, run), "reviews")
 
 
-def inventory_mart_build(
-    spark: SparkSession, data_dir: str, run: Run = Run(), full_refresh: bool = False
-) -> DataFrame:
+def inventory_mart_build(spark: SparkSession, data_dir: str, run: Run = Run(), full_refresh: bool = False) -> DataFrame:
     """Build and check the stock and supplier models.
 
     The movement fact is loaded in full at first and merged on later runs, unless ``full_refresh`` is set.
     """
-    shop = Shop(spark, data_dir, run)
-    checks = declared.inventory_checks(run.as_of)
-    return builds.build(shop, "inventory", builds.INVENTORY_MODELS, checks, incremental=not full_refresh)
+    return builds.build_area(Shop(spark, data_dir, run), "inventory", full_refresh=full_refresh)
