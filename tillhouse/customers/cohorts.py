@@ -2,61 +2,81 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions import if_positive, mean, money, month_number, month_start, named, percentage
-from tillhouse.operators.joins import skew_join
+from tillhouse.functions import if_positive, money, month_number, month_start, named, percentage, ratio
 from tillhouse.operators.ordering import exact_percentile, running_totals
 
 COHORT = ("customer_segment", "value_tier", "activity_status", "acquisition_channel")
-REVENUE_PERCENTILES = {"revenue_p25": "0.25", "revenue_median": "0.5", "revenue_p75": "0.75", "revenue_p90": "0.9"}
+REVENUE_PERCENTILES = {"revenue_p25": 25, "revenue_median": 50, "revenue_p75": 75, "revenue_p90": 90}
 
 
 def rpt_customer_metrics(dim_customers: DataFrame) -> DataFrame:
-    """Totals, rates and exact revenue percentiles per cohort. Means weigh every customer row equally."""
-    totals = dim_customers.groupBy(*COHORT).agg(
+    """Totals, rates and exact revenue percentiles per cohort. Means weigh every customer row equally.
+
+    Cohorts are few and huge. They are first reduced to one row per distinct revenue, and only those rows are
+    put in order for the percentiles.
+    """
+    ordered = running_totals(_per_revenue(dim_customers), {"accounts": "accounts"}, ["lifetime_revenue"], COHORT)
+    percentiles = {
+        name: money(exact_percentile("lifetime_revenue", "accounts", percent))
+        for name, percent in REVENUE_PERCENTILES.items()
+    }
+    return ordered.groupBy(*COHORT).agg(
         *named(
-            customer_count="count(DISTINCT customer_id)",
-            total_orders="sum(total_orders)",
-            completed_orders="sum(completed_orders)",
-            cancelled_orders="sum(cancelled_orders)",
-            order_completion_rate_pct=_share_of_orders("completed_orders"),
-            order_cancellation_rate_pct=_share_of_orders("cancelled_orders"),
-            total_revenue=money("sum(lifetime_revenue)"),
-            avg_customer_lifetime_value=mean("lifetime_revenue"),
-            avg_order_value=mean("avg_order_value"),
-            avg_tenure_days=f"CAST({mean('customer_tenure_days', places=0)} AS BIGINT)",
-            avg_days_since_last_order=f"CAST({mean('days_since_last_order', places=0)} AS BIGINT)",
-            avg_customer_age=mean("customer_age", places=1),
-            total_orders_with_discount="sum(orders_with_discount)",
-            total_discount_amount=money("sum(total_discounts_received)"),
-            avg_discount_per_customer=mean("total_discounts_received"),
-            discount_usage_rate_pct=_share_of_orders("orders_with_discount"),
-            pct_customers_purchased=percentage("count_if(has_purchased)", "count(*)"),
-            pct_customers_with_cancellation=percentage("count_if(has_cancelled_order)", "count(*)"),
-            pct_customers_using_discounts=percentage("count_if(uses_discounts)", "count(*)"),
+            customer_count="sum(customers)",
+            total_orders="sum(orders)",
+            completed_orders="sum(completed)",
+            cancelled_orders="sum(cancelled)",
+            order_completion_rate_pct=_share_of_orders("completed"),
+            order_cancellation_rate_pct=_share_of_orders("cancelled"),
+            total_revenue=money("sum(revenue)"),
+            avg_customer_lifetime_value=ratio("sum(revenue)", "sum(accounts)"),
+            avg_order_value=ratio("sum(order_values)", "sum(accounts)"),
+            **percentiles,
+            avg_tenure_days=f"CAST({ratio('sum(tenure)', 'sum(accounts)', places=0)} AS BIGINT)",
+            avg_days_since_last_order=f"CAST({ratio('sum(idle_days)', 'sum(buyers)', places=0)} AS BIGINT)",
+            avg_customer_age=ratio("sum(ages)", "sum(known_ages)", places=1),
+            total_orders_with_discount="sum(discounted)",
+            total_discount_amount=money("sum(discounts)"),
+            avg_discount_per_customer=ratio("sum(discounts)", "sum(accounts)"),
+            discount_usage_rate_pct=_share_of_orders("discounted"),
+            pct_customers_purchased=percentage("sum(buyers)", "sum(accounts)"),
+            pct_customers_with_cancellation=percentage("sum(cancellers)", "sum(accounts)"),
+            pct_customers_using_discounts=percentage("sum(discount_users)", "sum(accounts)"),
         )
     )
-    report = skew_join(totals, _revenue_percentiles(dim_customers), COHORT, nulls_match=True)
-    place = totals.columns.index("avg_tenure_days")
-    return report.select(*totals.columns[:place], *REVENUE_PERCENTILES, *totals.columns[place:])
 
 
-def _share_of_orders(orders: str) -> str:
-    return if_positive("sum(total_orders)", percentage(f"sum({orders})", "sum(total_orders)"))
+def _per_revenue(dim_customers: DataFrame) -> DataFrame:
+    """Subtotals per cohort and revenue. An id has only one revenue, so even the distinct count adds up."""
+    return dim_customers.groupBy(*COHORT, "lifetime_revenue").agg(
+        *named(
+            accounts="count(*)",
+            customers="count(DISTINCT customer_id)",
+            buyers="count_if(has_purchased)",
+            cancellers="count_if(has_cancelled_order)",
+            discount_users="count_if(uses_discounts)",
+            orders="sum(total_orders)",
+            completed="sum(completed_orders)",
+            cancelled="sum(cancelled_orders)",
+            discounted="sum(orders_with_discount)",
+            revenue="sum(lifetime_revenue)",
+            order_values="sum(avg_order_value)",
+            discounts="sum(total_discounts_received)",
+            tenure="sum(customer_tenure_days)",
+            idle_days="sum(days_since_last_order)",
+            ages="sum(customer_age)",
+            known_ages="count(customer_age)",
+        )
+    )
 
 
-def _revenue_percentiles(dim_customers: DataFrame) -> DataFrame:
-    revenues = dim_customers.groupBy(*COHORT, "lifetime_revenue").agg(*named(accounts="count(*)"))
-    ordered = running_totals(revenues, {"accounts": "accounts"}, ["lifetime_revenue"], within=COHORT)
-    percentiles = {
-        name: money(exact_percentile("lifetime_revenue", "accounts", fraction))
-        for name, fraction in REVENUE_PERCENTILES.items()
-    }
-    return ordered.groupBy(*COHORT).agg(*named(**percentiles))
+def _share_of_orders(orders: str) -> str:
+    return if_positive("sum(orders)", percentage(f"sum({orders})", "sum(orders)"))
 
 
 def approx_revenue_percentiles(dim_customers: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Revenue percentiles per cohort in one pass, each off by at most ``1 / accuracy`` of the cohort's rows."""
-    fractions = ", ".join(REVENUE_PERCENTILES.values())
+    fractions = ", ".join(str(percent / 100) for percent in REVENUE_PERCENTILES.values())
     estimates = f"approx_percentile(lifetime_revenue, array({fractions}), {accuracy})"
     return (
         dim_customers.groupBy(*COHORT)

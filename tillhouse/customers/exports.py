@@ -11,7 +11,6 @@ from tillhouse.functions import all_of, classify, flag, literal, month_start
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.relations import distinct_values
 from tillhouse.operators.versions import deduplicate
-from tillhouse.session import side_by_side
 from tillhouse.sources import schemas
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.stored_table import StoredTable
@@ -39,7 +38,8 @@ NOTATIONS = {
 def parse_exports(customer_export_lines: DataFrame) -> DataFrame:
     """Every line but the headers, with typed columns matched by name to its own file's header.
 
-    A line that cannot be read has a ``reject_reason`` (no_header, bad_shape or bad_value) and no values.
+    A line that cannot be read has a ``reject_reason`` (no_header, bad_shape or bad_value) and keeps its
+    ``line_text`` in place of values.
     """
     lines = customer_export_lines.selectExpr("*", f"{_split_fields('line_text')} AS fields")
     positions = ", ".join(f"array_position(fields, '{column}') - 1 AS {column}" for column in EXPORT_COLUMNS)
@@ -61,7 +61,7 @@ def parse_exports(customer_export_lines: DataFrame) -> DataFrame:
         *LINE_KEY,
         *(f"IF(reject_reason IS NULL, {_typed(field)}, NULL) AS {field.name}" for field in EXPORT_FIELDS),
         "reject_reason",
-        "line_text",
+        "IF(reject_reason IS NULL, NULL, line_text) AS line_text",
         "landed_at",
     )
 
@@ -88,17 +88,15 @@ def load_exports(warehouse: Warehouse, customer_export_lines: DataFrame) -> tupl
 
     Lines that a table already holds are skipped, so loading a file again, or after a stop, doubles nothing.
     """
-    parsed = materialize(parse_exports(customer_export_lines))
-    accepted = parsed.where("reject_reason IS NULL").drop("reject_reason", "line_text")
-    rejected = parsed.where("reject_reason IS NOT NULL").drop(*EXPORT_COLUMNS)
-    targets = {warehouse.table(RAW, EXPORTS): accepted, warehouse.table(QUARANTINE, EXPORTS): rejected}
+    raw, quarantine = warehouse.table(RAW, EXPORTS), warehouse.table(QUARANTINE, EXPORTS)
+    parsed = materialize(parse_exports(_not_yet_in(raw, customer_export_lines)))
+    raw.append(parsed.where("reject_reason IS NULL").drop("reject_reason", "line_text"))
+    quarantine.append(_not_yet_in(quarantine, parsed.where("reject_reason IS NOT NULL").drop(*EXPORT_COLUMNS)))
+    return raw.read(), quarantine.read()
 
-    def add_new_lines(table: StoredTable) -> DataFrame:
-        lines = targets[table]
-        table.append(lines.join(table.read(), LINE_KEY, "left_anti") if table.exists() else lines)
-        return table.read()
 
-    return tuple(side_by_side(warehouse.spark, add_new_lines, targets))
+def _not_yet_in(table: StoredTable, lines: DataFrame) -> DataFrame:
+    return lines.join(table.read(), LINE_KEY, "left_anti") if table.exists() else lines
 
 
 def start_customer_master(master: KeyedTable, raw_customers: DataFrame) -> None:

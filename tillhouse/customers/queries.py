@@ -31,9 +31,8 @@ def customer_tiers(spark: SparkSession, data_dir: str, run: Run = Run()) -> Data
 
 
 def rpt_customer_metrics(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
-    """Store the customer dimension and its cohort report, returned with the highest revenue first."""
-    report = Shop(spark, data_dir, run).refresh("dim_customers", "rpt_customer_metrics")
-    return report.orderBy(F.desc("total_revenue"))
+    """Store the customer cohort report, returned with the highest revenue first."""
+    return Shop(spark, data_dir, run).refresh("rpt_customer_metrics").orderBy(F.desc("total_revenue"))
 
 
 def approx_revenue_percentiles(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:

@@ -1,8 +1,10 @@
 -- Complete accounts, cleaned, each marked with whether it is the newest raw row of its id.
 SELECT
     customer_id,
-    array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN regexp_extract_all(trim(first_name, ' '), word)], '') AS first_name,
-    array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN regexp_extract_all(trim(last_name, ' '), word)], '') AS last_name,
+    array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN regexp_extract_all(trim(first_name, ' '), word)], '')
+        AS first_name,
+    array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN regexp_extract_all(trim(last_name, ' '), word)], '')
+        AS last_name,
     lower(trim(email, ' ')) AS email,
     regexp_replace(phone, '\D', '', 'g') AS phone_clean,
     date_of_birth, created_at, updated_at,

@@ -21,10 +21,14 @@ WITH lines AS (
     SELECT *, {
         customer_id: if(regexp_full_match(cell[1], '-?\d+'), try_cast(cell[1] AS BIGINT), NULL),
         first_name: cell[2], last_name: cell[3], email: cell[4], phone: cell[5],
-        date_of_birth: if(try_cast(cell[6] AS DATE)::TEXT = cell[6] AND len(cell[6]) = 10, try_cast(cell[6] AS DATE), NULL),
-        created_at: if(try_cast(cell[7] AS TIMESTAMP)::TEXT = cell[7] AND len(cell[7]) = 19, try_cast(cell[7] AS TIMESTAMP), NULL),
-        updated_at: if(try_cast(cell[8] AS TIMESTAMP)::TEXT = cell[8] AND len(cell[8]) = 19, try_cast(cell[8] AS TIMESTAMP), NULL),
-        customer_lifetime_value: if(regexp_full_match(cell[9], '-?\d+(\.\d{1,2})?'), try_cast(cell[9] AS DECIMAL(18, 2)), NULL),
+        date_of_birth: if(try_cast(cell[6] AS DATE)::TEXT = cell[6] AND len(cell[6]) = 10,
+            try_cast(cell[6] AS DATE), NULL),
+        created_at: if(try_cast(cell[7] AS TIMESTAMP)::TEXT = cell[7] AND len(cell[7]) = 19,
+            try_cast(cell[7] AS TIMESTAMP), NULL),
+        updated_at: if(try_cast(cell[8] AS TIMESTAMP)::TEXT = cell[8] AND len(cell[8]) = 19,
+            try_cast(cell[8] AS TIMESTAMP), NULL),
+        customer_lifetime_value: if(regexp_full_match(cell[9], '-?\d+(\.\d{1,2})?'),
+            try_cast(cell[9] AS DECIMAL(18, 2)), NULL),
         acquisition_channel: cell[10],
         loyalty_points: if(regexp_full_match(cell[11], '-?\d+'), try_cast(cell[11] AS BIGINT), NULL)
     } AS account

@@ -33,3 +33,14 @@ def mean(value: str, places: int = 2) -> str:
 def if_positive(divisor: str, quotient: str) -> str:
     """The quotient where its divisor is above 0, and 0 elsewhere."""
     return f"CASE WHEN {divisor} > 0 THEN {quotient} ELSE 0 END"
+
+
+def money_share(part: str, whole: str) -> str:
+    """One amount of money as a percentage of another, and 0 unless that other is positive.
+
+    This is ``percentage`` for use on every row of a large table. Dividing in integers, to one place more than is
+    kept, rounds the same and is several times faster; amounts too large for that take the general route.
+    """
+    thousandths = f"try_cast(({part}) * 10000000 AS BIGINT) DIV CAST(({whole}) * 100 AS BIGINT)"
+    in_integers = money(f"({thousandths}) * 0.001")
+    return if_positive(whole, f"coalesce({in_integers}, {percentage(part, whole)})")

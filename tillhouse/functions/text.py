@@ -33,5 +33,6 @@ def title_case(text: str) -> str:
 
 def contains_word(text: str, word: str) -> str:
     """Whether the word stands in the text on its own, in any mix of ASCII upper and lower case."""
-    pattern = f"(?i)(?:^|[^{LETTER_OR_DIGIT}]){re.escape(word)}(?!{LETTER_OR_DIGIT})"
-    return f"regexp_like({text}, {literal(pattern)})"
+    on_its_own = f"(?i)(?:^|[^{LETTER_OR_DIGIT}]){re.escape(word)}(?!{LETTER_OR_DIGIT})"
+    # The plain search is many times faster than the pattern, and rules out most texts.
+    return f"(contains(lower({text}), {literal(word.lower())}) AND regexp_like({text}, {literal(on_its_own)}))"

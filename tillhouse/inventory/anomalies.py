@@ -15,16 +15,15 @@ from tillhouse.operators.timeline import along_timeline, previous_value
 HOLIDAYS = ((1, 1), (7, 4), (12, 25))
 
 
-def rpt_inventory_anomalies(stg_inventory_transactions: DataFrame, stock_movements: DataFrame) -> DataFrame:
+def rpt_inventory_anomalies(stg_inventory_transactions: DataFrame) -> DataFrame:
     """Movements whose size is more than three standard deviations above the mean for their product."""
-    oversized = outliers(stock_movements, "product_id", "abs(quantity)").where("abs(quantity) > key_mean")
-    findings = oversized.selectExpr(
-        "transaction_id",
+    unusual = outliers(stg_inventory_transactions, "product_id", "abs(quantity)")
+    return unusual.where("abs(quantity) > key_mean").selectExpr(
+        *stg_inventory_transactions.columns,
         "key_mean AS avg_transaction_size",
         "key_stddev AS stddev_transaction_size",
         "'Large Transaction Anomaly' AS anomaly_type",
     )
-    return stg_inventory_transactions.join(findings, "transaction_id")
 
 
 def inventory_rule_anomalies(

@@ -9,6 +9,7 @@ from tillhouse.functions import named
 from tillhouse.sources.scratch import materialize
 
 MEASURES = ("days_since_last_order", "total_orders", "lifetime_revenue")
+FEATURES = [f"log1p(greatest({measure}, 0))" for measure in MEASURES]
 
 
 def customer_rfm_clusters(dim_customers: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
@@ -17,10 +18,11 @@ def customer_rfm_clusters(dim_customers: DataFrame, clusters: int = 5, seed: int
     There are fewer clusters than asked for only if there are fewer distinct points.
     """
     buyers = materialize(dim_customers.where("total_orders > 0").select("customer_id", *MEASURES).distinct())
-    if buyers.isEmpty():
-        return buyers.selectExpr("*", "CAST(NULL AS INT) AS cluster_id")
+    scales = _scales(buyers)
+    if not any(scale.varies for scale in scales):
+        return buyers.selectExpr("*", "1 AS cluster_id")
 
-    points = _standardized(buyers)
+    points = _standardized(buyers, scales)
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster").fit(points)
     assigned = model.transform(points)
     found = _describe(assigned)
@@ -37,18 +39,19 @@ def customer_rfm_clusters(dim_customers: DataFrame, clusters: int = 5, seed: int
     )
 
 
-def _standardized(buyers: DataFrame) -> DataFrame:
-    """Add ``point``, the logarithms of the measures scaled to mean 0 and variance 1, and the same as a vector."""
-    logs = [f"log1p(greatest({measure}, 0))" for measure in MEASURES]
-    scales = buyers.selectExpr(
-        *(f"struct(avg({log}) AS mean, stddev_pop({log}) AS spread, min({log}) < max({log}) AS varies)" for log in logs)
-    ).first()
+def _scales(buyers: DataFrame) -> Row:
+    """Each feature's mean and spread, and whether it varies at all, which rounding would hide in the spread."""
+    summary = "struct(avg({0}) AS mean, stddev_pop({0}) AS spread, min({0}) < max({0}) AS varies)"
+    return buyers.selectExpr(*map(summary.format, FEATURES)).first()
+
+
+def _standardized(buyers: DataFrame, scales: Row) -> DataFrame:
+    """Add ``point``, the features scaled to mean 0 and variance 1, and the same as the vector ``features``."""
     coordinates = [
-        f"({log} - {scale.mean!r}D) / {scale.spread!r}D" if scale.varies else "0D" for log, scale in zip(logs, scales)
+        (F.expr(feature) - scale.mean) / scale.spread if scale.varies else F.lit(0.0)
+        for feature, scale in zip(FEATURES, scales)
     ]
-    return buyers.selectExpr("*", f"array({', '.join(coordinates)}) AS point").withColumn(
-        "features", array_to_vector("point")
-    )
+    return buyers.withColumn("point", F.array(coordinates)).withColumn("features", array_to_vector("point"))
 
 
 def _describe(assigned: DataFrame) -> list[Row]:

@@ -8,6 +8,7 @@ from tillhouse.functions import (
     if_positive,
     literal,
     money_or_zero,
+    money_share,
     normalized,
     one_of,
     percentage,
@@ -44,7 +45,7 @@ def stg_marketing_campaigns(raw_marketing_campaigns: Relation, as_of: date) -> s
         "datediff(end_date, start_date) AS campaign_duration_days",
         f"{money_or_zero('budget')} AS budget",
         f"{spend} AS spend",
-        f"{if_positive('budget', percentage(spend, 'budget'))} AS budget_utilization_pct",
+        f"{money_share(spend, 'budget')} AS budget_utilization_pct",
         "coalesce(impressions, 0) AS impressions",
         f"{clicks} AS clicks",
         f"{conversions} AS conversions",

@@ -65,14 +65,15 @@ def with_rank(rows: DataFrame, name: str, value: str, within: Sequence[str] = ()
     return skew_join(rows, ranks, [*within, value], nulls_match=True)
 
 
-def exact_percentile(value: str, weight: str, fraction: str) -> str:
+def exact_percentile(value: str, weight: str, percent: int) -> str:
     """Aggregate: the percentile of a decimal value, interpolated linearly and without rounding.
 
     Spark's ``percentile`` gathers all of a group's values in one task. This works instead on one row per
     distinct value, ``weight`` being its number of occurrences, after ``running_totals`` has added
     ``<weight>_before`` and ``<weight>_total`` in ascending order of value.
     """
-    position = f"({fraction} * ({weight}_total - 1))"
-    lower = f"max(IF({weight}_before <= floor({position}), {value}, NULL))"
-    upper = f"max(IF({weight}_before <= ceil({position}), {value}, NULL))"
-    return f"({lower} + ({upper} - {lower}) * max({position} % 1))"
+    # The zero-based position of the percentile, in hundredths of a row.
+    position = f"({percent} * ({weight}_total - 1))"
+    lower = f"max(IF({weight}_before <= {position} DIV 100, {value}, NULL))"
+    upper = f"max(IF({weight}_before <= ({position} + 99) DIV 100, {value}, NULL))"
+    return f"({lower} + ({upper} - {lower}) * CAST(max({position} % 100) AS INT) * 0.01)"

@@ -41,7 +41,8 @@ class Shop:
     def warehouse(self) -> Warehouse:
         """Where the run publishes. A run that publishes nothing never opens it."""
         with self._opening:
-            self._warehouse = self._warehouse or Warehouse(self.spark, self.run.warehouse_dir)
+            if self._warehouse is None:
+                self._warehouse = Warehouse(self.spark, self.run.warehouse_dir, self.run.database_prefix)
         return self._warehouse
 
     def read(self, name: str) -> DataFrame:

@@ -104,7 +104,11 @@ def check_scd2_integrity(history: DataFrame, key: str, surrogate_key: str) -> Da
     The history needs the columns ``valid_from``, ``valid_to`` and ``is_current``.
     """
     versions = history.groupBy(key, surrogate_key).agg(
-        *named(copies=f"count({surrogate_key})", inverted="count_if(valid_to < valid_from)", open="count_if(is_current)")
+        *named(
+            copies=f"count({surrogate_key})",
+            inverted="count_if(valid_to < valid_from)",
+            open="count_if(is_current)",
+        )
     )
     rules = {
         "inverted_interval": "sum(inverted)",

@@ -103,6 +103,20 @@ RAW_VALUE_CHECKS = [
     accepted_values("raw_reviews", "rating", RATINGS),
 ]
 
+# The table and column to which each foreign key of the sources points.
+FOREIGN_KEYS = {
+    ("raw_orders", "customer_id"): ("raw_customers", "customer_id"),
+    ("raw_order_items", "order_id"): ("raw_orders", "order_id"),
+    ("raw_order_items", "product_id"): ("raw_products", "product_id"),
+    ("raw_categories", "parent_category_id"): ("raw_categories", "category_id"),
+    ("raw_reviews", "product_id"): ("raw_products", "product_id"),
+    ("raw_reviews", "customer_id"): ("raw_customers", "customer_id"),
+    ("raw_product_suppliers", "product_id"): ("raw_products", "product_id"),
+    ("raw_product_suppliers", "supplier_id"): ("raw_suppliers", "supplier_id"),
+    ("raw_inventory_transactions", "product_id"): ("raw_products", "product_id"),
+    ("raw_inventory_snapshots", "product_id"): ("raw_products", "product_id"),
+}
+
 # The lowest and highest allowed value, by table and column.
 ACCEPTED_RANGES = {
     ("raw_reviews", "rating"): (min(RATINGS), max(RATINGS)),

@@ -45,6 +45,16 @@ def check_accepted_values(spark: SparkSession, data_dir: str, run: Run = Run())
     return suite.violations(Shop(spark, data_dir, run).read, declared.RAW_VALUE_CHECKS).drop("check_name")
 
 
+def check_relationships(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """The ids that point nowhere in the sources themselves, as opposed to those that cleaning orphans."""
+    shop = Shop(spark, data_dir, run)
+    findings = []
+    for (table, column), (parent, parent_column) in declared.FOREIGN_KEYS.items():
+        orphans = checks.check_relationships(shop.read(table), column, shop.read(parent), parent_column)
+        findings.append(orphans.selectExpr(*_target(table, column), f"{column} AS missing_id", "row_count"))
+    return union_all(findings)
+
+
 def check_accepted_range(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The ratings, scores and percentages that lie outside their allowed ranges."""
     shop = Shop(spark, data_dir, run)

@@ -17,7 +17,8 @@ FROM (VALUES
     ('fct_order_items', 'order_item_id', 'not_null',
         (SELECT count(*) FROM fct_order_items WHERE order_item_id ISNULL)),
     ('rpt_product_performance', 'product_id', 'unique',
-        (SELECT count(*) FROM (SELECT 1 FROM rpt_product_performance GROUP BY product_id HAVING count(product_id) > 1))),
+        (SELECT count(*) FROM (SELECT 1 FROM rpt_product_performance
+            GROUP BY product_id HAVING count(product_id) > 1))),
     ('rpt_product_performance', 'product_id', 'not_null',
         (SELECT count(*) FROM rpt_product_performance WHERE product_id ISNULL)),
     ('fct_orders', 'customer_id', 'not_null',

@@ -23,7 +23,8 @@ FROM (VALUES
     ('raw_products', 'product_id', 'not_null',
         (SELECT count(*) FROM raw_products WHERE product_id ISNULL)),
     ('raw_marketing_campaigns', 'campaign_id', 'unique',
-        (SELECT count(*) FROM (SELECT 1 FROM raw_marketing_campaigns GROUP BY campaign_id HAVING count(campaign_id) > 1))),
+        (SELECT count(*) FROM (SELECT 1 FROM raw_marketing_campaigns
+            GROUP BY campaign_id HAVING count(campaign_id) > 1))),
     ('raw_marketing_campaigns', 'campaign_id', 'not_null',
         (SELECT count(*) FROM raw_marketing_campaigns WHERE campaign_id ISNULL))
 ) AS outcomes(table_name, column_name, check_name, failures)

@@ -28,7 +28,8 @@ FROM (VALUES
     ('rpt_product_ratings', 'product_id', 'not_null',
         (SELECT count(*) FROM rpt_product_ratings WHERE product_id ISNULL)),
     ('rpt_customer_review_activity', 'customer_id', 'unique',
-        (SELECT count(*) FROM (SELECT 1 FROM rpt_customer_review_activity GROUP BY customer_id HAVING count(customer_id) > 1))),
+        (SELECT count(*) FROM (SELECT 1 FROM rpt_customer_review_activity
+            GROUP BY customer_id HAVING count(customer_id) > 1))),
     ('rpt_customer_review_activity', 'customer_id', 'not_null',
         (SELECT count(*) FROM rpt_customer_review_activity WHERE customer_id ISNULL))
 ) AS outcomes(table_name, column_name, check_name, failures)

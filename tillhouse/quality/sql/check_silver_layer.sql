@@ -21,7 +21,8 @@ FROM (VALUES
     ('stg_products', 'product_id', 'not_null',
         (SELECT count(*) FROM stg_products WHERE product_id ISNULL)),
     ('stg_marketing_campaigns', 'campaign_id', 'unique',
-        (SELECT count(*) FROM (SELECT 1 FROM stg_marketing_campaigns GROUP BY campaign_id HAVING count(campaign_id) > 1))),
+        (SELECT count(*) FROM (SELECT 1 FROM stg_marketing_campaigns
+            GROUP BY campaign_id HAVING count(campaign_id) > 1))),
     ('stg_marketing_campaigns', 'campaign_id', 'not_null',
         (SELECT count(*) FROM stg_marketing_campaigns WHERE campaign_id ISNULL)),
     ('stg_products', 'price', 'not_null',

@@ -59,9 +59,14 @@ def reviews_needing_response(stg_reviews: DataFrame, keywords: Iterable[str] = R
 def verified_purchases(stg_reviews: DataFrame, stg_orders: DataFrame, stg_order_items: DataFrame) -> DataFrame:
     """Each review with its author's first purchase of the product, and whether that came before the review.
 
-    A purchase is any order that was not cancelled.
+    A purchase is any order that was not cancelled. Repeated headers are merged first, so that they don't multiply
+    their lines.
     """
-    orders = stg_orders.where("order_status <> 'cancelled'").select("order_id", "customer_id", "order_date")
+    orders = (
+        stg_orders.where("order_status <> 'cancelled'")
+        .groupBy("order_id", "customer_id")
+        .agg(*named(order_date="min(order_date)"))
+    )
     first_purchases = (
         skew_join(stg_order_items, orders, "order_id")
         .groupBy("customer_id", "product_id")

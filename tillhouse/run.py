@@ -12,11 +12,13 @@ class Run:
     """When a run takes place and where it publishes.
 
     ``as_of`` is the day from which ages, recency and look-back windows are measured. Without a
-    ``warehouse_dir`` the run publishes to a scratch folder that lasts as long as the Spark application.
+    ``warehouse_dir`` the run publishes to a scratch folder that lasts as long as the Spark application. A
+    ``database_prefix`` such as ``dev_`` lets several warehouses share one catalog.
     """
 
     as_of: date = DEFAULT_RUN_DATE
     warehouse_dir: str | None = None
+    database_prefix: str = ""
 
     def months_back(self, months: int) -> date:
         """The first day of the month that lies ``months`` before the month of the run date."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions import classify, flag, if_positive, money, named, percentage, ratio
+from tillhouse.functions import classify, flag, if_positive, money, money_share, named, ratio
 from tillhouse.operators.joins import skew_join
 
 LARGE_ORDER_TOTAL = 100
@@ -57,7 +57,7 @@ def fct_orders(stg_orders: DataFrame, stg_customers: DataFrame, stg_order_items:
         "tax_amount",
         "discount_amount",
         "total_amount",
-        f"{if_positive('total_amount', percentage('discount_amount', 'total_amount'))} AS discount_percentage",
+        f"{money_share('discount_amount', 'total_amount')} AS discount_percentage",
         f"{money('total_amount - discount_amount')} AS net_revenue",
         "coalesce(products, 0) AS unique_products_count",
         "coalesce(units, 0) AS total_items_quantity",
@@ -109,7 +109,7 @@ def fct_order_items(
         "discount_percentage",
         f"{money('quantity * cost')} AS estimated_cost",
         f"{LINE_PROFIT} AS estimated_profit",
-        f"{if_positive(net, percentage(LINE_PROFIT, net))} AS estimated_profit_margin_pct",
+        f"{money_share(LINE_PROFIT, net)} AS estimated_profit_margin_pct",
         f"{money('unit_price - price')} AS price_difference_from_current",
         f"{PRICE_VS_CURRENT} AS price_vs_current",
         "is_completed",

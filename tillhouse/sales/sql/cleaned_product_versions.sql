@@ -1,7 +1,8 @@
 -- Products on sale, cleaned, each marked with whether it is the newest raw row of its id.
 SELECT
     product_id,
-    array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN regexp_extract_all(trim(product_name, ' '), word)], '') AS product_name,
+    array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN regexp_extract_all(trim(product_name, ' '), word)], '')
+        AS product_name,
     replace(lower(COLUMNS('category$')), ' ', '_'),
     array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN regexp_extract_all(trim(brand, ' '), word)], '') AS brand,
     sku, price, cost,

@@ -4,7 +4,8 @@ SELECT
     order_date, order_status, payment_method,
     COLUMNS('^order_(year|month|quarter|year_month|day_of_week)$'),
     subtotal_amount, shipping_cost, tax_amount, discount_amount, total_amount,
-    if(total_amount = 0, 0, 100 * discount_amount / total_amount)::DECIMAL(28, 9)::DECIMAL(18, 2) AS discount_percentage,
+    if(total_amount = 0, 0, 100 * discount_amount / total_amount)::DECIMAL(28, 9)::DECIMAL(18, 2)
+        AS discount_percentage,
     (total_amount - discount_amount)::DECIMAL(18, 2) AS net_revenue,
     products AS unique_products_count,
     units AS total_items_quantity,

@@ -2,12 +2,14 @@ SELECT
     order_id, customer_id, order_date,
     lower(trim(raw.order_status, ' ')) AS order_status,
     ifnull(COLUMNS('_amount|_cost'), 0),
-    (ifnull(raw.total_amount, 0) + ifnull(raw.discount_amount, 0) - ifnull(raw.shipping_cost, 0) - ifnull(raw.tax_amount, 0))
+    (ifnull(raw.total_amount, 0) + ifnull(raw.discount_amount, 0) - ifnull(raw.shipping_cost, 0)
+        - ifnull(raw.tax_amount, 0))
         ::DECIMAL(18, 2) AS subtotal_amount,
     lower(trim(payment_method, ' ')) AS payment_method,
     trim(shipping_address, ' ') AS shipping_address,
     created_at,
-    year(order_date)::INT AS order_year, month(order_date)::INT AS order_month, quarter(order_date)::INT AS order_quarter,
+    year(order_date)::INT AS order_year, month(order_date)::INT AS order_month,
+    quarter(order_date)::INT AS order_quarter,
     strftime(order_date, '%Y-%m') AS order_year_month, strftime(order_date, '%a') AS order_day_of_week,
     raw.order_status = 'delivered' AS is_completed,
     raw.order_status = 'cancelled' AS is_cancelled,

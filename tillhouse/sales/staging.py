@@ -6,9 +6,9 @@ from tillhouse.functions import (
     classify,
     days_until,
     flag,
-    if_positive,
     money,
     money_or_zero,
+    money_share,
     normalized,
     one_of,
     percentage,
@@ -100,7 +100,7 @@ def stg_order_items(raw_order_items: Relation) -> str:
         f"{discount} AS discount_applied",
         f"{money_or_zero('quantity * unit_price')} AS calculated_line_total",
         f"{money(f'{gross} - {discount}')} AS line_total_after_discount",
-        f"{if_positive(gross, percentage(discount, gross))} AS discount_percentage",
+        f"{money_share(discount, gross)} AS discount_percentage",
         f"{flag('discount_applied > 0')} AS has_discount",
         "created_at",
     ]

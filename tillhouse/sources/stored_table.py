@@ -66,8 +66,6 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The rows as they are now. The DataFrame keeps showing them after later writes."""
         schema, folders = self._current()
-        if not folders:
-            return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
         return reader.parquet(*(f"{self._folder.path}/{folder}" for folder in folders)).select(schema.names)
 
@@ -77,19 +75,19 @@ class StoredTable:
         Where they span several folders, SQL readers see one more column, ``write_id``.
         """
         schema, folders = self._current()
-        if len(folders) > 1 or any("/" in folder for folder in folders):
+        if len(folders) > 1 or "/" in folders[0]:
             schema = StructType([*schema, StructField(WRITE_ID, StringType())])
             register_table(self.spark, self.name, schema, self._folder.path, folders)
         else:
-            folder = folders[0] if folders else self._writes()[-1].folder
-            register_table(self.spark, self.name, schema, f"{self._folder.path}/{folder}")
+            register_table(self.spark, self.name, schema, f"{self._folder.path}/{folders[0]}")
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or stopped writes. The library keeps them; a retention job may remove them."""
-        newest = self._writes()[-1].folder
         in_use = {folder.split("/")[0] for folder in self._current()[1]}
-        older = (folder for folder in self._folder.find(f"{WRITE_ID}=*") if folder < newest)
-        return [f"{self._folder.path}/{folder}" for folder in older if folder not in in_use]
+        newest = self._writes()[-1]
+        # A folder with a higher number may belong to a write that is still under way.
+        settled = (write for write in self._find(f"{WRITE_ID}=*") if write.number <= newest.number and write != newest)
+        return [f"{self._folder.path}/{write.folder}" for write in settled if write.folder not in in_use]
 
     def _write(self, rows: DataFrame, mode: str, partition_by: str | None, batch_id: int | None) -> None:
         done = self._writes()
@@ -104,7 +102,10 @@ class StoredTable:
 
     def _writes(self) -> list[_Write]:
         """The completed writes, oldest first."""
-        folders = (path.split("/")[0] for path in self._folder.find(f"{WRITE_ID}=*/{SCHEMA_FILE}"))
+        return self._find(f"{WRITE_ID}=*/{SCHEMA_FILE}")
+
+    def _find(self, pattern: str) -> list[_Write]:
+        folders = (path.split("/")[0] for path in self._folder.find(pattern))
         return [_Write(*folder.removeprefix(f"{WRITE_ID}=").split("_")) for folder in folders]
 
     def _current(self) -> tuple[StructType, list[str]]:
@@ -124,4 +125,5 @@ class StoredTable:
                 break
             if write.mode == PARTITIONS:
                 replaced.update(folder.removeprefix(write.folder) for folder in written)
-        return StructType.fromJson(layout["schema"]), folders
+        # An empty partitioned table has no partition folders, and is read from its last write's empty folder.
+        return StructType.fromJson(layout["schema"]), folders or [writes[-1].folder]

@@ -1,5 +1,7 @@
 """The warehouse: one folder of stored tables, with one catalog database per layer."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,17 +16,18 @@ LAYERS = (RAW, SILVER, GOLD, QUARANTINE, AUDIT)
 
 
 class Warehouse:
-    """Tables and views named ``layer.name``, with the tables' files under ``root/layer/name``.
+    """Tables and views named ``<prefix><layer>.<name>``, with the tables' files under ``<root>/<layer>/<name>``.
 
-    Without a root, the warehouse lives in a scratch folder. If the catalog is shared with other applications,
-    a scratch warehouse uses databases like ``scratch_gold``, so that it cannot displace the real tables.
+    Without a root, the warehouse lives in a scratch folder. If other applications share the catalog, it then
+    gets databases of its own, so that a trial can never displace the real tables.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, prefix: str = ""):
         self.spark = spark
         self._root = Folder(spark, root or scratch_folder(spark))
-        is_shared = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
-        self._prefix = "scratch_" if is_shared and not root else ""
+        self._prefix = prefix
+        if not root and spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            self._prefix = f"scratch_{uuid4().hex[:8]}_{prefix}"
         self._databases: set[str] = set()
 
     def full_name(self, layer: str, name: str) -> str:
@@ -35,10 +38,13 @@ class Warehouse:
         """A stored table, which need not have been written yet."""
         return StoredTable(self.spark, self.full_name(layer, name), f"{self._root.path}/{layer}/{name}")
 
-    def stored_tables(self) -> list[StoredTable]:
-        """Every table that has been written under the root."""
-        folders = (folder.split("/") for layer in LAYERS for folder in self._root.find(f"{layer}/*"))
-        return [table for table in (self.table(layer, name) for layer, name in folders) if table.exists()]
+    def register_stored_tables(self) -> None:
+        """Enter every table under the root in the catalog, for a session whose catalog starts out empty."""
+        for layer in LAYERS:
+            for folder in self._root.find(f"{layer}/*"):
+                table = self.table(*folder.split("/"))
+                if table.exists():
+                    table.register()
 
     def publish_view(self, layer: str, name: str, query: str) -> None:
         """Create or replace a view, which Spark recomputes from its tables on every read."""

@@ -34,7 +34,8 @@ def match_order_lines(
     facts = warehouse.table(GOLD, STREAMED_ORDER_LINES)
     catalog = materialize(current_products.select("product_id", "product_category", "cost"))
     limit = f"INTERVAL {within_days} DAYS"
-    months_in_reach = f"explode(sequence({month_start(f'created_at - {limit}')}, {month_start(f'created_at + {limit}')}, INTERVAL 1 MONTH))"
+    first_month, last_month = month_start(f"created_at - {limit}"), month_start(f"created_at + {limit}")
+    months_in_reach = f"explode(sequence({first_month}, {last_month}, INTERVAL 1 MONTH))"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         logged = batch.selectExpr("*", f"{batch_id}L AS batch_id", f"{month_start('created_at')} AS created_month")

@@ -27,12 +27,10 @@ def ingest_orders(raw_orders: DataFrame, warehouse: Warehouse, every: str | None
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         quarantine.append(rejected_rows(batch, ORDER_RULES), batch_id=batch_id)
         cleaned = stg_orders(batch)
-        unseen = cleaned.distinct()
-        if orders.exists():
-            same_months = orders.read().where(one_of(month, distinct_values(cleaned, month)))
-            same_ids = skew_join(same_months, cleaned.select("order_id").distinct(), "order_id", "left_semi")
-            unseen = unseen.subtract(same_ids)
-        orders.append(unseen, partition_by=month, batch_id=batch_id)
+        stored = orders.read() if orders.exists() else cleaned.where("false")
+        same_months = stored.where(one_of(month, distinct_values(cleaned, month)))
+        same_ids = skew_join(same_months, cleaned.select("order_id").distinct(), "order_id", "left_semi")
+        orders.append(cleaned.subtract(same_ids), partition_by=month, batch_id=batch_id)
 
     return start_job(raw_orders, write_batch, warehouse, STREAMED_ORDERS, every)
 
