@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:32}{job.__doc__.splitlines()[0]}")
         return 0
 
-    shop = Shop(get_session(args.master), args.data, Run(args.as_of, args.warehouse))
+    shop = Shop(get_session(args.master), args.data, Run(args.as_of, args.warehouse, args.database_prefix))
     report = args.action(shop, args)
     if report is None:
         return 0
@@ -86,10 +86,17 @@ def _query(shop: Shop, args: argparse.Namespace) -> DataFrame:
     return JOBS[args.job](shop.spark, args.data, shop.run)
 
 
+def _unused(shop: Shop, args: argparse.Namespace) -> None:
+    for table in shop.warehouse.stored_tables():
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data", help="folder of Parquet sources (default: the warehouse's raw tables)")
     shared.add_argument("--warehouse", help="folder of stored tables (default: a scratch folder)")
+    shared.add_argument("--database-prefix", default="", help="put before the layers' database names")
     shared.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="run date (default: today)")
     shared.add_argument("--master", help="Spark master, when not run by spark-submit")
     shared.add_argument("--output", help="write the result to this new Parquet folder in place of showing it")
@@ -134,4 +141,6 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "run one job by name")
     query.add_argument("job", choices=JOBS, metavar="JOB")
+
+    command("unused", _unused, "list the folders of replaced or stopped writes, for a retention job")
     return parser

@@ -129,8 +129,9 @@ def rpt_supplier_performance(
         )
     )
     ranked = with_rank(scorecard, "value_rank", "total_inventory_value")
-    margins = ranked.selectExpr("struct(sum(avg_margin_percentage) AS total, count(avg_margin_percentage) AS known)")
-    above_average = ratio("avg_margin_percentage * margins.known - margins.total", "margins.known")
+    margin = "avg_margin_percentage"
+    margins = dim_suppliers.selectExpr(f"struct(sum({margin}) AS total, count({margin}) AS known)")
+    above_average = ratio(f"{margin} * margins.known - margins.total", "margins.known")
     return ranked.withColumn("margins", margins.scalar()).selectExpr(
         *ranked.columns, f"{above_average} AS margin_vs_average"
     )

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +38,9 @@ def churn_prediction(
     scored = with_probability(
         examples.where("periods_back = 0"),
         "churn_probability",
+        LogisticRegression(regParam=0.003, maxIter=50, tol=1e-4),
         training=examples.where("periods_back > 0"),
         label="churned",
-        regularization=0.003,
     )
     return scored.select("customer_id", "recency_days", "churned", "churn_probability")
 

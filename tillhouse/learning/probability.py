@@ -1,15 +1,15 @@
 """Learning the probability of a yes-or-no label."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import ProbabilisticClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def with_probability(
-    rows: DataFrame, name: str, training: DataFrame, label: str, regularization: float
+    rows: DataFrame, name: str, learner: ProbabilisticClassifier, training: DataFrame, label: str
 ) -> DataFrame:
-    """Add the probability of a boolean label, by logistic regression on the vector column ``features``.
+    """Add the probability of a boolean label, as learned from the vector column ``features`` of training rows.
 
     Training rows that lack one of the two outcomes teach nothing about features. Every row then gets their
     share of yes, pulled toward a half.
@@ -17,6 +17,5 @@ def with_probability(
     yes, no = training.selectExpr(f"count_if({label})", f"count_if(NOT {label})").first()
     if not yes or not no:
         return rows.withColumn(name, F.lit((yes + 1) / (yes + no + 2)))
-    learner = LogisticRegression(regParam=regularization, maxIter=50, tol=1e-4)
     model = learner.fit(training.selectExpr("features", f"CAST({label} AS DOUBLE) AS label"))
     return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, NGram, Normalizer
 from pyspark.sql import DataFrame
 
@@ -12,15 +13,18 @@ from tillhouse.reviews.facts import RATINGS
 
 
 def review_sentiment_model(stg_reviews: DataFrame, cutoff: date, hash_buckets: int = 2**16) -> DataFrame:
-    """Learn from validly rated reviews dated before the cutoff, and score all later and undated ones."""
+    """Learn from validly rated reviews dated before the cutoff, and score all later and undated ones.
+
+    Naive Bayes learns in a single pass over the text, and comes close to the iterative learners here.
+    """
     labelled = stg_reviews.selectExpr("*", f"IF({one_of('rating', RATINGS)}, is_positive_review, NULL) AS is_positive")
     reviews = _with_features(labelled, hash_buckets)
     scored = with_probability(
         reviews.where(f"review_date >= {literal(cutoff)} OR review_date IS NULL"),
         "positive_probability",
+        NaiveBayes(smoothing=0.01),
         training=reviews.where(f"review_date < {literal(cutoff)} AND is_positive IS NOT NULL"),
         label="is_positive",
-        regularization=0.05,
     )
     return scored.select("review_id", "review_date", "is_positive", "positive_probability")
 

@@ -100,7 +100,7 @@ def _completed_sales(fct_order_items: DataFrame) -> DataFrame:
             has_bulk_line="bool_or(is_bulk_purchase)",
         )
     )
-    return totals.join(distinct_counts, "product_id")
+    return totals.join(distinct_counts, "product_id", "left")
 
 
 def dim_products(current_products: DataFrame, fct_order_items: DataFrame) -> DataFrame:

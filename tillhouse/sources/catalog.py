@@ -1,6 +1,6 @@
 """Entries in Spark's catalog. Tables are always external, so no statement here touches their files."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -10,34 +10,53 @@ from tillhouse.functions import literal
 
 
 def register_table(
-    spark: SparkSession, name: str, schema: StructType, location: str, partitions: Sequence[str] = ()
+    spark: SparkSession, name: str, schema: StructType, location: str, partitions: Collection[str] = ()
 ) -> None:
     """Point a catalog table at Parquet files: all under ``location``, or those in the given partitions.
 
     Partitions are folders relative to the location, like ``month=2025-03-01``.
     """
-    schema = schema.toNullable()
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table; refusing to replace it")
-        if not partitions and _is_unpartitioned_with(spark, name, schema):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
+        if _update_in_place(spark, name, schema, location, partitions):
             return
         spark.sql(f"DROP TABLE {name}")
 
-    specs = [dict(level.split("=", 1) for level in folder.split("/")) for folder in partitions]
-    layout = f"PARTITIONED BY ({', '.join(specs[0])})" if specs else ""
-    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION {literal(location)}")
+    columns = schema.toNullable().toDDL()
+    layout = f"PARTITIONED BY ({', '.join(_values_of(min(partitions)))})" if partitions else ""
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {literal(location)}")
+    _add_partitions(spark, name, partitions)
+
+
+def _update_in_place(
+    spark: SparkSession, name: str, schema: StructType, location: str, partitions: Collection[str]
+) -> bool:
+    """Change an entry with a single statement, so that readers never miss it. False if that isn't possible."""
+    lines = spark.sql(f"DESCRIBE {name}").collect()
+    columns = {line.col_name: line.data_type for line in lines if not line.col_name.startswith("#")}
+    wanted = {field.name: field.dataType.simpleString() for field in schema}
+    is_partitioned = len(lines) > len(columns)
+
+    if not is_partitioned and not partitions and list(columns.items()) == list(wanted.items()):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
+        return True
+    if is_partitioned and columns == wanted:
+        registered = {line.partition for line in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        if registered and registered.issubset(partitions):
+            _add_partitions(spark, name, set(partitions) - registered)
+            return True
+    return False
+
+
+def _add_partitions(spark: SparkSession, name: str, partitions: Collection[str]) -> None:
+    specs = [
+        ", ".join(f"{column} = {literal(value)}" for column, value in _values_of(partition).items())
+        for partition in partitions
+    ]
     if specs:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition_clause, specs))}")
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(f'PARTITION ({spec})' for spec in specs)}")
 
 
-def _is_unpartitioned_with(spark: SparkSession, name: str, schema: StructType) -> bool:
-    # The description of a partitioned table has further lines after its columns.
-    described = [(line.col_name, line.data_type) for line in spark.sql(f"DESCRIBE {name}").collect()]
-    return described == [(field.name, field.dataType.simpleString()) for field in schema]
-
-
-def _partition_clause(spec: dict[str, str]) -> str:
-    values = ", ".join(f"{column} = {literal(unquote(value))}" for column, value in spec.items())
-    return f"PARTITION ({values})"
+def _values_of(partition: str) -> dict[str, str]:
+    return dict(unquote(level).split("=", 1) for level in partition.split("/"))

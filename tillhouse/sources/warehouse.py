@@ -38,13 +38,16 @@ class Warehouse:
         """A stored table, which need not have been written yet."""
         return StoredTable(self.spark, self.full_name(layer, name), f"{self._root.path}/{layer}/{name}")
 
+    def stored_tables(self) -> list[StoredTable]:
+        """Every table that has been written under the root."""
+        folders = [folder.split("/") for layer in LAYERS for folder in self._root.find(f"{layer}/*")]
+        tables = [self.table(layer, name) for layer, name in folders]
+        return [table for table in tables if table.exists()]
+
     def register_stored_tables(self) -> None:
-        """Enter every table under the root in the catalog, for a session whose catalog starts out empty."""
-        for layer in LAYERS:
-            for folder in self._root.find(f"{layer}/*"):
-                table = self.table(*folder.split("/"))
-                if table.exists():
-                    table.register()
+        """Enter every stored table in the catalog, for a session whose catalog starts out empty."""
+        for table in self.stored_tables():
+            table.register()
 
     def publish_view(self, layer: str, name: str, query: str) -> None:
         """Create or replace a view, which Spark recomputes from its tables on every read."""
