@@ -7,7 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.helpers import by_key, frame, run_sql
+from tests.helpers import bag, by_key, frame, run_sql
+from tillhouse.categories import reports
 from tillhouse.categories.queries import approx_category_reach
 from tillhouse.customers.cohorts import COHORT, REVENUE_PERCENTILES
 from tillhouse.customers.queries import approx_revenue_percentiles
@@ -171,3 +172,18 @@ def test_estimated_reach_is_within_three_percent(spark, request, shop):
     for category, month, lines, *counts in exact:
         assert estimated[category, month][0] == lines
         assert estimated[category, month][1:] == pytest.approx(counts, rel=0.03, abs=1)
+
+
+def test_estimated_reach_ignores_repeats_and_row_order(spark):
+    lines = spark.range(0, 40_000, 1, 1).selectExpr(
+        "id AS order_id",
+        "id % 9000 AS customer_id",
+        "true AS is_completed",
+        "CAST(floor(log2(id + 1)) AS STRING) AS product_category",
+        "add_months(DATE '2025-01-01', CAST(id % 3 AS INT)) AS order_date",
+    )
+    once, twice = (
+        bag(reports.approx_category_reach(rows).drop("line_count"))
+        for rows in (lines, lines.unionByName(lines).repartition(5))
+    )
+    assert once == twice

@@ -95,6 +95,7 @@ def test_an_upsert_rewrites_only_the_ranges_it_touches(spark, warehouse):
 def test_csv_round_trip_changes_nothing_but_empty_text(spark, tmp_path):
     # Addresses made up for the test.
     texts = [" pad ", "\ttab ", 'a, "b"', '"', '""', "x\ny\r\nz\r", "\n", "back\\", '\\"', "#1", "null", "🙂" * 30_000]
+    texts += ["lone\rreturn", "\ufeffmark", "\u2028\x85", "nul\x00"]
     rows = [{"shipping_address": text, "created_at": "2025-03-09 02:30:00.000007"} for text in texts]
     all_null = dict.fromkeys(source(spark, "raw_orders").columns)
     orders = source(spark, "raw_orders", *rows, all_null, {"payment_method": ""})
@@ -103,6 +104,13 @@ def test_csv_round_trip_changes_nothing_but_empty_text(spark, tmp_path):
     assert bag(loaded) == bag(source(spark, "raw_orders", *rows, all_null, {"payment_method": None}))
 
 
+@pytest.mark.xfail(reason="Spark's CSV reader drops NUL characters from some quoted fields", strict=True)
+def test_csv_round_trip_keeps_nul_characters_beside_a_quote(spark, tmp_path):
+    orders = source(spark, "raw_orders", {"shipping_address": '\x00"\x00\x00'})
+    write_csv(orders, str(tmp_path / "orders"))
+    assert bag(read_csv(spark, str(tmp_path / "orders"), orders.schema)) == bag(orders)
+
+
 @pytest.mark.parametrize(
     # Files deliberately corrupted for the test.
     "content",
@@ -117,7 +125,7 @@ def test_csv_round_trip_changes_nothing_but_empty_text(spark, tmp_path):
     ids=["not a number", "too few fields", "too many fields", "no such date", "stray quote", "wrong header"],
 )
 def test_a_malformed_file_fails_its_load_and_keeps_the_earlier_table(warehouse, tmp_path, content):
-    file = tmp_path / "raw_categories.csv"
+    file = tmp_path / "categories.csv"
     file.write_text(f"{CATEGORY_HEADER}1,clamps,tools,2025-01-01,\n")
     seed(warehouse, str(tmp_path), ["raw_categories"])
     file.write_text(content)

@@ -87,9 +87,14 @@ def approx_category_reach(fct_order_items: DataFrame, sketch_bits: int = 14) ->
     )
     grains = [["product_category", "month_start"], ["product_category"]]
     return monthly.groupingSets(grains, "product_category", "month_start").agg(
-        *named(
-            line_count="sum(lines)",
-            approx_customers="hll_sketch_estimate(hll_union_agg(customers))",
-            approx_orders="hll_sketch_estimate(hll_union_agg(orders))",
-        )
+        *named(line_count="sum(lines)", approx_customers=_estimate("customers"), approx_orders=_estimate("orders"))
     )
+
+
+def _estimate(sketches: str) -> str:
+    """Aggregate: the estimate of some sketches together.
+
+    Uniting a sketch with itself makes it forget the order in which it saw its values, so that the estimate depends
+    on the values alone.
+    """
+    return f"hll_sketch_estimate(hll_union(hll_union_agg({sketches}), hll_union_agg({sketches})))"

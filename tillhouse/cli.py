@@ -15,7 +15,6 @@ from tillhouse.run import Run
 from tillhouse.session import get_session
 from tillhouse.sources.parquet import stream_source
 from tillhouse.sources.schemas import SCHEMAS, SHOP_SOURCES
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.upsert import KeyedTable
 from tillhouse.sources.warehouse import GOLD, RAW, SILVER
 from tillhouse.streaming.order_lines import match_order_lines
@@ -45,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     has_checks = "failures" in report.columns
     if has_checks:
-        report = materialize(report)
+        report = report.cache()
     if args.output:
         report.write.parquet(args.output)
     else:
@@ -112,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     seed = command("seed", _seed, "load CSV sources into raw tables and profile them")
-    seed.add_argument("--csv", required=True, help="folder with a <source>.csv file or folder per source")
+    seed.add_argument("--csv", required=True, help="folder with customers.csv, orders.csv and so on")
     seed.add_argument("--source", action="append", choices=SCHEMAS, metavar="SOURCE", help="load only this source")
 
     run = command("run", _run, "publish the core models, one layer, or one model with its upstream models")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.inventory import anomalies, incremental, planning, reconciliation, stock, suppliers
+from tillhouse.inventory import anomalies, incremental, planning, reconciliation, stock, suppliers, valuation
 from tillhouse.plans.shop import Shop
 from tillhouse.run import Run
 from tillhouse.sources.upsert import KeyedTable
@@ -131,6 +131,16 @@ def profit_at_historical_cost(spark: SparkSession, data_dir: str, run: Run = Run
     return Shop(spark, data_dir, run).apply(reconciliation.profit_at_historical_cost)
 
 
+def fifo_stock_valuation(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """The cost and age of each product's stock, first in, first out."""
+    return Shop(spark, data_dir, run).apply(valuation.fifo_stock_valuation)
+
+
+def stockout_lost_sales(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """The units and revenue that each stockout is likely to have cost."""
+    return Shop(spark, data_dir, run).apply(valuation.stockout_lost_sales)
+
+
 def inventory_audit_trail(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Store the audit table of ledger rows changed by the last two months of loads."""
     shop = Shop(spark, data_dir, run)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions import classify, mean, money, named
+from tillhouse.functions import classify, mean, money, named, percentage
+from tillhouse.operators.versions import deduplicate
 
 MATCH_STATUS = classify(
     {
@@ -26,6 +27,29 @@ def rpt_monthly_sales(stg_orders: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_order_impact(stg_orders: DataFrame) -> DataFrame:
+    """How much of each month's reported revenue comes from orders that were sent more than once.
+
+    The row entered last stands for its order; among several, the one with the latest month and highest total.
+    """
+    rows = stg_orders.select("order_id", "created_at", "order_year_month", "total_amount")
+    reported = rows.groupBy("order_year_month").agg(*named(order_rows="count(*)", reported="sum(total_amount)"))
+    standing = (
+        deduplicate(rows, ["order_id"], ["created_at"])
+        .groupBy("order_year_month")
+        .agg(*named(orders="count(*)", standing="sum(total_amount)"))
+    )
+    overstated = money("reported - coalesce(standing, 0)")
+    return reported.join(standing, "order_year_month", "left").selectExpr(
+        "order_year_month",
+        "order_rows",
+        "order_rows - coalesce(orders, 0) AS surplus_rows",
+        f"{money('reported')} AS reported_revenue",
+        f"{overstated} AS overstated_revenue",
+        f"{percentage(overstated, 'reported')} AS overstated_pct",
+    )
+
+
 def order_reconciliation(stg_orders: DataFrame, stg_order_items: DataFrame) -> DataFrame:
     """For every order id on either side, whether one header exists and agrees with its lines before discounts."""
     headers = stg_orders.groupBy("order_id").agg(*named(headers="count(*)", header_subtotal="max(subtotal_amount)"))

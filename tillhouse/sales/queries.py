@@ -72,3 +72,8 @@ def product_rank_trends(spark: SparkSession, data_dir: str, run: Run = Run()) ->
 def order_reconciliation(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Order headers against their lines: orphans, empty orders, repeats and differing subtotals."""
     return Shop(spark, data_dir, run).apply(orders.order_reconciliation)
+
+
+def duplicate_order_impact(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """By how much orders that were sent more than once overstate each month's revenue."""
+    return Shop(spark, data_dir, run).apply(orders.duplicate_order_impact)

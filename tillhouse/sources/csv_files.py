@@ -11,14 +11,15 @@ from tillhouse.sources.warehouse import RAW, Warehouse
 
 
 def csv_path(csv_dir: str, name: str) -> str:
-    """Where an input folder keeps one source: a CSV file, or a folder of them."""
-    return f"{csv_dir}/{name}.csv"
+    """Where an input folder keeps a source: for ``raw_orders``, the file or folder of files ``orders.csv``."""
+    return f"{csv_dir}/{name.removeprefix('raw_')}.csv"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Typed rows from CSV files. A wrong header or a malformed record fails the job that reads them.
 
     A quoted field may hold line breaks, so Spark cannot split a file: deliver a large source as many files.
+    Inside quotes, Spark's reader may drop NUL characters, and turns CRLF into LF if the file's lines end in CRLF.
     """
     return spark.read.csv(
         path,

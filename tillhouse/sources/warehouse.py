@@ -1,5 +1,6 @@
 """The warehouse: one folder of stored tables, with one catalog database per layer."""
 
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,7 @@ class Warehouse:
         if not root and spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
             self._prefix = f"scratch_{uuid4().hex[:8]}_{prefix}"
         self._databases: set[str] = set()
+        self._creating = Lock()
 
     def full_name(self, layer: str, name: str) -> str:
         """The name by which SQL reads a relation."""
@@ -68,8 +70,9 @@ class Warehouse:
 
     def _database(self, layer: str) -> str:
         database = self._prefix + layer
-        if database not in self._databases:
-            location = literal(f"{self._root.path}/{layer}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
-            self._databases.add(database)
+        with self._creating:
+            if database not in self._databases:
+                location = literal(f"{self._root.path}/{layer}")
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+                self._databases.add(database)
         return database

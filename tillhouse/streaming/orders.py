@@ -30,7 +30,8 @@ def ingest_orders(raw_orders: DataFrame, warehouse: Warehouse, every: str | None
         stored = orders.read() if orders.exists() else cleaned.where("false")
         same_months = stored.where(one_of(month, distinct_values(cleaned, month)))
         same_ids = skew_join(same_months, cleaned.select("order_id").distinct(), "order_id", "left_semi")
-        orders.append(cleaned.subtract(same_ids), partition_by=month, batch_id=batch_id)
+        # Copies within the batch are merged first, so that a flood of them never reaches the comparison.
+        orders.append(cleaned.distinct().subtract(same_ids), partition_by=month, batch_id=batch_id)
 
     return start_job(raw_orders, write_batch, warehouse, STREAMED_ORDERS, every)
 
@@ -54,6 +55,6 @@ def track_daily_sales(raw_orders: DataFrame, warehouse: Warehouse, every: str |
 
     def write_batch(days: DataFrame, batch_id: int) -> None:
         # A repeated batch is written again, since Spark saves its state only when the batch's rows are read.
-        table.replace(days.hint("rebalance"))
+        table.replace(days.repartition(1))
 
     return start_job(totals, write_batch, warehouse, DAILY_SALES, every, output_mode="complete")
