@@ -42,9 +42,23 @@ def test_a_stopped_write_is_never_seen(spark, warehouse):
 
 def test_a_batch_is_appended_once(spark, warehouse):
     table = warehouse.table(GOLD, "numbers")
-    for batch_id in (0, 1, 1, 0):
+    for batch_id in (0, 0, 1, 1):
         table.append(spark.range(2).selectExpr(f"id + {10 * batch_id} AS id", "id AS part"), "part", batch_id)
     assert ids(table.read()) == ids(spark.table("gold.numbers")) == [0, 1, 10, 11]
+    with pytest.raises(ValueError, match="progress stands at 0"):
+        table.append(table.read(), "part", batch_id=0)
+
+
+def test_compaction_frees_the_earlier_folders(spark, warehouse):
+    table = warehouse.table(GOLD, "numbers")
+    for batch_id in (0, 1):
+        table.append(spark.range(batch_id, batch_id + 1), batch_id=batch_id)
+    assert table.unused_folders() == []
+    table.replace(table.read())
+    table.append(spark.range(2, 3), batch_id=2)
+    assert ids(table.read()) == [0, 1, 2]
+    assert len(table.unused_folders()) == 2
+    assert not [file for file in table.read().inputFiles() for old in table.unused_folders() if Path(old).name in file]
 
 
 def test_an_appended_column_is_null_on_older_rows(spark, warehouse):

@@ -11,7 +11,8 @@ from tillhouse.operators.outliers import outliers
 from tillhouse.operators.relations import union_all
 from tillhouse.operators.timeline import along_timeline, previous_value
 
-# Days of the year, as (month, day), on which no stock should move.
+# When no stock should move: days of the week counted from Monday as 0, and days of the year as (month, day).
+WEEKEND = (5, 6)
 HOLIDAYS = ((1, 1), (7, 4), (12, 25))
 
 
@@ -35,32 +36,42 @@ def inventory_rule_anomalies(
     a unit cost more than three deviations from the product's mean. Counts: negative stock, and stock that
     more than halved within a week.
     """
-    typical_stock = stock_counts.groupBy("product_id").agg(
-        *named(stock_sum="sum(quantity_on_hand)", stock_counts="count(quantity_on_hand)")
+    unusual_costs = outliers(stock_movements, "product_id", "CAST(100 * unit_cost AS BIGINT)")
+    return union_all(
+        [
+            _movement_breaches(stock_movements, stock_counts, holidays),
+            _breaches(unusual_costs, "transaction_id", "transaction_date", {"unusual_cost": "true"}),
+            _count_breaches(stock_counts),
+        ]
     )
-    off_days = [f"(month(transaction_date), day(transaction_date)) = {holiday}" for holiday in map(tuple, holidays)]
-    movement_rules = {
-        "large_adjustment": "transaction_type = 'adjustment' AND 10.0 * abs(quantity) * stock_counts > stock_sum",
-        "off_day_activity": " OR ".join([one_of("weekday(transaction_date)", (5, 6)), *off_days]),
+
+
+def _movement_breaches(movements: DataFrame, stock_counts: DataFrame, holidays: Iterable[tuple[int, int]]) -> DataFrame:
+    day_of_year = "100 * month(transaction_date) + day(transaction_date)"
+    is_holiday = one_of(day_of_year, [100 * month + day for month, day in holidays])
+    is_off_day = f"{one_of('weekday(transaction_date)', WEEKEND)} OR {is_holiday}"
+    is_adjustment = "transaction_type = 'adjustment'"
+    rules = {
+        "large_adjustment": f"{is_adjustment} AND abs(quantity) * times_counted > 0.1 * stock_sum",
+        "off_day_activity": is_off_day,
     }
-    movements = skew_join(stock_movements, typical_stock, "product_id", "left")
-    unusual_costs = outliers(stock_movements, "product_id", "CAST(100 * unit_cost AS BIGINT)")
+    typical_stock = stock_counts.groupBy("product_id").agg(
+        *named(stock_sum="sum(quantity_on_hand)", times_counted="count(quantity_on_hand)")
+    )
+    suspects = skew_join(movements.where(f"{is_adjustment} OR {is_off_day}"), typical_stock, "product_id", "left")
+    return _breaches(suspects, "transaction_id", "transaction_date", rules)
 
-    before = previous_value("struct(snapshot_date, quantity_on_hand)")
-    counts = along_timeline(stock_counts, **COUNT_ORDER, measures={"before": before})
-    count_rules = {
+
+def _count_breaches(stock_counts: DataFrame) -> DataFrame:
+    rules = {
         "negative_inventory": "quantity_on_hand < 0",
         "rapid_depletion": """before.quantity_on_hand > 0
             AND 2 * quantity_on_hand < before.quantity_on_hand
             AND datediff(snapshot_date, before.snapshot_date) <= 7""",
     }
-    return union_all(
-        [
-            _breaches(movements, "transaction_id", "transaction_date", movement_rules),
-            _breaches(unusual_costs, "transaction_id", "transaction_date", {"unusual_cost": "true"}),
-            _breaches(counts, "snapshot_id", "snapshot_date", count_rules),
-        ]
-    )
+    before = previous_value("struct(snapshot_date, quantity_on_hand)")
+    compared = along_timeline(stock_counts, **COUNT_ORDER, measures={"before": before})
+    return _breaches(compared, "snapshot_id", "snapshot_date", rules)
 
 
 def _breaches(rows: DataFrame, row_id: str, day: str, rules: Mapping[str, str]) -> DataFrame:

@@ -10,9 +10,9 @@ from typing import NamedTuple
 
 from tillhouse.operators.relations import Relation, SqlModel
 
-BLOCK_ROWS = 50_000
-
-# A key is busy only if it holds more than one in this many rows, so fewer keys than this are ever broadcast.
+# A key is busy if it fills a block. Blocks grow with the table so that fewer than MAX_BUSY_KEYS keys can do that,
+# which bounds the size of their broadcast.
+BLOCK_ROWS = 20_000
 MAX_BUSY_KEYS = 200_000
 
 
@@ -72,7 +72,7 @@ def along_timeline(
     """
     sized_by = sized_by or rows
     block = f"{key}, _block_day, _block_no"
-    blocks_wanted = f"(count(*) DIV {block_rows} + 2)"
+    rows_per_block = f"SELECT greatest({block_rows}, count(*) DIV {MAX_BUSY_KEYS} + 1) FROM {sized_by}"
 
     local, carried, combined = [], [], []
     for name, measure in measures.items():
@@ -85,13 +85,19 @@ def along_timeline(
         combined.append(f"{measure.combined.format(local=f'own.{name}', carried=f'carried.{name}')} AS {name}")
 
     return f"""
-        WITH busy_keys AS (
+        WITH key_sizes AS (
             SELECT
                 {key},
-                max({row_id}) DIV {blocks_wanted} - min({row_id}) DIV {blocks_wanted} + 1 AS _ids_per_block
+                min({row_id}) AS first_id,
+                max({row_id}) AS last_id,
+                count(*) DIV ({rows_per_block}) + 1 AS blocks
             FROM {sized_by}
             GROUP BY {key}
-            HAVING count(*) > greatest({block_rows}, (SELECT count(*) FROM {sized_by}) DIV {MAX_BUSY_KEYS})
+        ),
+        busy_keys AS (
+            SELECT {key}, greatest(last_id DIV blocks - first_id DIV blocks, 1) AS _ids_per_block
+            FROM key_sizes
+            WHERE blocks > 1
         ),
         blocked AS (
             SELECT /*+ BROADCAST(busy_keys) */

@@ -1,17 +1,16 @@
-"""Running many declared checks at once, with one scan of each table and one shuffle in all.
+"""Running many declared checks at once, with one scan of each table and one shuffle of their values.
 
 Every check is a tally of suspect rows by value. Uniqueness suspects every row and forgives values that occur
 once; a relationship suspects every row and forgives values that its parent also sends to the tally; the other
-checks suspect only the rows that break them. There is no join, and tallies are combined before the shuffle, so
-a value held by most of a table costs no more than any other.
+checks suspect only the rows that break them. No two tables are joined, and tallies are combined before the shuffle,
+so a value held by most of a table costs no more than any other.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import IntegralType
 
 from tillhouse.functions import flag, literal, named, one_of
@@ -93,7 +92,7 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
         WHEN '{ABSENCE}' THEN IF(rows IS NULL, 1, 0)
     END"""
     return (
-        _declared(offenders, checks)
+        _declared(offenders.sparkSession, checks)
         .join(tallies, "check_no", "left")
         .selectExpr(*CHECK_KEY, f"{failures} AS failures", f"IF({failures} = 0, 'pass', 'fail') AS status")
     )
@@ -117,47 +116,45 @@ def measure_and_check(tables: Tables, table: str, checks: Sequence[Check]) -> tu
 def violations(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check and value that offends it, as text, with the number of rows that hold the value."""
     offenders = _offenders(tables, checks)
-    return (
-        offenders.join(_declared(offenders, checks).where(f"counts <> '{ABSENCE}'").hint("broadcast"), "check_no")
-        .selectExpr(*CHECK_KEY, "coalesce(text, CAST(number AS STRING)) AS offending_value", "row_count")
+    with_offenders = _declared(offenders.sparkSession, checks).where(f"counts <> '{ABSENCE}'")
+    return offenders.join(with_offenders, "check_no").selectExpr(
+        *CHECK_KEY, "coalesce(text, CAST(number AS STRING)) AS offending_value", "row_count"
     )
 
 
-def _declared(beside: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def _declared(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     rows = [(number, check.table, check.column, check.name, check.counts) for number, check in enumerate(checks)]
     text_columns = dict.fromkeys([*CHECK_KEY, "counts"], "STRING")
-    return literal_rows(beside.sparkSession, rows, check_no="INT", **text_columns)
+    return literal_rows(spark, rows, check_no="INT", **text_columns)
 
 
 def _offenders(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """The values that each check suspects and doesn't forgive, with their row counts."""
-    votes = defaultdict(list)
-    for number, check in enumerate(checks):
-        votes[check.table].append((number, check, False))
-        if check.parent:
-            votes[check.parent].append((number, check, True))
+    involved = dict.fromkeys(name for check in checks for name in (check.table, check.parent) if name)
     return (
-        union_all(_ballots(tables(name), cast) for name, cast in votes.items())
+        union_all(_contributions(name, tables(name), checks) for name in involved)
         .groupBy("check_no", "forgiven_rows", "number", "text")
         .agg(*named(row_count="count(*)", has_parent="bool_or(is_parent)"))
         .where("row_count > forgiven_rows AND NOT has_parent")
     )
 
 
-def _ballots(rows: DataFrame, votes: Iterable[tuple[int, Check, bool]]) -> DataFrame:
-    """What one table sends to the tallies. Integers travel as they are, other values as text."""
+def _contributions(table: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """What one table sends to the tallies: its suspect values, and all its values where it is a parent."""
     integers = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
-    ballots = []
-    for number, check, is_parent in votes:
-        value = check.column or "NULL"
-        ballots.append(
-            f"""struct(
-                {number} AS check_no,
-                {check.forgiven_rows} AS forgiven_rows,
-                CAST({value if value in integers else "NULL"} AS BIGINT) AS number,
-                CAST({"NULL" if value in integers else value} AS STRING) AS text,
-                {is_parent} AS is_parent,
-                {is_parent} OR {flag(check.suspects)} AS is_sent
-            )"""
-        )
-    return rows.selectExpr(f"inline(array({', '.join(ballots)}))").where("is_sent")
+
+    def entry(check_no: int, check: Check, is_parent: bool) -> str:
+        # Integers travel as they are, which is cheaper than as text.
+        number, text = (check.column, "NULL") if check.column in integers else ("NULL", check.column or "NULL")
+        return f"""struct(
+            {check_no} AS check_no,
+            {check.forgiven_rows} AS forgiven_rows,
+            CAST({number} AS BIGINT) AS number,
+            CAST({text} AS STRING) AS text,
+            {is_parent} AS is_parent,
+            {"true" if is_parent else flag(check.suspects)} AS is_sent
+        )"""
+
+    own = [entry(number, check, is_parent=False) for number, check in enumerate(checks) if check.table == table]
+    as_parent = [entry(number, check, is_parent=True) for number, check in enumerate(checks) if check.parent == table]
+    return rows.selectExpr(f"inline(array({', '.join(own + as_parent)}))").where("is_sent")

@@ -34,11 +34,18 @@ class _Write(NamedTuple):
         return f"{WRITE_ID}={'_'.join(self)}"
 
 
+def _since_last_replace(writes: list[_Write]) -> list[_Write]:
+    return writes[max((place for place, write in enumerate(writes) if write.mode == REPLACE), default=0) :]
+
+
 class StoredTable:
     """A table in a folder, with an entry called ``name`` in Spark's catalog.
 
-    Streaming jobs pass the ``batch_id`` of each write. A batch that the table already holds is not written
-    again, which makes a replay after a stop harmless.
+    Streaming jobs pass the ``batch_id`` of each write. The table's last batch is not written again, which makes a
+    replay after a stop harmless. An even earlier batch is refused, as it means that the job has lost its progress.
+
+    Rows written with ``partition_by`` should come grouped by that column, or every task will leave a small file in
+    every partition.
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str):
@@ -56,8 +63,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, partition_by: str | None = None, batch_id: int | None = None) -> None:
         """Add rows. If they bring new columns, the rows already stored read as null there."""
-        # Without the rebalance, every task would leave a small file in every partition.
-        self._write(rows.hint("rebalance", partition_by) if partition_by else rows, APPEND, partition_by, batch_id)
+        self._write(rows, APPEND, partition_by, batch_id)
 
     def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions in which these rows fall, and leave the others as they are."""
@@ -83,18 +89,21 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or stopped writes. The library keeps them; a retention job may remove them."""
-        in_use = {folder.split("/")[0] for folder in self._current()[1]}
-        newest = self._writes()[-1]
+        writes = _since_last_replace(self._writes())
+        # Even without current rows, the first of these hides all earlier writes and the last holds the schema.
+        in_use = {writes[0].folder, writes[-1].folder, *(folder.split("/")[0] for folder in self._current()[1])}
         # A folder with a higher number may belong to a write that is still under way.
-        settled = (write for write in self._find(f"{WRITE_ID}=*") if write.number <= newest.number and write != newest)
-        return [f"{self._folder.path}/{write.folder}" for write in settled if write.folder not in in_use]
+        settled = (write.folder for write in self._find(f"{WRITE_ID}=*") if write.number <= writes[-1].number)
+        return [f"{self._folder.path}/{folder}" for folder in settled if folder not in in_use]
 
     def _write(self, rows: DataFrame, mode: str, partition_by: str | None, batch_id: int | None) -> None:
         done = self._writes()
-        batch = "" if batch_id is None else str(batch_id)
-        if not batch or all(write.batch != batch for write in done):
+        last_batch = max((int(write.batch) for write in done if write.batch), default=-1)
+        if batch_id is not None and batch_id < last_batch:
+            raise ValueError(f"{self.name} holds batch {last_batch}, but its job's progress stands at {batch_id}")
+        if batch_id != last_batch:
             number = int(done[-1].number) + 1 if done else 1
-            folder = _Write(f"{number:010}", mode, batch, uuid4().hex[:8]).folder
+            folder = _Write(f"{number:010}", mode, "" if batch_id is None else str(batch_id), uuid4().hex[:8]).folder
             rows.write.parquet(f"{self._folder.path}/{folder}", partitionBy=partition_by)
             layout = {"schema": rows.schema.toNullable().jsonValue(), "partition_by": partition_by}
             self._folder.write_text(f"{folder}/{SCHEMA_FILE}", json.dumps(layout))
@@ -110,7 +119,7 @@ class StoredTable:
 
     def _current(self) -> tuple[StructType, list[str]]:
         """The newest schema, and the folders whose rows no later write has replaced."""
-        writes = self._writes()
+        writes = _since_last_replace(self._writes())
         if not writes:
             raise FileNotFoundError(f"{self.name} has not been written to {self._folder.path}")
         layout = json.loads(self._folder.read_text(f"{writes[-1].folder}/{SCHEMA_FILE}"))
@@ -121,8 +130,6 @@ class StoredTable:
             else:
                 written = [write.folder]
             folders += [folder for folder in written if folder.removeprefix(write.folder) not in replaced]
-            if write.mode == REPLACE:
-                break
             if write.mode == PARTITIONS:
                 replaced.update(folder.removeprefix(write.folder) for folder in written)
         # An empty partitioned table has no partition folders, and is read from its last write's empty folder.

@@ -42,7 +42,7 @@ class KeyedTable:
     def replace(self, rows: DataFrame) -> None:
         """Make these the table's only rows."""
         ranged = with_id_range(rows, self.key, self.ids_per_range)
-        self.table.replace(ranged.repartitionByRange(self.key), ID_RANGE)
+        self.table.replace(ranged.repartitionByRange(ID_RANGE, self.key), ID_RANGE)
 
     def upsert(self, changes: DataFrame) -> None:
         """Replace or add one row per id in ``changes``. New columns join the table's schema."""
@@ -52,4 +52,4 @@ class KeyedTable:
             return
         kept = self.table.read().where(one_of(ID_RANGE, touched)).join(changes, self.key, "left_anti")
         merged = changes.unionByName(kept, allowMissingColumns=True)
-        self.table.replace_partitions(merged.repartitionByRange(self.key), ID_RANGE)
+        self.table.replace_partitions(merged.repartitionByRange(ID_RANGE, self.key), ID_RANGE)

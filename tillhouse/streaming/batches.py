@@ -19,7 +19,7 @@ def start_job(
     """Hand each batch to ``write_batch``, resuming from the progress saved in the warehouse.
 
     With an interval such as ``5 minutes`` the job keeps running; without, it stops once it has caught up. Spark
-    repeats a batch that was stopped midway, so ``write_batch`` must pass the batch id on to its writes.
+    repeats a batch that was stopped midway, so ``write_batch`` must be safe to repeat.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

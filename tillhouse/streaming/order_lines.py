@@ -15,6 +15,9 @@ from tillhouse.streaming.batches import start_job
 ORDER_ARRIVALS = "order_arrivals"
 STREAMED_ORDER_LINES = "streamed_order_lines"
 
+LINE_COLUMNS = ("order_item_id", "order_id", "product_id", "quantity", "line_total_after_discount")
+HEADER_COLUMNS = ("order_id", "customer_id", "order_date", "order_status")
+
 
 def match_order_lines(
     raw_order_items: DataFrame,
@@ -39,29 +42,23 @@ def match_order_lines(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         logged = batch.selectExpr("*", f"{batch_id}L AS batch_id", f"{month_start('created_at')} AS created_month")
-        arrivals.append(logged, partition_by="created_month", batch_id=batch_id)
+        arrivals.append(logged.hint("rebalance", "created_month"), partition_by="created_month", batch_id=batch_id)
 
         nearby = arrivals.read().where(one_of("created_month", distinct_values(batch, months_in_reach)))
-        new, earlier = nearby.where(f"batch_id = {batch_id}"), nearby.where(f"batch_id < {batch_id}")
-        pairs = _pairs(new, nearby, limit).unionByName(_pairs(earlier, new, limit))
+        earlier = nearby.where(f"batch_id < {batch_id}")
+        pairs = _pairs(batch, nearby, limit).unionByName(_pairs(earlier, batch, limit))
         facts.append(_priced(pairs, catalog), batch_id=batch_id)
 
-    lines = stg_order_items(raw_order_items).selectExpr(
-        "order_id", "created_at", "struct(order_item_id, product_id, quantity, line_total_after_discount) AS line"
-    )
-    headers = stg_orders(raw_orders).selectExpr(
-        "order_id", "created_at", "struct(customer_id, order_date, order_status) AS header"
-    )
+    lines = stg_order_items(raw_order_items).select(*LINE_COLUMNS, "created_at")
+    headers = stg_orders(raw_orders).select(*HEADER_COLUMNS, "created_at")
     both = lines.unionByName(headers, allowMissingColumns=True).where("created_at IS NOT NULL")
     return start_job(both, write_batch, warehouse, STREAMED_ORDER_LINES, every)
 
 
 def _pairs(with_lines: DataFrame, with_headers: DataFrame, limit: str) -> DataFrame:
     """The lines among one set of arrivals, joined to the headers among another."""
-    lines = with_lines.where("line.order_item_id IS NOT NULL").selectExpr("order_id", "created_at", "line.*")
-    headers = with_headers.where("header.customer_id IS NOT NULL").selectExpr(
-        "order_id", "created_at AS ordered_at", "header.*"
-    )
+    lines = with_lines.where("order_item_id IS NOT NULL").select(*LINE_COLUMNS, "created_at")
+    headers = with_headers.where("customer_id IS NOT NULL").selectExpr(*HEADER_COLUMNS, "created_at AS ordered_at")
     return skew_join(lines, headers, "order_id", where=f"created_at BETWEEN ordered_at AND ordered_at + {limit}")
 
 

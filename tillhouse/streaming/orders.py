@@ -31,7 +31,8 @@ def ingest_orders(raw_orders: DataFrame, warehouse: Warehouse, every: str | None
         same_months = stored.where(one_of(month, distinct_values(cleaned, month)))
         same_ids = skew_join(same_months, cleaned.select("order_id").distinct(), "order_id", "left_semi")
         # Copies within the batch are merged first, so that a flood of them never reaches the comparison.
-        orders.append(cleaned.distinct().subtract(same_ids), partition_by=month, batch_id=batch_id)
+        unseen = cleaned.distinct().subtract(same_ids)
+        orders.append(unseen.hint("rebalance", month), partition_by=month, batch_id=batch_id)
 
     return start_job(raw_orders, write_batch, warehouse, STREAMED_ORDERS, every)
 

@@ -15,6 +15,7 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.operators.relations import distinct_values
 from tillhouse.operators.versions import deduplicate
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.stored_table import StoredTable
 from tillhouse.sources.upsert import ID_RANGE, with_id_range
 from tillhouse.sources.warehouse import GOLD, SILVER, Warehouse
 from tillhouse.streaming.batches import start_job
@@ -23,7 +24,6 @@ STOCK_JOURNAL = "stock_journal"
 STOCK_LEVELS = "stock_levels"
 
 VERSION_COLUMNS = ("transaction_id", "loaded_at", "product_id", "quantity", "transaction_date", ID_RANGE)
-LEVEL_COLUMNS = ("product_id", "stock_balance", "transaction_count", "last_transaction_date")
 
 
 def track_stock_levels(
@@ -32,71 +32,93 @@ def track_stock_levels(
     """Keep each product's balance and reorder flag current in ``gold.stock_levels``."""
     journal = warehouse.table(SILVER, STOCK_JOURNAL)
     levels = warehouse.table(GOLD, STOCK_LEVELS)
-    reorder_points = materialize(latest_counts(stock_counts, "reorder_point").drop("snapshot_date"))
+    reorder_points = materialize(latest_counts(stock_counts, "reorder_point"))
 
     def write_batch(versions: DataFrame, batch_id: int) -> None:
-        entered = versions.where("false")
-        if journal.exists():
-            same_ranges = journal.read().where(one_of(ID_RANGE, distinct_values(versions, ID_RANGE)))
-            ids = versions.select("transaction_id").distinct()
-            entered = skew_join(same_ranges, ids, "transaction_id", "left_semi")
-        entries = _journal_entries(versions, entered).selectExpr("*", f"{batch_id}L AS batch_id")
-        journal.append(entries, partition_by=ID_RANGE, batch_id=batch_id)
-
-        updated = _next_levels(levels.read() if levels.exists() else None, journal.read(), batch_id)
-        flagged = updated.join(reorder_points, "product_id", "left").selectExpr(
-            "*", f"{flag('stock_balance < reorder_point')} AS needs_reorder"
-        )
-        levels.replace(flagged, batch_id=batch_id)
+        _update_journal(journal, versions, batch_id)
+        _update_levels(levels, journal.read(), reorder_points, batch_id)
 
     stream = with_id_range(ledger_versions(raw_inventory_transactions), "transaction_id").select(*VERSION_COLUMNS)
     return start_job(stream, write_batch, warehouse, STOCK_LEVELS, every)
 
 
-def _journal_entries(arrived: DataFrame, entered: DataFrame) -> DataFrame:
-    """The entries for arrived versions that are newer than anything entered for their transaction."""
-
-    def newest(versions: DataFrame, name: str, weight: int) -> DataFrame:
-        entry = f"struct({', '.join(VERSION_COLUMNS)}, IF({IS_BOOKED}, {weight}, 0) AS weight)"
-        latest = deduplicate(versions.select(*VERSION_COLUMNS), ["transaction_id"], ["loaded_at"])
-        return latest.selectExpr("transaction_id", f"{entry} AS {name}")
-
-    return (
-        newest(arrived, "booking", 1)
-        .join(newest(entered, "reversal", -1), "transaction_id", "left")
+def _update_journal(journal: StoredTable, arrived: DataFrame, batch_id: int) -> None:
+    """Enter the arrived versions that are newer than anything entered for their transaction."""
+    entered = journal.read() if journal.exists() else arrived.where("false")
+    same_ranges = entered.where(one_of(ID_RANGE, distinct_values(arrived, ID_RANGE)))
+    same_ids = skew_join(same_ranges, arrived.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    entries = (
+        _newest_as_entry(arrived, "booking", weight=1)
+        .join(_newest_as_entry(same_ids, "reversal", weight=-1), "transaction_id", "left")
         .where("reversal IS NULL OR booking.loaded_at > reversal.loaded_at")
         .selectExpr("inline(IF(reversal.weight = -1, array(booking, reversal), array(booking)))")
+        .selectExpr("*", f"{batch_id}L AS batch_id")
     )
+    journal.append(entries.repartitionByRange(ID_RANGE, "transaction_id"), partition_by=ID_RANGE, batch_id=batch_id)
 
 
-def _next_levels(previous: DataFrame | None, journal: DataFrame, batch_id: int) -> DataFrame:
-    """The previous levels with one batch of the journal added.
+def _newest_as_entry(versions: DataFrame, name: str, weight: int) -> DataFrame:
+    newest = deduplicate(versions.select(*VERSION_COLUMNS), ["transaction_id"], ["loaded_at"])
+    entry = f"struct({', '.join(VERSION_COLUMNS)}, IF({IS_BOOKED}, {weight}, 0) AS weight)"
+    return newest.selectExpr("transaction_id", f"{entry} AS {name}")
 
-    A latest date cannot be subtracted, so it is looked up in the journal for products that had a reversal.
+
+def _update_levels(levels: StoredTable, journal: DataFrame, reorder_points: DataFrame, batch_id: int) -> None:
+    """Add one batch of the journal to the stored levels.
+
+    A latest date cannot be subtracted. For the few products whose latest date had a reversal, it is looked up
+    again in the journal; if there are none, earlier batches aren't read at all.
     """
     booked = journal.where("weight <> 0")
-    entries = booked.where(f"batch_id = {batch_id}")
-    changes = entries.selectExpr("product_id", "weight * quantity", "weight", "transaction_date").toDF(*LEVEL_COLUMNS)
-    if previous is not None:
-        changes = changes.unionByName(previous.select(*LEVEL_COLUMNS))
+    totals = _totals(levels, booked.where(f"batch_id = {batch_id}"))
+    # Caching tells Spark how few these are, so that it broadcasts them and doesn't shuffle the journal.
+    in_doubt = totals.where("latest_reversed = latest_entered").select("product_id").cache()
+    try:
+        their_entries = skew_join(booked, in_doubt, "product_id") if in_doubt.count() else booked.where("false")
+        updated = (
+            totals.join(_latest_standing(their_entries), "product_id", "left")
+            .join(reorder_points, "product_id", "left")
+            .selectExpr(
+                "product_id",
+                "stock_balance",
+                "transaction_count",
+                "coalesce(latest_standing, latest_entered) AS last_transaction_date",
+                "reorder_point",
+                f"{flag('stock_balance < reorder_point')} AS needs_reorder",
+            )
+        )
+        levels.replace(updated, batch_id=batch_id)
+    finally:
+        in_doubt.unpersist()
+
+
+def _totals(levels: StoredTable, entries: DataFrame) -> DataFrame:
+    """The stored levels plus some entries, for the products that still have a transaction."""
+    changes = entries.selectExpr(
+        "product_id",
+        "weight * quantity AS stock_balance",
+        "weight AS transaction_count",
+        "transaction_date AS last_transaction_date",
+    )
+    if levels.exists():
+        changes = changes.unionByName(levels.read().select(changes.columns))
     totals = changes.groupBy("product_id").agg(
         *named(
+            latest_entered="max(last_transaction_date)",
+            latest_reversed="max(last_transaction_date) FILTER (WHERE transaction_count < 0)",
             stock_balance="sum(stock_balance)",
             transaction_count="sum(transaction_count)",
-            latest_entered="max(last_transaction_date)",
         )
     )
-    corrected_products = entries.where("weight = -1").select("product_id").distinct()
-    corrected_dates = (
-        skew_join(booked, corrected_products, "product_id", "left_semi")
-        .groupBy("product_id", "transaction_date")
+    return totals.where("transaction_count > 0")
+
+
+def _latest_standing(entries: DataFrame) -> DataFrame:
+    """Each product's latest date on which not everything has been reversed."""
+    return (
+        entries.groupBy("product_id", "transaction_date")
         .agg(*named(standing="sum(weight)"))
         .where("standing > 0")
         .groupBy("product_id")
         .agg(*named(latest_standing="max(transaction_date)"))
     )
-    return (
-        totals.where("transaction_count > 0")
-        .join(corrected_dates, "product_id", "left")
-        .selectExpr(*LEVEL_COLUMNS[:3], "coalesce(latest_standing, latest_entered) AS last_transaction_date")
-    )
