@@ -99,3 +99,9 @@ def test_the_command_line_runs_a_job_for_a_run_date(spark, one_row_dir, tmp_path
     output = str(tmp_path / "result")
     assert main(["query", "current_customers", "--data", one_row_dir, "--as-of", "2025-01-11", "--output", output]) == 0
     assert spark.read.parquet(output).first().days_since_signup == 10
+
+
+def test_the_command_line_lists_jobs_and_lineage(capsys):
+    assert main(["jobs"]) == main(["models"]) == 0
+    listed = capsys.readouterr().out
+    assert "abc_analysis" in listed and "gold.dim_customers <- stg_customers, stg_orders" in listed

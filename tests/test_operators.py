@@ -161,6 +161,8 @@ def test_a_value_exactly_on_the_limit_is_no_outlier(spark):
     on_limit = [3, -1, -1, -1, *[0] * 9]
     groups = {scale: [1_000_003 + scale * value for value in on_limit] for scale in range(1, 40)}
     groups |= {100: [*on_limit, 0], 101: [7] * 30, 102: [5], 103: [2**62, *[0] * 20], 104: [-50, None, *[1] * 20]}
+    # Just inside the limit, and so large that its square doesn't fit a 64-bit integer.
+    groups[105] = [3_200_000_000, *[-1_067_000_000] * 3, 5_000_000, -5_000_000, *[0] * 7]
     rows = frame(
         spark,
         key=[key for key, values in groups.items() for _ in values],

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillhouse.inventory.incremental import merge_movements
 from tillhouse.jobs import JOBS
 from tillhouse.plans import builds
-from tillhouse.plans.models import MODELS
+from tillhouse.plans.models import MODELS, inputs_of
 from tillhouse.plans.shop import Shop
 from tillhouse.run import Run
 from tillhouse.session import get_session
@@ -30,12 +30,26 @@ STREAMS = {
 }
 
 
+def _describe_jobs() -> list[str]:
+    return [f"{name:32}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items()]
+
+
+def _describe_models() -> list[str]:
+    return [
+        f"{model.layer}.{name} <- {', '.join(inputs_of(model.function))}\n    {model.function.__doc__.splitlines()[0]}"
+        for name, model in MODELS.items()
+    ]
+
+
+# The commands that need no Spark session.
+LISTINGS = {"jobs": _describe_jobs, "models": _describe_models}
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if its report shows a failed check, else 0."""
     args = _parser().parse_args(argv)
-    if args.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:32}{job.__doc__.splitlines()[0]}")
+    if args.command in LISTINGS:
+        print("\n".join(LISTINGS[args.command]()))
         return 0
 
     shop = Shop(get_session(args.master), args.data, Run(args.as_of, args.warehouse, args.database_prefix))
@@ -103,7 +117,8 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs that 'query' can run")
+    commands.add_parser("jobs", help="list the jobs that 'query' can run")
+    commands.add_parser("models", help="list the models, with what each reads")
 
     def command(name: str, action, purpose: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=[shared], help=purpose, description=purpose)

@@ -29,7 +29,8 @@ def churn_prediction(
     """For each buyer known at the cutoff, the chance of no further order, beside what really happened.
 
     The cutoff lies one horizon before the run date. The model learns from the same question asked at earlier
-    cutoffs, one horizon apart, whose answers were all known by then.
+    cutoffs, one horizon apart, whose answers were all known by then. To score today's buyers, pass a run date one
+    horizon from now.
     """
     cutoff = as_of - timedelta(horizon_days)
     examples = materialize(_examples(stg_orders, cutoff, horizon_days, training_periods)).withColumn(

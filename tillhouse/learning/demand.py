@@ -20,7 +20,8 @@ def demand_forecast_model(fct_order_items: DataFrame, as_of: date, training_peri
 
     The model is a linear regression from the logarithms of a product's mean demand over several look-backs to
     that of its demand in a coming week. It learns from the same forecast made at earlier cutoffs, four weeks
-    apart, so nothing from the cutoff onward reaches it.
+    apart, so nothing from the cutoff onward reaches it. To forecast the coming weeks, pass a run date four weeks
+    from now.
     """
     cutoff = as_of - timedelta(days=as_of.weekday(), weeks=HORIZON_WEEKS)
     features = ", ".join(f"log1p(mean_{weeks})" for weeks in HISTORY_WEEKS)

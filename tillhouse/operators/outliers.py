@@ -15,14 +15,14 @@ def outliers(rows: DataFrame, key: str, value: str, deviations: int = 3) -> Data
     back, since a window would hold all rows of a key in one task. Floating point cannot tell a value exactly
     on the limit from one just beyond it, so rows that come close are decided in integers where those fit.
     """
-    wide = f"CAST({value} AS {WIDE_INTEGER})"
+    wide, square = f"CAST({value} AS {WIDE_INTEGER})", f"try_multiply({value}, {value})"
     statistics = rows.groupBy(key).agg(
         *named(
             key_mean=f"avg({value})",
             key_stddev=f"stddev_samp({value})",
             _count=f"CAST(count({value}) AS {WIDE_INTEGER})",
             _sum=f"try_sum({value})",
-            _squares=f"try_sum(try_multiply({value}, {value}))",
+            _squares=f"IF(count({square}) = count({value}), try_sum({square}), NULL)",
         )
     )
     distance, limit = f"abs({value} - key_mean)", f"{deviations} * key_stddev"
