@@ -7,7 +7,17 @@ from random import Random
 import pytest
 
 from tests.helpers import frame
-from tillhouse.functions import contains_word, literal, money_share, one_of, percentage, ratio, title_case
+from tillhouse.functions import (
+    contains_word,
+    literal,
+    money_mean,
+    money_share,
+    money_sum,
+    one_of,
+    percentage,
+    ratio,
+    title_case,
+)
 
 
 def evaluate(spark, formula: str):
@@ -72,3 +82,10 @@ def test_money_share_is_exact_for_small_and_huge_amounts(spark):
     amounts = frame(spark, part=parts, whole=wholes)
     for part, whole, share in amounts.selectExpr("*", money_share("part", "whole")).collect():
         assert share == ((100 * part / whole).quantize(Decimal("0.01"), ROUND_HALF_UP) if whole > 0 else 0)
+
+
+def test_money_sums_keep_every_cent_and_skip_nulls(spark):
+    amounts = frame(spark, amount=[Decimal("9999999999999999.98"), Decimal("-0.01"), None])
+    total, average = amounts.selectExpr(money_sum("amount"), money_mean("amount")).first()
+    assert (total, average) == (Decimal("9999999999999999.97"), Decimal("4999999999999999.99"))
+    assert amounts.where("amount IS NULL").selectExpr(money_sum("amount"), money_mean("amount")).first() == (None, None)

@@ -1,7 +1,5 @@
 """Incremental merges of stock movements and of customer exports."""
 
-from itertools import permutations
-
 import pytest
 
 from tests.helpers import Stopped, bag, by_key, source, stopping_before_commit
@@ -99,7 +97,7 @@ def test_loading_again_after_a_stop_doubles_no_line(spark, warehouse):
     assert bag(rejected, "line_text", "reject_reason") == {("oops", "bad_value"): 1}
 
 
-@pytest.mark.parametrize("order", permutations(["a.csv", "b.csv"]))
+@pytest.mark.parametrize("order", [["a.csv", "b.csv"], ["b.csv", "a.csv"]])
 def test_the_newest_version_wins_in_any_order_of_files(spark, warehouse, order):
     header, noon, night = "customer_id,updated_at,loyalty_points", "2025-05-01 12:00:00", "2025-05-01 23:00:00"
     files = {

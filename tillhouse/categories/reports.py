@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.categories.tree import category_hierarchy
-from tillhouse.functions import money, money_or_zero, month_start, named
+from tillhouse.functions import money_or_zero, money_sum, month_start, named
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordering import with_rank
 
 SALES_MEASURES = {
     "total_orders": "count(DISTINCT order_id)",
     "total_units_sold": "sum(quantity)",
-    "total_revenue": money("sum(line_total)"),
+    "total_revenue": money_sum("line_total"),
 }
 
 

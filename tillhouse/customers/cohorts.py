@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions import if_positive, money, month_number, month_start, named, percentage, ratio
+from tillhouse.functions import if_positive, money, money_sum, month_number, month_start, named, percentage, ratio
 from tillhouse.operators.ordering import exact_percentile, running_totals
 
 COHORT = ("customer_segment", "value_tier", "activity_status", "acquisition_channel")
@@ -59,9 +59,9 @@ def _per_revenue(dim_customers: DataFrame) -> DataFrame:
             completed="sum(completed_orders)",
             cancelled="sum(cancelled_orders)",
             discounted="sum(orders_with_discount)",
-            revenue="sum(lifetime_revenue)",
+            revenue=money_sum("lifetime_revenue"),
             order_values="sum(avg_order_value)",
-            discounts="sum(total_discounts_received)",
+            discounts=money_sum("total_discounts_received"),
             tenure="sum(customer_tenure_days)",
             idle_days="sum(days_since_last_order)",
             ages="sum(customer_age)",
@@ -95,7 +95,7 @@ def channel_cohort_retention(current_customers: DataFrame, stg_orders: DataFrame
     active_months = (
         stg_orders.where("order_status <> 'cancelled'")
         .groupBy("customer_id", *named(order_month=month_start("order_date")))
-        .agg(*named(revenue="sum(total_amount)"))
+        .agg(*named(revenue=money_sum("total_amount")))
         .selectExpr("*", "min(order_month) OVER (PARTITION BY customer_id) AS cohort_month")
         .join(current_customers.select("customer_id", "acquisition_channel"), "customer_id")
     )

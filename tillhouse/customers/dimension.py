@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions import classify, days_until, money, money_or_zero, named, ratio
+from tillhouse.functions import classify, days_until, money_or_zero, money_sum, named, ratio
 from tillhouse.operators.joins import skew_join
 
 FULL_NAME = "concat(first_name, ' ', last_name) AS full_name"
@@ -86,8 +86,8 @@ def _order_history(stg_orders: DataFrame) -> DataFrame:
             is_cancelled="bool_or(is_cancelled)",
             order_rows="count(*)",
             discounted_rows="count_if(has_discount)",
-            revenue=money("sum(total_amount)"),
-            discounts=money("sum(discount_amount)"),
+            revenue=money_sum("total_amount"),
+            discounts=money_sum("discount_amount"),
             first_date="min(order_date)",
             last_date="max(order_date)",
         )
@@ -99,8 +99,8 @@ def _order_history(stg_orders: DataFrame) -> DataFrame:
             cancelled="count_if(is_cancelled)",
             order_rows="sum(order_rows)",
             discounted_rows="sum(discounted_rows)",
-            revenue="sum(revenue)",
-            discounts="sum(discounts)",
+            revenue=money_sum("revenue"),
+            discounts=money_sum("discounts"),
             first_date="min(first_date)",
             last_date="max(last_date)",
         )
@@ -109,11 +109,11 @@ def _order_history(stg_orders: DataFrame) -> DataFrame:
 
 def customer_tiers(current_customers: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """Order count, revenue and a three-level tier per customer. Without orders the revenue is null."""
-    totals = stg_orders.groupBy("customer_id").agg(*named(orders="count(*)", revenue="sum(total_amount)"))
+    totals = stg_orders.groupBy("customer_id").agg(*named(orders="count(*)", revenue=money_sum("total_amount")))
     return current_customers.join(totals, "customer_id", "left").selectExpr(
         "customer_id",
         FULL_NAME,
         "coalesce(orders, 0) AS total_orders",
-        f"{money('revenue')} AS lifetime_revenue",
+        "revenue AS lifetime_revenue",
         f"{CUSTOMER_TIER} AS customer_tier",
     )

@@ -5,7 +5,17 @@ They return text, so one formula serves a DataFrame, a stream and a catalog view
 
 from tillhouse.functions.dates import days_until, month_number, month_start
 from tillhouse.functions.general import all_of, classify, flag, literal, named, one_of
-from tillhouse.functions.numeric import if_positive, mean, money, money_or_zero, money_share, percentage, ratio
+from tillhouse.functions.numeric import (
+    if_positive,
+    mean,
+    money,
+    money_mean,
+    money_or_zero,
+    money_share,
+    money_sum,
+    percentage,
+    ratio,
+)
 from tillhouse.functions.text import contains_word, digits, normalized, slug, title_case
 
 __all__ = [
@@ -19,8 +29,10 @@ __all__ = [
     "literal",
     "mean",
     "money",
+    "money_mean",
     "money_or_zero",
     "money_share",
+    "money_sum",
     "month_number",
     "month_start",
     "named",

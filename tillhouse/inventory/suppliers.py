@@ -9,9 +9,10 @@ from tillhouse.functions import (
     days_until,
     flag,
     literal,
-    mean,
     money,
+    money_mean,
     money_or_zero,
+    money_sum,
     named,
     normalized,
     percentage,
@@ -86,7 +87,7 @@ def primary_suppliers(stg_product_suppliers: DataFrame, suppliers: DataFrame) ->
 def dim_suppliers(stg_suppliers: DataFrame, stg_product_suppliers: DataFrame, as_of: date) -> DataFrame:
     """Each supplier with its product count, mean margin, tenure and tier."""
     supplied = stg_product_suppliers.groupBy("supplier_id").agg(
-        *named(products="count(DISTINCT product_id)", margin=mean("margin_percentage"))
+        *named(products="count(DISTINCT product_id)", margin=money_mean("margin_percentage"))
     )
     return stg_suppliers.join(supplied, "supplier_id", "left").selectExpr(
         *stg_suppliers.columns,
@@ -107,7 +108,7 @@ def rpt_supplier_performance(
 
     A stockout counts against every supplier of the product. Reliability stands in for on-time delivery.
     """
-    restocked = fct_inventory_movements.groupBy("supplier_id").agg(*named(value="sum(inventory_value_change)"))
+    restocked = fct_inventory_movements.groupBy("supplier_id").agg(*named(value=money_sum("inventory_value_change")))
     product_stockouts = stock_counts.where("is_stockout").groupBy("product_id").agg(*named(stockouts="count(*)"))
     stockouts = (
         skew_join(stg_product_suppliers.select("supplier_id", "product_id").distinct(), product_stockouts, "product_id")

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions import literal, money_or_zero, month_start, named
+from tillhouse.functions import literal, money_or_zero, money_sum, month_start, named
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.versions import deduplicate
 
@@ -35,7 +35,7 @@ def marketing_spend_vs_revenue(stg_marketing_campaigns: DataFrame, stg_orders: D
     revenue = (
         stg_orders.where("is_completed")
         .groupBy(*named(month_start=month_start("order_date")))
-        .agg(*named(revenue="sum(total_amount)"))
+        .agg(*named(revenue=money_sum("total_amount")))
     )
     return spend.join(revenue, "month_start", "full").selectExpr(
         "month_start",
@@ -92,7 +92,7 @@ def _daily_sales(stg_orders: DataFrame, current_customers: DataFrame, channel_ty
     return (
         skew_join(stg_orders.where("is_completed"), audience, "customer_id")
         .groupBy("campaign_type", *named(day="order_date"))
-        .agg(*named(orders="count(*)", revenue="sum(total_amount)"))
+        .agg(*named(orders="count(*)", revenue=money_sum("total_amount")))
     )
 
 

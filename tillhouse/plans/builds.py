@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tillhouse.functions import literal, money, money_or_zero
+from tillhouse.functions import literal, money, money_or_zero, money_sum
 from tillhouse.operators.relations import literal_rows, union_all
 from tillhouse.plans.models import MODELS, layer_of, with_upstream
 from tillhouse.plans.shop import Shop
@@ -75,7 +75,7 @@ def run_models(shop: Shop, layer: str | None = None, model: str | None = None) -
 
     def publish_and_measure(name: str) -> DataFrame:
         shop.publish(name, after=names)
-        total = money_or_zero(f"sum({CORE_MODELS[name]})") if name in CORE_MODELS else money("NULL")
+        total = money_or_zero(money_sum(CORE_MODELS[name])) if name in CORE_MODELS else money("NULL")
         return shop.read(name).selectExpr(
             f"{literal(name)} AS model_name",
             f"{literal(layer_of(name))} AS layer",

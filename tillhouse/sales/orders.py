@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions import classify, mean, money, named, percentage
+from tillhouse.functions import classify, money, money_mean, money_sum, named, percentage
 from tillhouse.operators.versions import deduplicate
 
 MATCH_STATUS = classify(
@@ -21,8 +21,8 @@ def rpt_monthly_sales(stg_orders: DataFrame) -> DataFrame:
     return stg_orders.groupBy("order_year_month").agg(
         *named(
             order_count="count(DISTINCT order_id)",
-            total_revenue=money("sum(total_amount)"),
-            avg_order_value=mean("total_amount"),
+            total_revenue=money_sum("total_amount"),
+            avg_order_value=money_mean("total_amount"),
         )
     )
 
@@ -33,18 +33,18 @@ def duplicate_order_impact(stg_orders: DataFrame) -> DataFrame:
     The row entered last stands for its order; among several, the one with the latest month and highest total.
     """
     rows = stg_orders.select("order_id", "created_at", "order_year_month", "total_amount")
-    reported = rows.groupBy("order_year_month").agg(*named(order_rows="count(*)", reported="sum(total_amount)"))
+    reported = rows.groupBy("order_year_month").agg(*named(order_rows="count(*)", reported=money_sum("total_amount")))
     standing = (
         deduplicate(rows, ["order_id"], ["created_at"])
         .groupBy("order_year_month")
-        .agg(*named(orders="count(*)", standing="sum(total_amount)"))
+        .agg(*named(orders="count(*)", standing=money_sum("total_amount")))
     )
     overstated = money("reported - coalesce(standing, 0)")
     return reported.join(standing, "order_year_month", "left").selectExpr(
         "order_year_month",
         "order_rows",
         "order_rows - coalesce(orders, 0) AS surplus_rows",
-        f"{money('reported')} AS reported_revenue",
+        "reported AS reported_revenue",
         f"{overstated} AS overstated_revenue",
         f"{percentage(overstated, 'reported')} AS overstated_pct",
     )
@@ -53,9 +53,7 @@ def duplicate_order_impact(stg_orders: DataFrame) -> DataFrame:
 def order_reconciliation(stg_orders: DataFrame, stg_order_items: DataFrame) -> DataFrame:
     """For every order id on either side, whether one header exists and agrees with its lines before discounts."""
     headers = stg_orders.groupBy("order_id").agg(*named(headers="count(*)", header_subtotal="max(subtotal_amount)"))
-    lines = stg_order_items.groupBy("order_id").agg(
-        *named(lines="count(*)", lines_subtotal=money("sum(line_total)"))
-    )
+    lines = stg_order_items.groupBy("order_id").agg(*named(lines="count(*)", lines_subtotal=money_sum("line_total")))
     return headers.join(lines, "order_id", "full").selectExpr(
         "order_id",
         "coalesce(headers, 0) AS header_count",

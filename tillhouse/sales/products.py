@@ -4,7 +4,19 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions import classify, flag, literal, mean, money, money_or_zero, month_start, named, percentage
+from tillhouse.functions import (
+    classify,
+    flag,
+    literal,
+    mean,
+    money,
+    money_mean,
+    money_or_zero,
+    money_sum,
+    month_start,
+    named,
+    percentage,
+)
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordering import with_rank
 
@@ -85,17 +97,17 @@ def _completed_sales(fct_order_items: DataFrame) -> DataFrame:
         *named(
             lines="count(*)",
             units="sum(quantity)",
-            gross="sum(line_total)",
-            discounts="sum(discount_applied)",
-            net="sum(line_total_after_discount)",
-            cost="sum(estimated_cost)",
-            profit="sum(estimated_profit)",
-            margin_sum="sum(estimated_profit_margin_pct)",
-            avg_selling_price=mean("unit_price"),
-            avg_line_value=mean("line_total_after_discount"),
+            gross=money_sum("line_total"),
+            discounts=money_sum("discount_applied"),
+            net=money_sum("line_total_after_discount"),
+            cost=money_sum("estimated_cost"),
+            profit=money_sum("estimated_profit"),
+            margin_sum=money_sum("estimated_profit_margin_pct"),
+            avg_selling_price=money_mean("unit_price"),
+            avg_line_value=money_mean("line_total_after_discount"),
             avg_quantity_per_order=mean("quantity"),
-            avg_profit_margin_pct=mean("estimated_profit_margin_pct"),
-            avg_discount_percentage=mean("discount_percentage"),
+            avg_profit_margin_pct=money_mean("estimated_profit_margin_pct"),
+            avg_discount_percentage=money_mean("discount_percentage"),
             discounted_share=percentage("count_if(has_discount)", "count(*)"),
             has_bulk_line="bool_or(is_bulk_purchase)",
         )
@@ -106,7 +118,11 @@ def _completed_sales(fct_order_items: DataFrame) -> DataFrame:
 def dim_products(current_products: DataFrame, fct_order_items: DataFrame) -> DataFrame:
     """Each product on sale with its units, net sales and mean discount over orders of any status."""
     sales = fct_order_items.groupBy("product_id").agg(
-        *named(units="sum(quantity)", net="sum(line_total_after_discount)", discount=mean("discount_percentage"))
+        *named(
+            units="sum(quantity)",
+            net=money_sum("line_total_after_discount"),
+            discount=money_mean("discount_percentage"),
+        )
     )
     return current_products.join(sales, "product_id", "left").selectExpr(
         "product_id",
@@ -141,7 +157,7 @@ def product_rank_trends(fct_order_items: DataFrame) -> DataFrame:
     monthly = (
         fct_order_items.where("is_completed")
         .groupBy("product_id", *named(month_start=month_start("order_date")))
-        .agg(*named(net_revenue=money_or_zero("sum(line_total_after_discount)")))
+        .agg(*named(net_revenue=money_or_zero(money_sum("line_total_after_discount"))))
     )
     before = "lag(struct(*)) OVER (PARTITION BY product_id ORDER BY month_start)"
     follows = "add_months(before.month_start, 1) = month_start"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions import money, named, one_of
+from tillhouse.functions import money_sum, named, one_of
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.relations import distinct_values
 from tillhouse.quality.rejects import rejected_rows
@@ -48,8 +48,8 @@ def track_daily_sales(raw_orders: DataFrame, warehouse: Warehouse, every: str |
                 order_rows="count(*)",
                 cancelled_rows="count_if(is_cancelled)",
                 late_rows="count_if(CAST(created_at AS DATE) > order_date)",
-                total_revenue=money("sum(total_amount)"),
-                completed_revenue=money("sum(IF(is_completed, total_amount, 0))"),
+                total_revenue=money_sum("total_amount"),
+                completed_revenue=money_sum("IF(is_completed, total_amount, 0)"),
             )
         )
     )
