@@ -9,6 +9,7 @@ from tillhouse.plans.models import MODELS, inputs_of, with_upstream
 from tillhouse.plans.shop import Shop
 from tillhouse.run import Run
 from tillhouse.sources.csv_files import csv_path, write_csv
+from tillhouse.sources.parquet import source_path
 from tillhouse.sources.schemas import SCHEMAS, SHOP_SOURCES
 from tillhouse.sources.warehouse import RAW
 
@@ -105,3 +106,39 @@ def test_the_command_line_lists_jobs_and_lineage(capsys):
     assert main(["jobs"]) == main(["models"]) == 0
     listed = capsys.readouterr().out
     assert "abc_analysis" in listed and "gold.dim_customers <- stg_customers, stg_orders" in listed
+
+
+def test_the_command_line_streams_merges_and_lists_replaced_folders(spark, one_row_dir, tmp_path, capsys):
+    at = ["--data", one_row_dir, "--warehouse", str(tmp_path / "warehouse"), "--database-prefix", "dev_"]
+    source(spark, "raw_orders", {}, {}).write.parquet(source_path(tmp_path, "raw_orders"))
+    assert main(["stream", "daily_sales", "--landing", str(tmp_path), *at]) == 0
+    assert spark.table("dev_gold.daily_sales").first().order_rows == 2
+
+    assert main(["merge", "--run-number", "1", *at]) == 0
+    assert main(["merge", "--run-number", "2", "--full-refresh", *at]) == 0
+    assert bag(spark.table("dev_gold.merged_movements"), "last_run") == {(2,): 1}
+
+    capsys.readouterr()
+    assert main(["unused", *at]) == 0
+    (replaced,) = capsys.readouterr().out.splitlines()
+    assert "/gold/merged_movements/" in replaced
+
+
+def test_the_command_line_builds_an_area_and_runs_a_model(spark, one_row_dir, tmp_path):
+    at = ["--data", one_row_dir, "--warehouse", str(tmp_path)]
+    assert main(["build", "categories", *at]) == 0
+    assert main(["run", "--model", "fct_reviews", *at]) == 0
+    stored = {folder.name for folder in (tmp_path / "gold").iterdir()}
+    assert stored == {"dim_categories", "rpt_sales_by_category", "fct_reviews"}
+
+
+def test_requests_that_cannot_be_met_are_refused(spark, one_row_dir, csv_dir):
+    shop = Shop(spark, one_row_dir)
+    with pytest.raises(ValueError, match="no model matches"):
+        builds.run_models(shop, layer="gold", model="stg_orders")
+    with pytest.raises(ValueError, match="no checks match"):
+        builds.check_tables(shop, table="stg_order")
+    with pytest.raises(ValueError, match="not from both"):
+        builds.build_area(shop, "shop", csv_dir)
+    with pytest.raises(FileNotFoundError, match="raw_orders has not been written"):
+        Shop(spark).read("stg_orders")

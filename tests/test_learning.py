@@ -82,6 +82,13 @@ def test_few_distinct_points_each_get_a_cluster(spark, revenues, clusters):
     assert by_key(segments.customer_rfm_clusters(customers), "customer_id", "cluster_id") == dict(enumerate(clusters))
 
 
+def test_missing_clusters_are_split_off_without_parting_equal_points(spark):
+    revenues = [9, 1, 9, 5]
+    assigned = frame(spark, id=range(4), lifetime_revenue=revenues, point=[[each / 3] for each in revenues])
+    numbered = segments.number_clusters(assigned.selectExpr("*", "0 AS cluster"), wanted=5)
+    assert by_key(numbered, "id", "cluster_id") == {0: 3, 1: 1, 2: 3, 3: 2}
+
+
 def test_sentiment_model_is_accurate_and_goes_by_wording_alone(spark, sample_dir):
     reviews = Shop(spark, sample_dir).read("stg_reviews")
     # Reviews made up for the test: the same words in two guises, and two ways of saying nothing.

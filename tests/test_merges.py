@@ -4,6 +4,7 @@ import pytest
 
 from tests.helpers import Stopped, bag, by_key, source, stopping_before_commit
 from tillhouse.customers import exports
+from tillhouse.customers.master import merge_exports, read_customer_master, start_customer_master
 from tillhouse.inventory.incremental import merge_movements
 from tillhouse.sources.upsert import KeyedTable
 from tillhouse.sources.warehouse import GOLD, RAW
@@ -107,9 +108,9 @@ def test_the_newest_version_wins_in_any_order_of_files(spark, warehouse, order):
     master = KeyedTable(warehouse.table(RAW, "master"), "customer_id", ids_per_range=1)
     stored = source(spark, "raw_customers", *({"customer_id": id, "updated_at": noon} for id in (1, 2, 3)))
     for name in [*order, order[0]]:
-        exports.start_customer_master(master, stored)
-        exports.merge_exports(master, exports.parse_exports(export(spark, name, header, *files[name])))
-    assert by_key(exports.read_customer_master(master), "customer_id", "source_file", "loyalty_points", "email") == {
+        start_customer_master(master, stored)
+        merge_exports(master, exports.parse_exports(export(spark, name, header, *files[name])))
+    assert by_key(read_customer_master(master), "customer_id", "source_file", "loyalty_points", "email") == {
         1: ("b.csv", 11, None),
         2: ("a.csv", 20, None),
         3: (None, None, "ada@shop.example"),

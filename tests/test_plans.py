@@ -3,8 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.helpers import source
 from tillhouse.customers.exports import EXPORTS, load_exports
+from tillhouse.functions import named
+from tillhouse.inventory.ledger import ledger_timeline
+from tillhouse.operators.timeline import BLOCK_ROWS
 from tillhouse.plans.models import MODELS, with_upstream
 from tillhouse.plans.shop import Shop
 
@@ -44,3 +49,21 @@ def test_the_ledger_is_deduplicated_in_one_shuffle_for_all_branches(shop):
     rows.collect()
     final_plan = plan_of(rows).split("\n+- == Initial Plan ==")[0]
     assert len(re.findall(r"\+- Exchange hashpartitioning\(transaction_id", final_plan)) == 1
+
+
+def test_a_product_with_most_of_a_day_of_the_ledger_is_spread_over_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    rows = 12 * BLOCK_ROWS
+    ledger = (
+        source(spark, "raw_inventory_transactions", {})
+        .withColumn("transaction_id", F.expr(f"explode(sequence(1L, {rows}))"))
+        .withColumn("product_id", F.expr("IF(transaction_id % 10 = 0, transaction_id, 1)"))
+    )
+    per_task = (
+        ledger_timeline(ledger)
+        .groupBy(F.spark_partition_id())
+        .agg(*named(rows="count(*)", balance="max(running_inventory_balance)", rank="max(transaction_recency_rank)"))
+        .toPandas()
+    )
+    assert per_task.rows.sum() == rows and per_task.rows.max() < rows / 4
+    assert per_task.balance.max() == per_task["rank"].max() == 0.9 * rows

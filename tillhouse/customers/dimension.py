@@ -9,6 +9,7 @@ from tillhouse.operators.joins import skew_join
 
 FULL_NAME = "concat(first_name, ' ', last_name) AS full_name"
 
+# The classes by number of orders, by revenue in dollars and by days since the last order.
 CUSTOMER_SEGMENT = classify(
     {
         "never_purchased": "total_orders = 0",
@@ -35,6 +36,8 @@ ACTIVITY_STATUS = classify(
     },
     otherwise="churned",
 )
+
+# A coarser classing by revenue, with limits of its own.
 CUSTOMER_TIER = classify({"vip": "revenue > 1000", "high_value": "revenue > 500"}, otherwise="standard")
 
 

@@ -1,4 +1,4 @@
-"""CSV exports of changed customers, landed as one row per line: parsing, loading and merging them.
+"""CSV exports of changed customers, landed as one row per line: parsing and loading them.
 
 Each file has a header of its own, and Spark's CSV reader is too forgiving to tell a malformed line from a
 good one, so lines are checked and split with regular expressions.
@@ -7,14 +7,11 @@ good one, so lines are checked and split with regular expressions.
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
-from tillhouse.functions import all_of, classify, flag, literal, month_start
+from tillhouse.functions import all_of, classify, flag, literal
 from tillhouse.operators.joins import skew_join
-from tillhouse.operators.relations import distinct_values
-from tillhouse.operators.versions import deduplicate
 from tillhouse.sources import schemas
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.stored_table import StoredTable
-from tillhouse.sources.upsert import KeyedTable
 from tillhouse.sources.warehouse import QUARANTINE, RAW, Warehouse
 
 EXPORTS = "raw_customer_exports"
@@ -24,6 +21,7 @@ EXPORT_COLUMNS = [field.name for field in EXPORT_FIELDS]
 
 # One CSV field: quoted with inner quotes doubled, or free of quotes and commas.
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+WELL_FORMED_LINE = rf"\A{FIELD}(?:,{FIELD})*+\z"
 
 # The only notation accepted for each type. The cast then rules out impossible dates and overflows.
 DAY = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -68,7 +66,7 @@ def parse_exports(customer_export_lines: DataFrame) -> DataFrame:
 
 def _split_fields(line: str) -> str:
     """The line's fields without their quoting, or null if it has a stray or unclosed quote."""
-    is_well_formed = f"regexp_like({line}, {literal(rf'\A{FIELD}(?:,{FIELD})*+\z')})"
+    is_well_formed = f"regexp_like({line}, {literal(WELL_FORMED_LINE)})"
     fields = f"regexp_extract_all({line} || ',', {literal(f'({FIELD}),')})"
     unquoted = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     return f"IF({is_well_formed}, transform({fields}, field -> {unquoted}), NULL)"
@@ -97,40 +95,3 @@ def load_exports(warehouse: Warehouse, customer_export_lines: DataFrame) -> tupl
 
 def _not_yet_in(table: StoredTable, lines: DataFrame) -> DataFrame:
     return lines.join(table.read(), LINE_KEY, "left_anti") if table.exists() else lines
-
-
-def start_customer_master(master: KeyedTable, raw_customers: DataFrame) -> None:
-    """Fill the master table with each customer's newest stored version, unless it has been started."""
-    if not master.exists():
-        newest = deduplicate(raw_customers.where("customer_id IS NOT NULL"), ["customer_id"], ["updated_at"])
-        master.replace(newest.drop("version_count"))
-
-
-def merge_exports(master: KeyedTable, exports: DataFrame) -> None:
-    """Merge accepted export lines into the master table, so that each customer's newest version wins.
-
-    Ties go to the later file and line, and to an export over a version that came from none. That is a total
-    order, so the order of merges doesn't matter and repeating one changes nothing.
-    """
-    incoming = exports.where("customer_id IS NOT NULL").selectExpr(
-        *EXPORT_COLUMNS, "file_name AS source_file", "line_no AS source_line", "false AS is_stored"
-    )
-    stored = master.read().join(incoming.select("customer_id").distinct(), "customer_id", "left_semi")
-    versions = incoming.unionByName(stored.selectExpr("*", "true AS is_stored"), allowMissingColumns=True)
-    winners = deduplicate(versions, ["customer_id"], ["updated_at", "source_file", "source_line", "is_stored"])
-    master.upsert(winners.where("NOT is_stored").drop("is_stored", "version_count"))
-
-
-def merge_exports_by_month(master: KeyedTable, exports: DataFrame) -> None:
-    """Merge a backlog of exports in one batch per month of landing."""
-    month = month_start("landed_at")
-    for batch in distinct_values(exports, month):
-        merge_exports(master, exports.where(f"{month} = {literal(batch)}"))
-
-
-def read_customer_master(master: KeyedTable) -> DataFrame:
-    """Each customer's winning version and the file it came from, in the same shape before and after any merge."""
-    rows = master.read()
-    added_by_merges = {"loyalty_points": "BIGINT", "source_file": "STRING"}
-    absent = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in added_by_merges.items() if name not in rows.columns]
-    return rows.selectExpr("*", *absent).select(*EXPORT_COLUMNS, "source_file")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.customers import cohorts, dimension, exports, identity
+from tillhouse.customers import cohorts, dimension, exports, identity, master
 from tillhouse.plans.shop import Shop
 from tillhouse.run import Run
 from tillhouse.sources.upsert import KeyedTable
@@ -68,8 +68,8 @@ def stg_customers_loyalty(spark: SparkSession, data_dir: str, run: Run = Run())
 def customer_export_upsert(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Merge landed customer exports, month by month, into the stored table ``raw.customer_master``."""
     shop = Shop(spark, data_dir, run)
-    master = KeyedTable(shop.warehouse.table(RAW, "customer_master"), "customer_id")
-    exports.start_customer_master(master, shop.read("raw_customers"))
+    target = KeyedTable(shop.warehouse.table(RAW, "customer_master"), "customer_id")
+    master.start_customer_master(target, shop.read("raw_customers"))
     accepted, _ = exports.load_exports(shop.warehouse, shop.read("customer_export_lines"))
-    exports.merge_exports_by_month(master, accepted)
-    return exports.read_customer_master(master)
+    master.merge_exports_by_month(target, accepted)
+    return master.read_customer_master(target)

@@ -5,16 +5,16 @@ SELECT
     created_at AS account_created_at, days_since_signup AS customer_tenure_days,
     history.*,
     CASE
-        WHEN total_orders > 10 THEN 'champion' WHEN total_orders > 5 THEN 'regular'
-        WHEN total_orders > 1 THEN 'occasional' WHEN total_orders = 1 THEN 'one_time' ELSE 'never_purchased'
+        WHEN total_orders = 0 THEN 'never_purchased' WHEN total_orders = 1 THEN 'one_time'
+        WHEN total_orders <= 5 THEN 'occasional' WHEN total_orders <= 10 THEN 'regular' ELSE 'champion'
     END AS customer_segment,
     CASE
-        WHEN lifetime_revenue >= 1000 THEN 'vip' WHEN lifetime_revenue >= 500 THEN 'high_value'
-        WHEN lifetime_revenue >= 100 THEN 'medium_value' WHEN lifetime_revenue > 0 THEN 'low_value' ELSE 'no_value'
+        WHEN lifetime_revenue = 0 THEN 'no_value' WHEN lifetime_revenue < 100 THEN 'low_value'
+        WHEN lifetime_revenue < 500 THEN 'medium_value' WHEN lifetime_revenue < 1000 THEN 'high_value' ELSE 'vip'
     END AS value_tier,
     CASE
-        WHEN days_since_last_order > 90 THEN 'churned' WHEN days_since_last_order > 30 THEN 'at_risk'
-        WHEN total_orders > 0 THEN 'active' ELSE 'never_ordered'
+        WHEN days_since_last_order ISNULL THEN 'never_ordered' WHEN days_since_last_order <= 30 THEN 'active'
+        WHEN days_since_last_order <= 90 THEN 'at_risk' ELSE 'churned'
     END AS activity_status,
     total_orders > 0 AS has_purchased,
     cancelled_orders > 0 AS has_cancelled_order,

@@ -1,7 +1,7 @@
 SELECT
     customer_segment, value_tier, activity_status, acquisition_channel,
     count(DISTINCT customer_id) AS customer_count,
-    sum(COLUMNS('^(total|completed|cancelled)_orders$'))::BIGINT,
+    sum(COLUMNS(['total_orders', 'completed_orders', 'cancelled_orders']))::BIGINT,
     ifnull(100 * sum(completed_orders) / nullif(sum(total_orders), 0), 0)::DECIMAL(28, 9)::DECIMAL(18, 2)
         AS order_completion_rate_pct,
     ifnull(100 * sum(cancelled_orders) / nullif(sum(total_orders), 0), 0)::DECIMAL(28, 9)::DECIMAL(18, 2)

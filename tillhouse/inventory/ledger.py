@@ -11,6 +11,7 @@ from tillhouse.operators.relations import Relation, SqlModel, select_sql
 from tillhouse.operators.timeline import along_timeline, running_sum
 from tillhouse.operators.versions import deduplicate
 
+# The types that a movement may have, and those that always add or always remove stock.
 TRANSACTION_TYPES = ("restock", "sale", "adjustment", "return", "damaged")
 INBOUND_TYPES = ("restock", "return")
 OUTBOUND_TYPES = ("sale", "damaged")
@@ -21,7 +22,9 @@ MOVEMENT_COLUMNS = ("product_id", "transaction_type", "quantity", "unit_cost", "
 # A version that lacks any of these voids its transaction.
 IS_BOOKED = "product_id IS NOT NULL AND quantity IS NOT NULL AND transaction_date IS NOT NULL"
 
+# How a movement names its order.
 ORDER_REFERENCE = r"(?i)\AORD-([0-9]{1,18})\z"
+
 MOVEMENT_VALUE = money("quantity * unit_cost")
 LEDGER_ORDER = {"key": "product_id", "day": "transaction_date", "row_id": "transaction_id"}
 RECENCY_RANK = {"transaction_recency_rank": running_sum("1", newest_first=True)}

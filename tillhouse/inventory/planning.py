@@ -12,6 +12,8 @@ from tillhouse.operators.relations import union_all
 
 RUNNING_OUT_DAYS = 7
 BY_COUNT_DATE = "PARTITION BY product_id ORDER BY snapshot_date"
+
+# The classes by the share of all stock value that higher-valued products hold.
 ABC_CLASS = classify(
     {"A": "value_before < 0.2 * value_total", "B": "value_before < 0.5 * value_total"}, otherwise="C"
 )

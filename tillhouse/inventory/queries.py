@@ -151,14 +151,14 @@ def inventory_audit_trail(spark: SparkSession, data_dir: str, run: Run = Run())
 
 def movements_incremental_merge(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The stored movements after four monthly merges, each of what is dated after the high-water mark."""
-    stored = _replay_monthly_merges(Shop(spark, data_dir, run), "merged_movements", lookback_days=0)
+    stored = _replay_monthly_merges(Shop(spark, data_dir, run), "replayed_movements", lookback_days=0)
     return incremental.with_value_and_recency(stored)
 
 
 def movements_lookback_merge(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Four monthly merges that look back 14 days, and what a full refresh would still change."""
     shop = Shop(spark, data_dir, run)
-    stored = _replay_monthly_merges(shop, "lookback_movements", lookback_days=14)
+    stored = _replay_monthly_merges(shop, "replayed_movements_with_lookback", lookback_days=14)
     return incremental.refresh_states(stored, shop.read("stock_movements"))
 
 

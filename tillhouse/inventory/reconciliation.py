@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions import classify, literal, money, named, one_of
 from tillhouse.operators.joins import as_of_join, skew_join
 
+# The statuses of orders whose goods have left, and the day since which the ledger records that.
 SHIPPED_STATUSES = ("shipped", "delivered", "returned")
 LEDGER_OPENED_ON = date(2024, 7, 1)
 

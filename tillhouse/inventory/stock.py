@@ -16,6 +16,7 @@ COUNT_ORDER = {"key": "product_id", "day": "snapshot_date", "row_id": "snapshot_
 OPEN_ENDED = "DATE '9999-12-31'"
 ASSUMED_LEAD_TIME_DAYS = 14
 
+# The classes by available stock. Without a quantity or a reorder point to go by, the class is null.
 INVENTORY_HEALTH = classify(
     {
         "critical": "quantity_available = 0",

@@ -23,6 +23,7 @@ from tillhouse.operators.ordering import with_rank
 from tillhouse.operators.relations import Relation, SqlModel, select_sql
 from tillhouse.operators.versions import deduplicate
 
+# The classes by lead time, and the tiers by standing and reliability.
 LEAD_TIME_CATEGORY = classify({"fast": "lead_time_days <= 7", "medium": "lead_time_days <= 14"}, otherwise="slow")
 SUPPLIER_TIER = classify(
     {"platinum": "is_preferred AND reliability_score > 0.9", "gold": "is_preferred OR reliability_score > 0.85"},

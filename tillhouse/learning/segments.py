@@ -24,19 +24,22 @@ def customer_rfm_clusters(dim_customers: DataFrame, clusters: int = 5, seed: int
 
     points = _standardized(buyers, scales)
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster").fit(points)
-    assigned = model.transform(points)
+    return number_clusters(model.transform(points), clusters).select(*buyers.columns, "cluster_id")
+
+
+def number_clusters(assigned: DataFrame, wanted: int) -> DataFrame:
+    """Add ``cluster_id``, which numbers the values of ``cluster`` from 1 by ascending mean revenue.
+
+    K-means can end with fewer clusters than wanted. Points are then split off from mixed clusters to make up for them.
+    """
     found = _describe(assigned)
-    # K-means can end with an empty cluster. A point split off from a mixed cluster then takes its place.
-    while len(found) < clusters and (mixed := [each for each in found if each.lowest != each.highest]):
+    while len(found) < wanted and (mixed := [each for each in found if each.lowest != each.highest]):
         is_split_off = F.col("point") == F.lit(mixed[0].highest)
         unused = max(each.cluster for each in found) + 1
         assigned = assigned.withColumn("cluster", F.when(is_split_off, unused).otherwise(F.col("cluster")))
         found = _describe(assigned)
-
     by_revenue = ", ".join(str(each.cluster) for each in found)
-    return assigned.selectExpr(
-        *buyers.columns, f"CAST(array_position(array({by_revenue}), cluster) AS INT) AS cluster_id"
-    )
+    return assigned.selectExpr("*", f"CAST(array_position(array({by_revenue}), cluster) AS INT) AS cluster_id")
 
 
 def _scales(buyers: DataFrame) -> Row:

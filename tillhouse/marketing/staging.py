@@ -16,6 +16,7 @@ from tillhouse.functions import (
 )
 from tillhouse.operators.relations import Relation, SqlModel, select_sql
 
+# The types that a campaign may have.
 CAMPAIGN_TYPES = ("email", "social", "search", "display", "affiliate", "influencer", "other")
 
 # What a raw campaign must satisfy to be kept, by column in table order.

@@ -19,8 +19,8 @@ MAX_BUSY_KEYS = 200_000
 class Measure(NamedTuple):
     """A window calculation in the four parts that let it run block by block.
 
-    The parts are templates. ``{window}`` is a partitioning and order, ``{position}`` orders rows within a
-    block, and ``{local}`` and ``{carried}`` are the results of the first and the third part.
+    The parts are templates. ``{window}`` is a partitioning and order, and ``{position}`` orders rows within a block.
+    ``{local}``, ``{summary}`` and ``{carried}`` are the results of the first three parts.
     """
 
     within_block: str
@@ -82,7 +82,8 @@ def along_timeline(
         summary = measure.block_summary.format(position=row_id)
         local.append(f"{measure.within_block.format(window=in_block)} AS {name}")
         carried.append(f"{measure.across_blocks.format(summary=summary, window=over_blocks)} AS {name}")
-        combined.append(f"{measure.combined.format(local=f'own.{name}', carried=f'carried.{name}')} AS {name}")
+        result = measure.combined.format(local=f"own.{name}", carried=f"carried.{name}")
+        combined.append(f"{result} AS {name}")
 
     return f"""
         WITH key_sizes AS (

@@ -9,6 +9,7 @@ from tillhouse.functions import classify, contains_word, days_until, flag, liter
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.relations import Relation, SqlModel, select_sql
 
+# The rating scale, and how its steps are classed.
 RATINGS = (1, 2, 3, 4, 5)
 LOWEST_POSITIVE_RATING = 4
 RATING_CATEGORY = classify({"Poor": "rating IN (1, 2)", "Average": "rating = 3", "Good": "rating IN (4, 5)"})

@@ -8,6 +8,7 @@ from tillhouse.functions import classify, days_until, mean, money, named, percen
 from tillhouse.operators.ordering import with_position
 from tillhouse.reviews.facts import RATINGS
 
+# The classes by mean rating.
 POOR_RATING_BELOW = 3
 REVIEWER_TYPE = classify(
     {"Harsh Critic": f"avg(rating) < {POOR_RATING_BELOW}", "Enthusiastic Reviewer": "avg(rating) >= 4"},

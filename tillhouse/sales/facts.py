@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions import classify, flag, if_positive, money, money_share, named, ratio
 from tillhouse.operators.joins import skew_join
 
+# The least dollars, products or units at which an order or a line is flagged.
 LARGE_ORDER_TOTAL = 100
 MULTI_PRODUCT_COUNT = 5
 BULK_QUANTITY = 3

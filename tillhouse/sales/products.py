@@ -20,8 +20,10 @@ from tillhouse.functions import (
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordering import with_rank
 
+# The days of sales from which a daily rate is taken.
 VELOCITY_DAYS = 30
 
+# The tiers by net revenue in dollars.
 PERFORMANCE_TIER = classify(
     {
         "top_performer": "net_revenue >= 10000",
@@ -30,7 +32,8 @@ PERFORMANCE_TIER = classify(
     },
     otherwise="low_performer",
 )
-# Comparing the sum with a multiple of the count classes the mean margin without rounding it.
+
+# The tiers by mean margin in percent. Comparing the sum with a multiple of the count avoids rounding the mean.
 MARGIN_TIER = classify(
     {"high_margin": "margin_sum >= 40 * lines", "medium_margin": "margin_sum >= 20 * lines"},
     otherwise="low_margin",

@@ -3,12 +3,12 @@ SELECT
     product_id,
     array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN regexp_extract_all(trim(product_name, ' '), word)], '')
         AS product_name,
-    replace(lower(COLUMNS('category$')), ' ', '_'),
+    replace(lower(COLUMNS(['product_category', 'product_subcategory'])), ' ', '_'),
     array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN regexp_extract_all(trim(brand, ' '), word)], '') AS brand,
     sku, price, cost,
     (100 * (price - cost) / price)::DECIMAL(28, 9)::DECIMAL(18, 2) AS profit_margin_pct,
     (price - cost)::DECIMAL(18, 2) AS profit_amount,
-    if(price > 150, 'premium', if(price >= 50, 'mid_range', 'budget')) AS price_category,
+    if(price < 50, 'budget', if(price <= 150, 'mid_range', 'premium')) AS price_category,
     created_at, updated_at, is_active,
     (DATE '2025-07-01' - created_at::DATE)::INT AS days_since_created,
     version_count, is_newest

@@ -1,8 +1,9 @@
 SELECT
     order_id, customer_id,
-    COLUMNS('^(first_name|last_name|acquisition_channel)$') AS 'customer_\1',
+    first_name AS customer_first_name, last_name AS customer_last_name,
+    acquisition_channel AS customer_acquisition_channel,
     order_date, order_status, payment_method,
-    COLUMNS('^order_(year|month|quarter|year_month|day_of_week)$'),
+    order_year, order_month, order_quarter, order_year_month, order_day_of_week,
     subtotal_amount, shipping_cost, tax_amount, discount_amount, total_amount,
     if(total_amount = 0, 0, 100 * discount_amount / total_amount)::DECIMAL(28, 9)::DECIMAL(18, 2)
         AS discount_percentage,

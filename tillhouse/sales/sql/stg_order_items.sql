@@ -10,4 +10,5 @@ FROM (
     SELECT *, ifnull(line_total, quantity * unit_price) AS base, ifnull(discount_applied, 0) AS discount
     FROM raw_order_items
 ) AS raw
-WHERE COLUMNS('_id$') NOTNULL AND quantity > 0 AND (raw.unit_price < 0 OR raw.line_total < 0) IS NOT TRUE
+WHERE COLUMNS(['order_item_id', 'order_id', 'product_id']) NOTNULL
+    AND quantity > 0 AND (raw.unit_price < 0 OR raw.line_total < 0) IS NOT TRUE

@@ -1,7 +1,7 @@
 SELECT
     order_id, customer_id, order_date,
     lower(trim(raw.order_status, ' ')) AS order_status,
-    ifnull(COLUMNS('_amount|_cost'), 0),
+    ifnull(COLUMNS(['total_amount', 'shipping_cost', 'tax_amount', 'discount_amount']), 0),
     (ifnull(raw.total_amount, 0) + ifnull(raw.discount_amount, 0) - ifnull(raw.shipping_cost, 0)
         - ifnull(raw.tax_amount, 0))
         ::DECIMAL(18, 2) AS subtotal_amount,

@@ -18,6 +18,7 @@ from tillhouse.functions import (
 from tillhouse.operators.relations import Relation, SqlModel, select_sql
 from tillhouse.operators.versions import deduplicate
 
+# The statuses that an order may have.
 ORDER_STATUSES = ("pending", "processing", "shipped", "delivered", "cancelled", "returned")
 
 # What a raw row must satisfy to be kept, by column in table order.
@@ -44,6 +45,7 @@ PRODUCT_RULES = {
     "is_active": "is_active",
 }
 
+# The price bands, in dollars.
 PRICE_CATEGORY = classify({"budget": "price < 50", "mid_range": "price <= 150"}, otherwise="premium")
 
 
