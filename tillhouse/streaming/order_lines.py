@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions import month_start, one_of
+from tillhouse.functions import month_number, one_of
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.relations import distinct_values
 from tillhouse.sales.facts import LINE_PROFIT
@@ -37,11 +37,11 @@ def match_order_lines(
     facts = warehouse.table(GOLD, STREAMED_ORDER_LINES)
     catalog = materialize(current_products.select("product_id", "product_category", "cost"))
     limit = f"INTERVAL {within_days} DAYS"
-    first_month, last_month = month_start(f"created_at - {limit}"), month_start(f"created_at + {limit}")
-    months_in_reach = f"explode(sequence({first_month}, {last_month}, INTERVAL 1 MONTH))"
+    first_month, last_month = month_number(f"created_at - {limit}"), month_number(f"created_at + {limit}")
+    months_in_reach = f"explode(sequence({first_month}, {last_month}))"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        logged = batch.selectExpr("*", f"{batch_id}L AS batch_id", f"{month_start('created_at')} AS created_month")
+        logged = batch.selectExpr("*", f"{batch_id}L AS batch_id", f"{month_number('created_at')} AS created_month")
         arrivals.append(logged.hint("rebalance", "created_month"), partition_by="created_month", batch_id=batch_id)
 
         nearby = arrivals.read().where(one_of("created_month", distinct_values(batch, months_in_reach)))
