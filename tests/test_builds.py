@@ -128,6 +128,8 @@ def test_the_command_line_builds_an_area_and_runs_a_model(spark, one_row_dir, tm
     at = ["--data", one_row_dir, "--warehouse", str(tmp_path)]
     assert main(["build", "categories", *at]) == 0
     assert main(["run", "--model", "fct_reviews", *at]) == 0
+    assert main(["check", "--area", "reviews", "--layer", "silver", *at, "--output", str(tmp_path / "checks")]) == 0
+    assert bag(spark.read.parquet(str(tmp_path / "checks")), "table_name") == {("stg_reviews",): 9}
     stored = {folder.name for folder in (tmp_path / "gold").iterdir()}
     assert stored == {"dim_categories", "rpt_sales_by_category", "fct_reviews"}
 

@@ -98,6 +98,13 @@ def test_loading_again_after_a_stop_doubles_no_line(spark, warehouse):
     assert bag(rejected, "line_text", "reject_reason") == {("oops", "bad_value"): 1}
 
 
+def test_a_file_that_comes_again_with_its_header_is_accepted(spark, warehouse):
+    _, rejected = exports.load_exports(warehouse, export(spark, "a.csv", "7", first_line=2))
+    assert bag(rejected, "reject_reason") == {("no_header",): 1}
+    accepted, rejected = exports.load_exports(warehouse, export(spark, "a.csv", "customer_id", "7"))
+    assert bag(accepted, "customer_id") == {(7,): 1} and rejected.isEmpty()
+
+
 @pytest.mark.parametrize("order", [["a.csv", "b.csv"], ["b.csv", "a.csv"]])
 def test_the_newest_version_wins_in_any_order_of_files(spark, warehouse, order):
     header, noon, night = "customer_id,updated_at,loyalty_points", "2025-05-01 12:00:00", "2025-05-01 23:00:00"

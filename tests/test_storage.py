@@ -84,6 +84,15 @@ def test_a_warehouse_is_found_again_under_an_awkward_path(spark, tmp_path):
     assert ids(spark.table("gold.numbers")) == [0, 1]
 
 
+@pytest.mark.parametrize("columns", ["id BIGINT", "other STRING"])
+def test_an_entry_whose_files_are_gone_is_taken_over(spark, warehouse, tmp_path, columns):
+    table = warehouse.table(GOLD, "dangling")
+    spark.sql(f"DROP TABLE IF EXISTS {table.name}")
+    spark.sql(f"CREATE TABLE {table.name} ({columns}) USING parquet LOCATION '{tmp_path / 'gone'}'")
+    table.replace(spark.range(2))
+    assert ids(spark.table(table.name)) == [0, 1]
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
     table = warehouse.table(GOLD, "owned_by_someone_else")
     spark.range(1).write.saveAsTable(table.name)

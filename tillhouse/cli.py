@@ -71,11 +71,11 @@ def _seed(shop: Shop, args: argparse.Namespace) -> DataFrame:
 
 
 def _run(shop: Shop, args: argparse.Namespace) -> DataFrame:
-    return builds.run_models(shop, args.layer, args.model)
+    return builds.run_models(shop, args.layer, args.model, args.area)
 
 
 def _check(shop: Shop, args: argparse.Namespace) -> DataFrame:
-    return builds.check_tables(shop, args.layer, args.table)
+    return builds.check_tables(shop, args.layer, args.table, args.area)
 
 
 def _build(shop: Shop, args: argparse.Namespace) -> DataFrame:
@@ -129,11 +129,13 @@ def _parser() -> argparse.ArgumentParser:
     seed.add_argument("--csv", required=True, help="folder with customers.csv, orders.csv and so on")
     seed.add_argument("--source", action="append", choices=SCHEMAS, metavar="SOURCE", help="load only this source")
 
-    run = command("run", _run, "publish the core models, one layer, or one model with its upstream models")
+    run = command("run", _run, "publish an area's models, one layer, or one model with its upstream models")
+    run.add_argument("--area", choices=builds.AREAS, default="shop")
     run.add_argument("--layer", choices=[SILVER, GOLD])
     run.add_argument("--model", choices=MODELS, metavar="MODEL")
 
-    check = command("check", _check, "run the declared checks on all layers, one layer or one table")
+    check = command("check", _check, "run an area's checks on all layers, one layer or one table")
+    check.add_argument("--area", choices=builds.AREAS, default="shop")
     check.add_argument("--layer", choices=[RAW, SILVER, GOLD])
     check.add_argument("--table")
 

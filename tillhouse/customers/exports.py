@@ -82,15 +82,17 @@ def _fits(field: StructField) -> str:
 
 
 def load_exports(warehouse: Warehouse, customer_export_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add good lines to a raw table and the others to a quarantine, and return all that each now holds.
+    """Add good lines to a raw table and the others to a quarantine, and return all accepted and rejected lines.
 
     Lines that a table already holds are skipped, so loading a file again, or after a stop, doubles nothing.
     """
     raw, quarantine = warehouse.table(RAW, EXPORTS), warehouse.table(QUARANTINE, EXPORTS)
+    had_rejects = quarantine.exists()
     parsed = materialize(parse_exports(_not_yet_in(raw, customer_export_lines)))
     raw.append(parsed.where("reject_reason IS NULL").drop("reject_reason", "line_text"))
     quarantine.append(_not_yet_in(quarantine, parsed.where("reject_reason IS NOT NULL").drop(*EXPORT_COLUMNS)))
-    return raw.read(), quarantine.read()
+    # A line that once lacked its header is accepted when its file comes again whole. The quarantine keeps the record.
+    return raw.read(), _not_yet_in(raw, quarantine.read()) if had_rejects else quarantine.read()
 
 
 def _not_yet_in(table: StoredTable, lines: DataFrame) -> DataFrame:

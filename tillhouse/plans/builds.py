@@ -63,12 +63,12 @@ def seed_raw_tables(
     return profile_columns({name: shop.read(name) for name in sources})
 
 
-def run_models(shop: Shop, layer: str | None = None, model: str | None = None) -> DataFrame:
-    """Publish the shop's core models, those of one layer, or any one model with only its upstream models.
+def run_models(shop: Shop, layer: str | None = None, model: str | None = None, area: str = "shop") -> DataFrame:
+    """Publish an area's models, those of one of its layers, or any one model with only its upstream models.
 
     Returns a row per published model, measured by reading it back. Only core models have a control total.
     """
-    candidates = with_upstream([model]) if model else CORE_MODELS
+    candidates = with_upstream([model]) if model else AREAS[area]
     names = [name for name in candidates if name in MODELS and layer in (None, layer_of(name))]
     if not names:
         raise ValueError(f"no model matches layer={layer} and model={model}")
@@ -87,9 +87,9 @@ def run_models(shop: Shop, layer: str | None = None, model: str | None = None) -
     return union_all(side_by_side(shop.spark, publish_and_measure, names))
 
 
-def check_tables(shop: Shop, layer: str | None = None, table: str | None = None) -> DataFrame:
-    """Run the checks on the shop's sources and core models, those on one layer, or those on any one table."""
-    tables = [name for name in ([table] if table else AREAS["shop"]) if layer in (None, layer_of(name))]
+def check_tables(shop: Shop, layer: str | None = None, table: str | None = None, area: str = "shop") -> DataFrame:
+    """Run an area's checks, those on one of its layers, or those on any one table."""
+    tables = [name for name in ([table] if table else AREAS[area]) if layer in (None, layer_of(name))]
     checks = [check for check in declared.all_checks(shop.run.as_of) if check.table in tables]
     if not checks:
         raise ValueError(f"no checks match layer={layer} and table={table}")
