@@ -45,6 +45,9 @@ def test_a_batch_is_appended_once(spark, warehouse):
     for batch_id in (0, 0, 1, 1):
         table.append(spark.range(2).selectExpr(f"id + {10 * batch_id} AS id", "id AS part"), "part", batch_id)
     assert ids(table.read()) == ids(spark.table("gold.numbers")) == [0, 1, 10, 11]
+    assert ids(table.read_partitions([1, 7])) == [1, 11]
+    assert ids(table.read_batch(1)) == [10, 11]
+    assert ids(table.read_partitions([])) == ids(table.read_batch(2)) == []
     with pytest.raises(ValueError, match="progress stands at 0"):
         table.append(table.read(), "part", batch_id=0)
 

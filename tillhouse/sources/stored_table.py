@@ -6,7 +6,9 @@ stopped write is never seen, and a table can be rewritten from its own rows. One
 """
 
 import json
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,9 +73,17 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. The DataFrame keeps showing them after later writes."""
-        schema, folders = self._current()
-        reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*(f"{self._folder.path}/{folder}" for folder in folders)).select(schema.names)
+        return self._read(lambda folder: True)
+
+    def read_partitions(self, values: Iterable) -> DataFrame:
+        """The rows in some partitions. Unlike a filter, this spares Spark from listing the files of the others."""
+        wanted = set(map(str, values))
+        return self._read(lambda folder: unquote(folder.rpartition("=")[2]) in wanted)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        written = tuple(write.folder for write in self._writes() if write.batch == str(batch_id))
+        return self._read(lambda folder: folder.startswith(written))
 
     def register(self) -> None:
         """Point the catalog entry at the current rows.
@@ -96,6 +106,13 @@ class StoredTable:
         settled = (write.folder for write in self._find(f"{WRITE_ID}=*") if write.number <= writes[-1].number)
         return [f"{self._folder.path}/{folder}" for folder in settled if folder not in in_use]
 
+    def _read(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        schema, folders = self._current()
+        wanted = list(filter(is_wanted, folders))
+        reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
+        rows = reader.parquet(*(f"{self._folder.path}/{folder}" for folder in wanted or folders[:1]))
+        return (rows if wanted else rows.where("false")).select(schema.names)
+
     def _write(self, rows: DataFrame, mode: str, partition_by: str | None, batch_id: int | None) -> None:
         done = self._writes()
         last_batch = max((int(write.batch) for write in done if write.batch), default=-1)

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions import one_of
 from tillhouse.operators.relations import distinct_values
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.stored_table import StoredTable
@@ -50,6 +49,6 @@ class KeyedTable:
         touched = distinct_values(changes, ID_RANGE)
         if not touched:
             return
-        kept = self.table.read().where(one_of(ID_RANGE, touched)).join(changes, self.key, "left_anti")
+        kept = self.table.read_partitions(touched).join(changes, self.key, "left_anti")
         merged = changes.unionByName(kept, allowMissingColumns=True)
         self.table.replace_partitions(merged.repartitionByRange(ID_RANGE, self.key), ID_RANGE)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions import month_number, one_of
+from tillhouse.functions import month_number
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.relations import distinct_values
 from tillhouse.sales.facts import LINE_PROFIT
@@ -44,7 +44,7 @@ def match_order_lines(
         logged = batch.selectExpr("*", f"{batch_id}L AS batch_id", f"{month_number('created_at')} AS created_month")
         arrivals.append(logged.hint("rebalance", "created_month"), partition_by="created_month", batch_id=batch_id)
 
-        nearby = arrivals.read().where(one_of("created_month", distinct_values(batch, months_in_reach)))
+        nearby = arrivals.read_partitions(distinct_values(batch, months_in_reach))
         earlier = nearby.where(f"batch_id < {batch_id}")
         pairs = _pairs(batch, nearby, limit).unionByName(_pairs(earlier, batch, limit))
         facts.append(_priced(pairs, catalog), batch_id=batch_id)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions import money_sum, named, one_of
+from tillhouse.functions import money_sum, named
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.relations import distinct_values
 from tillhouse.quality.rejects import rejected_rows
@@ -27,11 +27,12 @@ def ingest_orders(raw_orders: DataFrame, warehouse: Warehouse, every: str | None
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         quarantine.append(rejected_rows(batch, ORDER_RULES), batch_id=batch_id)
         cleaned = stg_orders(batch)
-        stored = orders.read() if orders.exists() else cleaned.where("false")
-        same_months = stored.where(one_of(month, distinct_values(cleaned, month)))
-        same_ids = skew_join(same_months, cleaned.select("order_id").distinct(), "order_id", "left_semi")
         # Copies within the batch are merged first, so that a flood of them never reaches the comparison.
-        unseen = cleaned.distinct().subtract(same_ids)
+        unseen = cleaned.distinct()
+        if orders.exists():
+            same_months = orders.read_partitions(distinct_values(cleaned, month))
+            same_ids = skew_join(same_months, cleaned.select("order_id").distinct(), "order_id", "left_semi")
+            unseen = unseen.subtract(same_ids)
         orders.append(unseen.hint("rebalance", month), partition_by=month, batch_id=batch_id)
 
     return start_job(raw_orders, write_batch, warehouse, STREAMED_ORDERS, every)

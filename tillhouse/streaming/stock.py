@@ -8,7 +8,7 @@ added to the stored levels.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions import flag, named, one_of
+from tillhouse.functions import flag, named
 from tillhouse.inventory.ledger import IS_BOOKED, ledger_versions
 from tillhouse.inventory.stock import latest_counts
 from tillhouse.operators.joins import skew_join
@@ -36,7 +36,7 @@ def track_stock_levels(
 
     def write_batch(versions: DataFrame, batch_id: int) -> None:
         _update_journal(journal, versions, batch_id)
-        _update_levels(levels, journal.read(), reorder_points, batch_id)
+        _update_levels(levels, journal, reorder_points, batch_id)
 
     stream = with_id_range(ledger_versions(raw_inventory_transactions), "transaction_id").select(*VERSION_COLUMNS)
     return start_job(stream, write_batch, warehouse, STOCK_LEVELS, every)
@@ -44,15 +44,15 @@ def track_stock_levels(
 
 def _update_journal(journal: StoredTable, arrived: DataFrame, batch_id: int) -> None:
     """Enter the arrived versions that are newer than anything entered for their transaction."""
-    entered = journal.read() if journal.exists() else arrived.where("false")
-    same_ranges = entered.where(one_of(ID_RANGE, distinct_values(arrived, ID_RANGE)))
-    same_ids = skew_join(same_ranges, arrived.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    entered = arrived.where("false")
+    if journal.exists():
+        same_ranges = journal.read_partitions(distinct_values(arrived, ID_RANGE))
+        entered = skew_join(same_ranges, arrived.select("transaction_id").distinct(), "transaction_id", "left_semi")
     entries = (
         _newest_as_entry(arrived, "booking", weight=1)
-        .join(_newest_as_entry(same_ids, "reversal", weight=-1), "transaction_id", "left")
+        .join(_newest_as_entry(entered, "reversal", weight=-1), "transaction_id", "left")
         .where("reversal IS NULL OR booking.loaded_at > reversal.loaded_at")
         .selectExpr("inline(IF(reversal.weight = -1, array(booking, reversal), array(booking)))")
-        .selectExpr("*", f"{batch_id}L AS batch_id")
     )
     journal.append(entries.repartitionByRange(ID_RANGE, "transaction_id"), partition_by=ID_RANGE, batch_id=batch_id)
 
@@ -63,20 +63,20 @@ def _newest_as_entry(versions: DataFrame, name: str, weight: int) -> DataFrame:
     return newest.selectExpr("transaction_id", f"{entry} AS {name}")
 
 
-def _update_levels(levels: StoredTable, journal: DataFrame, reorder_points: DataFrame, batch_id: int) -> None:
+def _update_levels(levels: StoredTable, journal: StoredTable, reorder_points: DataFrame, batch_id: int) -> None:
     """Add one batch of the journal to the stored levels.
 
     A latest date cannot be subtracted. For the few products whose latest date had a reversal, it is looked up
     again in the journal; if there are none, earlier batches aren't read at all.
     """
-    booked = journal.where("weight <> 0")
-    totals = _totals(levels, booked.where(f"batch_id = {batch_id}"))
+    entries = journal.read_batch(batch_id).where("weight <> 0")
+    totals = _totals(levels, entries)
     # Caching tells Spark how few these are, so that it broadcasts them and doesn't shuffle the journal.
     in_doubt = totals.where("latest_reversed = latest_entered").select("product_id").cache()
     try:
-        their_entries = skew_join(booked, in_doubt, "product_id") if in_doubt.count() else booked.where("false")
+        history = skew_join(journal.read(), in_doubt, "product_id") if in_doubt.count() else entries.where("false")
         updated = (
-            totals.join(_latest_standing(their_entries), "product_id", "left")
+            totals.join(_latest_standing(history), "product_id", "left")
             .join(reorder_points, "product_id", "left")
             .selectExpr(
                 "product_id",
