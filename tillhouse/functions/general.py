@@ -1,6 +1,6 @@
 """Literals, conditions and labels."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -49,3 +49,14 @@ def classify(conditions: Mapping[str, str], otherwise: str | None = None) -> str
     """The first label whose condition holds."""
     branches = " ".join(f"WHEN {condition} THEN {literal(label)}" for label, condition in conditions.items())
     return f"CASE {branches} ELSE {literal(otherwise)} END"
+
+
+def range_number(value: str, bounds: Sequence[int]) -> str:
+    """How many of the ascending bounds an integer has reached, by binary search. Null has reached none."""
+    if not bounds:
+        return "0"
+    # Spark folds this into one constant, and parses it far faster than thousands of literals.
+    listed = f"CAST(split('{' '.join(map(str, bounds))}', ' ') AS ARRAY<BIGINT>)"
+    steps = ", ".join(str(2**power) for power in reversed(range(len(bounds).bit_length())))
+    advance = f"IF(get({listed}, reached + step - 1) <= {value}, reached + step, reached)"
+    return f"aggregate(array({steps}), 0, (reached, step) -> {advance})"
