@@ -5,6 +5,7 @@ import re
 from array import array
 from base64 import b64decode
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import tiktoken
@@ -17,7 +18,8 @@ from tillhouse.sources.files import Folder
 MAX_VOCABULARY_CHARS = 64 << 20
 
 # How byte-level BPE cuts a text into pre-tokens, across which it never merges.
-PRE_TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRE_TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 
 SENTENCE_END = re.compile(r"[.!?](?=\s)|\n", re.ASCII)
 MAX_REMEMBERED_WORDS = 800_000
@@ -38,10 +40,9 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 
 
 @lru_cache(maxsize=2)
-def byte_encoding(ranks: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a ``.tiktoken`` rank file. It has no special tokens, and decodes to the exact text."""
-    merges = {b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=PRE_TOKEN_PATTERN, mergeable_ranks=merges, special_tokens={})
+def byte_tokenizer(ranks: str) -> "ByteTokenizer":
+    """The tokenizer of a ``.tiktoken`` rank file."""
+    return ByteTokenizer({b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())})
 
 
 @lru_cache(maxsize=1)
@@ -50,6 +51,28 @@ def sentence_tokenizer(definition: str) -> "SentenceTokenizer":
     return SentenceTokenizer(Tokenizer.from_str(definition))
 
 
+class ByteTokenizer:
+    """Byte-level BPE, whose ids decode to the exact text. No text gives ``end_id``, the first id after the ranks."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.encoding = tiktoken.Encoding("bytes", pat_str=PRE_TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.end_id = self.encoding.n_vocab
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text."""
+        try:
+            return self.encoding.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            # The pattern overflows on a huge run of white space, unless the text ends with it. The run's last
+            # character begins another pre-token, so the text can be cut there.
+            cuts = [0, *(run.end() - 1 for run in LONG_SPACE.finditer(text) if run.end() < len(text)), len(text)]
+            return np.concatenate([self.encoding.encode_to_numpy(text[start:end]) for start, end in pairwise(cuts)])
+
+    def count(self, text: str) -> int:
+        """The number of ids of a text."""
+        return len(self.encode(text))
+
+
 class SentenceTokenizer:
     """Gives a text's token ids, and the places among them where a sentence or a line ends.
 
