@@ -1,20 +1,28 @@
 """The operators applied to a data folder, with the settings used in production."""
 
+import secrets
 from collections.abc import Sequence
+from functools import cache
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.exact_dedup import find_exact_duplicates
 from tillhouse.llm.mixing import Mix, Source, plan_mix
+from tillhouse.llm.neighbors import nearest_neighbors
 from tillhouse.llm.packing import pack_in_order
 from tillhouse.llm.simhash import find_near_duplicates
+from tillhouse.llm.surrogates import replace_personal_data
+from tillhouse.llm.token_matrices import write_token_matrices
 from tillhouse.llm.toxicity import DEFAULT_THRESHOLD, rate_toxicity
 from tillhouse.llm.vocabularies import tokenizer_file
 from tillhouse.sources.parquet import source_path
+from tillhouse.sources.scratch import scratch_folder
 
 HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 = 2"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.tiktoken"
+SECRET_SETTING = "spark.tillhouse.surrogates.secret"
 
 
 def rotating_weights(sources: Sequence[Source]) -> dict[Source, int]:
@@ -35,6 +43,12 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
 
 
+def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbors(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint of four-word shingles, and its component under links of up to four bits."""
     return find_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
@@ -52,6 +66,23 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def token_matrices(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' ids in rows of 2,048, as read back from matrices written to a scratch folder."""
+    docs, path = read_table(spark, data_dir, "documents"), f"{scratch_folder(spark)}/matrices"
+    return write_token_matrices(docs, path, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with stand-ins for its personal data, and how many of which kinds there are.
+
+    The key is the session's ``SECRET_SETTING``. Without one, a random key serves for as long as this process lives.
+    """
+    key = (spark.conf.get(SECRET_SETTING, None) or _random_secret()).encode()
+    return replace_personal_data(read_table(spark, data_dir, "documents"), key).selectExpr(
+        "doc_id", "text", "cardinality(spans) AS replaced", "array_join(spans.kind, ',') AS kinds", "spans"
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
     pieces = pack_in_order(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
@@ -71,3 +102,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "source",
         "array_join(copies.shard, ',') AS shards",
     )
+
+
+@cache
+def _random_secret() -> str:
+    return secrets.token_hex()
