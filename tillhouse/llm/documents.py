@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize
@@ -11,6 +11,8 @@ DOC_ID = "CAST(doc_id AS BIGINT) AS doc_id"
 TEXT = "coalesce(text, '') AS text"
 UTF8_TEXT = "CAST(coalesce(text, '') AS BINARY) AS text"
 
+BITMAP_WORDS = 1 << 20
+
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", order_by: Sequence[str] = ("text",)) -> DataFrame:
     """The rows that an id names, with all their columns.
@@ -25,10 +27,30 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", order_by: Sequence[str]
     return rows.groupBy(key).agg(first.alias("first")).select("first.*")
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``dropped``, one row per id.
+def sift(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the documents, without a shuffle, into those whose ``doc_id`` may be listed and those whose id is not.
 
-    The ids are stored first, so that Spark knows their true size: if they are few, no text is shuffled.
+    A join with the list then needs to shuffle only the first. The split uses a broadcast bitmap of ``BITMAP_WORDS``
+    64-bit words at most. A list that would crowd it rules nothing out.
     """
-    docs, ids = one_row_per_id(docs), materialize(dropped.select("doc_id"))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    if listed.count() > 64 * BITMAP_WORDS:
+        return docs, docs.limit(0)
+    word, bit = _bitmap_place(F.col("doc_id"))
+    bitmap = F.broadcast(listed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    word, bit = _bitmap_place(docs["doc_id"])
+    is_marked = (word == bitmap["word"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
+    return docs.join(bitmap, is_marked, "left_semi"), docs.join(bitmap, is_marked, "left_anti")
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not in ``dropped``, one row per id."""
+    ids = materialize(dropped.select("doc_id"))
+    doubtful, safe = sift(one_row_per_id(docs), ids)
+    return safe.union(doubtful.join(ids, doubtful["doc_id"] == ids["doc_id"], "left_anti"))
+
+
+def _bitmap_place(doc_id: Column) -> tuple[Column, Column]:
+    """The word and the bit that stand for an id. Runs of 64 ids share a word, which keeps the bitmap small."""
+    run = F.xxhash64(F.shiftright(doc_id.cast("long"), 6))
+    bit = doc_id.bitwiseXOR(F.shiftright(run, 32)).bitwiseAND(63).cast("int")
+    return F.pmod(run, F.lit(BITMAP_WORDS)), F.call_function("shiftleft", F.lit(1).cast("long"), bit)

@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
-from tillhouse.llm.documents import DOC_ID, one_row_per_id
+from tillhouse.llm.documents import DOC_ID, one_row_per_id, sift
 from tillhouse.llm.entities import Entities, spelled_like
 from tillhouse.llm.tasks import map_rows
 from tillhouse.operators.joins import skew_join
@@ -35,13 +35,15 @@ def replace_personal_data(docs: DataFrame, key: bytes, entities: Entities = Enti
     schema = "doc_id LONG, start INT, end INT, kind STRING, value STRING"
     mentions = materialize(map_rows(docs, partial(_mentions, entities), schema))
     assigned = assign_surrogates(mentions.select("kind", "value").distinct(), key, entities)
-    replacements = (
+    replacements = materialize(
         skew_join(mentions, assigned, ["kind", "value"])
         .groupBy("doc_id")
         .agg(*named(replacements="sort_array(collect_list(struct(start, end, kind, surrogate)))"))
     )
-    rows = docs.join(materialize(replacements), "doc_id", "left")
-    return map_rows(rows, _rewrite, "doc_id LONG, text STRING, spans ARRAY<STRUCT<kind STRING, start INT, end INT>>")
+    likely, clean = sift(docs, replacements)
+    spans = "ARRAY<STRUCT<kind STRING, start INT, end INT>>"
+    rows = map_rows(likely.join(replacements, "doc_id", "left"), _rewrite, f"doc_id LONG, text STRING, spans {spans}")
+    return rows.union(clean.selectExpr("*", f"CAST(array() AS {spans}) AS spans"))
 
 
 def assign_surrogates(values: DataFrame, key: bytes, entities: Entities = Entities()) -> DataFrame:
