@@ -159,8 +159,11 @@ class _Trainer:
         responses, ends = model.convolve(vectors), lengths.cumsum()
         _silence_blanks(responses, ends - 1)
         best = np.column_stack([low + responses[:, low:high].argmax(axis=1) for low, high in zip(ends - lengths, ends)])
+        # The longer a text, the higher its peaks. All negatives together serve as one more, very long, negative.
+        clean_peaks = np.where(labels, -np.inf, np.take_along_axis(responses, best, axis=1))
+        best = np.hstack([best, np.take_along_axis(best, clean_peaks.argmax(axis=1, keepdims=True), axis=1)])
         active = model.activations(np.take_along_axis(responses, best, axis=1))
-        errors = (_sigmoid(model.output @ active + model.output_bias) - labels) / len(batch)
+        errors = (_sigmoid(model.output @ active + model.output_bias) - np.append(labels, 0)) / len(batch)
 
         at_peaks = np.outer(model.output, errors) * (active > 0)
         by_width = zip(WIDTHS, model.filters, np.split(best, len(WIDTHS)), np.split(at_peaks, len(WIDTHS)))
@@ -174,8 +177,9 @@ class _Trainer:
         self._optimizer.step([*filter_gradients, at_peaks.sum(axis=1), active @ errors, errors.sum()], pace * RATE)
 
     def _evidence(self, counts: np.ndarray) -> np.ndarray:
+        """The signed square of the log ratio, so that a few weak hints in a row don't add up to a strong one."""
         negative, positive = np.log1p(np.maximum(counts, 0) / self._prior)
-        return (positive - negative) / 4
+        return (positive - negative) * np.abs(positive - negative) / 8
 
 
 def _untrained(known: np.ndarray, random: np.random.Generator) -> TextCnn:
