@@ -21,13 +21,21 @@ Item = TypeVar("Item")
 
 ROWS_PER_CONVERSION = 64
 BYTES_PER_BATCH = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for a function of this library, which need not be installed on the executors."""
-    _ship_library(rows.sparkSession.sparkContext)
+    """``mapInArrow`` for a function of this library, which need not be installed on the executors.
+
+    Unless the session has a limit of its own on the size of Arrow batches, this gives it a small one. Spark's default
+    lets batches of documents grow to where their buffers, which lie outside the heap, endanger the executor.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BYTES_PER_BATCH)
+    _ship_library(spark.sparkContext)
     return rows.mapInArrow(function, schema)
 
 
