@@ -7,7 +7,6 @@ padding, and a cut costs nothing between documents, a little between sentences a
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -24,6 +23,7 @@ DOCUMENTS_PER_STRETCH = 1024
 MAX_STRETCHES = 100_000
 SAMPLES_PER_STRETCH = 8
 TOKENS_PER_PLAN = 4_000_000
+BYTES_PER_ENCODING = 6 << 20
 
 PIECE_SCHEMA = """
     doc_id LONG, start LONG, length LONG, doc_tokens LONG, sequence_id LONG, offset LONG, sequence_length LONG,
@@ -115,10 +115,9 @@ def _stretch_starts(rows: DataFrame) -> list[int]:
 
 
 def _pack(rows: Iterator[tuple], tokenizer: SentenceTokenizer, packing: Packing) -> Iterator[tuple]:
-    read = partial(_entry, tokenizer, packing)
-    for stretch, docs in groupby(rows, itemgetter(0)):
+    for stretch, docs in groupby(_tokenized(rows, tokenizer), itemgetter(0)):
         first_sequence = stretch << 32
-        entries = (read(number, doc_id, text) for number, (_, doc_id, text) in enumerate(docs, first_sequence))
+        entries = (_entry(packing, number, *doc) for number, (_, *doc) in enumerate(docs, first_sequence))
         for planned in in_chunks(entries, lambda entry: len(entry.ids) + 64, TOKENS_PER_PLAN):
             starts = np.cumsum([0, *(len(entry.ids) for entry in planned)])
             places = np.concatenate([entry.cuts + start for entry, start in zip(planned, starts)])
@@ -128,8 +127,13 @@ def _pack(rows: Iterator[tuple], tokenizer: SentenceTokenizer, packing: Packing)
             first_sequence += len(ends)
 
 
-def _entry(tokenizer: SentenceTokenizer, packing: Packing, entry_id: int, doc_id: int | None, text: bytes) -> _Entry:
-    ids, ends = tokenizer.encode(text)
+def _tokenized(rows: Iterator[tuple], tokenizer: SentenceTokenizer) -> Iterator[tuple]:
+    for some in in_chunks(rows, lambda row: len(row[2]) + 64, BYTES_PER_ENCODING):
+        stretches, doc_ids, texts = zip(*some)
+        yield from zip(stretches, doc_ids, *zip(*tokenizer.encode(texts)))
+
+
+def _entry(packing: Packing, entry_id: int, doc_id: int | None, ids: np.ndarray, ends: np.ndarray) -> _Entry:
     # The id that ends the document stays with its last sentence.
     bounds = np.concatenate([[0], ends[ends < len(ids)], [len(ids) + 1]])
     stride = min(packing.stride, packing.max_tokens)

@@ -2,12 +2,15 @@
 
 import os
 import re
-from array import array
 from base64 import b64decode
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
+from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -22,7 +25,7 @@ PRE_TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\
 LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 
 SENTENCE_END = re.compile(r"[.!?](?=\s)|\n", re.ASCII)
-MAX_REMEMBERED_WORDS = 800_000
+MAX_REMEMBERED_BYTES = 48 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -80,8 +83,8 @@ class SentenceTokenizer:
     and not computed again, which is several times faster. Other tokenizers read each text whole.
     """
 
-    _PROBE = b"It's A  test,\tOf 42 unknowable Words.\nCaf\xc3\xa9... or (not)?"
-    # Combining accents and special tokens can depend on case.
+    _PROBE = "It's A  test,\tOf 42 unknowable Words.\nCafé größer... or (not)?".encode()
+    # Combining accents, which begin with these bytes, and added tokens can depend on case.
     _NEEDS_CASE = (b"\xcc", b"\xcd")
     _AFTER_LETTER = [(re.compile(rb"%b(?<=[a-z].)" % re.escape(mark)), b" " + mark) for mark in (b".", b",")]
 
@@ -91,11 +94,11 @@ class SentenceTokenizer:
         self._tokenizer = tokenizer
         self._words = _WordIds(tokenizer)
         self._added = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
-        self._reads_by_word = np.array_equal(self._by_word(self._PROBE)[0], self._whole(self._PROBE)[0])
+        self._reads_by_word = np.array_equal(next(self._by_word([self._PROBE]))[0], self._whole(self._PROBE)[0])
 
-    def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of UTF-8 text as unsigned 32-bit integers, and how many of them precede each sentence end."""
-        return self._by_word(text) if self._reads_by_word else self._whole(text)
+    def encode(self, texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each UTF-8 text, its ids as unsigned 32-bit integers, and how many of them precede each sentence end."""
+        return self._by_word(texts) if self._reads_by_word else map(self._whole, texts)
 
     def _whole(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         decoded = text.decode(errors="replace")
@@ -103,37 +106,56 @@ class SentenceTokenizer:
         ends = [match.end() for match in SENTENCE_END.finditer(decoded)]
         return np.array(encoded.ids, np.uint32), np.searchsorted([start for start, _ in encoded.offsets], ends)
 
-    def _by_word(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    def _by_word(self, texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        words = pc.ascii_split_whitespace(pa.array(map(self._simplified, texts), pa.binary()).view(pa.string()))
+        encoded = words.flatten().view(pa.binary()).dictionary_encode()
+        by_word = self._words.look_up(encoded.dictionary).take(encoded.indices)
+        bounds = by_word.offsets.to_numpy()[words.offsets.to_numpy()]
+        for marked in np.split(by_word.flatten().to_numpy(), bounds[1:-1]):
+            is_end = marked == _WordIds.END
+            ends = np.flatnonzero(is_end)
+            yield marked[~is_end], ends - np.arange(len(ends))
+
+    def _simplified(self, text: bytes) -> bytes:
+        """A text with the same ids but fewer distinct words, in which line breaks are words."""
         lowered = text.lower()
         if not any(part in lowered for part in (*self._NEEDS_CASE, *self._added)):
             text = lowered
             for mark, detached in self._AFTER_LETTER:
                 text = mark.sub(detached, text)
-        words = text.replace(b"\n", b" %b " % _WordIds.LINE_BREAK).split()
-        marked = np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.uint32)
-        is_end = marked == _WordIds.END
-        ends = np.flatnonzero(is_end)
-        return marked[~is_end], ends - np.arange(len(ends))
+        return text.replace(b"\n", b" %b " % _WordIds.LINE_BREAK)
 
 
-class _WordIds(dict):
-    """The packed ids of each word, followed by ``END`` if it ends a sentence. The first words met are remembered."""
+class _WordIds:
+    """The ids of words, followed by ``END`` where a word ends a sentence. The first words met are remembered."""
 
     LINE_BREAK = b"\xff"  # This byte never occurs in UTF-8.
     END = 0xFFFFFFFF
+    # A word of these letters is one pre-token as it stands, and can go straight to the tokenizer's model.
+    _LETTERS = ascii_lowercase + "ßàáâãäåæçèéêëìíîïñòóôõöøùúûü"
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__({self.LINE_BREAK: array("I", [self.END]).tobytes()})
         self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
-
-    def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha() and word.islower():
-            ids = [token.id for token in self._merge(word.decode())]
-        else:
-            ids = self._encode(word.decode(errors="replace"), add_special_tokens=False).ids
-            if word[-1] in b".!?":
-                ids.append(self.END)
-        packed = array("I", ids).tobytes()
-        if len(self) < MAX_REMEMBERED_WORDS and len(word) <= 32:
-            self[word] = packed
-        return packed
+        cut = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda letter: []
+        self._spelling = {ord(letter): "".join(piece for piece, _ in cut(letter)) for letter in self._LETTERS}
+        self._words = pa.array([self.LINE_BREAK])
+        self._ids = pa.array([[self.END]], pa.list_(pa.uint32()))
+
+    def look_up(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words."""
+        wanted_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        rows, known = np.full(len(distinct), -1), np.flatnonzero(wanted_at >= 0)
+        rows[wanted_at[known]] = known
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        new_ids = pa.array(map(self._compute, new.to_numpy(zero_copy_only=False)), self._ids.type, size=len(new))
+        ids = pa.concat_arrays([self._ids, new_ids])
+        if self._words.nbytes + new.nbytes + ids.nbytes <= MAX_REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(rows)
+
+    def _compute(self, encoded: bytes) -> list[int]:
+        word = encoded.decode(errors="replace")
+        if not word.strip(self._LETTERS):
+            return [token.id for token in self._merge(word if word.isascii() else word.translate(self._spelling))]
+        return self._encode(word, add_special_tokens=False).ids + [self.END] * (word[-1] in ".!?")
