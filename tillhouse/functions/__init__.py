@@ -4,7 +4,7 @@ They return text, so one formula serves a DataFrame, a stream and a catalog view
 """
 
 from tillhouse.functions.dates import days_until, month_number, month_start
-from tillhouse.functions.general import all_of, classify, flag, literal, named, one_of, range_number
+from tillhouse.functions.general import all_of, classify, flag, integer_array, literal, named, one_of, range_number
 from tillhouse.functions.numeric import (
     if_positive,
     mean,
@@ -26,6 +26,7 @@ __all__ = [
     "digits",
     "flag",
     "if_positive",
+    "integer_array",
     "literal",
     "mean",
     "money",

@@ -51,12 +51,13 @@ def classify(conditions: Mapping[str, str], otherwise: str | None = None) -> str
     return f"CASE {branches} ELSE {literal(otherwise)} END"
 
 
-def range_number(value: str, bounds: Sequence[int]) -> str:
-    """How many of the ascending bounds an integer has reached, by binary search. Null has reached none."""
-    if not bounds:
-        return "0"
-    # Spark folds this into one constant, and parses it far faster than thousands of literals.
-    listed = f"CAST(split('{' '.join(map(str, bounds))}', ' ') AS ARRAY<BIGINT>)"
-    steps = ", ".join(str(2**power) for power in reversed(range(len(bounds).bit_length())))
-    advance = f"IF(get({listed}, reached + step - 1) <= {value}, reached + step, reached)"
+def integer_array(values: Sequence[int]) -> str:
+    """An array of integers. Spark folds it into one constant, and parses it far faster than thousands of literals."""
+    return f"CAST(split('{' '.join(map(str, values))}', ' ') AS ARRAY<BIGINT>)" if values else "array()"
+
+
+def range_number(value: str, bounds: str, most: int) -> str:
+    """How many in an ascending array of at ``most`` so many bounds a value has reached. Null has reached none."""
+    steps = ", ".join(str(2**power) for power in reversed(range(most.bit_length() or 1)))
+    advance = f"IF(get({bounds}, reached + step - 1) <= {value}, reached + step, reached)"
     return f"aggregate(array({steps}), 0, (reached, step) -> {advance})"
