@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tillhouse.functions import range_number
+from tillhouse.functions import integer_array, range_number
 from tillhouse.llm.documents import DOC_ID, UTF8_TEXT
 from tillhouse.llm.tasks import in_chunks, map_rows
 from tillhouse.llm.vocabularies import SentenceTokenizer, sentence_tokenizer, share_vocabulary
@@ -76,7 +76,8 @@ def pack_in_order(docs: DataFrame, tokenizer_path: str, packing: Packing = Packi
     """
     rows = docs.selectExpr(DOC_ID, UTF8_TEXT)
     if by_id:
-        rows = rows.selectExpr(f"{range_number('doc_id', _stretch_starts(rows))} AS stretch", "*")
+        starts = _stretch_starts(rows)
+        rows = rows.selectExpr(f"{range_number('doc_id', integer_array(starts), len(starts))} AS stretch", "*")
         rows = rows.repartition("stretch").sortWithinPartitions("stretch", "doc_id", "text")
     else:
         rows = rows.selectExpr("spark_partition_id() AS stretch", "*")
