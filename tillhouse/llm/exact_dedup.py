@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import literal, named
 from tillhouse.llm.cuckoo import CuckooFilter, LiveDigests
-from tillhouse.llm.documents import DOC_ID, one_row_per_id, without
+from tillhouse.llm.documents import DOC_ID, one_row_per_id, sift, without
 from tillhouse.llm.tasks import in_chunks, map_batches, map_rows
 from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import materialize
@@ -122,7 +122,8 @@ def drop_known(arrivals: DataFrame, index: DigestIndex, corpus: DataFrame) -> Da
 def _contents(docs: DataFrame, digests: DataFrame, hits: DataFrame) -> DataFrame:
     """``doc_id``, ``digest`` and normalized ``content`` of the documents whose digest is among the hits."""
     suspects = materialize(skew_join(digests, hits, "digest", "left_semi"))
-    return materialize(docs.join(suspects, "doc_id").selectExpr("doc_id", "digest", f"{CONTENT} AS content"))
+    likely, _ = sift(docs, suspects)
+    return materialize(likely.join(suspects, "doc_id").selectExpr("doc_id", "digest", f"{CONTENT} AS content"))
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
