@@ -3,12 +3,29 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
+from tillhouse.functions import literal, named, one_of
 from tillhouse.session import side_by_side
-from tillhouse.sources.schemas import SCHEMAS, SHOP_SOURCES
+from tillhouse.sources.schemas import SCHEMAS, SHOP_SOURCES, TEXT
 from tillhouse.sources.warehouse import RAW, Warehouse
 
+STRICT_READING = {
+    "header": True,
+    "enforceSchema": False,
+    "escape": '"',
+    # Left unset, this is NUL, and the reader then drops NUL characters as if they were escapes.
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    "enableDateTimeParsingFallback": False,
+}
+
+
+class MalformedCsv(ValueError):
+    """A file that would lose records if it were read."""
+
 
 def csv_path(csv_dir: str, name: str) -> str:
     """Where an input folder keeps a source: for ``raw_orders``, the file or folder of files ``orders.csv``."""
@@ -16,21 +33,25 @@ def csv_path(csv_dir: str, name: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Typed rows from CSV files. A wrong header or a malformed record fails the job that reads them.
+    """Typed rows from CSV files, whose lines may end in LF or CRLF.
+
+    An unclosed quote raises ``MalformedCsv`` at once. A wrong header, a malformed record, or an amount that is not a
+    plain number with at most its type's places fails the job that reads the rows.
 
     A quoted field may hold line breaks, so Spark cannot split a file: deliver a large source as many files.
-    Inside quotes, Spark's reader may drop NUL characters, and turns CRLF into LF if the file's lines end in CRLF.
     """
-    return spark.read.csv(
-        path,
-        schema,
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        multiLine=True,
-        mode="FAILFAST",
-        unescapedQuoteHandling="RAISE_ERROR",
-    )
+    crlf_files = _inspect(spark, path, schema.names[0])
+    as_read = [StructField(each.name, TEXT) if isinstance(each.dataType, DecimalType) else each for each in schema]
+
+    def read(**options: str) -> DataFrame:
+        return spark.read.options(**STRICT_READING, **options).csv(path, StructType(as_read))
+
+    rows = read()
+    if crlf_files:
+        # If the reader has to find out that lines end in CRLF, it also turns CRLF inside quotes into LF.
+        is_crlf = one_of("_metadata.file_path", crlf_files)
+        rows = rows.where(f"NOT {is_crlf}").union(read(lineSep="\r\n").where(is_crlf))
+    return rows.selectExpr(*map(_exactly, schema))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -55,3 +76,37 @@ def seed(warehouse: Warehouse, csv_dir: str, sources: Iterable[str] = SHOP_SOURC
         warehouse.table(RAW, name).replace(read_csv(warehouse.spark, csv_path(csv_dir, name), SCHEMAS[name]))
 
     side_by_side(warehouse.spark, load, sources)
+
+
+def _inspect(spark: SparkSession, path: str, first_column: str) -> list[str]:
+    """The files whose header ends in CRLF, after making sure that every file closes its quotes.
+
+    Spark's reader takes an unclosed quote in a record's last field as running to the end of the file.
+    """
+    header = literal(rf'(?i)\A﻿?"?{first_column}"?[,\r]')
+    files = (
+        spark.read.text(path, lineSep="\n")
+        .groupBy("_metadata.file_path")
+        .agg(
+            *named(
+                is_open="""sum(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""",
+                is_crlf=rf"bool_or(endswith(value, '\r') AND regexp_like(value, {header}))",
+            )
+        )
+        .where("is_open OR is_crlf")
+        .collect()
+    )
+    if unclosed := [file.file_path for file in files if file.is_open]:
+        raise MalformedCsv(f"a quote is never closed in {', '.join(unclosed)}")
+    return [file.file_path for file in files]
+
+
+def _exactly(field: StructField) -> str:
+    """The typed column. Spark's reader would round a decimal and drop commas from it, so those come as text."""
+    name, kind = field.name, field.dataType
+    if not isinstance(kind, DecimalType):
+        return name
+    is_plain = f"regexp_like({name}, {literal(rf'\A[+-]?\d*+(\.\d{{0,{kind.scale}}}+0*+)?\z')})"
+    refusal = f"raise_error('{name} holds ' || {name} || ', which is no plain {kind.simpleString()}')"
+    value = f"IF({is_plain}, try_cast({name} AS {kind.simpleString()}), NULL)"
+    return f"IF({name} IS NULL, NULL, coalesce({value}, {refusal})) AS {name}"
