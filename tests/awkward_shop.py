@@ -190,6 +190,9 @@ def awkward_shop(seed: int) -> dict[str, list[dict]]:
             ),
         ),
         "customer_export_lines": _export_lines(random),
+        "raw_campaign_touches": with_copies(
+            numbered("touch_id", draw(900, campaign_id=range(50), customer_id=customers, touched_at=TIMES))
+        ),
     }
 
 

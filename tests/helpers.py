@@ -59,6 +59,7 @@ VALID_ROWS = {
         "loaded_at": "2025-03-01",
     },
     "raw_inventory_snapshots": {"snapshot_id": 1, "product_id": 1, "snapshot_date": "2025-06-29"},
+    "raw_campaign_touches": {"touch_id": 1, "campaign_id": 1, "customer_id": 1, "touched_at": "2025-06-19"},
     "customer_export_lines": {"file_name": "a.csv", "line_no": 1, "line_text": "", "landed_at": "2025-04-01"},
 }
 
@@ -119,8 +120,8 @@ def as_text(rows: DataFrame, *columns: str) -> list[str]:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """What DuckDB makes of a statement over a data folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(source_path(data_dir, name)).create_view(name)
+        for file in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(file)).create_view(file.stem)
         return database.sql(statement).to_arrow_table()
 
 
@@ -155,3 +156,18 @@ def stopping_before_commit(table: str, after: int = 0):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "write_text", stop)
         yield
+
+
+@contextmanager
+def stopping_before_statement(after: int):
+    """Let some statements change the catalog's tables and views, and stop the next."""
+    sql, allowed = SparkSession.sql, iter(range(after))
+
+    def stop(spark: SparkSession, statement: str) -> DataFrame:
+        if statement.startswith(("CREATE TABLE", "CREATE OR", "ALTER", "DROP")) and next(allowed, None) is None:
+            raise Stopped(statement)
+        return sql(spark, statement)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(SparkSession, "sql", stop)
+        yield

@@ -5,9 +5,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.types import StructType
 
-from tests.helpers import Stopped, bag, by_key, frame, source, stopping_before_commit
-from tillhouse.sources.csv_files import read_csv, seed, write_csv
+from tests.helpers import Stopped, bag, by_key, frame, source, stopping_before_commit, stopping_before_statement
+from tillhouse.sources import stored_table
+from tillhouse.sources.csv_files import MalformedCsv, read_csv, seed, write_csv
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.upsert import KeyedTable
 from tillhouse.sources.warehouse import GOLD, RAW, Warehouse
@@ -46,8 +48,8 @@ def test_a_batch_is_appended_once(spark, warehouse):
         table.append(spark.range(2).selectExpr(f"id + {10 * batch_id} AS id", "id AS part"), "part", batch_id)
     assert ids(table.read()) == ids(spark.table("gold.numbers")) == [0, 1, 10, 11]
     assert ids(table.read_partitions([1, 7])) == [1, 11]
-    assert ids(table.read_batch(1)) == [10, 11]
-    assert ids(table.read_partitions([])) == ids(table.read_batch(2)) == []
+    assert ids(table.read_last_write()) == [10, 11]
+    assert ids(table.read_partitions([])) == []
     with pytest.raises(ValueError, match="progress stands at 0"):
         table.append(table.read(), "part", batch_id=0)
 
@@ -106,7 +108,7 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
 
 
 def test_an_upsert_rewrites_only_the_ranges_it_touches(spark, warehouse):
-    target = KeyedTable(warehouse.table(GOLD, "keyed"), "id", ids_per_range=10)
+    target = KeyedTable(warehouse.table(GOLD, "keyed"), "id", min_rows_per_range=10)
     target.replace(spark.range(30).selectExpr("id", "'old' AS state"))
     files_before = set(target.read().inputFiles())
     target.upsert(frame(spark, id=[25, 31], state=["new", "new"], points=[1, 2]))
@@ -114,8 +116,52 @@ def test_an_upsert_rewrites_only_the_ranges_it_touches(spark, warehouse):
     expected = {**dict.fromkeys(range(30), ("old", None)), 25: ("new", 1), 31: ("new", 2)}
     assert by_key(target.read(), "id", "state", "points") == expected
     assert by_key(spark.table("gold.keyed"), "id", "state", "points") == expected
-    untouched = {Path(file).parent.name for file in files_before.intersection(target.read().inputFiles())}
-    assert untouched == {"id_range=0", "id_range=1"}
+    assert len(files_before) == 3 and len(files_before.intersection(target.read().inputFiles())) == 2
+
+
+@pytest.mark.parametrize("key", ["id", "xxhash64(id)", "IF(id = 7, 5000000000, id)"])
+def test_by_default_a_small_upsert_leaves_most_files_however_the_ids_are_spread(spark, warehouse, key):
+    target = KeyedTable(warehouse.table(GOLD, "keyed"), "id")
+    target.replace(spark.range(200_000).selectExpr(f"{key} AS id", "'old' AS state"))
+    files_before = set(target.read().inputFiles())
+    changes = spark.range(199_999, 200_001).selectExpr(f"{key} AS id", "'new' AS state")
+    assert len(target.read_keys(changes).inputFiles()) <= 2
+    target.upsert(changes)
+    assert len(files_before) == 20 and len(files_before.intersection(target.read().inputFiles())) >= 18
+    assert bag(target.read().groupBy("state").count()) == {("old", 199_999): 1, ("new", 2): 1}
+
+
+def test_a_range_is_split_as_it_grows(spark, warehouse):
+    target = KeyedTable(warehouse.table(GOLD, "keyed"), "id", min_rows_per_range=10)
+    target.replace(spark.range(0))
+    for start in (0, 50, -50):
+        target.upsert(spark.range(start, start + 50))
+    assert ids(target.read()) == list(range(-50, 100))
+    assert max(bag(target.table.read(), "id_range").values()) < 20
+
+
+@pytest.mark.parametrize("statements", range(4))
+def test_a_stop_between_catalog_statements_shows_the_old_rows_or_the_new(spark, warehouse, statements):
+    target = KeyedTable(warehouse.table(GOLD, "keyed"), "id")
+    target.replace(spark.range(1))
+    with stopping_before_statement(after=statements), pytest.raises(Stopped):
+        target.upsert(spark.range(2))
+    assert ids(spark.table("gold.keyed")) == ([0] if statements < 3 else [0, 1])
+
+    target.upsert(spark.range(0))
+    assert ids(spark.table("gold.keyed")) == [0, 1]
+    assert spark.sql("SHOW TABLES IN gold LIKE 'keyed*'").count() == 2
+
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_small_appends_are_folded_together(spark, warehouse, monkeypatch, partition_by):
+    monkeypatch.setattr(stored_table, "APPENDS_PER_FOLD", 3)
+    table, folders = warehouse.table(GOLD, "numbers"), []
+    for batch in range(11):
+        table.append(spark.range(batch, batch + 1).selectExpr("id", "0 AS part"), partition_by, batch, sort_by="id")
+        folders.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    assert folders == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert ids(warehouse.table(GOLD, "numbers").read()) == ids(spark.table("gold.numbers")) == list(range(11))
 
 
 def test_csv_round_trip_changes_nothing_but_empty_text(spark, tmp_path):
@@ -130,7 +176,6 @@ def test_csv_round_trip_changes_nothing_but_empty_text(spark, tmp_path):
     assert bag(loaded) == bag(source(spark, "raw_orders", *rows, all_null, {"payment_method": None}))
 
 
-@pytest.mark.xfail(reason="Spark's CSV reader drops NUL characters from some quoted fields", strict=True)
 def test_csv_round_trip_keeps_nul_characters_beside_a_quote(spark, tmp_path):
     orders = source(spark, "raw_orders", {"shipping_address": '\x00"\x00\x00'})
     write_csv(orders, str(tmp_path / "orders"))
@@ -146,20 +191,53 @@ def test_csv_round_trip_keeps_nul_characters_beside_a_quote(spark, tmp_path):
         f"{CATEGORY_HEADER}2,saws,tools,2025-01-01,1,extra\n",
         f"{CATEGORY_HEADER}2,saws,tools,2025-02-30,\n",
         f'{CATEGORY_HEADER}2,"sa"ws",tools,2025-01-01,\n',
+        f'{CATEGORY_HEADER}2,"saws,tools,2025-01-01,\n3,"axes,tools,2025-01-01,\n',
         "category_id,department,category_name,created_at,parent_category_id\n2,tools,saws,2025-01-01,\n",
     ],
-    ids=["not a number", "too few fields", "too many fields", "no such date", "stray quote", "wrong header"],
+    ids=["not a number", "too few fields", "too many fields", "no such date", "stray quote", "two open", "header"],
 )
 def test_a_malformed_file_fails_its_load_and_keeps_the_earlier_table(warehouse, tmp_path, content):
     file = tmp_path / "categories.csv"
     file.write_text(f"{CATEGORY_HEADER}1,clamps,tools,2025-01-01,\n")
     seed(warehouse, str(tmp_path), ["raw_categories"])
     file.write_text(content)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="FAILED_READ_FILE|never closed"):
         seed(warehouse, str(tmp_path), ["raw_categories"])
     assert bag(warehouse.table(RAW, "raw_categories").read(), "category_name") == Counter([("clamps",)])
 
 
+def test_an_unclosed_last_quote_fails_its_load_and_keeps_the_earlier_table(spark, warehouse, tmp_path):
+    # A file made up, and then deliberately corrupted, for the test.
+    header, file = ",".join(source(spark, "raw_customers").columns), tmp_path / "customers.csv"
+    file.write_text(f"{header}\n1,,,,,,,,,direct\n2,,,,,,,,,direct\n")
+    seed(warehouse, str(tmp_path), ["raw_customers"])
+    file.write_text(file.read_text().replace("direct", '"direct', 1))
+    with pytest.raises(MalformedCsv, match="customers.csv"):
+        seed(warehouse, str(tmp_path), ["raw_customers"])
+    assert bag(spark.table("raw.raw_customers"), "acquisition_channel") == {("direct",): 2}
+
+
+@pytest.mark.parametrize("amount", ['"1,5"', "1.005", "1e3", " 1", "$1", ".", "1" * 17])
+def test_a_malformed_amount_fails_its_load_and_keeps_the_earlier_table(spark, warehouse, tmp_path, amount):
+    # Files made up, and the second deliberately corrupted, for the test.
+    header, file = ",".join(source(spark, "raw_customers").columns), tmp_path / "customers.csv"
+    file.write_text(f"{header}\n1,,,,,,,,-1.500,\n")
+    seed(warehouse, str(tmp_path), ["raw_customers"])
+    file.write_text(f"{header}\n1,,,,,,,,{amount},\n")
+    with pytest.raises(Exception, match="no plain decimal"):
+        seed(warehouse, str(tmp_path), ["raw_customers"])
+    assert bag(spark.table("raw.raw_customers"), "customer_lifetime_value") == {(-1.5,): 1}
+
+
+def test_line_breaks_inside_quotes_survive_whatever_the_line_ends(spark, tmp_path):
+    texts = ["a\r\nb", "a\nb", "a\rb", "a\r"]
+    for name, end in {"crlf": "\r\n", "lf": "\n"}.items():
+        lines = ["id,note", *(f'1,"{text}"' for text in texts), "2,plain", ""]
+        (tmp_path / f"{name}.csv").write_bytes(end.join(lines).encode())
+    rows = read_csv(spark, str(tmp_path), StructType.fromDDL("id BIGINT, note STRING"))
+    assert bag(rows, "note") == {(text,): 2 for text in [*texts, "plain"]}
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

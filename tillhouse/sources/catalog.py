@@ -1,62 +1,65 @@
-"""Entries in Spark's catalog. Tables are always external, so no statement here touches their files."""
+"""Entries in Spark's catalog. Tables are always external, so no statement here touches their files.
+
+A name moves from old rows to new ones in a single statement, so readers never miss it and a stop cannot empty it. Only
+a change from table to view or back, or of a plain table's columns, takes two: the catalog has no way to do it in one.
+"""
 
 from collections.abc import Collection
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.functions import literal
 
 
-def register_table(
-    spark: SparkSession, name: str, schema: StructType, location: str, partitions: Collection[str] = ()
+def register_folder(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
+    """Make ``name`` a table of the Parquet files under ``location``."""
+    kind = _kind(spark, name)
+    if kind == "TABLE":
+        columns = [(line.col_name, line.data_type) for line in spark.sql(f"DESCRIBE {name}").collect()]
+        if columns == [(field.name, field.dataType.simpleString()) for field in schema]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
+            return
+    if kind:
+        spark.sql(f"DROP {kind} {name}")
+    spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet LOCATION {literal(location)}")
+
+
+def register_partitions(
+    spark: SparkSession, name: str, schema: StructType, location: str, partitions: Collection[str]
 ) -> None:
-    """Point a catalog table at Parquet files: all under ``location``, or those in the given partitions.
+    """Make ``name`` a view of one or more folders under ``location``, such as ``write_id=7/month=2025-03``.
 
-    Partitions are folders relative to the location, like ``month=2025-03-01``.
+    The folders become the partitions of a new table under another name, and the view turns to it once it is complete.
     """
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table; refusing to replace it")
-        if _update_in_place(spark, name, schema, location, partitions):
-            return
-        spark.sql(f"DROP TABLE {name}")
+    kind = _kind(spark, name)
+    database, table = name.split(".")
+    earlier = spark.sql(f"SHOW TABLES IN {database} LIKE '{table}__files_*'").collect()
 
-    columns = schema.toNullable().toDDL()
-    layout = f"PARTITIONED BY ({', '.join(_values_of(min(partitions)))})" if partitions else ""
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {literal(location)}")
-    _add_partitions(spark, name, partitions)
+    files = f"{name}__files_{uuid4().hex[:8]}"
+    values = [dict(unquote(level).split("=", 1) for level in partition.split("/")) for partition in partitions]
+    fields = [*schema, *(StructField(column, StringType()) for column in values[0] if column not in schema.names)]
+    specs = (", ".join(f"{column} = {literal(value)}" for column, value in each.items()) for each in values)
+    spark.sql(
+        f"CREATE TABLE {files} ({StructType(fields).toNullable().toDDL()}) USING parquet"
+        f" PARTITIONED BY ({', '.join(values[0])}) LOCATION {literal(location)}"
+    )
+    spark.sql(f"ALTER TABLE {files} ADD {' '.join(f'PARTITION ({spec})' for spec in specs)}")
+    if kind == "TABLE":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(schema.names)} FROM {files}")
+    for each in earlier:
+        if _kind(spark, f"{database}.{each.tableName}") == "TABLE":
+            spark.sql(f"DROP TABLE {database}.{each.tableName}")
 
 
-def _update_in_place(
-    spark: SparkSession, name: str, schema: StructType, location: str, partitions: Collection[str]
-) -> bool:
-    """Change an entry with a single statement, so that readers never miss it. False if that isn't possible."""
-    lines = spark.sql(f"DESCRIBE {name}").collect()
-    columns = {line.col_name: line.data_type for line in lines if not line.col_name.startswith("#")}
-    wanted = {field.name: field.dataType.simpleString() for field in schema}
-    is_partitioned = len(lines) > len(columns)
-
-    if not is_partitioned and not partitions and list(columns.items()) == list(wanted.items()):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
-        return True
-    if is_partitioned and columns == wanted:
-        registered = {line.partition for line in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        if registered and registered.issubset(partitions):
-            _add_partitions(spark, name, set(partitions) - registered)
-            return True
-    return False
-
-
-def _add_partitions(spark: SparkSession, name: str, partitions: Collection[str]) -> None:
-    specs = [
-        ", ".join(f"{column} = {literal(value)}" for column, value in _values_of(partition).items())
-        for partition in partitions
-    ]
-    if specs:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(f'PARTITION ({spec})' for spec in specs)}")
-
-
-def _values_of(partition: str) -> dict[str, str]:
-    return dict(unquote(level).split("=", 1) for level in partition.split("/"))
+def _kind(spark: SparkSession, name: str) -> str | None:
+    """TABLE, VIEW or None. A table that owns its files is refused, since dropping it would delete them."""
+    if not spark.catalog.tableExists(name):
+        return None
+    kind = spark.catalog.getTable(name).tableType
+    if kind not in ("EXTERNAL", "VIEW"):
+        raise ValueError(f"{name} exists and is not an external table; refusing to replace it")
+    return "VIEW" if kind == "VIEW" else "TABLE"

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer, on any file system it reaches."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +21,10 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def holds(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._files.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))
@@ -33,7 +39,7 @@ class Folder:
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._child(f"{name}.draft")
+        draft = self._child(f"{name}.{uuid4().hex[:8]}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(content)

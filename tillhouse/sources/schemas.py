@@ -135,6 +135,13 @@ SCHEMAS = {
         reorder_point=BIGINT,
         reorder_quantity=BIGINT,
     ),
+    "raw_campaign_touches": _schema(
+        touch_id=BIGINT,
+        campaign_id=BIGINT,
+        customer_id=BIGINT,
+        touch_type=TEXT,
+        touched_at=TIMESTAMP,
+    ),
     "customer_export_lines": _schema(
         file_name=TEXT,
         line_no=BIGINT,

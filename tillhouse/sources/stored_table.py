@@ -1,43 +1,42 @@
 """Parquet tables whose writes are all or nothing.
 
-Spark's overwrite deletes the old rows before the new ones exist, and its append can stop halfway. Here every
-write goes to a new numbered folder, and counts only once its schema file has been put beside the data. A
-stopped write is never seen, and a table can be rewritten from its own rows. One writer at a time is assumed.
+Spark's overwrite deletes the old rows before the new ones exist, and its append can stop halfway. Here Spark writes to
+a new folder, which counts only once a numbered version file lists it among the table's folders. A stopped write is
+never seen, and a table can be rewritten from its own rows. One writer at a time is assumed.
 """
 
 import json
-from collections.abc import Callable, Iterable
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
+from itertools import chain
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillhouse.sources.catalog import register_table
+from tillhouse.sources.catalog import register_folder, register_partitions
 from tillhouse.sources.files import Folder
 
-SCHEMA_FILE = "_schema.json"
-WRITE_ID = "write_id"
+APPENDS_PER_FOLD = 8
+# In sorted files a filter skips whole pages, so short pages let a lookup read little besides what it wants.
+ROWS_PER_SORTED_PAGE = 1000
 
-REPLACE, APPEND, PARTITIONS = "replace", "append", "partitions"
 
+class _Version(NamedTuple):
+    """What a version file says. ``writes`` holds the folders still in use from each write, oldest first."""
 
-class _Write(NamedTuple):
-    """One write, as recorded in the name of its folder."""
-
-    number: str
-    mode: str
-    batch: str
-    attempt: str
+    number: int = 0
+    schema: dict | None = None
+    partition_by: str | None = None
+    writes: Sequence[Sequence[str]] = ()
+    appends: int = 0
+    batch_id: int = -1
+    progress: Any = None
 
     @property
-    def folder(self) -> str:
-        return f"{WRITE_ID}={'_'.join(self)}"
-
-
-def _since_last_replace(writes: list[_Write]) -> list[_Write]:
-    return writes[max((place for place, write in enumerate(writes) if write.mode == REPLACE), default=0) :]
+    def folders(self) -> list[str]:
+        return list(chain.from_iterable(self.writes))
 
 
 class StoredTable:
@@ -45,6 +44,7 @@ class StoredTable:
 
     Streaming jobs pass the ``batch_id`` of each write. The table's last batch is not written again, which makes a
     replay after a stop harmless. An even earlier batch is refused, as it means that the job has lost its progress.
+    Incremental jobs pass a ``progress``, any JSON value that says how far they have come, to be saved with the rows.
 
     Rows written with ``partition_by`` should come grouped by that column, or every task will leave a small file in
     every partition.
@@ -54,100 +54,156 @@ class StoredTable:
         self.spark = spark
         self.name = name
         self._folder = Folder(spark, path)
+        self._seen = _Version()
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._writes())
+        return self._current().number > 0
+
+    def progress(self) -> Any:
+        """What the last write saved as its ``progress``."""
+        return self._current().progress
+
+    def partitions(self) -> set[str]:
+        """The values of the partition column, as text."""
+        return set(map(_partition_of, self._current().folders))
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None, batch_id: int | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, partition_by: str | None = None, batch_id: int | None = None, progress: Any = None
+    ) -> None:
         """Make these the table's only rows."""
-        self._write(rows, REPLACE, partition_by, batch_id)
+        if self._is_new(batch_id):
+            self._commit(rows, partition_by, [self._write(rows, partition_by)], batch_id=batch_id, progress=progress)
+        self.register()
 
-    def append(self, rows: DataFrame, partition_by: str | None = None, batch_id: int | None = None) -> None:
-        """Add rows. If they bring new columns, the rows already stored read as null there."""
-        self._write(rows, APPEND, partition_by, batch_id)
+    def append(
+        self,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        batch_id: int | None = None,
+        sort_by: str | None = None,
+        progress: Any = None,
+    ) -> None:
+        """Add rows. If they bring new columns, the rows already stored read as null there.
+
+        Every eight appends are folded into one write, every eight of those into one, and so on. A million appends so
+        leave fewer than fifty writes to read. ``sort_by`` names a column by which readers will filter.
+        """
+        if self._is_new(batch_id):
+            version = self._current()
+            writes, count = list(version.writes), _writes_to_fold(version.appends)
+            if count > 1:
+                small, keys = self._read(chain(*writes[-count:])), list(filter(None, [partition_by, sort_by]))
+                together = small.repartitionByRange(*keys) if keys else small.hint("rebalance")
+                writes[-count:] = [self._write(together, partition_by, sort_by)]
+            writes.append(self._write(rows, partition_by, sort_by))
+            self._commit(rows, partition_by, writes, version.appends + 1, batch_id, progress)
+        self.register()
 
-    def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
-        """Replace the partitions in which these rows fall, and leave the others as they are."""
-        self._write(rows, PARTITIONS, partition_by, None)
+    def replace_partitions(self, rows: DataFrame, replaced: Iterable, progress: Any = None) -> None:
+        """Put these rows in place of some partitions, and leave the others as they are."""
+        version, replaced = self._current(), set(map(str, replaced))
+        kept = [folder for folder in version.folders if _partition_of(folder) not in replaced]
+        written = self._write(rows, version.partition_by) if replaced else []
+        self._commit(rows, version.partition_by, [kept, written], progress=progress)
+        self.register()
 
     def read(self) -> DataFrame:
         """The rows as they are now. The DataFrame keeps showing them after later writes."""
-        return self._read(lambda folder: True)
+        return self._read(self._current().folders)
 
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The rows in some partitions. Unlike a filter, this spares Spark from listing the files of the others."""
         wanted = set(map(str, values))
-        return self._read(lambda folder: unquote(folder.rpartition("=")[2]) in wanted)
+        return self._read(folder for folder in self._current().folders if _partition_of(folder) in wanted)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        written = tuple(write.folder for write in self._writes() if write.batch == str(batch_id))
-        return self._read(lambda folder: folder.startswith(written))
+    def read_last_write(self) -> DataFrame:
+        """The rows that the last write brought."""
+        return self._read(chain(*self._current().writes[-1:]))
 
     def register(self) -> None:
-        """Point the catalog entry at the current rows.
-
-        Where they span several folders, SQL readers see one more column, ``write_id``.
-        """
-        schema, folders = self._current()
-        if len(folders) > 1 or "/" in folders[0]:
-            schema = StructType([*schema, StructField(WRITE_ID, StringType())])
-            register_table(self.spark, self.name, schema, self._folder.path, folders)
+        """Point the catalog entry at the current rows. For a table that is written piecemeal, the entry is a view."""
+        version, schema = self._current(), self._schema()
+        if version.partition_by or version.appends:
+            register_partitions(self.spark, self.name, schema, self._folder.path, version.folders or ["write_id=none"])
         else:
-            register_table(self.spark, self.name, schema, f"{self._folder.path}/{folders[0]}")
+            register_folder(self.spark, self.name, schema, f"{self._folder.path}/{version.folders[0]}")
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or stopped writes. The library keeps them; a retention job may remove them."""
-        writes = _since_last_replace(self._writes())
-        # Even without current rows, the first of these hides all earlier writes and the last holds the schema.
-        in_use = {writes[0].folder, writes[-1].folder, *(folder.split("/")[0] for folder in self._current()[1])}
+        version = self._current()
+        in_use = {folder.split("/")[0] for folder in version.folders}
         # A folder with a higher number may belong to a write that is still under way.
-        settled = (write.folder for write in self._find(f"{WRITE_ID}=*") if write.number <= writes[-1].number)
+        settled = (folder for folder in self._folder.find("write_id=*_*") if folder < _write_prefix(version.number + 1))
         return [f"{self._folder.path}/{folder}" for folder in settled if folder not in in_use]
 
-    def _read(self, is_wanted: Callable[[str], bool]) -> DataFrame:
-        schema, folders = self._current()
-        wanted = list(filter(is_wanted, folders))
-        reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
-        rows = reader.parquet(*(f"{self._folder.path}/{folder}" for folder in wanted or folders[:1]))
-        return (rows if wanted else rows.where("false")).select(schema.names)
+    def _current(self) -> _Version:
+        """The newest version. Their numbers have no gaps, so doubling steps find it without listing the folder."""
+        number, step = self._seen.number, 1
+        while step:
+            if self._folder.holds(_version_file(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        if number > self._seen.number:
+            self._seen = _Version(**json.loads(self._folder.read_text(_version_file(number))))
+        return self._seen
 
-    def _write(self, rows: DataFrame, mode: str, partition_by: str | None, batch_id: int | None) -> None:
-        done = self._writes()
-        last_batch = max((int(write.batch) for write in done if write.batch), default=-1)
+    def _schema(self) -> StructType:
+        if not self.exists():
+            raise FileNotFoundError(f"{self.name} has not been written to {self._folder.path}")
+        return StructType.fromJson(self._seen.schema)
+
+    def _is_new(self, batch_id: int | None) -> bool:
+        last_batch = self._current().batch_id
         if batch_id is not None and batch_id < last_batch:
             raise ValueError(f"{self.name} holds batch {last_batch}, but its job's progress stands at {batch_id}")
-        if batch_id != last_batch:
-            number = int(done[-1].number) + 1 if done else 1
-            folder = _Write(f"{number:010}", mode, "" if batch_id is None else str(batch_id), uuid4().hex[:8]).folder
-            rows.write.parquet(f"{self._folder.path}/{folder}", partitionBy=partition_by)
-            layout = {"schema": rows.schema.toNullable().jsonValue(), "partition_by": partition_by}
-            self._folder.write_text(f"{folder}/{SCHEMA_FILE}", json.dumps(layout))
-        self.register()
-
-    def _writes(self) -> list[_Write]:
-        """The completed writes, oldest first."""
-        return self._find(f"{WRITE_ID}=*/{SCHEMA_FILE}")
-
-    def _find(self, pattern: str) -> list[_Write]:
-        folders = (path.split("/")[0] for path in self._folder.find(pattern))
-        return [_Write(*folder.removeprefix(f"{WRITE_ID}=").split("_")) for folder in folders]
-
-    def _current(self) -> tuple[StructType, list[str]]:
-        """The newest schema, and the folders whose rows no later write has replaced."""
-        writes = _since_last_replace(self._writes())
-        if not writes:
-            raise FileNotFoundError(f"{self.name} has not been written to {self._folder.path}")
-        layout = json.loads(self._folder.read_text(f"{writes[-1].folder}/{SCHEMA_FILE}"))
-        folders, replaced = [], set()
-        for write in reversed(writes):
-            if layout["partition_by"]:
-                written = self._folder.find(f"{write.folder}/{layout['partition_by']}=*")
-            else:
-                written = [write.folder]
-            folders += [folder for folder in written if folder.removeprefix(write.folder) not in replaced]
-            if write.mode == PARTITIONS:
-                replaced.update(folder.removeprefix(write.folder) for folder in written)
-        # An empty partitioned table has no partition folders, and is read from its last write's empty folder.
-        return StructType.fromJson(layout["schema"]), folders or [writes[-1].folder]
+        return batch_id != last_batch
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        schema, paths = self._schema(), [f"{self._folder.path}/{folder}" for folder in folders]
+        if not paths:
+            return self.spark.createDataFrame([], schema).where("false")
+        return self.spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths).select(schema.names)
+
+    def _write(self, rows: DataFrame, partition_by: str | None, sort_by: str | None = None) -> list[str]:
+        folder = _write_prefix(self._current().number + 1) + uuid4().hex[:8]
+        writer = rows.write
+        if sort_by:
+            writer = rows.sortWithinPartitions(*filter(None, [partition_by, sort_by])).write
+            writer = writer.option("parquet.page.row.count.limit", ROWS_PER_SORTED_PAGE)
+        writer.parquet(f"{self._folder.path}/{folder}", partitionBy=partition_by)
+        return self._folder.find(f"{folder}/{partition_by}=*") if partition_by else [folder]
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        partition_by: str | None,
+        writes: Sequence[Sequence[str]],
+        appends: int = 0,
+        batch_id: int | None = None,
+        progress: Any = None,
+    ) -> None:
+        last, schema = self._current(), rows.schema.toNullable().jsonValue()
+        batch_id = last.batch_id if batch_id is None else batch_id
+        version = _Version(last.number + 1, schema, partition_by, writes, appends, batch_id, progress)
+        self._folder.write_text(_version_file(version.number), json.dumps(version._asdict()))
+
+
+def _writes_to_fold(appends: int) -> int:
+    """How many of the latest writes to make one, after so many appends."""
+    if appends == 0 or appends % APPENDS_PER_FOLD:
+        return 1
+    return APPENDS_PER_FOLD - 1 + _writes_to_fold(appends // APPENDS_PER_FOLD)
+
+
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010}.json"
+
+
+def _write_prefix(number: int) -> str:
+    return f"write_id={number:010}_"
+
+
+def _partition_of(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])

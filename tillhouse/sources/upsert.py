@@ -1,34 +1,33 @@
-"""Upserts by id that rewrite only the part of a stored table in which the ids fall."""
+"""Upserts by id that read and rewrite only the part of a stored table in which the ids fall."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions import integer_array, named, range_number
 from tillhouse.operators.relations import distinct_values
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.stored_table import StoredTable
 
 ID_RANGE = "id_range"
-ID_RANGES = 1024
-IDS_PER_RANGE = 50_000_000
-
-
-def with_id_range(rows: DataFrame, key: str, ids_per_range: int = IDS_PER_RANGE) -> DataFrame:
-    """Add a partition column that keeps neighboring ids together.
-
-    New and recently changed rows have neighboring ids, so they fall in few ranges. The ranges wrap around,
-    which bounds their number however the ids are spread.
-    """
-    return rows.selectExpr("*", f"pmod({key} DIV {ids_per_range}, {ID_RANGES}) AS {ID_RANGE}")
+LOWEST_ID = -(2**63)
+RANGES_PER_TABLE = 2048
+MIN_ROWS_PER_RANGE = 10_000
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per integer ``key``, partitioned by ranges of that key."""
+    """A stored table whose rows are replaced by an integer ``key`` that is never null, partitioned by its ranges.
+
+    A range is named after the id at which it starts, and is cut by count of rows, however the ids are spread. It holds
+    about ``min_rows_per_range`` rows, or a 2,048th of the table if that is more, and is split once it has doubled.
+    """
 
     table: StoredTable
     key: str
-    ids_per_range: int = IDS_PER_RANGE
+    min_rows_per_range: int = MIN_ROWS_PER_RANGE
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -38,17 +37,47 @@ class KeyedTable:
         """The rows as they are now."""
         return self.table.read().drop(ID_RANGE)
 
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``wanted``."""
+        nearby = self.table.read_partitions(distinct_values(wanted, self._range_of_key(self._starts())))
+        return nearby.drop(ID_RANGE).join(wanted.select(self.key).distinct(), self.key, "left_semi")
+
     def replace(self, rows: DataFrame) -> None:
         """Make these the table's only rows."""
-        ranged = with_id_range(rows, self.key, self.ids_per_range)
-        self.table.replace(ranged.repartitionByRange(ID_RANGE, self.key), ID_RANGE)
-
-    def upsert(self, changes: DataFrame) -> None:
-        """Replace or add one row per id in ``changes``. New columns join the table's schema."""
-        changes = materialize(with_id_range(changes, self.key, self.ids_per_range))
-        touched = distinct_values(changes, ID_RANGE)
-        if not touched:
-            return
-        kept = self.table.read_partitions(touched).join(changes, self.key, "left_anti")
-        merged = changes.unionByName(kept, allowMissingColumns=True)
-        self.table.replace_partitions(merged.repartitionByRange(ID_RANGE, self.key), ID_RANGE)
+        rows = materialize(rows)
+        self.table.replace(self._in_ranges(rows, self._split(rows, [LOWEST_ID], rows.count())), ID_RANGE)
+
+    def upsert(self, changes: DataFrame, progress: Any = None) -> None:
+        """Put these rows in place of all that have their keys. New columns join the table's schema."""
+        changes, starts = materialize(changes), self._starts()
+        touched = distinct_values(changes, self._range_of_key(starts))
+        merged = self.table.read_partitions(touched).drop(ID_RANGE)
+        if touched:
+            merged = changes.unionByName(merged.join(changes, self.key, "left_anti"), allowMissingColumns=True)
+            starts = self._split(merged, starts, self.read().count() + changes.count())
+        self.table.replace_partitions(self._in_ranges(merged, starts), touched, progress)
+
+    def _starts(self) -> list[int]:
+        return sorted({LOWEST_ID, *map(int, self.table.partitions())})
+
+    def _range_of_key(self, starts: Sequence[int]) -> str:
+        listed = integer_array(starts)
+        return f"element_at({listed}, {range_number(self.key, listed, len(starts))})"
+
+    def _split(self, rows: DataFrame, starts: Sequence[int], table_rows: int) -> list[int]:
+        """The starts, and more of them at even steps through each range that these rows overfill."""
+        size = max(self.min_rows_per_range, table_rows // RANGES_PER_TABLE)
+        if table_rows < 2 * size:
+            return list(starts)
+        steps = 2 * min(table_rows // size, RANGES_PER_TABLE)
+        shares = ", ".join(f"{step / steps}D" for step in range(steps))
+        cuts = (
+            rows.groupBy(*named(start=self._range_of_key(starts)))
+            .agg(*named(pieces=f"count(*) DIV {size}", ids=f"percentile_approx({self.key}, array({shares}))"))
+            .where("pieces > 1")
+            .selectExpr("*", "explode(sequence(1, pieces - 1)) AS piece")
+        )
+        return sorted({*starts, *distinct_values(cuts, f"ids[int(piece * {steps} DIV pieces)]")})
+
+    def _in_ranges(self, rows: DataFrame, starts: Sequence[int]) -> DataFrame:
+        return rows.selectExpr("*", f"{self._range_of_key(starts)} AS {ID_RANGE}").hint("rebalance", ID_RANGE)

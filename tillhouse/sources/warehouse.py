@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.functions import literal
-from tillhouse.sources.catalog import register_table
+from tillhouse.sources.catalog import register_folder
 from tillhouse.sources.files import Folder
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.stored_table import StoredTable
@@ -57,7 +57,7 @@ class Warehouse:
 
     def link(self, layer: str, name: str, schema: StructType, path: str) -> None:
         """Give Parquet files outside the warehouse a name in it, without copying them."""
-        register_table(self.spark, self.full_name(layer, name), schema, Folder(self.spark, path).path)
+        register_folder(self.spark, self.full_name(layer, name), schema, Folder(self.spark, path).path)
 
     def materialization(self, layer: str, name: str) -> str:
         """What the catalog holds under a name: ``view`` or ``table``."""
