@@ -9,13 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
-from tests.helpers import bag, source, stopping_before_commit
+from tests.helpers import bag, frame, source, stopping_before_commit
 from tillhouse.functions import named
 from tillhouse.inventory.stock import latest_counts
+from tillhouse.operators.lookups import near_values_of, with_keys_of
 from tillhouse.plans.shop import Shop
 from tillhouse.quality.rejects import rejected_rows
 from tillhouse.sales.staging import ORDER_RULES
 from tillhouse.sources.parquet import source_path, stream_source
+from tillhouse.sources.stored_table import ROWS_PER_SORTED_PAGE
+from tillhouse.sources.warehouse import SILVER
 from tillhouse.streaming.order_lines import match_order_lines
 from tillhouse.streaming.orders import ingest_orders, track_daily_sales
 from tillhouse.streaming.stock import track_stock_levels
@@ -130,3 +133,42 @@ def test_stock_levels_are_current_after_each_delivery(spark, shop, warehouse, tm
     moved = latest | {"product_id": 2, "loaded_at": "2025-04-01"}
     assert deliver(moved) == {1: (1, "2025-03-01"), 2: (7, "2025-03-09")}
     assert deliver({"quantity": None, "loaded_at": "2025-04-02"}, latest) == {2: (7, "2025-03-09")}
+
+
+def landed(spark, folder: Path, name: str, *rows: dict):
+    source(spark, name, *rows).write.parquet(source_path(folder, name))
+    return stream_source(spark, str(folder), name)
+
+
+def test_daily_sales_worked_by_hand(spark, warehouse, tmp_path):
+    orders = {}, {"order_status": "cancelled", "total_amount": 7}, {"created_at": "2025-06-21", "total_amount": 1}
+    track_daily_sales(landed(spark, tmp_path, "raw_orders", *orders), warehouse).awaitTermination()
+    measures = "order_rows", "cancelled_rows", "late_rows", "total_revenue", "completed_revenue"
+    assert bag(spark.table("gold.daily_sales"), *measures) == {(3, 1, 1, 18, 11): 1}
+
+
+def test_streamed_profit_worked_by_hand(spark, one_row_dir, warehouse, tmp_path):
+    line = {"quantity": 3, "line_total": 30, "discount_applied": 5, "created_at": "2025-06-27"}
+    lines = landed(spark, tmp_path, "raw_order_items", line, line | {"created_at": "2025-06-27 00:00:01"})
+    headers, catalog = landed(spark, tmp_path, "raw_orders", {}), Shop(spark, one_row_dir).read("current_products")
+    match_order_lines(lines, headers, catalog, warehouse).awaitTermination()
+    assert bag(spark.table("gold.streamed_order_lines"), "estimated_profit") == {(30 - 5 - 3 * 4,): 1}
+
+
+def test_a_lookup_reads_no_more_rows_as_the_history_grows(spark, warehouse):
+    history, rows_read = warehouse.table(SILVER, "history"), set()
+    for batch in range(26):
+        history.append(spark.range(5000 * batch, 5000 * (batch + 1), numPartitions=1), batch_id=batch, sort_by="id")
+        wanted = frame(spark, id=[3, 5000 * batch + 4500])
+        found = history.read().where(near_values_of(wanted, "id", "id"))
+        assert sorted(found.collect()) == wanted.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        rows_read.add(scan.metrics().apply("numOutputRows").value())
+        assert len({Path(file).parent for file in found.inputFiles()}) <= 10
+    assert max(rows_read) <= 2 * ROWS_PER_SORTED_PAGE
+
+
+@pytest.mark.parametrize("key", ["id", "xxhash64(id)", "IF(id % 2 = 0, NULL, -id * id)", "id + (-9223372036854775808)"])
+def test_a_lookup_misses_no_key(spark, key):
+    stored, batch = (spark.range(0, 90_000, step).selectExpr(f"{key} AS id") for step in (1, 7))
+    assert bag(with_keys_of(stored, batch, "id")) == bag(batch.dropna())

@@ -2,4 +2,5 @@
 
 None of them may drop a row for being late, which rules out watermarks. Where Spark's state store would then
 grow without end, a job keeps what it must remember in a partitioned table and reads only the part it needs.
+The tables fold their small appends together as they go, so a job never has to be stopped for compaction.
 """

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions import month_number
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.lookups import near_values_of
 from tillhouse.operators.relations import distinct_values
 from tillhouse.sales.facts import LINE_PROFIT
 from tillhouse.sales.staging import stg_order_items, stg_orders
@@ -30,8 +31,8 @@ def match_order_lines(
     """Append to ``gold.streamed_order_lines`` each line created within some days after its order, priced.
 
     Either side may arrive first, by any delay. Both are logged in ``silver.order_arrivals`` by month of
-    creation, and a batch looks for partners only in the months that the time limit allows. A pair is written
-    by the batch that brings its second half.
+    creation, and a batch looks for partners only on the days that the time limit allows and near its own order
+    ids. A pair is written by the batch that brings its second half.
     """
     arrivals = warehouse.table(SILVER, ORDER_ARRIVALS)
     facts = warehouse.table(GOLD, STREAMED_ORDER_LINES)
@@ -39,12 +40,17 @@ def match_order_lines(
     limit = f"INTERVAL {within_days} DAYS"
     first_month, last_month = month_number(f"created_at - {limit}"), month_number(f"created_at + {limit}")
     months_in_reach = f"explode(sequence({first_month}, {last_month}))"
+    days_in_reach = f"explode(sequence(created_day - {within_days}, created_day + {within_days}))"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         logged = batch.selectExpr("*", f"{batch_id}L AS batch_id", f"{month_number('created_at')} AS created_month")
-        arrivals.append(logged.hint("rebalance", "created_month"), partition_by="created_month", batch_id=batch_id)
+        arrivals.append(logged.hint("rebalance", "created_month"), "created_month", batch_id, sort_by="order_id")
 
-        nearby = arrivals.read_partitions(distinct_values(batch, months_in_reach))
+        nearby = (
+            arrivals.read_partitions(distinct_values(batch, months_in_reach))
+            .where(near_values_of(batch.select("created_day").distinct(), days_in_reach, "created_day"))
+            .where(near_values_of(batch, "order_id", "order_id"))
+        )
         earlier = nearby.where(f"batch_id < {batch_id}")
         pairs = _pairs(batch, nearby, limit).unionByName(_pairs(earlier, batch, limit))
         facts.append(_priced(pairs, catalog), batch_id=batch_id)
@@ -52,6 +58,7 @@ def match_order_lines(
     lines = stg_order_items(raw_order_items).select(*LINE_COLUMNS, "created_at")
     headers = stg_orders(raw_orders).select(*HEADER_COLUMNS, "created_at")
     both = lines.unionByName(headers, allowMissingColumns=True).where("created_at IS NOT NULL")
+    both = both.selectExpr("*", "unix_date(date(created_at)) AS created_day")
     return start_job(both, write_batch, warehouse, STREAMED_ORDER_LINES, every)
 
 

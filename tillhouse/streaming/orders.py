@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions import money_sum, named
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.lookups import near_values_of, with_keys_of
 from tillhouse.operators.relations import distinct_values
 from tillhouse.quality.rejects import rejected_rows
 from tillhouse.sales.staging import ORDER_RULES, stg_orders
@@ -18,7 +18,7 @@ DAILY_SALES = "daily_sales"
 def ingest_orders(raw_orders: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each distinct cleaned order to ``silver.streamed_orders``, and invalid rows to the quarantine.
 
-    A copy has the month and id of its original, so a batch is compared only with the stored rows that do.
+    A copy has the date and id of its original, so a batch reads only the stored rows near its own dates and ids.
     """
     orders = warehouse.table(SILVER, STREAMED_ORDERS)
     quarantine = warehouse.table(QUARANTINE, STREAMED_ORDERS)
@@ -30,10 +30,10 @@ def ingest_orders(raw_orders: DataFrame, warehouse: Warehouse, every: str | None
         # Copies within the batch are merged first, so that a flood of them never reaches the comparison.
         unseen = cleaned.distinct()
         if orders.exists():
-            same_months = orders.read_partitions(distinct_values(cleaned, month))
-            same_ids = skew_join(same_months, cleaned.select("order_id").distinct(), "order_id", "left_semi")
-            unseen = unseen.subtract(same_ids)
-        orders.append(unseen.hint("rebalance", month), partition_by=month, batch_id=batch_id)
+            same_days = near_values_of(cleaned, "unix_date(order_date)", "order_date", "date_from_unix_date({})")
+            nearby = orders.read_partitions(distinct_values(cleaned, month)).where(same_days)
+            unseen = unseen.subtract(with_keys_of(nearby, cleaned, "order_id"))
+        orders.append(unseen.hint("rebalance", month), month, batch_id, sort_by="order_id")
 
     return start_job(raw_orders, write_batch, warehouse, STREAMED_ORDERS, every)
 

@@ -2,7 +2,7 @@
 
 The job keeps a journal, as a bookkeeper would. A transaction's newest version is entered with weight 1, or 0 if
 it is a void, and the version that it replaces is entered again with weight -1. Each batch's entries are then
-added to the stored levels.
+added to the stored levels, and to a count of the transactions that stand for each product and date.
 """
 
 from pyspark.sql import DataFrame
@@ -11,34 +11,40 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions import flag, named
 from tillhouse.inventory.ledger import IS_BOOKED, ledger_versions
 from tillhouse.inventory.stock import latest_counts
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.lookups import with_keys_of
 from tillhouse.operators.relations import distinct_values
 from tillhouse.operators.versions import deduplicate
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.stored_table import StoredTable
-from tillhouse.sources.upsert import ID_RANGE, with_id_range
 from tillhouse.sources.warehouse import GOLD, SILVER, Warehouse
 from tillhouse.streaming.batches import start_job
 
 STOCK_JOURNAL = "stock_journal"
+STOCK_DAYS = "stock_days"
 STOCK_LEVELS = "stock_levels"
 
-VERSION_COLUMNS = ("transaction_id", "loaded_at", "product_id", "quantity", "transaction_date", ID_RANGE)
+# The journal's folders hold wide runs of ids, and wrap around so that their number is bounded. Inside a folder the
+# entries are sorted by id, so a batch reads only the pages near its own ids.
+ID_RUN = "pmod(transaction_id DIV 10000000, 1024) AS id_run"
+VERSION_COLUMNS = ("transaction_id", "loaded_at", "product_id", "quantity", "transaction_date", "id_run")
 
 
 def track_stock_levels(
     raw_inventory_transactions: DataFrame, stock_counts: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep each product's balance and reorder flag current in ``gold.stock_levels``."""
-    journal = warehouse.table(SILVER, STOCK_JOURNAL)
+    journal, days = warehouse.table(SILVER, STOCK_JOURNAL), warehouse.table(SILVER, STOCK_DAYS)
     levels = warehouse.table(GOLD, STOCK_LEVELS)
     reorder_points = materialize(latest_counts(stock_counts, "reorder_point"))
 
     def write_batch(versions: DataFrame, batch_id: int) -> None:
         _update_journal(journal, versions, batch_id)
-        _update_levels(levels, journal, reorder_points, batch_id)
+        entries = journal.read_last_write().where("weight <> 0")
+        standing = entries.groupBy("product_id", "transaction_date").agg(*named(standing="sum(weight)"))
+        days.append(standing.where("standing <> 0"), batch_id=batch_id, sort_by="product_id")
+        _update_levels(levels, entries, days, reorder_points, batch_id)
 
-    stream = with_id_range(ledger_versions(raw_inventory_transactions), "transaction_id").select(*VERSION_COLUMNS)
+    stream = ledger_versions(raw_inventory_transactions).selectExpr("*", ID_RUN).select(*VERSION_COLUMNS)
     return start_job(stream, write_batch, warehouse, STOCK_LEVELS, every)
 
 
@@ -46,15 +52,14 @@ def _update_journal(journal: StoredTable, arrived: DataFrame, batch_id: int) ->
     """Enter the arrived versions that are newer than anything entered for their transaction."""
     entered = arrived.where("false")
     if journal.exists():
-        same_ranges = journal.read_partitions(distinct_values(arrived, ID_RANGE))
-        entered = skew_join(same_ranges, arrived.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        entered = with_keys_of(journal.read_partitions(distinct_values(arrived, "id_run")), arrived, "transaction_id")
     entries = (
         _newest_as_entry(arrived, "booking", weight=1)
         .join(_newest_as_entry(entered, "reversal", weight=-1), "transaction_id", "left")
         .where("reversal IS NULL OR booking.loaded_at > reversal.loaded_at")
         .selectExpr("inline(IF(reversal.weight = -1, array(booking, reversal), array(booking)))")
     )
-    journal.append(entries.repartitionByRange(ID_RANGE, "transaction_id"), partition_by=ID_RANGE, batch_id=batch_id)
+    journal.append(entries.hint("rebalance", "id_run"), "id_run", batch_id, sort_by="transaction_id")
 
 
 def _newest_as_entry(versions: DataFrame, name: str, weight: int) -> DataFrame:
@@ -63,20 +68,19 @@ def _newest_as_entry(versions: DataFrame, name: str, weight: int) -> DataFrame:
     return newest.selectExpr("transaction_id", f"{entry} AS {name}")
 
 
-def _update_levels(levels: StoredTable, journal: StoredTable, reorder_points: DataFrame, batch_id: int) -> None:
-    """Add one batch of the journal to the stored levels.
+def _update_levels(
+    levels: StoredTable, entries: DataFrame, days: StoredTable, reorder_points: DataFrame, batch_id: int
+) -> None:
+    """Add one batch's entries to the stored levels.
 
     A latest date cannot be subtracted. For the few products whose latest date had a reversal, it is looked up
-    again in the journal; if there are none, earlier batches aren't read at all.
+    again in their standing counts.
     """
-    entries = journal.read_batch(batch_id).where("weight <> 0")
-    totals = _totals(levels, entries)
-    # Caching tells Spark how few these are, so that it broadcasts them and doesn't shuffle the journal.
-    in_doubt = totals.where("latest_reversed = latest_entered").select("product_id").cache()
+    totals = _totals(levels, entries).cache()
     try:
-        history = skew_join(journal.read(), in_doubt, "product_id") if in_doubt.count() else entries.where("false")
+        in_doubt = with_keys_of(days.read(), totals.where("latest_reversed = latest_entered"), "product_id")
         updated = (
-            totals.join(_latest_standing(history), "product_id", "left")
+            totals.join(_latest_standing(in_doubt), "product_id", "left")
             .join(reorder_points, "product_id", "left")
             .selectExpr(
                 "product_id",
@@ -89,7 +93,7 @@ def _update_levels(levels: StoredTable, journal: StoredTable, reorder_points: Da
         )
         levels.replace(updated, batch_id=batch_id)
     finally:
-        in_doubt.unpersist()
+        totals.unpersist()
 
 
 def _totals(levels: StoredTable, entries: DataFrame) -> DataFrame:
@@ -113,11 +117,11 @@ def _totals(levels: StoredTable, entries: DataFrame) -> DataFrame:
     return totals.where("transaction_count > 0")
 
 
-def _latest_standing(entries: DataFrame) -> DataFrame:
+def _latest_standing(days: DataFrame) -> DataFrame:
     """Each product's latest date on which not everything has been reversed."""
     return (
-        entries.groupBy("product_id", "transaction_date")
-        .agg(*named(standing="sum(weight)"))
+        days.groupBy("product_id", "transaction_date")
+        .agg(*named(standing="sum(standing)"))
         .where("standing > 0")
         .groupBy("product_id")
         .agg(*named(latest_standing="max(transaction_date)"))
