@@ -4,6 +4,9 @@ from datetime import date
 
 from tillhouse.functions.general import literal
 
+# Where the current row of a history ends.
+OPEN_ENDED = "DATE '9999-12-31'"
+
 
 def days_until(day: str, as_of: date) -> str:
     """Calendar days from a date or timestamp to the run date."""

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import classify, flag, money, named, percentage, ratio
+from tillhouse.functions.dates import OPEN_ENDED
 from tillhouse.inventory.suppliers import primary_suppliers
-from tillhouse.operators.joins import as_of_join, splittable_key
+from tillhouse.operators.joins import as_of_join, splittable_match
 from tillhouse.operators.relations import Relation, SqlModel, select_sql
 from tillhouse.operators.timeline import along_timeline, previous_value
 from tillhouse.operators.versions import deduplicate
@@ -13,7 +14,6 @@ from tillhouse.sources.schemas import SCHEMAS
 
 COUNT_COLUMNS = SCHEMAS["raw_inventory_snapshots"].names
 COUNT_ORDER = {"key": "product_id", "day": "snapshot_date", "row_id": "snapshot_id"}
-OPEN_ENDED = "DATE '9999-12-31'"
 ASSUMED_LEAD_TIME_DAYS = 14
 
 # The classes by available stock. Without a quantity or a reorder point to go by, the class is null.
@@ -56,13 +56,16 @@ def with_days_of_supply(stock: Relation, sales_velocity: Relation) -> str:
             coalesce(sales.avg_daily_units, 0) AS avg_daily_units,
             {ratio(f"stock.quantity_available * {VELOCITY_DAYS}", "sales.total_sold", places=1)} AS days_of_supply
         FROM {stock} AS stock LEFT JOIN {sales_velocity} AS sales
-            ON {splittable_key("stock.product_id")} = {splittable_key("sales.product_id")}
+            ON {splittable_match("stock.product_id", "sales.product_id")}
     """
 
 
 @SqlModel
 def stg_inventory_snapshots(stock_counts: Relation, sales_velocity: Relation) -> str:
-    """Each count with its days of supply and its change from the product's previous count, however old."""
+    """Each count with its days of supply and its change from the product's previous count, however old.
+
+    As a view it follows new counts at once, but new orders only when the table ``sales_velocity`` is refreshed.
+    """
     compared = along_timeline.sql(stock_counts, **COUNT_ORDER, measures={"before": previous_value("quantity_on_hand")})
     columns = [
         *COUNT_COLUMNS,

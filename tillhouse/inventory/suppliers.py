@@ -18,7 +18,7 @@ from tillhouse.functions import (
     percentage,
     ratio,
 )
-from tillhouse.operators.joins import skew_join, splittable_key
+from tillhouse.operators.joins import skew_join, splittable_match
 from tillhouse.operators.ordering import with_rank
 from tillhouse.operators.relations import Relation, SqlModel, select_sql
 from tillhouse.operators.versions import deduplicate
@@ -67,9 +67,9 @@ def stg_product_suppliers(raw_product_suppliers: Relation, current_products: Rel
             {flag("link.unit_cost > product.price")} AS is_cost_above_retail
         FROM {raw_product_suppliers} AS link
         JOIN {current_products} AS product
-            ON {splittable_key("link.product_id")} = {splittable_key("product.product_id")}
+            ON {splittable_match("link.product_id", "product.product_id")}
         LEFT SEMI JOIN {stg_suppliers} AS supplier
-            ON {splittable_key("link.supplier_id")} = {splittable_key("supplier.supplier_id")}
+            ON {splittable_match("link.supplier_id", "supplier.supplier_id")}
     """
 
 

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions import all_of, month_number
 
 
-def splittable_key(key: str) -> str:
-    """The key's value, in a form that Spark doesn't recognize as the key.
+def splittable_match(left: str, right: str, equals: str = "=") -> str:
+    """The condition that two keys are equal, in a form that gives a join a shuffle of its own.
 
     Adaptive execution spreads a hot join key over many tasks only if both inputs come straight from a shuffle
     and no later step relies on the join's partitioning. An aggregate or window on the same key, just before
-    or after the join, shares the join's shuffle and so silently turns the splitting off. Joining on this
-    expression gives the join a shuffle of its own.
+    or after the join, shares the join's shuffle and so silently turns the splitting off. The second equality, which
+    Spark doesn't recognize as the first, prevents that. The first still lets filters on the key cross the join.
     """
-    return f"greatest({key}, {key})"
+    return f"{left} {equals} {right} AND greatest({left}, {left}) {equals} greatest({right}, {right})"
 
 
 def skew_join(
@@ -34,7 +34,7 @@ def skew_join(
     keys = [on] if isinstance(on, str) else on
     renamed = {key: f"_right_{key}" for key in keys}
     equals = "<=>" if nulls_match else "="
-    matches = [f"{splittable_key(key)} {equals} {splittable_key(renamed[key])}" for key in keys]
+    matches = [splittable_match(key, renamed[key], equals) for key in keys]
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(all_of([*matches, where])), how)
     return joined.drop(*renamed.values())
 

@@ -8,12 +8,15 @@ works out what each block inherits from those before it, and the two are combine
 from collections.abc import Mapping
 from typing import NamedTuple
 
+from tillhouse.functions import range_number
 from tillhouse.operators.relations import Relation, SqlModel
 
-# A key is busy if it fills a block. Blocks grow with the table so that fewer than MAX_BUSY_KEYS keys can do that,
-# which bounds the size of their broadcast.
+# A key is busy if it fills a block. Blocks grow with the table so that it fills at most MAX_BLOCKS of them, which
+# bounds the size of the broadcast that holds their first ids.
 BLOCK_ROWS = 20_000
-MAX_BUSY_KEYS = 200_000
+MAX_BLOCKS = 200_000
+MAX_RUNS_PER_KEY = 1024
+SAMPLES_PER_BLOCK = 32
 
 
 class Measure(NamedTuple):
@@ -66,13 +69,15 @@ def along_timeline(
 ) -> str:
     """The rows with one more column per measure, taken over each key's rows by ``day``, then ``row_id``.
 
-    The three columns must not be null, and ``row_id`` must be a unique integer. Busy keys are found by
-    counting the rows or, where those are costly to compute, a cheaper relation ``sized_by`` with about the
-    same keys and ids. Which keys count as busy affects only the speed, never the result.
+    The three columns must not be null, and ``row_id`` must be a unique integer. Busy keys and the quantiles of
+    their ids come from a sample of the rows or, where those are costly to compute, of a cheaper relation ``sized_by``
+    with about the same keys and ids. The sample goes by a hash of the id, so every part of the plan sees the same
+    blocks. They affect only the speed, never the result.
     """
     sized_by = sized_by or rows
     block = f"{key}, _block_day, _block_no"
-    rows_per_block = f"SELECT greatest({block_rows}, count(*) DIV {MAX_BUSY_KEYS} + 1) FROM {sized_by}"
+    samples = min(block_rows, SAMPLES_PER_BLOCK)
+    rows_per_sample = f"SELECT greatest({block_rows}, count(*) DIV {MAX_BLOCKS} + 1) DIV {samples} FROM {sized_by}"
 
     local, carried, combined = [], [], []
     for name, measure in measures.items():
@@ -86,30 +91,30 @@ def along_timeline(
         combined.append(f"{result} AS {name}")
 
     return f"""
-        WITH key_sizes AS (
+        WITH sampled AS (
             SELECT
                 {key},
-                min({row_id}) AS first_id,
-                max({row_id}) AS last_id,
-                count(*) DIV ({rows_per_block}) + 1 AS blocks
+                sort_array(collect_set({row_id})) AS ids,
+                least(cardinality(collect_set({row_id})) DIV {samples} + 1, {MAX_RUNS_PER_KEY}) AS runs
             FROM {sized_by}
+            WHERE pmod(xxhash64({row_id}), ({rows_per_sample})) = 0
             GROUP BY {key}
         ),
         busy_keys AS (
-            SELECT {key}, greatest(last_id DIV blocks - first_id DIV blocks, 1) AS _ids_per_block
-            FROM key_sizes
-            WHERE blocks > 1
+            SELECT {key}, transform(sequence(1, runs - 1), run -> ids[int(run * cardinality(ids) DIV runs)]) AS _starts
+            FROM sampled
+            WHERE runs > 1
         ),
         blocked AS (
             SELECT /*+ BROADCAST(busy_keys) */
                 given.*,
-                IF(_ids_per_block IS NULL, NULL, {day}) AS _block_day,
-                {row_id} DIV _ids_per_block AS _block_no
+                IF(_starts IS NULL, NULL, {day}) AS _block_day,
+                IF(_starts IS NULL, NULL, {range_number(row_id, "_starts", MAX_RUNS_PER_KEY - 1)}) AS _block_no
             FROM {rows} AS given LEFT JOIN busy_keys ON given.{key} = busy_keys.{key}
         ),
         own AS (SELECT *, {", ".join(local)} FROM blocked),
         carried AS (
-            SELECT {block}, {", ".join(carried)} FROM blocked WHERE _block_no IS NOT NULL GROUP BY {block}
+            SELECT {block}, {", ".join(carried)} FROM blocked WHERE _block_day IS NOT NULL GROUP BY {block}
         )
         SELECT own.* EXCEPT (_block_day, _block_no, {", ".join(measures)}), {", ".join(combined)}
         FROM own LEFT JOIN carried
