@@ -1,8 +1,8 @@
 """Keeping stored movements up to date without rebuilding them, and seeing what changed.
 
-An incremental run takes only the movements dated after the high-water mark, the latest date already stored.
+``merge_movements`` takes only the movements dated after the high-water mark, the latest date already stored.
 It therefore misses late rows, corrections that keep an old date, and voids. A look-back catches the recent
-ones among the first two; only a full refresh catches them all.
+ones among the first two. ``merge_movement_fact`` goes by the time of loading instead, and misses nothing.
 """
 
 from collections.abc import Iterable
@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import classify, literal
-from tillhouse.inventory.ledger import LEDGER_ORDER, MOVEMENT_COLUMNS, MOVEMENT_VALUE, RECENCY_RANK, stock_movements
+from tillhouse.inventory.ledger import (
+    LEDGER_MEASURES,
+    LEDGER_ORDER,
+    MOVEMENT_COLUMNS,
+    MOVEMENT_VALUE,
+    RECENCY_RANK,
+    detailed_movements,
+    fct_inventory_movements,
+    stock_movements,
+)
 from tillhouse.operators.timeline import along_timeline
 from tillhouse.operators.versions import compare_versions
 from tillhouse.sources.scratch import materialize
@@ -58,7 +67,10 @@ def merge_movements(
     is_recent = f"transaction_date > {literal(mark - timedelta(lookback_days))}"
     # Only a later load can supersede a recent version, so earlier loads need not be cleaned or even read.
     first_load = raw_inventory_transactions.where(is_recent).selectExpr("min(loaded_at)").first()[0]
-    if first_load is not None:
+    if first_load is None:
+        # An earlier run may have been stopped between writing its rows and publishing them.
+        target.table.register()
+    else:
         recent_loads = raw_inventory_transactions.where(f"loaded_at >= {literal(first_load)}")
         target.upsert(stock_movements(recent_loads).where(is_recent).selectExpr("*", stamp))
 
@@ -80,15 +92,25 @@ def with_value_and_recency(stored: DataFrame) -> DataFrame:
     return along_timeline(valued, **LEDGER_ORDER, measures=RECENCY_RANK)
 
 
-def merge_movement_fact(stored: DataFrame, refreshed: DataFrame) -> DataFrame:
-    """The stored movement fact with the refreshed fact's rows after its high-water mark, ranked anew."""
-    mark = high_water_mark(stored)
-    if mark is None:
-        return refreshed
-    taken = materialize(refreshed.where(f"transaction_date > {literal(mark)}"))
-    merged = stored.join(taken, "transaction_id", "left_anti").unionByName(taken).drop(*RECENCY_RANK)
-    ranked = along_timeline(merged, **LEDGER_ORDER, measures=RECENCY_RANK, sized_by=stored.unionByName(taken))
-    return ranked.select(refreshed.columns)
+def merge_movement_fact(
+    stored: DataFrame,
+    new_loads: DataFrame,
+    current_products: DataFrame,
+    stg_product_suppliers: DataFrame,
+    stg_suppliers: DataFrame,
+) -> DataFrame:
+    """The movement fact as a full refresh would give it, from its stored rows and the ledger rows loaded since.
+
+    Only the new loads are cleaned. They replace, add or void their transactions, whatever the dates. Balances, ranks
+    and the attributes of products and suppliers are then brought up to date, since they can change on any row.
+    """
+    arrived = materialize(detailed_movements(new_loads).drop("reference_id", "notes"))
+    stored = stored.withColumnRenamed("inventory_value_change", "transaction_value").select(arrived.columns)
+    kept = stored.join(new_loads.select("transaction_id").distinct(), "transaction_id", "left_anti")
+    timeline = along_timeline(
+        kept.unionByName(arrived), **LEDGER_ORDER, measures=LEDGER_MEASURES, sized_by=stored.unionByName(arrived)
+    )
+    return fct_inventory_movements(timeline, current_products, stg_product_suppliers, stg_suppliers)
 
 
 def refresh_states(stored: DataFrame, refreshed: DataFrame) -> DataFrame:

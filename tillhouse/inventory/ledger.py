@@ -28,6 +28,7 @@ ORDER_REFERENCE = r"(?i)\AORD-([0-9]{1,18})\z"
 MOVEMENT_VALUE = money("quantity * unit_cost")
 LEDGER_ORDER = {"key": "product_id", "day": "transaction_date", "row_id": "transaction_id"}
 RECENCY_RANK = {"transaction_recency_rank": running_sum("1", newest_first=True)}
+LEDGER_MEASURES = {"running_inventory_balance": running_sum("quantity"), **RECENCY_RANK}
 
 
 @SqlModel
@@ -64,8 +65,8 @@ def stock_movements(raw_inventory_transactions: Relation, carry: Sequence[str] =
 
 
 @SqlModel
-def ledger_timeline(raw_inventory_transactions: Relation) -> str:
-    """Movements in full detail, with each product's running balance and recency rank from one shuffle."""
+def detailed_movements(raw_inventory_transactions: Relation) -> str:
+    """Movements with their reference, notes, value, direction and order number."""
     movements = stock_movements.sql(raw_inventory_transactions, carry=["reference_id", "notes"])
     columns = [
         "*",
@@ -73,12 +74,14 @@ def ledger_timeline(raw_inventory_transactions: Relation) -> str:
         f"{flag(one_of('transaction_type', INBOUND_TYPES))} AS is_inbound",
         f"CAST(nullif(regexp_extract(trim(reference_id), {literal(ORDER_REFERENCE)}), '') AS BIGINT) AS order_number",
     ]
-    return along_timeline.sql(
-        f"({select_sql(f'({movements})', columns)})",
-        **LEDGER_ORDER,
-        measures={"running_inventory_balance": running_sum("quantity"), **RECENCY_RANK},
-        sized_by=raw_inventory_transactions,
-    )
+    return select_sql(f"({movements})", columns)
+
+
+@SqlModel
+def ledger_timeline(raw_inventory_transactions: Relation) -> str:
+    """Movements in full detail, with each product's running balance and recency rank from one shuffle."""
+    movements = f"({detailed_movements.sql(raw_inventory_transactions)})"
+    return along_timeline.sql(movements, **LEDGER_ORDER, measures=LEDGER_MEASURES, sized_by=raw_inventory_transactions)
 
 
 @SqlModel

@@ -26,12 +26,14 @@ from tillhouse.sources.warehouse import GOLD, RAW, SILVER
 class Model:
     """A silver model is published as a view, a gold model as a stored table.
 
-    ``merge`` combines a gold model's stored rows with freshly computed ones in an incremental run.
+    In an incremental run, ``merge`` makes a gold model from its ``stored`` rows and the ``new_loads`` of the source
+    ``loaded_from``. Its other parameters name its inputs, as a model's do.
     """
 
     layer: str
     function: Callable[..., DataFrame]
-    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    merge: Callable[..., DataFrame] | None = None
+    loaded_from: str | None = None
 
 
 MODELS = {
@@ -71,7 +73,7 @@ MODELS = {
         Model(GOLD, review_reports.rpt_rating_distribution),
         Model(GOLD, suppliers.dim_suppliers),
         Model(GOLD, suppliers.rpt_supplier_performance),
-        Model(GOLD, ledger.fct_inventory_movements, merge=incremental.merge_movement_fact),
+        Model(GOLD, ledger.fct_inventory_movements, incremental.merge_movement_fact, "raw_inventory_transactions"),
         Model(GOLD, stock.dim_inventory_history),
         Model(GOLD, stock.rpt_inventory_health),
         Model(GOLD, anomalies.rpt_inventory_anomalies),

@@ -1,7 +1,8 @@
 """One run over the shop's data: reading, computing and publishing sources and models by name."""
 
 from collections.abc import Callable, Collection
-from datetime import UTC, datetime
+from dataclasses import replace
+from datetime import UTC, date, datetime
 from inspect import signature
 from threading import Lock
 
@@ -11,8 +12,10 @@ from tillhouse.functions import literal
 from tillhouse.operators.relations import Relation
 from tillhouse.plans.models import MODELS, inputs_of, layer_of, with_upstream
 from tillhouse.run import Run
+from tillhouse.sources.loads import load_progress, loads_since
 from tillhouse.sources.parquet import read_source, source_path
 from tillhouse.sources.schemas import SCHEMAS
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import GOLD, RAW, SILVER, Warehouse
 
 REFRESHED_AT = "refreshed_at"
@@ -33,6 +36,7 @@ class Shop:
         self.run = run
         self._stamp = f"{literal(datetime.now(UTC))} AS {REFRESHED_AT}"
         self._published: set[str] = set()
+        self._given: dict[str, DataFrame] = {}
         self._warehouse: Warehouse | None = None
         self._opening = Lock()
         self._publishing: dict[str, Lock] = {}
@@ -45,8 +49,16 @@ class Shop:
                 self._warehouse = Warehouse(self.spark, self.run.warehouse_dir, self.run.database_prefix)
         return self._warehouse
 
+    def on(self, as_of: date) -> "Shop":
+        """Another run over the same data and warehouse."""
+        other = Shop(self.spark, self.data_dir, replace(self.run, as_of=as_of))
+        other._warehouse = self.warehouse
+        return other
+
     def read(self, name: str) -> DataFrame:
         """A source or model: read back if it has been published, otherwise computed from its inputs."""
+        if name in self._given:
+            return self._given[name]
         if self.data_dir and name in SCHEMAS:
             return read_source(self.spark, self.data_dir, name)
         layer = layer_of(name)
@@ -56,6 +68,14 @@ class Shop:
             return self.warehouse.table(layer, name).read().drop(REFRESHED_AT)
         return self.apply(MODELS[name].function)
 
+    def substitute(self, name: str, rows: DataFrame) -> None:
+        """From now on, read these rows in place of a source or model."""
+        self._given[name] = rows
+
+    def compute_once(self, name: str, columns: Collection[str] = ("*",)) -> None:
+        """Put some columns of a model aside, so that its many readers in this run don't each compute it."""
+        self.substitute(name, materialize(self.read(name).select(*columns)))
+
     def apply(self, function: Callable[..., DataFrame], **options) -> DataFrame:
         """Call a function with the sources, models and run date that its parameters name."""
         inputs = {name: self.read(name) for name in inputs_of(function) if name not in options}
@@ -99,10 +119,15 @@ class Shop:
 
     def _publish_table(self, name: str, incremental: bool) -> None:
         model, table = MODELS[name], self.warehouse.table(GOLD, name)
-        rows = self.apply(model.function)
-        if incremental and model.merge and table.exists():
-            rows = model.merge(table.read().drop(REFRESHED_AT), rows)
-        table.replace(rows.selectExpr("*", self._stamp))
+        progress = new_loads = None
+        if model.merge:
+            source = self.read(model.loaded_from)
+            progress, new_loads = load_progress(source), loads_since(source, table.progress() if incremental else None)
+        if new_loads is None:
+            rows = self.apply(model.function)
+        else:
+            rows = self.apply(model.merge, stored=table.read(), new_loads=new_loads)
+        table.replace(rows.selectExpr("*", self._stamp), progress=progress)
 
     def _relation(self, name: str) -> Relation:
         """How a view refers to one of its inputs, which must be in the catalog for that."""
