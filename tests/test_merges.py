@@ -2,10 +2,12 @@
 
 import pytest
 
-from tests.helpers import Stopped, bag, by_key, source, stopping_before_commit
-from tillhouse.customers import exports
+from tests.helpers import Stopped, bag, by_key, source, stopping_before_commit, stopping_before_statement
+from tillhouse.customers import exports, queries
+from tillhouse.customers.history import update_customer_history
 from tillhouse.customers.master import merge_exports, read_customer_master, start_customer_master
 from tillhouse.inventory.incremental import merge_movements
+from tillhouse.run import Run
 from tillhouse.sources.upsert import KeyedTable
 from tillhouse.sources.warehouse import GOLD, RAW
 
@@ -28,7 +30,7 @@ APRIL = [
 @pytest.fixture
 def merge(spark, warehouse):
     """Run one merge of the given ledger, and return the quantity and last run of each stored transaction."""
-    target = KeyedTable(warehouse.table(GOLD, "movements"), "transaction_id", ids_per_range=2)
+    target = KeyedTable(warehouse.table(GOLD, "movements"), "transaction_id", min_rows_per_range=1)
 
     def run(ledger: list[dict], number: int, **options) -> dict:
         merge_movements(target, source(spark, "raw_inventory_transactions", *ledger), number, **options)
@@ -57,6 +59,15 @@ def test_a_stopped_look_back_leaves_the_target_and_can_be_repeated(spark, merge)
     assert merge(MARCH + APRIL, 2, lookback_days=14) == merged
 
 
+def test_a_merge_stopped_while_publishing_is_published_by_its_rerun(spark, merge):
+    merge(MARCH, 1)
+    with stopping_before_statement(after=2), pytest.raises(Stopped):
+        merge(MARCH + APRIL[:1], 2)
+    assert bag(spark.table("gold.movements"), "last_run") == {(1,): 3}
+    merge(MARCH + APRIL[:1], 2)
+    assert bag(spark.table("gold.movements"), "last_run") == {(1,): 2, (2,): 1}
+
+
 def export(spark, file_name: str, *lines: str, first_line: int = 1):
     numbered = enumerate(lines, first_line)
     rows = [{"file_name": file_name, "line_no": number, "line_text": text} for number, text in numbered]
@@ -112,7 +123,7 @@ def test_the_newest_version_wins_in_any_order_of_files(spark, warehouse, order):
         "a.csv": [f"1,{noon},10", f"2,{night},20", "3,,30", f",{night},0"],
         "b.csv": [f"1,{noon},11", f"2,{noon},21", "4,,"],
     }
-    master = KeyedTable(warehouse.table(RAW, "master"), "customer_id", ids_per_range=1)
+    master = KeyedTable(warehouse.table(RAW, "master"), "customer_id", min_rows_per_range=1)
     stored = source(spark, "raw_customers", *({"customer_id": id, "updated_at": noon} for id in (1, 2, 3)))
     for name in [*order, order[0]]:
         start_customer_master(master, stored)
@@ -123,3 +134,34 @@ def test_the_newest_version_wins_in_any_order_of_files(spark, warehouse, order):
         3: (None, None, "ada@shop.example"),
         4: ("b.csv", None, None),
     }
+
+
+def test_a_restart_merges_the_remaining_months_and_a_rerun_nothing(spark, awkward_dir, tmp_path):
+    run, folder = Run(warehouse_dir=str(tmp_path)), tmp_path / "raw" / "customer_master"
+    with stopping_before_commit("raw.customer_master", after=2), pytest.raises(Stopped):
+        queries.customer_export_upsert(spark, awkward_dir, run)
+    restarted, files = bag(queries.customer_export_upsert(spark, awkward_dir, run)), set(folder.rglob("*"))
+    assert bag(queries.customer_export_upsert(spark, awkward_dir, run)) == restarted
+    assert set(folder.rglob("*")) == files
+    assert restarted == bag(queries.customer_export_upsert(spark, awkward_dir))
+
+
+def test_a_late_version_takes_its_place_in_the_history_even_after_a_stop(spark, warehouse):
+    # Addresses made up for the test.
+    def deliver(file_name: str, *lines: str) -> list[tuple]:
+        accepted, _ = exports.load_exports(warehouse, export(spark, file_name, "customer_id,email,updated_at", *lines))
+        update_customer_history(warehouse, source(spark, "raw_customers", {"updated_at": "2025-01-01"}), accepted)
+        rows = spark.table("gold.dim_customer_history").orderBy("valid_from").collect()
+        return [(row.email[:3], str(row.valid_from), str(row.valid_to), row.is_current) for row in rows]
+
+    same_day = "1,typo@shop.example,2025-03-01 08:00:00", "1, ADA@shop.example,2025-03-01 09:00:00"
+    assert deliver("a.csv", *same_day) == [("ada", "2025-01-01", "9999-12-31", True)]
+    late = "1,bea@shop.example,2025-02-01 00:00:00"
+    with stopping_before_commit("gold.dim_customer_history"), pytest.raises(Stopped):
+        deliver("b.csv", late)
+    expected = [
+        ("ada", "2025-01-01", "2025-01-31", False),
+        ("bea", "2025-02-01", "2025-02-28", False),
+        ("ada", "2025-03-01", "9999-12-31", True),
+    ]
+    assert deliver("b.csv", late) == deliver("a.csv", *same_day) == expected

@@ -59,7 +59,7 @@ def dim_customers(stg_customers: DataFrame, stg_orders: DataFrame, as_of: date)
         "coalesce(completed, 0) AS completed_orders",
         "coalesce(cancelled, 0) AS cancelled_orders",
         f"{money_or_zero('revenue')} AS lifetime_revenue",
-        f"CAST(coalesce({ratio('revenue', 'order_rows', places=6)}, 0) AS DECIMAL(22, 6)) AS avg_order_value",
+        f"coalesce({ratio('revenue', 'order_rows', places=6, precision=22)}, 0) AS avg_order_value",
         "first_date AS first_order_date",
         "last_date AS most_recent_order_date",
         f"{days_until('last_date', as_of)} AS days_since_last_order",

@@ -4,10 +4,12 @@ Each file has a header of its own, and Spark's CSV reader is too forgiving to te
 good one, so lines are checked and split with regular expressions.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
-from tillhouse.functions import all_of, classify, flag, literal
+from tillhouse.functions import all_of, classify, flag, literal, month_number
 from tillhouse.operators.joins import skew_join
 from tillhouse.sources import schemas
 from tillhouse.sources.scratch import materialize
@@ -84,16 +86,28 @@ def _fits(field: StructField) -> str:
 def load_exports(warehouse: Warehouse, customer_export_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add good lines to a raw table and the others to a quarantine, and return all accepted and rejected lines.
 
-    Lines that a table already holds are skipped, so loading a file again, or after a stop, doubles nothing.
+    Lines that a table already holds are skipped, so loading a file again, or after a stop, doubles nothing. Accepted
+    lines are numbered by the call that loaded them, in ``load_no``.
     """
     raw, quarantine = warehouse.table(RAW, EXPORTS), warehouse.table(QUARANTINE, EXPORTS)
     had_rejects = quarantine.exists()
     parsed = materialize(parse_exports(_not_yet_in(raw, customer_export_lines)))
-    raw.append(parsed.where("reject_reason IS NULL").drop("reject_reason", "line_text"))
+    load_no = (raw.progress() or 0) + 1
+    accepted = parsed.where("reject_reason IS NULL").drop("reject_reason", "line_text")
+    raw.append(accepted.selectExpr("*", f"{load_no} AS load_no"), progress=load_no)
     quarantine.append(_not_yet_in(quarantine, parsed.where("reject_reason IS NOT NULL").drop(*EXPORT_COLUMNS)))
     # A line that once lacked its header is accepted when its file comes again whole. The quarantine keeps the record.
     return raw.read(), _not_yet_in(raw, quarantine.read()) if had_rejects else quarantine.read()
 
 
+def batches_after(accepted: DataFrame, progress: list[int] | None) -> Iterator[tuple[list[int], DataFrame]]:
+    """The accepted lines that a table has not taken in, by load and month of landing, each with the progress it makes."""
+    done, month = progress or [0, 0], month_number("landed_at")
+    batches = accepted.where(f"load_no >= {done[0]}").selectExpr("load_no", month).distinct().collect()
+    for batch in sorted(map(list, batches)):
+        if batch > done:
+            yield batch, accepted.where(f"load_no = {batch[0]} AND {month} = {batch[1]}")
+
+
 def _not_yet_in(table: StoredTable, lines: DataFrame) -> DataFrame:
     return lines.join(table.read(), LINE_KEY, "left_anti") if table.exists() else lines

@@ -2,21 +2,22 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.customers.exports import EXPORT_COLUMNS
-from tillhouse.functions import literal, month_start
-from tillhouse.operators.relations import distinct_values
+from tillhouse.customers.exports import EXPORT_COLUMNS, batches_after
 from tillhouse.operators.versions import deduplicate
 from tillhouse.sources.upsert import KeyedTable
 
 
 def start_customer_master(master: KeyedTable, raw_customers: DataFrame) -> None:
     """Fill the master table with each customer's newest stored version, unless it has been started."""
-    if not master.exists():
+    if master.exists():
+        # An earlier run may have been stopped between writing its rows and publishing them.
+        master.table.register()
+    else:
         newest = deduplicate(raw_customers.where("customer_id IS NOT NULL"), ["customer_id"], ["updated_at"])
         master.replace(newest.drop("version_count"))
 
 
-def merge_exports(master: KeyedTable, exports: DataFrame) -> None:
+def merge_exports(master: KeyedTable, exports: DataFrame, progress: list[int] | None = None) -> None:
     """Merge accepted export lines into the master table, so that each customer's newest version wins.
 
     Ties go to the later file and line, and to an export over a version that came from none. That is a total
@@ -25,17 +26,16 @@ def merge_exports(master: KeyedTable, exports: DataFrame) -> None:
     incoming = exports.where("customer_id IS NOT NULL").selectExpr(
         *EXPORT_COLUMNS, "file_name AS source_file", "line_no AS source_line", "false AS is_stored"
     )
-    stored = master.read().join(incoming.select("customer_id").distinct(), "customer_id", "left_semi")
+    stored = master.read_keys(incoming)
     versions = incoming.unionByName(stored.selectExpr("*", "true AS is_stored"), allowMissingColumns=True)
     winners = deduplicate(versions, ["customer_id"], ["updated_at", "source_file", "source_line", "is_stored"])
-    master.upsert(winners.where("NOT is_stored").drop("is_stored", "version_count"))
+    master.upsert(winners.where("NOT is_stored").drop("is_stored", "version_count"), progress)
 
 
-def merge_exports_by_month(master: KeyedTable, exports: DataFrame) -> None:
-    """Merge a backlog of exports in one batch per month of landing."""
-    month = month_start("landed_at")
-    for batch in distinct_values(exports, month):
-        merge_exports(master, exports.where(f"{month} = {literal(batch)}"))
+def merge_new_exports(master: KeyedTable, accepted: DataFrame) -> None:
+    """Merge the loaded lines that have not been merged yet, in one batch per month of landing."""
+    for progress, batch in batches_after(accepted, master.table.progress()):
+        merge_exports(master, batch, progress)
 
 
 def read_customer_master(master: KeyedTable) -> DataFrame:

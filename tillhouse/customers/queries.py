@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.customers import cohorts, dimension, exports, identity, master
+from tillhouse.customers import cohorts, dimension, exports, history, identity, master
 from tillhouse.plans.shop import Shop
 from tillhouse.run import Run
 from tillhouse.sources.upsert import KeyedTable
@@ -71,5 +71,12 @@ def customer_export_upsert(spark: SparkSession, data_dir: str, run: Run = Run())
     target = KeyedTable(shop.warehouse.table(RAW, "customer_master"), "customer_id")
     master.start_customer_master(target, shop.read("raw_customers"))
     accepted, _ = exports.load_exports(shop.warehouse, shop.read("customer_export_lines"))
-    master.merge_exports_by_month(target, accepted)
+    master.merge_new_exports(target, accepted)
     return master.read_customer_master(target)
+
+
+def dim_customer_history(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """Take landed customer exports, month by month, into the type-2 history ``gold.dim_customer_history``."""
+    shop = Shop(spark, data_dir, run)
+    accepted, _ = exports.load_exports(shop.warehouse, shop.read("customer_export_lines"))
+    return history.update_customer_history(shop.warehouse, shop.read("raw_customers"), accepted)

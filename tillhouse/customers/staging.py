@@ -13,19 +13,24 @@ CUSTOMER_RULES = {
     "created_at": "created_at IS NOT NULL",
 }
 
+CLEANED_CONTACT = (
+    f"{title_case('first_name')} AS first_name",
+    f"{title_case('last_name')} AS last_name",
+    f"{normalized('email')} AS email",
+    f"{digits('phone')} AS phone_clean",
+)
+CLEANED_CHANNEL = "lower(acquisition_channel) AS acquisition_channel"
+
 
 def _cleaned_columns(as_of: date) -> list[str]:
     return [
         "customer_id",
-        f"{title_case('first_name')} AS first_name",
-        f"{title_case('last_name')} AS last_name",
-        f"{normalized('email')} AS email",
-        f"{digits('phone')} AS phone_clean",
+        *CLEANED_CONTACT,
         "date_of_birth",
         "created_at",
         "updated_at",
         f"{money_or_zero('customer_lifetime_value')} AS customer_lifetime_value",
-        "lower(acquisition_channel) AS acquisition_channel",
+        CLEANED_CHANNEL,
         f"{as_of.year} - year(date_of_birth) AS customer_age",
         f"{days_until('created_at', as_of)} AS days_since_signup",
     ]

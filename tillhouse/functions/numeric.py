@@ -11,13 +11,13 @@ def money_or_zero(amount: str) -> str:
     return money(f"coalesce({amount}, 0)")
 
 
-def ratio(numerator: str, denominator: str, places: int = 2) -> str:
+def ratio(numerator: str, denominator: str, places: int = 2, precision: int = 18) -> str:
     """The rounded quotient, null for a zero denominator.
 
     Narrowing the numerator leaves Spark at least 16 places for the quotient, so that its own rounding
     cannot tip ours for any denominator below a trillion.
     """
-    return f"CAST(try_divide(CAST({numerator} AS DECIMAL(26, 6)), {denominator}) AS DECIMAL(18, {places}))"
+    return f"CAST(try_divide(CAST({numerator} AS DECIMAL(26, 6)), {denominator}) AS DECIMAL({precision}, {places}))"
 
 
 def percentage(part: str, whole: str, places: int = 2) -> str:
