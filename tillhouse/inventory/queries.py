@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.inventory import anomalies, incremental, planning, reconciliation, stock, suppliers, valuation
+from tillhouse.inventory.change_log import hide_later_rows, log_changes
 from tillhouse.plans.shop import Shop
 from tillhouse.run import Run
 from tillhouse.sources.upsert import KeyedTable
@@ -149,6 +150,14 @@ def inventory_audit_trail(spark: SparkSession, data_dir: str, run: Run = Run())
     return trail.read()
 
 
+def inventory_change_log(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """The log of changes to six inventory models, after runs at the start of the last two months and one now."""
+    shop = Shop(spark, data_dir, run)
+    for months in (2, 1):
+        log_changes(hide_later_rows(shop.on(run.months_back(months))))
+    return log_changes(shop)
+
+
 def movements_incremental_merge(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """The stored movements after four monthly merges, each of what is dated after the high-water mark."""
     stored = _replay_monthly_merges(Shop(spark, data_dir, run), "replayed_movements", lookback_days=0)
