@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from tillhouse.categories.tree import category_hierarchy
 from tillhouse.functions import money_or_zero, money_sum, month_start, named
 from tillhouse.operators.joins import skew_join
-from tillhouse.operators.ordering import with_rank
 
 SALES_MEASURES = {
     "total_orders": "count(DISTINCT order_id)",
@@ -34,7 +33,8 @@ def rpt_sales_by_category(
         .fillna({"total_orders": 0})
         .drop("category_slug")
     )
-    return with_rank(report, "category_rank", "total_revenue")
+    # The category list is kept by hand and doesn't grow with sales, so one task can rank it.
+    return report.selectExpr("*", "bigint(rank() OVER (ORDER BY total_revenue DESC NULLS LAST)) AS category_rank")
 
 
 def rpt_category_sales_by_month(dim_categories: DataFrame, fct_order_items: DataFrame) -> DataFrame:
@@ -55,11 +55,12 @@ def category_subtree_sales(
     )
     subtrees = members.groupBy("category_id", "depth").agg(*named(subtree_size="count(*)"))
     slugs_beneath = members.select("category_id", "category_slug").distinct()
-    sales = (
-        skew_join(_lines_with_slug(stg_order_items, current_products), slugs_beneath, "category_slug")
-        .groupBy("category_id")
-        .agg(*named(**SALES_MEASURES))
+    by_order = (
+        _lines_with_slug(stg_order_items, current_products)
+        .groupBy("category_slug", "order_id")
+        .agg(*named(quantity="sum(quantity)", line_total=money_sum("line_total")))
     )
+    sales = skew_join(by_order, slugs_beneath, "category_slug").groupBy("category_id").agg(*named(**SALES_MEASURES))
     return subtrees.join(sales, "category_id", "left").selectExpr(
         *subtrees.columns,
         "coalesce(total_orders, 0) AS total_orders",

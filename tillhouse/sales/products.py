@@ -23,6 +23,26 @@ from tillhouse.operators.ordering import with_rank
 # The days of sales from which a daily rate is taken.
 VELOCITY_DAYS = 30
 
+# What the product report reads of the line fact. It does so twice, so the fact should be stored or put aside first.
+PERFORMANCE_INPUTS = (
+    "order_item_id",
+    "order_id",
+    "product_id",
+    "customer_id",
+    "quantity",
+    "unit_price",
+    "line_total",
+    "discount_applied",
+    "line_total_after_discount",
+    "discount_percentage",
+    "estimated_cost",
+    "estimated_profit",
+    "estimated_profit_margin_pct",
+    "is_completed",
+    "has_discount",
+    "is_bulk_purchase",
+)
+
 # The tiers by net revenue in dollars.
 PERFORMANCE_TIER = classify(
     {

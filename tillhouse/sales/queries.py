@@ -7,7 +7,7 @@ from tillhouse.plans.shop import Shop
 from tillhouse.quality.declared import PRODUCT_CHECKS
 from tillhouse.quality.suite import enforce
 from tillhouse.run import Run
-from tillhouse.sales import orders, products
+from tillhouse.sales import baskets, orders, products
 
 
 def stg_orders(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
@@ -50,8 +50,10 @@ def dim_products(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFr
 
 def rpt_product_performance(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Store the product report, returned with unsold products first and then by falling net revenue."""
-    report = Shop(spark, data_dir, run).refresh("rpt_product_performance")
-    return report.orderBy(F.desc_nulls_first("net_revenue"))
+    shop = Shop(spark, data_dir, run)
+    shop.substitute("fct_order_items", shop.read("fct_order_items").where("is_completed"))
+    shop.compute_once("fct_order_items", products.PERFORMANCE_INPUTS)
+    return shop.refresh("rpt_product_performance").orderBy(F.desc_nulls_first("net_revenue"))
 
 
 def rpt_monthly_sales(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
@@ -77,3 +79,8 @@ def order_reconciliation(spark: SparkSession, data_dir: str, run: Run = Run()) -
 def duplicate_order_impact(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """By how much orders that were sent more than once overstate each month's revenue."""
     return Shop(spark, data_dir, run).apply(orders.duplicate_order_impact)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, run: Run = Run(), min_orders: int = 3) -> DataFrame:
+    """The products that completed orders hold together, and how much more often than by chance."""
+    return Shop(spark, data_dir, run).apply(baskets.products_bought_together, min_orders=min_orders)
