@@ -8,6 +8,7 @@ import pytest
 from tests.helpers import as_text, bag, by_key, write_sources
 from tillhouse.customers import queries as customer_queries
 from tillhouse.inventory import anomalies, planning
+from tillhouse.jobs import JOBS
 from tillhouse.marketing import returns
 from tillhouse.plans.shop import Shop
 from tillhouse.reviews import queries as review_queries
@@ -129,23 +130,34 @@ def test_revenue_is_shared_among_running_campaigns_by_daily_spend(shop_of):
             {"campaign_id": 2, "spend": 3, "start_date": "2025-06-20", "end_date": "2025-06-20"},
             {"campaign_id": 3, "spend": 9, "campaign_type": "search"},
             {"campaign_id": 4, "spend": -9},
+            {"campaign_id": 5, "spend": 30, "campaign_type": "other"},
         ],
         raw_customers=[{"acquisition_channel": "Newsletter "}, {"customer_id": 2, "acquisition_channel": "direct"}],
         raw_orders=[
             {"total_amount": 80},
-            {"total_amount": 40, "order_date": "2025-06-30"},
-            {"total_amount": 500, "order_date": "2025-07-01"},
-            {"total_amount": 500, "order_status": "cancelled"},
-            {"total_amount": 500, "customer_id": 2},
+            {"total_amount": 80},
+            {"order_id": 2, "total_amount": 40, "order_date": "2025-06-30"},
+            {"order_id": 3, "total_amount": 500, "order_date": "2025-07-01"},
+            {"order_id": 4, "total_amount": 500},
+            {"order_id": 4, "total_amount": 500, "order_status": "cancelled", "created_at": "2025-06-21"},
+            {"order_id": 5, "total_amount": 600, "customer_id": 2},
         ],
     )
     campaigns = shop.apply(returns.campaign_roas)
     assert by_key(campaigns, "campaign_id", "attributed_orders", "attributed_revenue", "roas") == {
         1: (1.25, 60, 2),
         2: (0.75, 60, 20),
-        3: (0, 0, 0),
+        3: (None, None, None),
         4: (0, 0, None),
+        5: (None, None, None),
     }
+    remapped = JOBS["campaign_roas"](shop.spark, shop.data_dir, channel_types={"direct": "other"})
+    assert by_key(remapped, "campaign_id", "roas") == {1: None, 2: None, 3: None, 4: None, 5: 20}
+
+
+def test_a_mean_order_value_of_a_trillion_fits(shop_of):
+    shop = shop_of(raw_customers=[{}], raw_orders=[{"total_amount": 10**12}])
+    assert shop.read("dim_customers").first().avg_order_value == 10**12
 
 
 def test_keywords_are_a_parameter_and_taken_literally(shop_of):

@@ -1,8 +1,10 @@
 """Marketing jobs, each from a data folder to its result."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.marketing import returns
+from tillhouse.marketing import attribution, returns
 from tillhouse.plans.shop import Shop
 from tillhouse.run import Run
 
@@ -17,6 +19,16 @@ def marketing_spend_vs_revenue(spark: SparkSession, data_dir: str, run: Run = Ru
     return Shop(spark, data_dir, run).apply(returns.marketing_spend_vs_revenue)
 
 
-def campaign_roas(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+def campaign_roas(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = Run(),
+    channel_types: Mapping[str, str] = returns.CHANNEL_CAMPAIGN_TYPES,
+) -> DataFrame:
     """Return on advertising spend per campaign, from the orders attributed to it by channel and date."""
-    return Shop(spark, data_dir, run).apply(returns.campaign_roas)
+    return Shop(spark, data_dir, run).apply(returns.campaign_roas, channel_types=channel_types)
+
+
+def campaign_last_touch(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
+    """Each campaign's reach, and the orders and revenue for which it was the last touch of the week before."""
+    return Shop(spark, data_dir, run).apply(attribution.campaign_last_touch)

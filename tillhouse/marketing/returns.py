@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import literal, money_or_zero, money_sum, month_start, named
+from tillhouse.marketing.staging import CAMPAIGN_TYPES
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.versions import deduplicate
 
@@ -13,10 +14,13 @@ DAILY_SPEND = "(CAST(spend AS DECIMAL(34, 18)) / (campaign_duration_days + 1))"
 
 # The type of campaign that each acquisition channel responds to. Direct customers respond to none.
 CHANNEL_CAMPAIGN_TYPES = {
+    **{kind: kind for kind in CAMPAIGN_TYPES},
     "search_ads": "search",
+    "paid_search": "search",
     "social_ads": "social",
     "newsletter": "email",
     "friend_invite": "affiliate",
+    "referral": "affiliate",
     "podcast": "influencer",
     "marketplace": "display",
 }
@@ -54,9 +58,10 @@ def campaign_roas(
 ) -> DataFrame:
     """The orders and revenue attributed to each campaign, and that revenue per dollar spent.
 
-    Nothing links an order to a campaign, so a completed order is shared among the campaigns that run on its
-    date and suit its customer's acquisition channel, in proportion to their daily spend. Orders that meet no
-    campaign stay unattributed. Of a campaign sent several times, the newest version counts.
+    This needs no tracking: a completed order is shared among the campaigns that run on its date and suit its
+    customer's acquisition channel, in proportion to their daily spend. Orders that meet no campaign stay
+    unattributed. Where no customer's channel maps to a campaign's type, nothing can be said, and its figures are null.
+    Of a campaign or an order sent several times, the newest version counts.
 
     Orders are never paired with campaigns. A calendar per campaign type accumulates what one dollar a day
     would have earned, and a campaign reads it off at its two ends.
@@ -64,10 +69,12 @@ def campaign_roas(
     campaigns = deduplicate(stg_marketing_campaigns, ["campaign_id"], ["created_at"]).selectExpr(
         "*", f"greatest({DAILY_SPEND}, 0) AS daily_spend", "date_add(end_date, 1) AS day_after"
     )
-    calendar = _earnings_calendar(campaigns, _daily_sales(stg_orders, current_customers, channel_types))
+    audience = _audience(current_customers, channel_types)
+    calendar = _earnings_calendar(campaigns, _daily_sales(stg_orders, audience))
+    calendar = calendar.join(audience.select("campaign_type").distinct(), "campaign_type", "left_semi")
     for day, reading in {"start_date": "at_start", "day_after": "at_end"}.items():
         readings = calendar.selectExpr("campaign_type", f"day AS {day}", f"earned_before AS {reading}")
-        campaigns = skew_join(campaigns, readings, ["campaign_type", day])
+        campaigns = skew_join(campaigns, readings, ["campaign_type", day], "left")
     revenue = "daily_spend * (at_end.revenue - at_start.revenue)"
     return campaigns.selectExpr(
         "campaign_id",
@@ -83,14 +90,23 @@ def campaign_roas(
     )
 
 
-def _daily_sales(stg_orders: DataFrame, current_customers: DataFrame, channel_types: Mapping[str, str]) -> DataFrame:
-    """Completed orders and revenue per day and type of campaign that their customers respond to."""
+def completed_orders(stg_orders: DataFrame) -> DataFrame:
+    """Each order once, if its newest version is completed. Of versions entered at one time, a completed one wins."""
+    versions = stg_orders.select("order_id", "created_at", "is_completed", "total_amount", "order_date", "customer_id")
+    return deduplicate(versions, ["order_id"], ["created_at"]).where("is_completed")
+
+
+def _audience(current_customers: DataFrame, channel_types: Mapping[str, str]) -> DataFrame:
+    """The type of campaign that each customer responds to, if any."""
     pairs = ", ".join(f"{literal(channel)}, {literal(kind)}" for channel, kind in channel_types.items())
-    audience = current_customers.selectExpr(
-        "customer_id", f"try_element_at(map({pairs}), trim(acquisition_channel)) AS campaign_type"
-    ).where("campaign_type IS NOT NULL")
+    kind = f"try_element_at(CAST(map({pairs}) AS MAP<STRING, STRING>), trim(acquisition_channel))"
+    return current_customers.selectExpr("customer_id", f"{kind} AS campaign_type").where("campaign_type IS NOT NULL")
+
+
+def _daily_sales(stg_orders: DataFrame, audience: DataFrame) -> DataFrame:
+    """Completed orders and revenue per day and type of campaign that their customers respond to."""
     return (
-        skew_join(stg_orders.where("is_completed"), audience, "customer_id")
+        skew_join(completed_orders(stg_orders), audience, "customer_id")
         .groupBy("campaign_type", *named(day="order_date"))
         .agg(*named(orders="count(*)", revenue=money_sum("total_amount")))
     )
