@@ -2,11 +2,12 @@
 
 import pytest
 
-from tests.helpers import Stopped, bag, by_key, source, stopping_before_commit, write_sources
+from tests.helpers import VALID_ROWS, Stopped, bag, by_key, source, stopping_before_commit, write_sources
 from tillhouse.cli import main
 from tillhouse.plans import builds, queries
 from tillhouse.plans.models import MODELS, inputs_of, with_upstream
 from tillhouse.plans.shop import Shop
+from tillhouse.quality.declared import FRESHNESS_COLUMNS
 from tillhouse.run import Run
 from tillhouse.sources.csv_files import csv_path, write_csv
 from tillhouse.sources.parquet import source_path
@@ -73,18 +74,61 @@ def test_a_report_reads_the_stored_fact_once_that_is_published(spark, one_row_di
     assert "/gold/fct_order_items/" in files and "raw_order_items" not in files
 
 
-def test_the_movement_fact_is_merged_until_a_full_refresh(spark, tmp_path):
-    def build(delivery: str, ledger: list[dict], **options) -> dict:
+def test_a_later_inventory_build_equals_a_first_after_late_rows_corrections_and_voids(spark, tmp_path):
+    run, valid = Run(warehouse_dir=str(tmp_path / "warehouse")), dict.fromkeys(VALID_ROWS, [{}])
+    march = [{"transaction_id": id, "quantity": 10, "loaded_at": f"2025-03-0{id}"} for id in (1, 2, 3, 4)]
+    april = [
+        {"loaded_at": "2025-04-02", "unit_cost": 1} | change
+        for change in [
+            {"transaction_id": 1, "quantity": None},
+            {"transaction_id": 2, "quantity": 20},
+            {"transaction_id": 5, "quantity": 100, "transaction_date": "2025-02-01"},
+            {"transaction_id": 6, "quantity": 5, "transaction_date": "2025-04-01"},
+        ]
+    ]
+    later = {"raw_inventory_transactions": march + april, "raw_products": [{"product_name": "renamed"}]}
+    for name, changes in {"march": {"raw_inventory_transactions": march}, "april": later}.items():
+        data_dir = write_sources(tmp_path / name, **valid | changes)
+        queries.inventory_mart_build(spark, data_dir, run)
+
+    fact = spark.table("gold.fct_inventory_movements")
+    assert by_key(fact, "transaction_id", "running_inventory_balance") == {5: 100, 2: 120, 3: 130, 4: 140, 6: 145}
+    for name in builds.AREAS["inventory"]:
+        expected = Shop(spark, data_dir).read(name)
+        assert bag(spark.table(f"{MODELS[name].layer}.{name}"), *expected.columns) == bag(expected)
+
+
+def test_the_movement_fact_cleans_earlier_loads_again_only_if_told_to_or_if_they_have_grown(spark, tmp_path):
+    def publish(delivery: str, *january: dict, incremental: bool = True) -> dict:
+        ledger = [{"transaction_id": 9}, *(row | {"loaded_at": "2025-01-01"} for row in january)]
         data_dir = write_sources(tmp_path / delivery, raw_inventory_transactions=ledger)
-        queries.inventory_mart_build(spark, data_dir, Run(warehouse_dir=str(tmp_path / "warehouse")), **options)
-        return by_key(spark.table("gold.fct_inventory_movements"), "transaction_id", "transaction_recency_rank")
-
-    first = {"transaction_id": 1, "transaction_date": "2025-03-01"}
-    late = {"transaction_id": 2, "transaction_date": "2025-02-01"}
-    new = {"transaction_id": 3, "transaction_date": "2025-04-01"}
-    assert build("march", [first]) == {1: 1}
-    assert build("april", [first, late, new]) == {3: 1, 1: 2}
-    assert build("again", [first, late, new], full_refresh=True) == {3: 1, 1: 2, 2: 3}
+        shop = Shop(spark, data_dir, Run(warehouse_dir=str(tmp_path / "warehouse")))
+        shop.publish("fct_inventory_movements", incremental=incremental)
+        return by_key(shop.read("fct_inventory_movements"), "transaction_id", "quantity")
+
+    assert publish("first", {"quantity": 1}) == publish("altered", {"quantity": 2}) == {1: 1, 9: 1}
+    assert publish("refreshed", {"quantity": 2}, incremental=False) == {1: 2, 9: 1}
+    assert publish("grown", {"quantity": 3}, {"transaction_id": 2}) == {1: 3, 2: 1, 9: 1}
+
+
+@pytest.mark.parametrize("command", ["build shop", "run", "seed --csv x", "merge --run-number 1", "log-changes"])
+def test_a_command_that_stores_needs_a_warehouse(command, capsys):
+    with pytest.raises(SystemExit):
+        main(command.split())
+    assert "required: --warehouse" in capsys.readouterr().err
+
+
+def test_the_gate_exits_with_a_failure_for_a_failed_check_but_not_for_a_warning(spark, tmp_path, capsys):
+    data_dir = write_sources(
+        tmp_path,
+        raw_categories=[{"department": "attic"}],
+        **{name: [{column: "2025-06-28"}] for name, column in FRESHNESS_COLUMNS.items()},
+    )
+    gate = ["gate", "--data", data_dir, "--as-of"]
+    assert main([*gate, "2025-07-01", "--department", "attic"]) == 0
+    assert "13 pass, 8 warn, 0 fail" in capsys.readouterr().out
+    assert main([*gate, "2025-07-09"]) == 1
+    assert "12 pass, 0 warn, 9 fail" in capsys.readouterr().out
 
 
 def test_the_command_line_loads_one_source_and_signals_failed_checks(spark, csv_dir, awkward_dir, tmp_path):

@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.helpers import source
 from tillhouse.customers.exports import EXPORTS, load_exports
 from tillhouse.functions import named
 from tillhouse.inventory.ledger import ledger_timeline
+from tillhouse.jobs import JOBS
 from tillhouse.operators.timeline import BLOCK_ROWS
 from tillhouse.plans.models import MODELS, with_upstream
 from tillhouse.plans.shop import Shop
@@ -30,7 +32,26 @@ def test_no_model_pairs_all_rows_leaves_the_jvm_or_sorts_in_one_task(shop, model
     if EXPORTS in with_upstream([model]):
         load_exports(shop.warehouse, shop.read("customer_export_lines"))
     plan = plan_of(shop.read(model))
-    assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython|Sort .*\n.*Exchange SinglePartition", plan)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    # The one sort in a single task ranks the categories, whose number doesn't grow with the data.
+    assert len(re.findall(r"Sort .*\n.*Exchange SinglePartition", plan)) == (model == "rpt_sales_by_category")
+
+
+@pytest.mark.parametrize(
+    # Besides the line fact, only the raw and the silver checks read the lines.
+    ("job", "line_scans"),
+    [("rpt_product_performance", 1), ("check_gold_layer", 1), ("check_suite", 3)],
+)
+def test_the_line_fact_is_computed_once(spark, shop, monkeypatch, job, line_scans):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *args, **kwargs) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    plans.append(plan_of(JOBS[job](spark, shop.data_dir)))
+    assert len(re.findall("FileScan .*raw_order_items", "".join(plans))) == line_scans
 
 
 def test_a_narrow_report_reads_few_columns_and_filters_in_the_scan(shop):
@@ -39,6 +60,10 @@ def test_a_narrow_report_reads_few_columns_and_filters_in_the_scan(shop):
     assert not re.search("shipping_address|first_name|product_name", plan)
 
 
+def test_a_filter_on_a_key_reaches_both_sides_of_a_splittable_join(shop):
+    assert plan_of(shop.read("fct_order_items").where("order_id = 5")).count("EqualTo(order_id,5)") == 2
+
+
 def test_readers_that_need_no_running_balance_do_not_pay_for_it(shop):
     plan = plan_of(shop.read("stg_inventory_transactions").drop("running_inventory_balance"))
     assert "Window" not in plan and plan.count("Exchange") == 1
@@ -51,13 +76,17 @@ def test_the_ledger_is_deduplicated_in_one_shuffle_for_all_branches(shop):
     assert len(re.findall(r"\+- Exchange hashpartitioning\(transaction_id", final_plan)) == 1
 
 
-def test_a_product_with_most_of_a_day_of_the_ledger_is_spread_over_tasks(spark, configure):
+@pytest.mark.parametrize(
+    "spread", ["transaction_id", "IF(transaction_id = 7, 5000000000, transaction_id)", "xxhash64(transaction_id)"]
+)
+def test_a_product_with_most_of_a_day_of_the_ledger_is_spread_over_tasks(spark, configure, spread):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"})
     rows = 12 * BLOCK_ROWS
     ledger = (
         source(spark, "raw_inventory_transactions", {})
         .withColumn("transaction_id", F.expr(f"explode(sequence(1L, {rows}))"))
         .withColumn("product_id", F.expr("IF(transaction_id % 10 = 0, transaction_id, 1)"))
+        .withColumn("transaction_id", F.expr(spread))
     )
     per_task = (
         ledger_timeline(ledger)

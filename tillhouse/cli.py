@@ -6,11 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions import literal
+from tillhouse.inventory.change_log import log_changes
 from tillhouse.inventory.incremental import merge_movements
 from tillhouse.jobs import JOBS
 from tillhouse.plans import builds
 from tillhouse.plans.models import MODELS, inputs_of
 from tillhouse.plans.shop import Shop
+from tillhouse.quality.declared import DEPARTMENTS
+from tillhouse.quality.gate import run_gate
 from tillhouse.run import Run
 from tillhouse.session import get_session
 from tillhouse.sources.parquet import stream_source
@@ -63,6 +67,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         report.write.parquet(args.output)
     else:
         report.show(args.rows, truncate=60)
+    if has_checks and "status" in report.columns:
+        tally = dict(report.groupBy("status").count().collect())
+        print(", ".join(f"{tally.get(status, 0)} {status}" for status in ("pass", "warn", "fail")))
     return int(has_checks and not report.where("failures > 0").isEmpty())
 
 
@@ -78,6 +85,15 @@ def _check(shop: Shop, args: argparse.Namespace) -> DataFrame:
     return builds.check_tables(shop, args.layer, args.table, args.area)
 
 
+def _gate(shop: Shop, args: argparse.Namespace) -> DataFrame:
+    return run_gate(shop.read, shop.run.as_of, args.department or DEPARTMENTS)
+
+
+def _log_changes(shop: Shop, args: argparse.Namespace) -> DataFrame:
+    entries = log_changes(shop).where(f"run_date = {literal(shop.run.as_of)}")
+    return entries.groupBy("table_name", "change_type").count().orderBy("table_name", "change_type")
+
+
 def _build(shop: Shop, args: argparse.Namespace) -> DataFrame:
     return builds.build_area(shop, args.area, args.csv, args.full_refresh)
 
@@ -108,7 +124,6 @@ def _unused(shop: Shop, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data", help="folder of Parquet sources (default: the warehouse's raw tables)")
-    shared.add_argument("--warehouse", help="folder of stored tables (default: a scratch folder)")
     shared.add_argument("--database-prefix", default="", help="put before the layers' database names")
     shared.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="run date (default: today)")
     shared.add_argument("--master", help="Spark master, when not run by spark-submit")
@@ -120,8 +135,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("jobs", help="list the jobs that 'query' can run")
     commands.add_parser("models", help="list the models, with what each reads")
 
-    def command(name: str, action, purpose: str) -> argparse.ArgumentParser:
+    def command(name: str, action, purpose: str, needs_warehouse: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=[shared], help=purpose, description=purpose)
+        added.add_argument("--warehouse", required=needs_warehouse, help="folder of stored tables")
         added.set_defaults(action=action)
         return added
 
@@ -134,11 +150,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--layer", choices=[SILVER, GOLD])
     run.add_argument("--model", choices=MODELS, metavar="MODEL")
 
-    check = command("check", _check, "run an area's checks on all layers, one layer or one table")
+    check = command("check", _check, "run an area's checks on all layers, one layer or one table", needs_warehouse=False)
     check.add_argument("--area", choices=builds.AREAS, default="shop")
     check.add_argument("--layer", choices=[RAW, SILVER, GOLD])
     check.add_argument("--table")
 
+    gate = command("gate", _gate, "run the range, freshness, history and label checks", needs_warehouse=False)
+    gate.add_argument("--department", action="append", help="accept this department in place of the usual ones")
+
+    command("log-changes", _log_changes, "add this run's changes to audit.inventory_change_log")
+
     build = command("build", _build, "publish and check one subject area")
     build.add_argument("area", choices=builds.AREAS)
     build.add_argument("--csv", help="load the area's sources from this folder first")
@@ -155,7 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes' (default: catch up)")
     stream.add_argument("--files-per-batch", type=int)
 
-    query = command("query", _query, "run one job by name")
+    query = command("query", _query, "run one job by name; without a warehouse it keeps nothing", needs_warehouse=False)
     query.add_argument("job", choices=JOBS, metavar="JOB")
 
     command("unused", _unused, "list the folders of replaced or stopped writes, for a retention job")

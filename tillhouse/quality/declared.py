@@ -24,6 +24,15 @@ VALUE_TIERS = ("no_value", "low_value", "medium_value", "high_value", "vip")
 ACTIVITY_STATUSES = ("never_ordered", "active", "at_risk", "churned")
 PERFORMANCE_TIERS = ("top_performer", "strong_performer", "moderate_performer", "low_performer")
 MARGIN_TIERS = ("high_margin", "medium_margin", "low_margin")
+CLASS_LABELS = {
+    ("stg_suppliers", "lead_time_category"): ("fast", "medium", "slow"),
+    ("stg_inventory_snapshots", "inventory_health"): ("critical", "low", "healthy", "overstocked"),
+    ("dim_suppliers", "supplier_tier"): ("platinum", "gold", "silver"),
+    ("fct_reviews", "rating_category"): ("Poor", "Average", "Good"),
+}
+
+# The shop's departments.
+DEPARTMENTS = ("workshop", "pantry", "trail & camp", "wardrobe", "playroom", "studio", "yard", "gadgetry")
 
 EXPECTED_AVAILABLE = "quantity_on_hand - quantity_reserved"
 MAX_COUNT_AGE_DAYS = 14

@@ -1,5 +1,6 @@
 """Data quality jobs, each from a data folder to its findings."""
 
+from collections.abc import Sequence
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,10 @@ from tillhouse.functions import literal, money
 from tillhouse.operators.relations import union_all
 from tillhouse.plans.shop import Shop
 from tillhouse.quality import checks, declared, suite
+from tillhouse.quality.gate import run_gate
 from tillhouse.quality.rejects import CLEANING_RULES, rejected_rows
 from tillhouse.run import Run
+from tillhouse.sales.products import PERFORMANCE_INPUTS
 from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import QUARANTINE
 
@@ -26,12 +29,19 @@ def check_silver_layer(spark: SparkSession, data_dir: str, run: Run = Run()) ->
 
 def check_gold_layer(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Run the declared checks on the five core business tables."""
-    return suite.run_checks(Shop(spark, data_dir, run).read, declared.GOLD_CHECKS)
+    return suite.run_checks(_with_shared_gold(Shop(spark, data_dir, run)), declared.GOLD_CHECKS)
 
 
 def check_suite(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
     """Run the declared checks on all three layers of the shop in one job."""
-    return suite.run_checks(Shop(spark, data_dir, run).read, declared.SHOP_CHECKS)
+    return suite.run_checks(_with_shared_gold(Shop(spark, data_dir, run)), declared.SHOP_CHECKS)
+
+
+def quality_gate(
+    spark: SparkSession, data_dir: str, run: Run = Run(), departments: Sequence[str] = declared.DEPARTMENTS
+) -> DataFrame:
+    """Pass, warn or fail a run on its range, freshness, unique-combination, history and class-label checks."""
+    return run_gate(Shop(spark, data_dir, run).read, run.as_of, departments)
 
 
 def check_violations(spark: SparkSession, data_dir: str, run: Run = Run()) -> DataFrame:
@@ -130,5 +140,12 @@ def silver_rejects(spark: SparkSession, data_dir: str, run: Run = Run()) -> Data
     return union_all(side_by_side(spark, quarantine, CLEANING_RULES))
 
 
+def _with_shared_gold(shop: Shop) -> suite.Tables:
+    """The shop's tables, after computing the two gold models that both a check and a checked report read."""
+    shared = {"fct_order_items": PERFORMANCE_INPUTS, "dim_customers": ["*"]}
+    side_by_side(shop.spark, lambda name: shop.compute_once(name, shared[name]), shared)
+    return shop.read
+
+
 def _target(table: str, column: str) -> list[str]:
     return [f"{literal(table)} AS table_name", f"{literal(column)} AS column_name"]

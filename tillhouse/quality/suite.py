@@ -62,6 +62,11 @@ def accepted_values(table: str, column: str, accepted: Iterable[Scalar]) -> Chec
     return Check(table, column, "accepted_values", f"NOT {one_of(column, accepted)}", VALUES)
 
 
+def accepted_range(table: str, column: str, lowest: Scalar, highest: Scalar) -> Check:
+    """Fails once per row whose value lies outside an inclusive range."""
+    return Check(table, column, "accepted_range", f"{column} NOT BETWEEN {literal(lowest)} AND {literal(highest)}")
+
+
 def relationships(table: str, column: str, parent: str) -> Check:
     """Fails once per row whose value is missing from the parent table's column of the same name."""
     return Check(table, column, "relationships", f"{column} IS NOT NULL", parent=parent)
