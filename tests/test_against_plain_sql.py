@@ -1,5 +1,6 @@
 """Every job with a fixed result gives what its plain SQL gives in DuckDB."""
 
+import os
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -21,6 +22,7 @@ def comparisons(spark, request) -> dict[tuple[str, str], Future]:
         assert_matches_sql(rows, PLAIN_SQL[job], data_dir)
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = [case for case in selected if case["shop"] != "sample_dir" or "TEST_DATA_DIR" in os.environ]
     with ThreadPoolExecutor(6) as pool:
         return {
             (case["shop"], case["job"]): pool.submit(compare, **case, data_dir=request.getfixturevalue(case["shop"]))
@@ -30,11 +32,12 @@ def comparisons(spark, request) -> dict[tuple[str, str], Future]:
 
 @pytest.mark.parametrize("job", [name for name in JOBS if name in PLAIN_SQL])
 @pytest.mark.parametrize("shop", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_its_sql(comparisons, shop, job):
+def test_job_matches_its_sql(request, comparisons, shop, job):
+    request.getfixturevalue(shop)
     comparisons[shop, job].result()
 
 
-def test_only_estimated_and_learned_results_lack_sql():
+def test_only_estimated_learned_and_replayed_results_lack_sql():
     assert set(JOBS) - set(PLAIN_SQL) == {
         "approx_revenue_percentiles",
         "approx_category_reach",
@@ -42,4 +45,5 @@ def test_only_estimated_and_learned_results_lack_sql():
         "customer_rfm_clusters",
         "review_sentiment_model",
         "demand_forecast_model",
+        "inventory_change_log",
     }
