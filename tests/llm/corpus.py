@@ -39,7 +39,8 @@ def prose(seed: int, words: int) -> str:
     chance = random.Random(seed)
     syllables = "ba de ki lo mu na pe ri so tu é ß".split()
     endings = [" "] * 12 + [", ", ". ", ".\n"]
-    return "".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) + chance.choice(endings) for _ in range(words))
+    spellings = ("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    return "".join(word + chance.choice(endings) for word in spellings)
 
 
 LONG_TEXT = prose(0, 150_000)

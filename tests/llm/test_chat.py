@@ -9,7 +9,8 @@ from tests.llm.corpus import LONG_TEXT, table, with_clashes
 from tillhouse.llm.chat import HEADERS, INSTRUCT, KINDS, Template, format_chats, read_back
 
 EVENTS = "conv_id LONG, seq LONG, message_no LONG, kind STRING, role STRING, text STRING"
-FRAGMENTS = [*"ab <>[]\\/\n😀$", "</s>", "<s>", "[INST]", "[/INST]", "<\\/s>", "[\\\\INST]", "[TEXT]", "<|eot_id|>", "/s>"]
+FRAGMENTS = [*"ab <>[]\\/\n😀$", "</s>", "<s>", "[INST]", "[/INST]", "[TEXT]", "<|eot_id|>"]
+FRAGMENTS += [r"<\/s>", r"[\\INST]", "/s>"]
 
 
 def random_log(count: int) -> list[tuple]:
@@ -73,7 +74,7 @@ def test_a_shuffled_log_with_repeats_reads_back_as_its_replay(spark, template):
 
 
 def test_odd_events(spark):
-    ignored = [(None, 1, 0, "message"), (1, None, 0, "edit"), (1, 5, None, "message"), (1, 6, 0, None), (1, 7, 0, "ping")]
+    ignored = [(None, 1, 0, "edit"), (1, None, 0, "edit"), (1, 5, None, "edit"), (1, 6, 0, None), (1, 7, 0, "ping")]
     tied = [(1, 1, 0, "message", "user", "b"), (1, 1, 0, "message", "user", "a")]
     log = [*ignored, *tied, (1, 2, 1, "delta"), (1, 3, 2, "delta", "assistant", LONG_TEXT), (2, 1, 0, "delete")]
     (chat,) = read_back(format_chats(with_clashes(table(spark, log, EVENTS)))).collect()

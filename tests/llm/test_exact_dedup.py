@@ -58,9 +58,9 @@ def test_the_sample_matches_plain_sql(spark, sample_dir):
 def test_odd_rows(odd_docs):
     found = by_key(find_exact_duplicates(odd_docs), "doc_id", "keep_id", "group_size", "kept", "text_sha256")
     groups = {1: (1, 2, True), 2: (1, 2, False), 5: (5, 2, True), 6: (5, 2, False)}
+    contents = {doc_id: re.sub(rb"\s+", b" ", (text or "").encode()) for doc_id, text in ODD_TEXTS.items()}
     assert found == {
-        doc_id: (*groups.get(doc_id, (doc_id, 1, True)), sha256(re.sub(rb"\s+", b" ", (text or "").encode())).hexdigest())
-        for doc_id, text in ODD_TEXTS.items()
+        doc_id: (*groups.get(doc_id, (doc_id, 1, True)), sha256(text).hexdigest()) for doc_id, text in contents.items()
     }
     kept = drop_exact_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns

@@ -41,7 +41,8 @@ def test_a_shard_is_distributed_as_a_draw_without_replacement():
 
 def test_the_sample_comes_near_its_targets(spark, sample_dir, sample_texts):
     rows = queries.source_mix(spark, sample_dir).collect()
-    assert sorted((row.doc_id, row.size) for row in rows) == sorted((key, size(text)) for key, text in sample_texts.items())
+    assert sorted(row.doc_id for row in rows) == sorted(sample_texts)
+    assert all(row.size == size(sample_texts[row.doc_id]) for row in rows)
     assert all(row.taken in (0, row.size, 2 * row.size, 3 * row.size) for row in rows)
     sources = sorted({(row.source, row.source_size, row.target) for row in rows})
     assert sum(target for *_, target in sources) == pytest.approx(sum(row.size for row in rows))
@@ -74,7 +75,7 @@ def test_odd_rows(odd_docs):
     mixed = mix_sources(odd_docs, queries.TRAINING_MIX)
     assert mixed.columns == odd_docs.columns
     repeats = Counter(row.doc_id for row in mixed.collect())
-    assert {doc_id: repeats[doc_id] for doc_id in (1, 6, 7, -8, 2**62, None)} == {1: 3, 6: 3, 7: 3, -8: 3, 2**62: 1, None: 0}
+    assert [repeats[doc_id] for doc_id in (1, 6, 7, -8, 2**62, None)] == [3, 3, 3, 3, 1, 0]
 
 
 def test_no_rows_and_no_words(spark, no_docs):

@@ -13,7 +13,8 @@ VECTORS = "vec_id LONG, embedding ARRAY<FLOAT>"
 
 def clustered(count: int) -> np.ndarray:
     random = np.random.default_rng(0)
-    return (3 * random.normal(size=(20, 12))[np.arange(count) % 20] + random.normal(size=(count, 12))).astype(np.float32)
+    centers = 3 * random.normal(size=(20, 12))
+    return (centers[np.arange(count) % 20] + random.normal(size=(count, 12))).astype(np.float32)
 
 
 def brute_force(vectors: dict, query_ids) -> dict:

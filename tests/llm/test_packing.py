@@ -68,7 +68,8 @@ def test_looking_words_up_gives_the_tokenizers_own_ids(texts):
 def test_cuts_prefer_documents_and_then_sentences(spark):
     docs = documents(spark, [(1, "a b c. d e f."), (2, "a b."), (3, "a b c d. e f g h i j k.")])
     pieces = in_stream_order(pack_in_order(docs, WORDS, Packing(max_tokens=10)).collect(), 10)
-    assert [(each.sequence_id, each.doc_id, each.length) for each in pieces] == [(0, 1, 9), (1, 2, 4), (1, 3, 5), (2, 3, 9)]
+    found = [(each.sequence_id, each.doc_id, each.length) for each in pieces]
+    assert found == [(0, 1, 9), (1, 2, 4), (1, 3, 5), (2, 3, 9)]
 
 
 def test_the_sample_is_packed_whole_in_order_with_little_padding(spark, sample_dir, sample_texts):

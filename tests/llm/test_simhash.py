@@ -48,7 +48,8 @@ def test_a_forest_finds_exactly_the_near_nodes_of_the_same_key(radius):
     prints = wandering(900)
     keys = prints % 5
     forest = BkForest.build(keys[keys > 0], prints[keys > 0])
-    found = [pair for at, nodes in forest.search(keys, prints, radius) for pair in zip(prints[at], forest.fingerprints[nodes])]
+    matches = forest.search(keys, prints, radius)
+    found = [pair for at, nodes in matches for pair in zip(prints[at], forest.fingerprints[nodes])]
     one, other = np.nonzero((hamming(prints[:, None], prints) <= radius) & (keys[:, None] == keys) & (keys > 0))
     assert sorted(found) == sorted(zip(prints[one], prints[other]))
 
@@ -77,7 +78,8 @@ def test_the_sample_matches_brute_force(spark, sample_dir, sample_texts):
 
 
 def test_odd_rows(odd_docs):
-    assert by_key(simhash.find_near_duplicates(odd_docs), "doc_id", "fingerprint", "component_id") == brute_force(ODD_TEXTS)
+    found = simhash.find_near_duplicates(odd_docs)
+    assert by_key(found, "doc_id", "fingerprint", "component_id") == brute_force(ODD_TEXTS)
     kept = simhash.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
     assert by_key(kept, "doc_id", "text").keys() == ODD_TEXTS.keys() - {2, 3, 6}

@@ -49,7 +49,8 @@ def test_wide_filters_learn_word_order():
 def test_held_out_documents_of_the_sample(spark, sample_dir, sample_texts):
     scored = queries.toxicity_scores(spark, sample_dir)
     assert by_key(scored, "doc_id", "score").keys() == sample_texts.keys()
-    outcomes = bag(scored.where("held_out").join(queries.read_table(spark, sample_dir, "labels"), "doc_id"), "toxic", "predicted")
+    labels = queries.read_table(spark, sample_dir, "labels")
+    outcomes = bag(scored.where("held_out").join(labels, "doc_id"), "toxic", "predicted")
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) >= 0.75
 
 

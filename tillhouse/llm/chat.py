@@ -40,7 +40,8 @@ class Template:
     other: tuple[str, str, str]
 
     def __post_init__(self):
-        if not all(map(MARKER.fullmatch, self._markers)) or any(self._markers.count(each) > 1 for each in self._openers):
+        markers = self._markers
+        if not all(map(MARKER.fullmatch, markers)) or any(markers.count(each) > 1 for each in self._openers):
             raise ValueError("markers must be bracketed tags, and one that opens a turn must have no other use")
 
     def escaped(self, text: str) -> str:
