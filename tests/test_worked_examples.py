@@ -96,7 +96,8 @@ def test_orders_are_reconciled_with_their_lines(report):
 
 
 def test_a_resent_order_overstates_by_its_earlier_rows(report):
-    orders = rows("order_id total_amount created_at", (1, 30, "2025-06-20"), (1, 20, "2025-06-21"), (2, 70, "2025-06-20"))
+    orders = rows("order_id total_amount", (1, 30), (2, 70))
+    orders.append({"order_id": 1, "total_amount": 20, "created_at": "2025-06-21"})
     orders.append({"order_id": 2, "order_date": "2025-05-31", "created_at": "2025-05-31"})
     assert report("duplicate_order_impact", orders=orders) == [
         "2025-05 1 1 10.00 10.00 100.00",
@@ -137,12 +138,15 @@ def test_an_order_goes_to_the_last_known_campaign_of_the_week_before(report):
     orders = [{"order_id": n, "created_at": time, "total_amount": 10**n} for n, time in enumerate(times)]
     campaigns = rows("campaign_id spend", (1, 4), (2, 100), (3, 5))
     columns = "campaign_id touches attributed_orders attributed_revenue roas"
-    found = report("campaign_last_touch", columns, campaign_touches=touches, orders=orders, marketing_campaigns=campaigns)
+    shop = {"campaign_touches": touches, "orders": orders, "marketing_campaigns": campaigns}
+    found = report("campaign_last_touch", columns, **shop)
     assert found == ["1 2 1 1.00 0.25", "2 1 2 1100.00 11", "3 0 0 0.00 None"]
 
 
 CATEGORY_SHOP = {
-    "categories": rows("category_id category_name parent_category_id", (1, "tools", None), (2, "saws", 1), (3, "axes", 1)),
+    "categories": rows(
+        "category_id category_name parent_category_id", (1, "tools", None), (2, "saws", 1), (3, "axes", 1)
+    ),
     "products": rows("product_id product_category", (1, "Saws"), (2, "axes")),
     "orders": rows("order_id order_date", (1, "2025-05-31"), (2, "2025-06-01")),
     "order_items": rows("order_id product_id quantity line_total", (1, 1, 1, 10), (1, 2, 2, 30), (2, 1, 4, 20)),
@@ -211,9 +215,10 @@ def test_review_velocity_takes_a_period_without_reviews_as_zero(report):
 
 
 def test_a_purchase_verifies_reviews_from_its_own_day_on(report):
-    reviews = rows("review_id customer_id review_date", (1, 1, "2025-06-19"), (2, 1, "2025-06-20"), (3, 2, "2025-06-25"))
+    reviews = rows("review_id review_date", (1, "2025-06-19"), (2, "2025-06-20")) + [{"review_id": 3, "customer_id": 2}]
     orders = [{}, {"customer_id": 2, "order_status": "cancelled"}]
-    found = report("verified_purchases", "review_id first_purchase_date is_verified_purchase", reviews=reviews, orders=orders)
+    columns = "review_id first_purchase_date is_verified_purchase"
+    found = report("verified_purchases", columns, reviews=reviews, orders=orders)
     assert found == ["1 2025-06-20 False", "2 2025-06-20 True", "3 None False"]
 
 
@@ -236,8 +241,8 @@ SUPPLY = {
 
 
 def test_suppliers_get_a_contract_status_and_a_lead_time_class(report):
-    found = report("stg_suppliers", "supplier_id is_active_contract contract_days_remaining lead_time_category", **SUPPLY)
-    assert found == ["1 True None fast", "2 False -1 slow"]
+    columns = "supplier_id is_active_contract contract_days_remaining lead_time_category"
+    assert report("stg_suppliers", columns, **SUPPLY) == ["1 True None fast", "2 False -1 slow"]
 
 
 def test_links_compare_cost_with_the_retail_price(report):
@@ -252,7 +257,8 @@ def test_the_supplier_dimension(report):
 
 
 def test_restocks_count_for_the_primary_supplier_and_stockouts_against_all(report):
-    stock = {"inventory_transactions": [{"quantity": 5, "unit_cost": 4}], "inventory_snapshots": [{"quantity_available": 0}]}
+    stock = {"inventory_transactions": [{"quantity": 5, "unit_cost": 4}]}
+    stock["inventory_snapshots"] = [{"quantity_available": 0}]
     columns = "supplier_id total_inventory_value stockout_count value_rank margin_vs_average"
     assert report("rpt_supplier_performance", columns, **SUPPLY, **stock) == ["1 20.00 1 1 27.50", "2 0.00 1 2 -27.50"]
 
@@ -319,7 +325,8 @@ def test_lost_sales_are_the_shortfall_against_the_four_weeks_before(report):
 
 def test_counts_are_compared_with_the_balance_of_their_day(report):
     columns = "snapshot_id ledger_balance difference match_status"
-    found = report("ledger_snapshot_reconciliation", columns, inventory_snapshots=COUNTS, inventory_transactions=MOVEMENTS)
+    shop = {"inventory_snapshots": COUNTS, "inventory_transactions": MOVEMENTS}
+    found = report("ledger_snapshot_reconciliation", columns, **shop)
     assert found == ["1 8 0 match", "2 2 0 match", "3 2 -2 shortage", "4 3 1 surplus", "5 4 -3 shortage"]
 
 
@@ -329,7 +336,8 @@ def test_shipped_lines_are_compared_with_booked_sales(report):
 
 
 def test_profit_is_restated_at_the_cost_of_the_latest_restock(report):
-    assert report("profit_at_historical_cost", inventory_transactions=MOVEMENTS) == ["1 1 2025-06-20 6.00 3.00 7.00 1.00"]
+    found = report("profit_at_historical_cost", inventory_transactions=MOVEMENTS)
+    assert found == ["1 1 2025-06-20 6.00 3.00 7.00 1.00"]
 
 
 def test_first_in_first_out_leaves_the_newest_receipts(report):

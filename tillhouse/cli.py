@@ -150,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--layer", choices=[SILVER, GOLD])
     run.add_argument("--model", choices=MODELS, metavar="MODEL")
 
-    check = command("check", _check, "run an area's checks on all layers, one layer or one table", needs_warehouse=False)
+    check = command("check", _check, "run the checks of an area, a layer or a table", needs_warehouse=False)
     check.add_argument("--area", choices=builds.AREAS, default="shop")
     check.add_argument("--layer", choices=[RAW, SILVER, GOLD])
     check.add_argument("--table")

@@ -101,7 +101,7 @@ def load_exports(warehouse: Warehouse, customer_export_lines: DataFrame) -> tupl
 
 
 def batches_after(accepted: DataFrame, progress: list[int] | None) -> Iterator[tuple[list[int], DataFrame]]:
-    """The accepted lines that a table has not taken in, by load and month of landing, each with the progress it makes."""
+    """The lines that a table has yet to take in, by load and month of landing, each with the progress it makes."""
     done, month = progress or [0, 0], month_number("landed_at")
     batches = accepted.where(f"load_no >= {done[0]}").selectExpr("load_no", month).distinct().collect()
     for batch in sorted(map(list, batches)):

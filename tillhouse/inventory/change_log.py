@@ -77,7 +77,7 @@ def _current_rows(shop: Shop) -> DataFrame:
 
 
 def _copy_changes(versions: StoredTable, log: StoredTable) -> None:
-    """Append the stored run's changes, unless the log has them. A row that came or went is one entry without a column."""
+    """Append the stored run's changes, unless the log has them. A row that came or went is a single entry."""
     run_date = date.fromisoformat(versions.progress())
     pairs = """map_values(map_zip_with(
         map_from_entries(old_cells), map_from_entries(cells),

@@ -83,7 +83,7 @@ def _inspect(spark: SparkSession, path: str, first_column: str) -> list[str]:
 
     Spark's reader takes an unclosed quote in a record's last field as running to the end of the file.
     """
-    header = literal(rf'(?i)\A﻿?"?{first_column}"?[,\r]')
+    header = literal(rf'(?i)\A\uFEFF?"?{first_column}"?[,\r]')
     files = (
         spark.read.text(path, lineSep="\n")
         .groupBy("_metadata.file_path")
