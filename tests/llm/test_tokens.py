@@ -36,7 +36,8 @@ def segments_in(rows) -> list[tuple]:
     for row, ids, positions in zip(rows.to_pylist(), *as_matrices(rows)):
         assert row["cu_seqlens"][0] == 0 and row["cu_seqlens"][-1] == row["tokens"]
         assert (ids[row["tokens"] :] == 50256).all() and not positions[row["tokens"] :].any()
-        for doc_id, start, (low, high) in zip(row["doc_ids"], row["doc_starts"], pairwise(row["cu_seqlens"]), strict=True):
+        places = pairwise(row["cu_seqlens"])
+        for doc_id, start, (low, high) in zip(row["doc_ids"], row["doc_starts"], places, strict=True):
             assert positions[low:high].tolist() == list(range(high - low))
             found.append((doc_id, start, tuple(ids[low:high].tolist())))
     return found
@@ -54,9 +55,16 @@ def test_a_tree_always_holds_the_count_of_the_whole_text(text, edits, leaf_chars
         assert (tree.text, tree.tokens) == (text, len(plain_ids(text)))
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(TEXTS | st.text(), min_size=1, max_size=4))
+def test_looking_words_up_gives_the_ids_of_the_whole_texts(texts):
+    encoded = TOKENIZER.encode_batch([text.encode() for text in texts])
+    assert [ids.tolist() for ids in encoded] == list(map(TOKENIZER.encode, texts))
+
+
 def test_a_huge_run_of_spaces_is_encoded():
     text = "a" + " " * 1_100_000 + "b"
-    assert TOKENIZER.encode(text).tolist() == plain_ids("a") + plain_ids(" ") * 1_099_999 + plain_ids(" b")
+    assert TOKENIZER.encode(text) == plain_ids("a") + plain_ids(" ") * 1_099_999 + plain_ids(" b")
 
 
 def test_counts_of_odd_rows_under_odd_edits(spark, odd_docs):

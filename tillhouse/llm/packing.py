@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame
 from tillhouse.functions import integer_array, range_number
 from tillhouse.llm.documents import DOC_ID, UTF8_TEXT
 from tillhouse.llm.tasks import in_chunks, map_rows
-from tillhouse.llm.vocabularies import SentenceTokenizer, sentence_tokenizer, share_vocabulary
+from tillhouse.llm.vocabularies import BYTES_PER_ENCODING, SentenceTokenizer, sentence_tokenizer, share_vocabulary
 
 DOCUMENTS_PER_STRETCH = 1024
 MAX_STRETCHES = 100_000
 SAMPLES_PER_STRETCH = 8
 TOKENS_PER_PLAN = 4_000_000
-BYTES_PER_ENCODING = 6 << 20
 
 PIECE_SCHEMA = """
     doc_id LONG, start LONG, length LONG, doc_tokens LONG, sequence_id LONG, offset LONG, sequence_length LONG,

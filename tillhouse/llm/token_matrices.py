@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.documents import DOC_ID, TEXT
+from tillhouse.llm.documents import DOC_ID, UTF8_TEXT
 from tillhouse.llm.tasks import in_chunks, map_rows
-from tillhouse.llm.vocabularies import ByteTokenizer, byte_tokenizer, share_vocabulary
+from tillhouse.llm.vocabularies import BYTES_PER_ENCODING, ByteTokenizer, byte_tokenizer, share_vocabulary
 
 TOKENS_PER_POOL = 8_000_000
 
@@ -46,7 +46,7 @@ def pack_best_fit(docs: DataFrame, ranks_path: str, width: int = 2048) -> DataFr
     if width < 1:
         raise ValueError("width must be positive")
     ranks = share_vocabulary(docs.sparkSession, ranks_path)
-    rows = docs.selectExpr(DOC_ID, TEXT)
+    rows = docs.selectExpr(DOC_ID, UTF8_TEXT)
     return map_rows(rows, lambda some: _pack(some, byte_tokenizer(ranks.value), width), ROW_SCHEMA)
 
 
@@ -122,10 +122,11 @@ def _pack(rows: Iterator[tuple], tokenizer: ByteTokenizer, width: int) -> Iterat
 
 
 def _segments(rows: Iterator[tuple], tokenizer: ByteTokenizer, width: int) -> Iterator[_Segment]:
-    for doc_id, text in rows:
-        ids = np.append(tokenizer.encode(text), np.uint32(tokenizer.end_id)).astype(_type_for(tokenizer.end_id))
-        for start in range(0, len(ids), width):
-            yield _Segment(doc_id, start, ids[start : start + width])
+    for some in in_chunks(rows, lambda row: len(row[1]) + 64, BYTES_PER_ENCODING):
+        doc_ids, texts = zip(*some)
+        for doc_id, ids in zip(doc_ids, tokenizer.encode_batch(texts)):
+            ids = np.append(ids, np.uint32(tokenizer.end_id)).astype(_type_for(tokenizer.end_id))
+            yield from (_Segment(doc_id, start, ids[start : start + width]) for start in range(0, len(ids), width))
 
 
 def _type_for(greatest: int) -> str:

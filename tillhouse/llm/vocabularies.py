@@ -3,7 +3,7 @@
 import os
 import re
 from base64 import b64decode
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
 from string import ascii_lowercase
@@ -22,10 +22,12 @@ MAX_VOCABULARY_CHARS = 64 << 20
 
 # How byte-level BPE cuts a text into pre-tokens, across which it never merges.
 PRE_TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
-LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
+LONG_SPACE_CHARS = 1000
+LONG_SPACE = re.compile(rf"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{{{LONG_SPACE_CHARS},}}")
 
 SENTENCE_END = re.compile(r"[.!?](?=\s)|\n", re.ASCII)
 MAX_REMEMBERED_BYTES = 48 << 20
+BYTES_PER_ENCODING = 6 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -60,16 +62,31 @@ class ByteTokenizer:
     def __init__(self, ranks: dict[bytes, int]):
         self.encoding = tiktoken.Encoding("bytes", pat_str=PRE_TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.end_id = self.encoding.n_vocab
+        self._memory = _WordMemory(lambda word: self.encode(word.decode(errors="replace")))
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> list[int]:
         """The ids of a text."""
-        try:
-            return self.encoding.encode_to_numpy(text, disallowed_special=())
-        except ValueError:
-            # The pattern overflows on a huge run of white space, unless the text ends with it. The run's last
-            # character begins another pre-token, so the text can be cut there.
-            cuts = [0, *(run.end() - 1 for run in LONG_SPACE.finditer(text) if run.end() < len(text)), len(text)]
-            return np.concatenate([self.encoding.encode_to_numpy(text[start:end]) for start, end in pairwise(cuts)])
+        if len(text) < LONG_SPACE_CHARS:
+            return self.encoding.encode_ordinary(text)
+        # The pattern overflows on a huge run of white space, unless the text ends with it. The run's last
+        # character begins another pre-token, so the text can be cut there.
+        cuts = [0, *(run.end() - 1 for run in LONG_SPACE.finditer(text) if run.end() < len(text)), len(text)]
+        return [each for start, end in pairwise(cuts) for each in self.encoding.encode_ordinary(text[start:end])]
+
+    def encode_batch(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of each UTF-8 text, looked up word by word, which is faster than ``encode``.
+
+        A pre-token always begins at white space after visible ASCII, and at a stop or comma after a small letter.
+        """
+        joined = b"".join(texts)
+        data, text_starts = np.frombuffer(joined, np.uint8), np.cumsum([0, *map(len, texts)])
+        before, after, is_cut = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" ")) & (before <= ord("~"))
+        is_cut[1:-1] |= ((after == ord(".")) | (after == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)])
+        return self._memory.encode(words, np.searchsorted(cuts, text_starts[1:-1]))
 
     def count(self, text: str) -> int:
         """The number of ids of a text."""
@@ -87,12 +104,18 @@ class SentenceTokenizer:
     # Combining accents, which begin with these bytes, and added tokens can depend on case.
     _NEEDS_CASE = (b"\xcc", b"\xcd")
     _AFTER_LETTER = [(re.compile(rb"%b(?<=[a-z].)" % re.escape(mark)), b" " + mark) for mark in (b".", b",")]
+    # A word of these letters is one pre-token as it stands, and can go straight to the tokenizer's model.
+    _LETTERS = ascii_lowercase + "ßàáâãäåæçèéêëìíîïñòóôõöøùúûü"
+    _LINE_BREAK = b"\xff"  # This byte never occurs in UTF-8.
+    _END = 0xFFFFFFFF
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._words = _WordIds(tokenizer)
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        self._memory = _WordMemory(self._word_ids)
+        cut = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda letter: []
+        self._spelling = {ord(letter): "".join(piece for piece, _ in cut(letter)) for letter in self._LETTERS}
         self._added = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
         self._reads_by_word = np.array_equal(next(self._by_word([self._PROBE]))[0], self._whole(self._PROBE)[0])
 
@@ -108,11 +131,8 @@ class SentenceTokenizer:
 
     def _by_word(self, texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         words = pc.ascii_split_whitespace(pa.array(map(self._simplified, texts), pa.binary()).view(pa.string()))
-        encoded = words.flatten().view(pa.binary()).dictionary_encode()
-        by_word = self._words.look_up(encoded.dictionary).take(encoded.indices)
-        bounds = by_word.offsets.to_numpy()[words.offsets.to_numpy()]
-        for marked in np.split(by_word.flatten().to_numpy(), bounds[1:-1]):
-            is_end = marked == _WordIds.END
+        for marked in self._memory.encode(words.flatten().view(pa.binary()), words.offsets.to_numpy()[1:-1]):
+            is_end = marked == self._END
             ends = np.flatnonzero(is_end)
             yield marked[~is_end], ends - np.arange(len(ends))
 
@@ -123,26 +143,32 @@ class SentenceTokenizer:
             text = lowered
             for mark, detached in self._AFTER_LETTER:
                 text = mark.sub(detached, text)
-        return text.replace(b"\n", b" %b " % _WordIds.LINE_BREAK)
+        return text.replace(b"\n", b" %b " % self._LINE_BREAK)
 
+    def _word_ids(self, encoded: bytes) -> list[int]:
+        """A word's ids, followed by ``_END`` if it ends a sentence or a line."""
+        if encoded == self._LINE_BREAK:
+            return [self._END]
+        word = encoded.decode(errors="replace")
+        if not word.strip(self._LETTERS):
+            return [token.id for token in self._merge(word if word.isascii() else word.translate(self._spelling))]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids + [self._END] * (word[-1] in ".!?")
 
-class _WordIds:
-    """The ids of words, followed by ``END`` where a word ends a sentence. The first words met are remembered."""
 
-    LINE_BREAK = b"\xff"  # This byte never occurs in UTF-8.
-    END = 0xFFFFFFFF
-    # A word of these letters is one pre-token as it stands, and can go straight to the tokenizer's model.
-    _LETTERS = ascii_lowercase + "ßàáâãäåæçèéêëìíîïñòóôõöøùúûü"
+class _WordMemory:
+    """The ids of words whose ids don't depend on their place. The first words met are remembered."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
-        cut = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda letter: []
-        self._spelling = {ord(letter): "".join(piece for piece, _ in cut(letter)) for letter in self._LETTERS}
-        self._words = pa.array([self.LINE_BREAK])
-        self._ids = pa.array([[self.END]], pa.list_(pa.uint32()))
+    def __init__(self, compute: Callable[[bytes], Sequence[int]]):
+        self._compute = compute
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, words: pa.BinaryArray, text_starts: np.ndarray) -> list[np.ndarray]:
+        """The ids of consecutive texts, given all their words and where among these each text but the first starts."""
+        encoded = words.dictionary_encode()
+        by_word = self._look_up(encoded.dictionary).take(encoded.indices)
+        return np.split(by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[text_starts])
 
-    def look_up(self, distinct: pa.Array) -> pa.ListArray:
-        """The ids of each of some distinct words."""
+    def _look_up(self, distinct: pa.BinaryArray) -> pa.ListArray:
         wanted_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         rows, known = np.full(len(distinct), -1), np.flatnonzero(wanted_at >= 0)
         rows[wanted_at[known]] = known
@@ -153,9 +179,3 @@ class _WordIds:
         if self._words.nbytes + new.nbytes + ids.nbytes <= MAX_REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(rows)
-
-    def _compute(self, encoded: bytes) -> list[int]:
-        word = encoded.decode(errors="replace")
-        if not word.strip(self._LETTERS):
-            return [token.id for token in self._merge(word if word.isascii() else word.translate(self._spelling))]
-        return self._encode(word, add_special_tokens=False).ids + [self.END] * (word[-1] in ".!?")
