@@ -53,7 +53,8 @@ def classify(conditions: Mapping[str, str], otherwise: str | None = None) -> str
 
 def integer_array(values: Sequence[int]) -> str:
     """An array of integers. Spark folds it into one constant, and parses it far faster than thousands of literals."""
-    return f"CAST(split('{' '.join(map(str, values))}', ' ') AS ARRAY<BIGINT>)" if values else "array()"
+    listed = f"split('{' '.join(map(str, values))}', ' ')" if values else "array()"
+    return f"CAST({listed} AS ARRAY<BIGINT>)"
 
 
 def range_number(value: str, bounds: str, most: int) -> str:
