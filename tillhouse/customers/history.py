@@ -32,7 +32,7 @@ def update_customer_history(warehouse: Warehouse, raw_customers: DataFrame, acce
         versions.replace(_cleaned(first.selectExpr("*", *unexported)))
         history.replace(history_of(versions.read()))
 
-    for progress, batch in batches_after(accepted, history.table.progress()):
+    for progress, batch in batches_after(accepted, history.progress()):
         incoming = _cleaned(_dated(batch))
         known = incoming.unionByName(versions.read_keys(incoming))
         daily = deduplicate(known, VERSION_KEY, ["updated_at", "file_name", "line_no"]).drop("version_count")

@@ -34,7 +34,7 @@ def merge_exports(master: KeyedTable, exports: DataFrame, progress: list[int] |
 
 def merge_new_exports(master: KeyedTable, accepted: DataFrame) -> None:
     """Merge the loaded lines that have not been merged yet, in one batch per month of landing."""
-    for progress, batch in batches_after(accepted, master.table.progress()):
+    for progress, batch in batches_after(accepted, master.progress()):
         merge_exports(master, batch, progress)
 
 

@@ -64,10 +64,6 @@ class StoredTable:
         """What the last write saved as its ``progress``."""
         return self._current().progress
 
-    def partitions(self) -> set[str]:
-        """The values of the partition column, as text."""
-        return set(map(_partition_of, self._current().folders))
-
     def replace(
         self, rows: DataFrame, partition_by: str | None = None, batch_id: int | None = None, progress: Any = None
     ) -> None:

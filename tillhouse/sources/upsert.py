@@ -1,12 +1,12 @@
 """Upserts by id that read and rewrite only the part of a stored table in which the ids fall."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions import integer_array, named, range_number
+from tillhouse.functions import integer_array, named, one_of, range_number
 from tillhouse.operators.relations import distinct_values
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.stored_table import StoredTable
@@ -16,13 +16,16 @@ LOWEST_ID = -(2**63)
 RANGES_PER_TABLE = 2048
 MIN_ROWS_PER_RANGE = 10_000
 
+# About how many rows each range holds, by the id at which it starts.
+Ranges = dict[int, int]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table whose rows are replaced by an integer ``key`` that is never null, partitioned by its ranges.
 
-    A range is named after the id at which it starts, and is cut by count of rows, however the ids are spread. It holds
-    about ``min_rows_per_range`` rows, or a 2,048th of the table if that is more, and is split once it has doubled.
+    Ranges are cut by count of rows, however the ids are spread, and saved with the table. Each holds about
+    ``min_rows_per_range`` rows, or a 2,048th of the table if that is more, and is split once it has doubled.
     """
 
     table: StoredTable
@@ -33,51 +36,60 @@ class KeyedTable:
         """Whether the table has been written."""
         return self.table.exists()
 
+    def progress(self) -> Any:
+        """What the last upsert saved as its ``progress``."""
+        return self.table.progress()["job"]
+
     def read(self) -> DataFrame:
         """The rows as they are now."""
         return self.table.read().drop(ID_RANGE)
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The rows whose key occurs in ``wanted``."""
-        nearby = self.table.read_partitions(distinct_values(wanted, self._range_of_key(self._starts())))
+        nearby = self.table.read_partitions(distinct_values(wanted, self._range_of_key(self._ranges())))
         return nearby.drop(ID_RANGE).join(wanted.select(self.key).distinct(), self.key, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make these the table's only rows."""
         rows = materialize(rows)
-        self.table.replace(self._in_ranges(rows, self._split(rows, [LOWEST_ID], rows.count())), ID_RANGE)
+        ranges = self._split(rows, {LOWEST_ID: rows.count()}, [LOWEST_ID])
+        self.table.replace(self._in_ranges(rows, ranges), ID_RANGE, progress={"ranges": ranges, "job": None})
 
     def upsert(self, changes: DataFrame, progress: Any = None) -> None:
         """Put these rows in place of all that have their keys. New columns join the table's schema."""
-        changes, starts = materialize(changes), self._starts()
-        touched = distinct_values(changes, self._range_of_key(starts))
+        changes, ranges = materialize(changes), self._ranges()
+        touched = dict(changes.groupBy(*named(start=self._range_of_key(ranges))).count().collect())
         merged = self.table.read_partitions(touched).drop(ID_RANGE)
         if touched:
             merged = changes.unionByName(merged.join(changes, self.key, "left_anti"), allowMissingColumns=True)
-            starts = self._split(merged, starts, self.read().count() + changes.count())
-        self.table.replace_partitions(self._in_ranges(merged, starts), touched, progress)
-
-    def _starts(self) -> list[int]:
-        return sorted({LOWEST_ID, *map(int, self.table.partitions())})
-
-    def _range_of_key(self, starts: Sequence[int]) -> str:
-        listed = integer_array(starts)
-        return f"element_at({listed}, {range_number(self.key, listed, len(starts))})"
-
-    def _split(self, rows: DataFrame, starts: Sequence[int], table_rows: int) -> list[int]:
-        """The starts, and more of them at even steps through each range that these rows overfill."""
-        size = max(self.min_rows_per_range, table_rows // RANGES_PER_TABLE)
-        if table_rows < 2 * size:
-            return list(starts)
-        steps = 2 * min(table_rows // size, RANGES_PER_TABLE)
+            ranges = self._split(merged, ranges | {start: ranges[start] + touched[start] for start in touched}, touched)
+        self.table.replace_partitions(self._in_ranges(merged, ranges), touched, {"ranges": ranges, "job": progress})
+
+    def _ranges(self) -> Ranges:
+        return {int(start): rows for start, rows in self.table.progress()["ranges"].items()}
+
+    def _range_of_key(self, ranges: Ranges) -> str:
+        starts = integer_array(sorted(ranges))
+        return f"element_at({starts}, {range_number(self.key, starts, len(ranges))})"
+
+    def _split(self, rows: DataFrame, ranges: Ranges, touched: Iterable[int]) -> Ranges:
+        """Count the touched ranges that these rows may overfill, and cut those that they do at even steps."""
+        size = max(self.min_rows_per_range, sum(ranges.values()) // RANGES_PER_TABLE)
+        crowded = [start for start in touched if ranges[start] >= 2 * size]
+        if not crowded:
+            return ranges
+        steps = 2 * (max(map(ranges.get, crowded)) // size)
         shares = ", ".join(f"{step / steps}D" for step in range(steps))
-        cuts = (
-            rows.groupBy(*named(start=self._range_of_key(starts)))
-            .agg(*named(pieces=f"count(*) DIV {size}", ids=f"percentile_approx({self.key}, array({shares}))"))
-            .where("pieces > 1")
-            .selectExpr("*", "explode(sequence(1, pieces - 1)) AS piece")
+        pieces = (
+            rows.selectExpr(self.key, f"{self._range_of_key(ranges)} AS start")
+            .where(one_of("start", crowded))
+            .groupBy("start")
+            .agg(*named(held="count(*)", ids=f"percentile_approx({self.key}, array({shares}))"))
+            .selectExpr("*", f"greatest(held DIV {size}, 1) AS pieces")
+            .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
+            .selectExpr(f"IF(piece = 0, start, ids[int(piece * {steps} DIV pieces)])", "held DIV pieces")
         )
-        return sorted({*starts, *distinct_values(cuts, f"ids[int(piece * {steps} DIV pieces)]")})
+        return ranges | dict(pieces.collect())
 
-    def _in_ranges(self, rows: DataFrame, starts: Sequence[int]) -> DataFrame:
-        return rows.selectExpr("*", f"{self._range_of_key(starts)} AS {ID_RANGE}").hint("rebalance", ID_RANGE)
+    def _in_ranges(self, rows: DataFrame, ranges: Ranges) -> DataFrame:
+        return rows.selectExpr("*", f"{self._range_of_key(ranges)} AS {ID_RANGE}").hint("rebalance", ID_RANGE)
