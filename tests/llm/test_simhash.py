@@ -63,13 +63,12 @@ def test_some_mask_ignores_any_four_bits(count):
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 10**6])
-def test_split_shards_lose_no_link_and_emit_few(spark, monkeypatch, broadcast_limit):
+def test_split_shards_lose_no_link(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(simhash, "MAX_BROADCAST_NODES", broadcast_limit)
     prints = np.union1d(wandering(500), np.arange(512) << 20)
-    links = simhash.spanning_links(frame(spark, fingerprint=prints.tolist()), 4, nodes_per_shard=8).collect()
+    links = simhash.linked_components(frame(spark, fingerprint=prints.tolist()), 4, nodes_per_shard=8).collect()
     pairs = prints[np.argwhere(hamming(prints[:, None], prints) <= 4)].tolist()
-    assert components([*links, *zip(prints.tolist(), prints.tolist())]) == components(pairs)
-    assert len(links) < len(pairs) / 8
+    assert sorted(links) == sorted((item, first) for item, first in components(pairs).items() if item != first)
 
 
 def test_the_sample_matches_brute_force(spark, sample_dir, sample_texts):

@@ -34,6 +34,7 @@ MAX_MATCHING_BANDS = 4
 
 # A node takes 16 bytes, so trees are broadcast only while all of them together stay under 8 MB.
 MAX_BROADCAST_NODES = 500_000
+TREE_SCHEMA = "shard LONG, tree_part LONG, roots BINARY, nodes BINARY, edges BINARY"
 
 
 def find_near_duplicates(
@@ -52,11 +53,7 @@ def find_near_duplicates(
     printed = materialize(map_rows(texts, partial(_fingerprint_rows, shingle_words), "doc_id LONG, fingerprint LONG"))
     distinct = materialize(printed.groupBy("fingerprint").agg(*named(first_id="min(doc_id)")))
 
-    links = spanning_links(distinct, max_distance, nodes_per_shard)
-    linked = connected_components(links, "one", "other").withColumnRenamed("node", "fingerprint")
-    members = distinct.join(linked, "fingerprint", "left").selectExpr(
-        "fingerprint", "first_id", "coalesce(component, fingerprint) AS component"
-    )
+    members = _with_component(distinct, linked_components(distinct, max_distance, nodes_per_shard))
     names = members.groupBy("component").agg(*named(component_id="min(first_id)"))
     return skew_join(printed, skew_join(members, names, "component"), "fingerprint").selectExpr(
         "doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id"
@@ -84,39 +81,36 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > total).view("<i8")[0])
 
 
-def spanning_links(fingerprints: DataFrame, radius: int, nodes_per_shard: int = NODES_PER_SHARD) -> DataFrame:
-    """Pairs ``one`` and ``other`` that connect the same distinct fingerprints as all pairs within the radius do.
+def linked_components(fingerprints: DataFrame, radius: int, nodes_per_shard: int = NODES_PER_SHARD) -> DataFrame:
+    """The ``component``, named after its smallest member, of each distinct ``fingerprint`` that isn't that member.
+
+    Near copies swell a shard. It is then split into parts, each of which first searches only its own trees. That is
+    enough to connect most of the copies, and two fingerprints that are already connected need no link. So only those
+    outside the largest component of their key go on to search the trees of all parts.
 
-    A shard that near copies have swollen is split into parts, and each part searches the trees of itself and of the
-    parts before it in a task of its own. The trees are broadcast if they are few, and otherwise sent only to the
-    tasks that search them.
+    The trees are broadcast if they are few, and otherwise sent only to the tasks that search them.
     """
     count = fingerprints.count()
     masks = band_masks(count, radius)
     nodes = count * len(masks)
     keys = ", ".join(f"xxhash64({mask}L, fingerprint & {mask}L)" for mask in masks)
-    filed = fingerprints.selectExpr("fingerprint", f"explode(array({keys})) AS key").selectExpr(
-        "*", f"pmod(key, {nodes // nodes_per_shard + 1}) AS shard"
-    )
-    swollen = filed.groupBy("shard").agg(*named(parts=f"ceil(count(*) / {2 * nodes_per_shard})")).where("parts > 1")
-    parts = (
-        filed.join(materialize(swollen), "shard", "left")
-        .groupBy("shard", *named(part="pmod(xxhash64(fingerprint), coalesce(parts, 1))"))
-        .agg(*named(entries="sort_array(collect_list(struct(key, fingerprint)))"))
-        .selectExpr("shard", "part", "entries.key AS keys", "entries.fingerprint AS fingerprints")
-    )
-    parts = materialize(parts)
-    trees = map_rows(parts, _plant, "shard LONG, tree_part LONG, roots BINARY, nodes BINARY, edges BINARY")
+    filed = fingerprints.selectExpr("fingerprint", f"explode(array({keys})) AS key")
+    parts = _in_parts(filed.selectExpr("*", f"pmod(key, {nodes // nodes_per_shard + 1}) AS shard"), 2 * nodes_per_shard)
+    trees = map_rows(parts.drop("parts"), _plant, TREE_SCHEMA)
+    trees = F.broadcast(trees) if nodes <= MAX_BROADCAST_NODES else trees.hint("merge")
 
-    tree_parts = parts.groupBy("shard").agg(*named(tree_parts="collect_list(part)"))
-    searches = parts.join(tree_parts, "shard").selectExpr(
-        "shard", "part", "keys", "fingerprints", "explode(filter(tree_parts, each -> each <= part)) AS tree_part"
-    )
-    searches = searches.repartition("shard", "tree_part").join(
-        F.broadcast(trees) if nodes <= MAX_BROADCAST_NODES else trees.hint("merge"), ["shard", "tree_part"]
-    )
-    searches = searches.select("keys", "fingerprints", "roots", "nodes", "edges")
-    return map_rows(searches, partial(_search, radius), "one LONG, other LONG").distinct()
+    def links_of(searches: DataFrame) -> DataFrame:
+        met = searches.repartition("shard", "tree_part").join(trees, ["shard", "tree_part"])
+        met = met.select("keys", "fingerprints", "roots", "nodes", "edges")
+        return map_rows(met, partial(_search, radius), "fingerprint LONG, component LONG")
+
+    components = _connected(links_of(parts.withColumnRenamed("part", "tree_part")))
+    split = parts.where("parts > 1")
+    if split.isEmpty():
+        return components
+    tree_parts = split.selectExpr("shard", "part AS tree_part")
+    searches = skew_join(_in_parts(_outsiders(split, components), 2 * nodes_per_shard), tree_parts, "shard")
+    return _connected(components.union(links_of(searches)))
 
 
 def band_masks(count: int, radius: int) -> list[int]:
@@ -132,6 +126,34 @@ def band_masks(count: int, radius: int) -> list[int]:
     return np.array([sum(chosen) for chosen in combinations(bands, matching)], np.uint64).view(np.int64).tolist()
 
 
+def _in_parts(filed: DataFrame, nodes_per_part: int) -> DataFrame:
+    """The ``keys`` and ``fingerprints`` of each ``shard``, in as many ``parts`` as keep a row within its size."""
+    swollen = filed.groupBy("shard").agg(*named(parts=f"ceil(count(*) / {nodes_per_part})")).where("parts > 1")
+    return materialize(
+        filed.join(materialize(swollen), "shard", "left")
+        .groupBy("shard", "parts", *named(part="pmod(xxhash64(fingerprint, key), coalesce(parts, 1))"))
+        .agg(*named(entries="sort_array(collect_list(struct(key, fingerprint)))"))
+        .selectExpr("shard", "part", "parts", "entries.key AS keys", "entries.fingerprint AS fingerprints")
+    )
+
+
+def _outsiders(parts: DataFrame, components: DataFrame) -> DataFrame:
+    """The filed fingerprints that lie outside the component to which most of their key's belong."""
+    filed = parts.selectExpr("shard", "inline(arrays_zip(keys, fingerprints)) AS (key, fingerprint)")
+    members = _with_component(filed, components)
+    sizes = members.groupBy("key", "component").count()
+    largest = sizes.groupBy("key").agg(*named(largest="max(struct(count, component)).component"))
+    return materialize(skew_join(members, largest, "key", "left_semi", "component <> largest"))
+
+
+def _connected(links: DataFrame) -> DataFrame:
+    return connected_components(links.distinct(), *links.columns).withColumnRenamed("node", "fingerprint")
+
+
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    return rows.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def _fingerprint_rows(shingle_words: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     return ((doc_id, fingerprint(text, shingle_words)) for doc_id, text in rows)
 
