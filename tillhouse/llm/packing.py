@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions import integer_array, range_number
 from tillhouse.llm.documents import DOC_ID, UTF8_TEXT
-from tillhouse.llm.tasks import in_chunks, map_rows
+from tillhouse.llm.tasks import dealt_in_turn, in_chunks, map_rows
 from tillhouse.llm.vocabularies import BYTES_PER_ENCODING, SentenceTokenizer, sentence_tokenizer, share_vocabulary
 
 DOCUMENTS_PER_STRETCH = 1024
@@ -77,7 +77,7 @@ def pack_in_order(docs: DataFrame, tokenizer_path: str, packing: Packing = Packi
     if by_id:
         starts = _stretch_starts(rows)
         rows = rows.selectExpr(f"{range_number('doc_id', integer_array(starts), len(starts))} AS stretch", "*")
-        rows = rows.repartition("stretch").sortWithinPartitions("stretch", "doc_id", "text")
+        rows = dealt_in_turn(rows, "stretch", len(starts) + 1).sortWithinPartitions("stretch", "doc_id", "text")
     else:
         rows = rows.selectExpr("spark_partition_id() AS stretch", "*")
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)

@@ -50,6 +50,12 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tup
     return map_batches(rows, run, schema)
 
 
+def dealt_in_turn(rows: DataFrame, group: str, group_count: int) -> DataFrame:
+    """Partition by groups of about equal size that are numbered from 0. Hashing them would give some tasks several."""
+    partitions = min(group_count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(partitions, rows[group].cast("int"))
+
+
 def in_chunks(items: Iterable[Item], size: Callable[[Item], int], limit: int) -> Iterator[list[Item]]:
     """Consecutive lists of the items, each closed by the item that brings its size to the limit."""
     chunk, total = [], 0
