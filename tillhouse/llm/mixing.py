@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import named
 from tillhouse.llm.documents import DOC_ID, UTF8_TEXT, one_row_per_id
-from tillhouse.llm.tasks import map_rows
+from tillhouse.llm.tasks import dealt_in_turn, map_rows
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ordering import running_totals
 from tillhouse.sources.scratch import materialize
@@ -93,7 +93,8 @@ def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``docs`` as often as ``plan_mix`` takes them. A partition holds whole shards, each one shuffled."""
     copies = materialize(plan_mix(docs, mix).selectExpr("doc_id", "inline(copies)"))
     rows = _identified(docs).selectExpr(DOC_ID, "struct(*) AS document").join(copies, "doc_id")
-    return rows.repartition("shard").sortWithinPartitions("shard", "place", "doc_id").select("document.*")
+    rows = dealt_in_turn(rows, "shard", copies.selectExpr("coalesce(max(shard), 0) + 1").first()[0])
+    return rows.sortWithinPartitions("shard", "place", "doc_id").select("document.*")
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], share: float, max_repeats: int) -> list[Fraction]:
