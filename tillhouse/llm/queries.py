@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.llm.exact_dedup import find_exact_duplicates
 from tillhouse.llm.mixing import Mix, Source, plan_mix
 from tillhouse.llm.neighbors import nearest_neighbors
-from tillhouse.llm.packing import pack_in_order
+from tillhouse.llm.packing import Packing, pack_in_order
 from tillhouse.llm.simhash import find_near_duplicates
 from tillhouse.llm.surrogates import replace_personal_data
 from tillhouse.llm.token_matrices import write_token_matrices
@@ -84,10 +84,21 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids.
+
+    A sequence whose length is a power of two is batched as it is, and any other is padded to the full length.
+    """
     pieces = pack_in_order(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
     return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "sequence_length"
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "sequence_length",
+        f"IF(bit_count(sequence_length) = 1, sequence_length, {Packing.max_tokens}) AS padded_length",
     )
 
 
