@@ -2,15 +2,17 @@
 
 import re
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import compress, groupby, product
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.helpers import bag, by_key
 from tests.llm.corpus import ODD_TEXTS, documents
 from tillhouse.llm import queries
-from tillhouse.llm.mixing import Mix, capped_targets, mix_sources, permuted, plan_mix, shard_draws
+from tillhouse.llm.mixing import Mix, capped_targets, mix_sources, nearest_subset, permuted, plan_mix, shard_draws
 
 
 def size(text: str | None) -> int:
@@ -22,6 +24,17 @@ def test_what_a_source_cannot_supply_is_shared_out_again():
     assert capped_targets([0, 10, 90], [1, 1, 0], 1, 3) == [0, 30, 0]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 90), max_size=7), st.floats(0, 200))
+def test_no_other_subset_is_nearer(sizes, wanted):
+    errors = (abs(sum(compress(sizes, choice)) - wanted) for choice in product([0, 1], repeat=len(sizes)))
+    assert abs(sum(compress(sizes, nearest_subset(sizes, wanted))) - wanted) == min(errors)
+
+
+def test_earlier_sizes_are_preferred_even_if_huge():
+    assert nearest_subset([10**9, 10**9, 10**12, 10**8], 11 * 10**8) == [True, False, False, True]
+
+
 @pytest.mark.parametrize("shards", [1, 2, 7, 64])
 def test_shards_are_equal_and_take_every_block_once(shards):
     quotas, blocks = np.array([300, 0, 1, 64, 35]), defaultdict(list)

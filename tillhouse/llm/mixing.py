@@ -33,7 +33,8 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source,
 MAX_SOURCES = 100_000
 # numpy draws from fewer than a billion items, so blocks grow with a mix that would have more.
 MAX_BLOCKS = 500_000_000
-FILLER_CANDIDATES = 256
+EDGE_DOCUMENTS = 64
+SUBSET_RESOLUTION = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     recipes = materialize(docs.sparkSession.createDataFrame(recipes, schema))
     taken = materialize(_with_repeats(skew_join(sizes, recipes, "source", nulls_match=True), mix.seed))
 
-    # Fillers of the last pass lie beyond the target in the source's order, and go into its last block.
+    # A few documents of the last pass may lie beyond the target in the source's order. They join its last block.
     block = f"least((pass * source_size + words_before) DIV {block_words}, quota - 1) AS block"
     copies = taken.where("repeats > 0").selectExpr("*", "explode(sequence(0, repeats - 1)) AS pass")
     copies = copies.selectExpr("doc_id", "source_no", block, f"xxhash64(doc_id, pass, {mix.seed}L) AS place")
@@ -136,6 +137,25 @@ def permuted(draws: np.ndarray, quota: int, seed: Sequence[int]) -> np.ndarray:
     return (draws * step + shift) % quota
 
 
+def nearest_subset(sizes: Sequence[int], wanted: float) -> list[bool]:
+    """Which sizes to take for the sum nearest to ``wanted``, preferring earlier ones. Huge sizes are rounded."""
+    unit = ceil(wanted / SUBSET_RESOLUTION) or 1
+    sizes, wanted = [round(size / unit) for size in sizes], wanted / unit
+    # Row n tells which sums some of the sizes from the nth on can make.
+    possible = np.zeros((len(sizes) + 1, int(2 * wanted) + 1), bool)
+    possible[-1, 0] = True
+    for place, size in reversed(list(enumerate(sizes))):
+        possible[place] = possible[place + 1]
+        possible[place, size:] |= possible[place + 1, : len(possible[place, size:])]
+    sums = np.flatnonzero(possible[0])
+    left = int(sums[np.abs(sums - wanted).argmin()])
+    taken = []
+    for size, later in zip(sizes, possible[1:]):
+        taken.append(size <= left and bool(later[left - size]))
+        left -= size * taken[-1]
+    return taken
+
+
 def _identified(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs, order_by=("text", "source"))
 
@@ -155,35 +175,30 @@ def _sources(sizes: DataFrame) -> tuple[list[Source], list[int]]:
 def _with_repeats(docs: DataFrame, seed: int) -> DataFrame:
     """Add ``words_before``, a document's place in its source's random order, and how many ``repeats`` are taken.
 
-    After the whole passes, a last one takes documents in that order while they fit in the rest of the target. The gap
-    left by the first that doesn't fit is filled from those that follow.
+    After the whole passes, a last one takes documents in that order while they fit in the rest of the target. Among the
+    few on either side of that edge, it then takes those that bring it nearest to the target.
     """
     drawn = docs.selectExpr("*", f"xxhash64(doc_id, {seed}L) AS draw")
-    ordered = materialize(running_totals(drawn, {"words": "size"}, ["draw", "doc_id"], ["source_no"]))
-    fits = "(rest > 0 AND words_before + size <= rest)"
-    following = (
-        ordered.where(f"rest > 0 AND size > 0 AND NOT {fits}")
-        .selectExpr("*", "row_number() OVER (PARTITION BY source_no ORDER BY words_before) AS turn")
-        .where(f"turn <= {FILLER_CANDIDATES}")
+    ordered = running_totals(drawn, {"words": "size"}, ["draw", "doc_id"], ["source_no"])
+    ordered = materialize(ordered.selectExpr("*", "rest > 0 AND words_before + size <= rest AS fits"))
+
+    def nearest(side: str, way: str) -> DataFrame:
+        turn = f"row_number() OVER (PARTITION BY source_no ORDER BY words_before {way}) AS turn"
+        candidates = ordered.where(f"rest > 0 AND size > 0 AND {side}")
+        return candidates.selectExpr("*", turn).where(f"turn <= {EDGE_DOCUMENTS}")
+
+    edges = (
+        nearest("fits", "DESC")
+        .union(nearest("NOT fits", "ASC"))
         .groupBy("source_no")
-        .agg(*named(gap="max(rest - words_before)", docs="sort_array(collect_list(struct(turn, doc_id, size)))"))
+        .agg(*named(gap="max(rest - words_before)", docs="sort_array(collect_list(struct(draw, doc_id, size)))"))
     )
-    fillers = map_rows(following.select("gap", "docs.doc_id", "docs.size"), _fillers, "doc_id LONG, fills BOOLEAN")
-    return ordered.join(fillers, "doc_id", "left").selectExpr("*", f"passes + IF({fits} OR fills, 1, 0) AS repeats")
-
-
-def _fillers(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Every document that still fits in the gap, and then the smallest other if that lands nearer the target."""
-    for gap, doc_ids, sizes in rows:
-        too_large = []
-        for size, doc_id in zip(sizes, doc_ids):
-            if size <= gap:
-                gap -= size
-                yield doc_id, True
-            else:
-                too_large.append((size, doc_id))
-        if too_large and min(too_large)[0] < 2 * gap:
-            yield min(too_large)[1], True
+    chosen = map_rows(edges.select("gap", "docs.doc_id", "docs.size"), _choose, "doc_id LONG, is_chosen BOOLEAN")
+    return ordered.join(chosen, "doc_id", "left").selectExpr("*", "passes + int(coalesce(is_chosen, fits)) AS repeats")
+
+
+def _choose(rows: Iterator[tuple]) -> Iterator[tuple]:
+    return (choice for gap, doc_ids, sizes in rows for choice in zip(doc_ids, nearest_subset(sizes, gap)))
 
 
 def _dealt_blocks(spark: SparkSession, quotas: Sequence[int], mix: Mix) -> DataFrame:
