@@ -1,10 +1,10 @@
-"""Choosing documents by id."""
+"""Reading documents, and choosing among them by id."""
 
 import pytest
 
 from tests.helpers import bag
 from tests.llm.corpus import table
-from tillhouse.llm import documents
+from tillhouse.llm import documents, queries
 from tillhouse.llm.documents import one_row_per_id, sift, without
 
 
@@ -18,7 +18,7 @@ def test_an_id_names_its_first_row_whatever_other_columns_there_are(spark):
 @pytest.mark.parametrize("doc_id", ["id", "id * 64", "xxhash64(id)"])
 def test_sifting_keeps_all_listed_documents_and_few_others(spark, doc_id):
     docs = spark.range(20_000).selectExpr("id", f"{doc_id} AS doc_id")
-    doubtful, safe = sift(docs, docs.where("id % 10 = 0").checkpoint())
+    doubtful, safe = sift(docs, docs.where("id % 10 = 0"))
     assert safe.where("id % 10 = 0").isEmpty() and 2000 <= doubtful.count() == 20_000 - safe.count() < 2100
 
 
@@ -27,3 +27,12 @@ def test_only_the_dropped_documents_go_however_small_the_bitmap(spark, monkeypat
     monkeypatch.setattr(documents, "BITMAP_WORDS", words)
     docs = spark.range(-300, 300).selectExpr("id AS doc_id", "'' AS text", "0 AS word", "0 AS bits")
     assert bag(without(docs, docs.where("doc_id % 3 = 0"))) == bag(docs.where("doc_id % 3 <> 0"))
+
+
+@pytest.mark.parametrize("job", ["toxicity_scores", "surrogate_texts", "token_matrices", "packed_pieces"])
+def test_a_text_that_is_not_utf8_stops_nothing(spark, tmp_path, job):
+    # A text deliberately corrupted for the test.
+    row = spark.sql("SELECT 1L AS doc_id, string(X'61FF20C3') AS text, 'en' AS lang, 0 AS toxic")
+    for name in ("documents", "labels"):
+        row.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert len(getattr(queries, job)(spark, str(tmp_path)).collect()) == 1

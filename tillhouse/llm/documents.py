@@ -1,4 +1,7 @@
-"""What the operators assume of a table of documents: an integer ``doc_id`` that names a ``text``."""
+"""What the operators assume of a table of documents: an integer ``doc_id`` that names a ``text``.
+
+An operator that works on characters reads bytes that aren't valid UTF-8 as the replacement character.
+"""
 
 from collections.abc import Sequence
 
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.sources.scratch import materialize
 
 DOC_ID = "CAST(doc_id AS BIGINT) AS doc_id"
-TEXT = "coalesce(text, '') AS text"
+TEXT = "make_valid_utf8(coalesce(text, '')) AS text"
 UTF8_TEXT = "CAST(coalesce(text, '') AS BINARY) AS text"
 
 BITMAP_WORDS = 1 << 20

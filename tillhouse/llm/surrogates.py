@@ -31,7 +31,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, entities: Entities = Enti
     """
     if len(key) < MIN_KEY_BYTES:
         raise ValueError(f"the key must have at least {MIN_KEY_BYTES} bytes")
-    docs = one_row_per_id(docs.selectExpr(DOC_ID, "text"))
+    docs = one_row_per_id(docs.selectExpr(DOC_ID, "make_valid_utf8(text) AS text"))
     schema = "doc_id LONG, start INT, end INT, kind STRING, value STRING"
     mentions = materialize(map_rows(docs, partial(_mentions, entities), schema))
     assigned = assign_surrogates(mentions.select("kind", "value").distinct(), key, entities)
