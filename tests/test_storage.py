@@ -107,6 +107,14 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
     spark.sql(f"DROP TABLE {table.name}")
 
 
+def test_a_view_of_the_same_name_is_left_alone(spark, warehouse):
+    table = warehouse.table(GOLD, "defined_by_someone_else")
+    spark.sql(f"CREATE VIEW {table.name} AS SELECT 0 AS id")
+    with pytest.raises(ValueError, match="not an external table"):
+        table.append(spark.range(5, 9))
+    assert ids(spark.table(table.name)) == [0]
+
+
 def test_an_upsert_rewrites_only_the_ranges_it_touches(spark, warehouse):
     target = KeyedTable(warehouse.table(GOLD, "keyed"), "id", min_rows_per_range=10)
     target.replace(spark.range(30).selectExpr("id", "'old' AS state"))

@@ -32,8 +32,9 @@ def shop(spark, awkward_dir) -> Shop:
 
 
 @pytest.fixture
-def shuffled_stream(spark, awkward_dir, tmp_path):
-    """A source as a stream of a few batches, with its rows dealt among them at random."""
+def shuffled_stream(spark, awkward_dir, tmp_path, monkeypatch):
+    """A source as a stream of a few batches, with its rows dealt among them at random. The last folds the others."""
+    monkeypatch.setattr("tillhouse.sources.stored_table.APPENDS_PER_FOLD", BATCHES - 1)
 
     def land(name: str):
         rows = pq.read_table(source_path(awkward_dir, name))

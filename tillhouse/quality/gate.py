@@ -1,4 +1,4 @@
-"""The quality gate: the checks that the builds and layer checks leave out, as one verdict on a run."""
+"""The quality gate: the checks that the builds and layer checks leave out, as one pass or fail for a run."""
 
 from collections.abc import Sequence
 from datetime import date, datetime, time

@@ -34,10 +34,7 @@ def register_partitions(
 
     The folders become the partitions of a new table under another name, and the view turns to it once it is complete.
     """
-    kind = _kind(spark, name)
-    database, table = name.split(".")
-    earlier = spark.sql(f"SHOW TABLES IN {database} LIKE '{table}__files_*'").collect()
-
+    kind, earlier = _kind(spark, name), _tables_behind(spark, name)
     files = f"{name}__files_{uuid4().hex[:8]}"
     values = [dict(unquote(level).split("=", 1) for level in partition.split("/")) for partition in partitions]
     fields = [*schema, *(StructField(column, StringType()) for column in values[0] if column not in schema.names)]
@@ -51,15 +48,22 @@ def register_partitions(
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(schema.names)} FROM {files}")
     for each in earlier:
-        if _kind(spark, f"{database}.{each.tableName}") == "TABLE":
-            spark.sql(f"DROP TABLE {database}.{each.tableName}")
+        spark.sql(f"DROP {_kind(spark, each)} {each}")
+
+
+def _tables_behind(spark: SparkSession, name: str) -> list[str]:
+    database, table = name.split(".")
+    listed = spark.sql(f"SHOW TABLES IN {database} LIKE '{table}__files_*'").collect()
+    return [f"{database}.{each.tableName}" for each in listed]
 
 
 def _kind(spark: SparkSession, name: str) -> str | None:
-    """TABLE, VIEW or None. A table that owns its files is refused, since dropping it would delete them."""
+    """TABLE, VIEW or None. Someone else's view is refused, and so is a table whose files would go with it."""
     if not spark.catalog.tableExists(name):
         return None
     kind = spark.catalog.getTable(name).tableType
-    if kind not in ("EXTERNAL", "VIEW"):
+    if kind == "VIEW" and _tables_behind(spark, name):
+        return kind
+    if kind != "EXTERNAL":
         raise ValueError(f"{name} exists and is not an external table; refusing to replace it")
-    return "VIEW" if kind == "VIEW" else "TABLE"
+    return "TABLE"
