@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import named
+from tillhouse.functions import integer_array, named
 from tillhouse.llm import text_cnn
 from tillhouse.llm.documents import DOC_ID, TEXT, one_row_per_id, without
 from tillhouse.llm.tasks import in_chunks, map_rows
@@ -66,17 +66,9 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, sample: Sample = Sample()
     toxic_share = labeled.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
     labeled = labeled.selectExpr("*", f"xxhash64(doc_id, {sample.seed}L) AS draw")
     drawn = union_all(labeled.where(kind).orderBy("draw").limit(sample.rows) for kind in ("toxic", "NOT toxic"))
-    examples = (
-        docs.selectExpr(DOC_ID, TEXT)
-        .join(F.broadcast(drawn), "doc_id")
-        .groupBy("toxic", "text")
-        .agg(*named(draw="min(draw)", chars="max(length(text))"))
-        .where(f"chars <= {sample.chars}")
-        .selectExpr("*", "sum(chars) OVER (PARTITION BY toxic ORDER BY draw) AS chars_so_far")
-        .where(f"chars_so_far <= {sample.chars}")
-        .toArrow()
-        .sort_by("draw")
-    )
+    drawn = materialize(docs.selectExpr(DOC_ID, TEXT).join(F.broadcast(drawn), "doc_id"))
+    chosen = _within_budget(drawn, sample.chars)
+    examples = drawn.where(f"array_contains({integer_array(chosen)}, doc_id)").toArrow().sort_by("draw")
     is_toxic = np.array(examples["toxic"].to_pylist(), bool)
     return text_cnn.train(examples["text"].to_pylist(), is_toxic, toxic_share, sample.seed)
 
@@ -118,6 +110,16 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame, default: float =
     return trials.where(f"fewest >= {MIN_LABELS_TO_CALIBRATE}").groupBy("lang").agg(*named(threshold=best))
 
 
+def _within_budget(drawn: DataFrame, chars: int) -> list[int]:
+    """The ids of the distinct drawn texts that, in the order of their draw, fit into so many characters per class."""
+    left, chosen = {True: chars, False: chars}, {}
+    sizes = drawn.selectExpr("draw", "doc_id", "toxic", "length(text)", "xxhash64(toxic, text)").collect()
+    for _, doc_id, toxic, length, content in sorted(sizes):
+        if length <= left[toxic] and content not in chosen:
+            left[toxic], chosen[content] = left[toxic] - length, doc_id
+    return list(chosen.values())
+
+
 def _verdicts(labels: DataFrame) -> DataFrame:
     known = labels.selectExpr(DOC_ID, "CAST(toxic AS BOOLEAN) AS toxic").dropna()
     return known.groupBy("doc_id").agg(*named(toxic="bool_or(toxic)"))
