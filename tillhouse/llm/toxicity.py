@@ -23,6 +23,7 @@ from tillhouse.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.3
 THRESHOLD_STEPS = 100
+COST_OF_MOVING = 0.1
 MIN_LABELS_TO_CALIBRATE = 10
 
 
@@ -62,7 +63,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, sample: Sample = Sample()) ->
 
 def fit_classifier(docs: DataFrame, labels: DataFrame, sample: Sample = Sample()) -> TextCnn:
     """Train on a sample of the labeled documents. With labels of one class or none, all texts score that class or 0."""
-    labeled = materialize(_verdicts(labels).join(docs.selectExpr(DOC_ID), "doc_id", "left_semi"))
+    labeled = materialize(_one_label_each(labels).join(docs.selectExpr(DOC_ID), "doc_id", "left_semi"))
     toxic_share = labeled.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
     labeled = labeled.selectExpr("*", f"xxhash64(doc_id, {sample.seed}L) AS draw")
     drawn = union_all(labeled.where(kind).orderBy("draw").limit(sample.rows) for kind in ("toxic", "NOT toxic"))
@@ -88,11 +89,11 @@ def score_texts(docs: DataFrame, model: TextCnn) -> DataFrame:
 def calibrate_thresholds(scores: DataFrame, labels: DataFrame, default: float = DEFAULT_THRESHOLD) -> DataFrame:
     """``lang`` and the ``threshold``, in hundredths, with the best F1 over all its labeled documents.
 
-    Of equally good thresholds the one nearest the default wins, and then the higher. A language with too few labels of
-    either class gets no row.
+    Moving from the default has a small cost, so that a few wrong labels don't move it far. Ties go to the higher
+    threshold. A language with too few labels of either class gets no row.
     """
     histogram = (
-        scores.join(_verdicts(labels), "doc_id")
+        scores.join(_one_label_each(labels), "doc_id")
         .groupBy("lang", *named(bin=f"floor(score * {THRESHOLD_STEPS})"))
         .agg(*named(toxic="count_if(toxic)", clean="count_if(NOT toxic)"))
     )
@@ -106,7 +107,8 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame, default: float =
             )
         )
     )
-    best = f"max_by(step, struct(f1, -abs(step - {default * THRESHOLD_STEPS}), step)) / {THRESHOLD_STEPS}"
+    merit = f"f1 - {COST_OF_MOVING} * abs(step / {THRESHOLD_STEPS} - {default})"
+    best = f"max_by(step, struct({merit}, step)) / {THRESHOLD_STEPS}"
     return trials.where(f"fewest >= {MIN_LABELS_TO_CALIBRATE}").groupBy("lang").agg(*named(threshold=best))
 
 
@@ -120,6 +122,6 @@ def _within_budget(drawn: DataFrame, chars: int) -> list[int]:
     return list(chosen.values())
 
 
-def _verdicts(labels: DataFrame) -> DataFrame:
+def _one_label_each(labels: DataFrame) -> DataFrame:
     known = labels.selectExpr(DOC_ID, "CAST(toxic AS BOOLEAN) AS toxic").dropna()
     return known.groupBy("doc_id").agg(*named(toxic="bool_or(toxic)"))
