@@ -22,7 +22,7 @@ from tillhouse.llm.vocabularies import BYTES_PER_ENCODING, SentenceTokenizer, se
 DOCUMENTS_PER_STRETCH = 1024
 MAX_STRETCHES = 100_000
 SAMPLES_PER_STRETCH = 8
-TOKENS_PER_PLAN = 4_000_000
+TOKENS_PER_PLAN = 1_000_000
 
 PIECE_SCHEMA = """
     doc_id LONG, start LONG, length LONG, doc_tokens LONG, sequence_id LONG, offset LONG, sequence_length LONG,

@@ -20,7 +20,7 @@ from tillhouse.sources.scratch import scratch_folder
 Item = TypeVar("Item")
 
 ROWS_PER_CONVERSION = 64
-BYTES_PER_BATCH = 4 << 20
+BYTES_PER_BATCH = 1 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -46,6 +46,7 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tup
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for results in in_chunks(function(_tuples(batches)), _size, BYTES_PER_BATCH):
             yield pa.record_batch(list(zip(*results)), arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return map_batches(rows, run, schema)
 

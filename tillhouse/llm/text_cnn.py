@@ -31,7 +31,7 @@ STEPS = 600
 POSITIVES_PER_STEP, NEGATIVES_PER_STEP = 8, 24
 RATE, EMBEDDING_RATE, WEIGHT_DECAY = 0.02, 0.03, 0.01
 
-CHARS_PER_PASS = 4 << 20
+CHARS_PER_PASS = 1 << 20
 WORDS_PER_CONVOLUTION = 16_384
 
 
@@ -122,6 +122,8 @@ def train(texts: Sequence[str], labels: np.ndarray, positive_share: float, seed:
         return model
 
     examples = [rows for each in passes for rows in np.split(model.rows_of(each.hashes)[each.words], each.starts[1:])]
+    del passes
+    pa.default_memory_pool().release_unused()
     trainer = _Trainer(model, examples, labels)
     positives, negatives = np.flatnonzero(labels), np.flatnonzero(~labels)
     for step in range(STEPS):

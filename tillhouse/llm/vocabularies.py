@@ -26,8 +26,9 @@ LONG_SPACE_CHARS = 1000
 LONG_SPACE = re.compile(rf"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{{{LONG_SPACE_CHARS},}}")
 
 SENTENCE_END = re.compile(r"[.!?](?=\s)|\n", re.ASCII)
-MAX_REMEMBERED_BYTES = 48 << 20
-BYTES_PER_ENCODING = 6 << 20
+MAX_REMEMBERED_BYTES = 16 << 20
+MAX_REMEMBERED_CHUNKS = 128
+BYTES_PER_ENCODING = 2 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -160,22 +161,24 @@ class _WordMemory:
 
     def __init__(self, compute: Callable[[bytes], Sequence[int]]):
         self._compute = compute
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.uint32())}).empty_table()
 
     def encode(self, words: pa.BinaryArray, text_starts: np.ndarray) -> list[np.ndarray]:
         """The ids of consecutive texts, given all their words and where among these each text but the first starts."""
+        # Arrow's allocator would otherwise sit on the buffers of earlier batches, which doubles a worker's size.
+        pa.default_memory_pool().release_unused()
         encoded = words.dictionary_encode()
         by_word = self._look_up(encoded.dictionary).take(encoded.indices)
         return np.split(by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[text_starts])
 
     def _look_up(self, distinct: pa.BinaryArray) -> pa.ListArray:
-        wanted_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        rows, known = np.full(len(distinct), -1), np.flatnonzero(wanted_at >= 0)
-        rows[wanted_at[known]] = known
-        new = distinct.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(new))
-        new_ids = pa.array(map(self._compute, new.to_numpy(zero_copy_only=False)), self._ids.type, size=len(new))
-        ids = pa.concat_arrays([self._ids, new_ids])
-        if self._words.nbytes + new.nbytes + ids.nbytes <= MAX_REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(rows)
+        wanted_at = pc.index_in(self._known["word"], distinct)
+        known_at, known_ids = wanted_at.drop_null().to_numpy(), self._known["ids"].filter(wanted_at.is_valid())
+        new_at = np.delete(np.arange(len(distinct)), known_at)
+        new = distinct.take(new_at)
+        new_ids = pa.array(map(self._compute, new.to_numpy(zero_copy_only=False)), known_ids.type, size=len(new))
+        if self._known.nbytes + new.nbytes + new_ids.nbytes <= MAX_REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, pa.table({"word": new, "ids": new_ids})])
+            if self._known["word"].num_chunks > MAX_REMEMBERED_CHUNKS:
+                self._known = self._known.combine_chunks()
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.argsort(np.append(known_at, new_at)))
