@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions import named
 from tillhouse.llm.documents import one_row_per_id
 from tillhouse.llm.routing import Router
-from tillhouse.llm.tasks import map_batches
+from tillhouse.llm.tasks import in_chunks, map_batches
 from tillhouse.sources.scratch import materialize
 
 VALUES_PER_BLOCK = 1 << 17
@@ -28,6 +28,7 @@ MAX_BLOCK_ROWS = 4096
 BLOCKS_PER_TILE = 16
 QUERIES_PER_BLOCK = 512
 TRIAL_QUERIES = 512
+CANDIDATES_PER_MERGE = 500_000
 
 IS_USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)"
 CANDIDATE_SCHEMA = "query_id LONG, vec_id LONG, score DOUBLE, part LONG"
@@ -95,7 +96,7 @@ class LearnedIndex:
 
 
 def nearest_neighbors(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, target_recall: float = 0.96, sample_rows: int = 16_384
+    vectors: DataFrame, queries: DataFrame, k: int = 10, target_recall: float = 0.95, sample_rows: int = 16_384
 ) -> DataFrame:
     """Index the vectors, and search as many parts for each query as the target needs. See ``LearnedIndex``."""
     index = LearnedIndex.build(vectors, k, sample_rows)
@@ -150,14 +151,26 @@ def _route(router: Router, sizes: np.ndarray, probes: int, k: int, batches: Iter
 
 
 def _scan(query_ids: np.ndarray, queries: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]):
-    return (_nearest(query_ids, queries, block, k) for batch in batches for block in batch.to_struct_array())
+    blocks = (block for batch in batches for block in batch.to_struct_array())
+    return _merged((_nearest(query_ids, queries, block, k) for block in blocks), k)
 
 
 def _rerank(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for meeting in batch.to_struct_array():
-            query_ids = meeting["query_ids"].values.to_numpy()
-            yield _nearest(query_ids, _matrix(meeting["query_values"].values, len(query_ids)), meeting, k)
+    def candidates(meeting: pa.StructScalar) -> pa.RecordBatch:
+        query_ids = meeting["query_ids"].values.to_numpy()
+        return _nearest(query_ids, _matrix(meeting["query_values"].values, len(query_ids)), meeting, k)
+
+    return _merged((candidates(meeting) for batch in batches for meeting in batch.to_struct_array()), k)
+
+
+def _merged(candidates: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    return (_top(pa.concat_batches(some), k) for some in in_chunks(candidates, len, CANDIDATES_PER_MERGE))
+
+
+def _top(candidates: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    ordered = candidates.sort_by([(column, "ascending") for column in ("query_id", "score", "vec_id")])
+    query_ids = ordered["query_id"].to_numpy()
+    return ordered.filter(np.arange(len(ordered)) - np.searchsorted(query_ids, query_ids) < k)
 
 
 def _nearest(query_ids: np.ndarray, queries: np.ndarray, block: pa.StructScalar, k: int) -> pa.RecordBatch:
@@ -178,6 +191,5 @@ def _nearest(query_ids: np.ndarray, queries: np.ndarray, block: pa.StructScalar,
     for start in range(0, len(found), step):
         some = slice(start, start + step)
         scores[some] = np.sqrt(np.square(queries[asking[some]] - vectors[found[some]]).sum(axis=1))
-    best = np.lexsort((ids[found], scores, asking))[np.arange(len(asking)) - np.searchsorted(asking, asking) < k]
-    columns = [query_ids[asking[best]], ids[found[best]], scores[best], np.full(len(best), block["part"].as_py())]
-    return pa.record_batch(columns, ["query_id", "vec_id", "score", "part"])
+    columns = [query_ids[asking], ids[found], scores, np.full(len(found), block["part"].as_py())]
+    return _top(pa.record_batch(columns, ["query_id", "vec_id", "score", "part"]), k)

@@ -12,11 +12,11 @@ import numpy as np
 from tillhouse.llm.optimizer import Adam
 
 GRAPH_DEGREE = 10
-POINTS_PER_PART = 48
+POINTS_PER_PART = 24
 POINTS_PER_PRODUCT = 256
 SMOOTHING_STEPS, SWAP_STEPS = 40, 12
 HIDDEN_UNITS = 128
-TRAINING_STEPS, BATCH_SIZE, RATE, WEIGHT_DECAY = 1000, 256, 0.01, 0.1
+TRAINING_STEPS, BATCH_SIZE, RATE, WEIGHT_DECAY = 1000, 256, 0.01, 1.5
 MAX_STANDARD_VALUE = 100
 
 
