@@ -87,4 +87,4 @@ def test_no_vectors_no_queries_and_no_candidates(spark):
     one, none = table(spark, [(0, [1.0])], VECTORS), table(spark, [], VECTORS)
     for vectors, asked in ((none, one), (one, none), (one, one)):
         found = nearest_neighbors(vectors, asked)
-        assert found.columns == ["query_id", "rank", "vec_id", "score"] and found.isEmpty()
+        assert found.columns == ["query_id", "rank", "vec_id", "score", "probes", "trial_recall"] and found.isEmpty()

@@ -98,11 +98,17 @@ class LearnedIndex:
 def nearest_neighbors(
     vectors: DataFrame, queries: DataFrame, k: int = 10, target_recall: float = 0.95, sample_rows: int = 16_384
 ) -> DataFrame:
-    """Index the vectors, and search as many parts for each query as the target needs. See ``LearnedIndex``."""
+    """Index the vectors, and search as many parts for each query as the target needs.
+
+    To the columns of ``LearnedIndex.search`` this adds that number of ``probes``, and the ``trial_recall`` it reached.
+    """
     index = LearnedIndex.build(vectors, k, sample_rows)
     if index is None:
-        return vectors.sparkSession.createDataFrame([], "query_id LONG, rank INT, vec_id LONG, score DOUBLE")
-    return index.search(queries, k, index.probes_for(target_recall))
+        schema = "query_id LONG, rank INT, vec_id LONG, score DOUBLE, probes INT, trial_recall DOUBLE"
+        return vectors.sparkSession.createDataFrame([], schema)
+    probes = index.probes_for(target_recall)
+    measured = f"{probes} AS probes", f"{index.recall[probes - 1]}D AS trial_recall"
+    return index.search(queries, k, probes).selectExpr("*", *measured)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
