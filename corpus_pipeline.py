@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, mix and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns that they were given.
+the columns that they were given, whatever their names.
+
+In every stage a null text counts as empty, a null language or source is one like any other, texts are read whole, and
+no rows give no rows. The first four leave out a row without an id, and take the first by text of rows that share one.
+The last packs every row that it is given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
