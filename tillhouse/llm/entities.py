@@ -7,10 +7,20 @@ from collections.abc import Iterator, Mapping, Sequence
 from hashlib import shake_256
 from itertools import count
 from string import ascii_lowercase, digits, hexdigits
-from typing import NamedTuple
 
 import regex
 
+from tillhouse.llm.identifiers import (
+    IPV6_GROUP,
+    NUMBERS,
+    Mention,
+    as_card,
+    as_iban,
+    digits_of,
+    find_identifiers,
+    value_of,
+)
+
 # Common given names by script and gender. They are what marks two capitalized words as a person's name.
 GIVEN_NAMES = {
     ("LATIN", "female"): "Alice Anna Camille Carmen Claire Emma Greta Isabel Julia Laura Lucía Maria Mary Sarah Sophie",
@@ -37,42 +47,24 @@ ENDINGS = {
 
 ATTEMPTS_FROM_LIST = 4
 ATTEMPTS_PER_LENGTH = 8
-NUMBERS = ("card", "ssn", "phone")
-
-OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-EMAIL = re.compile(r"(?<![\w.%+-])(?P<email>[\w.%+-]++@(?:[\w-]++\.)+[^\W\d_]{2,})")
-NUMBER = re.compile(
-    rf"""(?=[\d+(])(?<![\w+])(?<!\d[.-])(?:
-        (?P<ip>(?:{OCTET}\.){{3}}{OCTET})
-        | (?P<card>[3-6]\d{{3}}(?:(?:[ -]?\d{{4}}){{3}}|[ -]?\d{{6}}[ -]?\d{{5}}))
-        | (?P<ssn>\d{{3}}-\d\d-\d{{4}})
-        | (?P<phone>(?:\+?1[ .-]?)?(?:\(\d{{3}}\)[ ]?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}|\+\d(?:[ ().-]{{0,2}}\d){{7,14}})
-    )(?!\w|[.-]\d)""",
-    re.VERBOSE | re.ASCII,
-)
-ACCESS_KEY = re.compile(r"AKIA(?P<secret>[0-9A-Z]{16})\b")
-ASSIGNED = re.compile(r"""[=:][ ]*["']?(?P<secret>(?=[\w+/-]{0,256}\d)[\w+/-]{8,})""", re.ASCII)
-SECRET_LABEL = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?[ ]*$""", re.IGNORECASE)
 
 NAME = r"\p{Lu}[\p{L}\p{M}]*(?:['’-]\p{Lu}[\p{L}\p{M}]+)*(?<=[\p{L}\p{M}]{2})\b"
 CAPITALIZED = regex.compile(rf"\b{NAME}")
-NEXT_NAME = regex.compile(rf"\.? (?:\p{{Lu}}\. )?({NAME})")
-TITLES = {"Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Monsieur", "Madame", "Señor", "Señora"}
+# Forms of address, and the small words that stand between the parts of a name.
+TITLES = set("Mr Mrs Ms Miss Mx Sir Dr Prof Herr Frau Mme Mlle Monsieur Madame Sra Señor Señora".split())
+PARTICLES = "al bin da de del della den der di dos du ibn la le van von zu".split()
+NEXT_NAME = rf" (?:\p{{Lu}}\. ){{0,3}}(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}({NAME})"
+REST_OF_NAME = regex.compile(rf"\.?(?:{NEXT_NAME}){{1,4}}")
 # The endings by which Russian and Greek surnames show gender and case. They stay, and only the stem is replaced.
 INFLECTION = re.compile(r"(?<=..)(?:(?:ов|ев|ин)(?:а|у|е|ой|ым)?|ск(?:ий|ая|ой|ого)|[οόηήαά]ς|ο[υύ]|[ηήαά])$")
 
 
-class Mention(NamedTuple):
-    """Where a text names an entity. All spellings of one entity have the same ``kind`` and ``value``."""
-
-    start: int
-    end: int
-    kind: str
-    value: str
-
-
 class Entities:
-    """Emails, phone, card and social security numbers, IPv4 addresses, secrets, given names and surnames."""
+    """Names, emails, street and IP addresses, secrets, IBANs, and phone, card and social security numbers.
+
+    A name's kind doesn't depend on its context, so that it has one stand-in everywhere: a listed one is a given name,
+    and any other is treated as a surname.
+    """
 
     def __init__(self, given_names: Mapping[tuple[str, str], str] = GIVEN_NAMES):
         self._lists = {style: names.lower().split() for style, names in given_names.items()}
@@ -80,8 +72,8 @@ class Entities:
 
     def find(self, text: str) -> Iterator[Mention]:
         """The mentions in order. Of those that overlap, the earliest and then the longest counts."""
-        covered = 0
-        for mention in sorted([*_formatted(text), *self._names(text)], key=lambda each: (each.start, -each.end)):
+        covered, found = 0, [*find_identifiers(text), *self._names(text)]
+        for mention in sorted(found, key=lambda each: (each.start, -each.end)):
             if mention.start >= covered:
                 covered = mention.end
                 yield mention
@@ -103,22 +95,28 @@ class Entities:
             widths = [len(octet) for octet in value.split(".")] + [3] * (extra - 1)
             ranges = (range(1, 224) if extra else range(10 ** (width - 1), min(10**width, 224)) for width in widths)
             return ".".join(str(chance.pick(each)) for each in ranges)
+        if kind == "ipv6":
+            return IPV6_GROUP.sub(lambda group: chance.hex_number(4 if extra else len(group[0])), value)
+        if kind == "street":
+            return chance.pick(digits[1:]) + chance.like(value[1:] + value[-1] * extra)
         if kind == "card":
-            body = value[0] + chance.like(value[2:] + "0" * extra)
-            return body + str(-_luhn_sum(body + "0") % 10)
+            return as_card(value[0] + chance.like(value[2:] + "0" * extra))
+        if kind == "iban":
+            return as_iban(value[:2], chance.like(value[4:] + "0" * extra).upper())
         if kind in NUMBERS:
             return chance.pick("2345") + chance.like(value[1:] + "0" * extra)
         letters = "abcdef" if set(value) <= set(hexdigits) else ascii_lowercase
         classes = (digits, letters, letters.upper())
-        return "".join(chance.pick(next((c for c in classes if each in c), each)) for each in value + "0" * extra)
+        options = (next((peers for peers in classes if each in peers), _peers(each, 0)) for each in value + "0" * extra)
+        return "".join(map(chance.pick, options))
 
     def _names(self, text: str) -> Iterator[Mention]:
         """A title or a known given name introduces a person, whose names then count anywhere in the text."""
         words, people = list(CAPITALIZED.finditer(text)), set()
         for word in words:
             is_given = word[0].lower() in self._styles and not text.startswith(".", word.end())
-            if (is_given or word[0] in TITLES) and (following := NEXT_NAME.match(text, word.end())):
-                people.update(self._name(each) for each in (word[0], following[1]) if each not in TITLES)
+            if (is_given or word[0] in TITLES) and (rest := REST_OF_NAME.match(text, word.end())):
+                people.update(self._name(each) for each in (word[0], *rest.captures(1)) if each not in TITLES)
         for word in words if people else ():
             kind, value = self._name(word[0])
             if (kind, value) in people:
@@ -132,9 +130,12 @@ class Entities:
 def spelled_like(original: str, kind: str, surrogate: str) -> str:
     """A stand-in written as the mention was: with its separators and country prefix, or its upper and lower case."""
     if kind in NUMBERS:
-        kept = _digits(original)[: -len(_value(kind, original))]
-        supply = iter(kept + surrogate)
-        return "".join(next(supply) if each in digits else each for each in original) + "".join(supply)
+        return _grouped_like(original, digits_of(original)[: -len(value_of(kind, original))] + surrogate)
+    if kind == "iban":
+        return _grouped_like(original, surrogate)
+    if kind == "ipv6":
+        groups = iter(IPV6_GROUP.findall(surrogate.upper() if original.isupper() else surrogate))
+        return re.sub(rf"(?i)0*{IPV6_GROUP.pattern}", lambda old: next(groups).zfill(len(old[0])), original)
     if kind == "secret":
         return surrogate
     if original.isupper():
@@ -153,11 +154,19 @@ class _Chance:
     def pick(self, options: Sequence):
         return options[next(self._numbers) % len(options)]
 
+    def hex_number(self, width: int) -> str:
+        return f"{self.pick(range(16 ** (width - 1), 16**width)):x}"
+
     def like(self, value: str) -> str:
         """Other digits for the digits, and other letters of the same script for the letters."""
         return "".join(self.pick(_peers(each, place)) for place, each in enumerate(value))
 
 
+def _grouped_like(original: str, characters: str) -> str:
+    supply = iter(characters)
+    return "".join(next(supply) if each.isalnum() else each for each in original) + "".join(supply)
+
+
 def _peers(character: str, place: int) -> Sequence[str]:
     if not character.isalpha():
         return digits if character.isdigit() else character
@@ -170,36 +179,3 @@ def _peers(character: str, place: int) -> Sequence[str]:
 
 def _script(character: str) -> str:
     return unicodedata.name(character, "").partition(" ")[0]
-
-
-def _formatted(text: str) -> Iterator[Mention]:
-    """Mentions that their format gives away. The slower patterns run only on texts that could hold them."""
-    matches = [*ACCESS_KEY.finditer(text)]
-    matches += [each for each in ASSIGNED.finditer(text) if SECRET_LABEL.search(text, each.start() - 16, each.start())]
-    if "@" in text:
-        matches += EMAIL.finditer(text)
-    if any(digit in text for digit in digits):
-        matches += NUMBER.finditer(text)
-    for match in matches:
-        kind = match.lastgroup
-        value = _value(kind, match[kind])
-        if kind != "card" or _luhn_sum(value) % 10 == 0:
-            yield Mention(*match.span(kind), kind, value)
-
-
-def _value(kind: str, spelling: str) -> str:
-    if kind == "phone" and re.match(r"\+[^1]", spelling):
-        return _digits(spelling)[2:]
-    if kind == "phone":
-        return _digits(spelling)[-10:]
-    if kind in NUMBERS:
-        return _digits(spelling)
-    return spelling.lower() if kind == "email" else spelling
-
-
-def _digits(text: str) -> str:
-    return "".join(filter(digits.__contains__, text))
-
-
-def _luhn_sum(number: str) -> int:
-    return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(number)))
