@@ -1,7 +1,7 @@
 """Packing in order: optimal cuts, and pieces that give back the tokenizer's own ids."""
 
-from collections import defaultdict
-from itertools import accumulate, combinations, pairwise
+from collections import Counter, defaultdict
+from itertools import accumulate, combinations, pairwise, product
 from pathlib import Path
 from zlib import crc32
 
@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.helpers import bag
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tillhouse.llm import queries
+from tillhouse.llm import packing, queries
 from tillhouse.llm.packing import Packing, cheapest_cuts, pack_in_order
 from tillhouse.llm.vocabularies import sentence_tokenizer, tokenizer_file
 
@@ -106,6 +106,18 @@ def test_stretches_are_in_order_and_independent_of_the_partitioning(spark):
     assert pieces.selectExpr("sequence_id >> 32").distinct().count() > 2
 
 
+@pytest.mark.parametrize("crowded_ids", [[None], [7], [None, 0, 7, 8]])
+def test_an_id_with_many_rows_fills_many_stretches_in_order(spark, monkeypatch, crowded_ids):
+    monkeypatch.setattr(packing, "DOCUMENTS_PER_STRETCH", 32)
+    texts = [prose(number, 3) for number in range(101)] + ["ki ki"] * 200
+    rows = [(number, "plain") for number in [None, *range(200)]] + list(product(crowded_ids, texts))
+    pieces = pack_in_order(documents(spark, rows), WORDS).collect()
+
+    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1]))
+    assert reassembled(pieces, 2048) == [(doc_id, plain_ids(text)) for doc_id, text in ordered]
+    assert max(Counter((piece.sequence_id >> 32, piece.doc_id) for piece in pieces).values()) == 32
+
+
 @pytest.mark.parametrize("by_id", [True, False])
 def test_no_rows(no_docs, by_id):
     assert pack_in_order(no_docs, WORDS, by_id=by_id).isEmpty()

@@ -4,7 +4,7 @@ The documents form one stream of tokens, and dynamic programming chooses where t
 padding, and a cut costs nothing between documents, a little between sentences and more inside a sentence.
 """
 
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -18,6 +18,7 @@ from tillhouse.functions import integer_array, range_number
 from tillhouse.llm.documents import DOC_ID, UTF8_TEXT
 from tillhouse.llm.tasks import dealt_in_turn, in_chunks, map_rows
 from tillhouse.llm.vocabularies import BYTES_PER_ENCODING, SentenceTokenizer, sentence_tokenizer, share_vocabulary
+from tillhouse.operators.ordering import running_totals
 
 DOCUMENTS_PER_STRETCH = 1024
 MAX_STRETCHES = 100_000
@@ -69,17 +70,12 @@ def pack_in_order(docs: DataFrame, tokenizer_path: str, packing: Packing = Packi
     ``by_id`` off it runs in the order in which the rows are stored, and nothing is shuffled. Stretches of it are
     packed side by side; a plan is optimal for up to ``TOKENS_PER_PLAN`` tokens, and ends with a sequence of its own.
 
-    Every row is packed, even if it repeats another or has no id; ``entry_id`` tells them apart. A null or empty text is
-    ``end_id`` alone, and a long one spans as many sequences as it needs. Other columns play no part, and no rows give
-    no rows.
+    Every row is packed, even if it repeats another or has no id; ``entry_id`` tells them apart, and many such rows
+    fill many stretches. A null or empty text is ``end_id`` alone, and a long one spans as many sequences as it needs.
+    Other columns play no part, and no rows give no rows.
     """
     rows = docs.selectExpr(DOC_ID, UTF8_TEXT)
-    if by_id:
-        starts = _stretch_starts(rows)
-        rows = rows.selectExpr(f"{range_number('doc_id', integer_array(starts), len(starts))} AS stretch", "*")
-        rows = dealt_in_turn(rows, "stretch", len(starts) + 1).sortWithinPartitions("stretch", "doc_id", "text")
-    else:
-        rows = rows.selectExpr("spark_partition_id() AS stretch", "*")
+    rows = _in_stretches(rows) if by_id else rows.selectExpr("spark_partition_id() AS stretch", "*")
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
     return map_rows(rows, lambda some: _pack(some, sentence_tokenizer(vocabulary.value), packing), PIECE_SCHEMA)
 
@@ -106,12 +102,49 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], max_tokens: i
     return chosen[::-1]
 
 
-def _stretch_starts(rows: DataFrame) -> list[int]:
-    """Ids that cut the documents into about equal stretches. They are sampled by hash, so reruns agree."""
-    per_stretch = max(DOCUMENTS_PER_STRETCH, rows.count() // MAX_STRETCHES)
-    sample = rows.select("doc_id").where(f"pmod(xxhash64(doc_id), {per_stretch // SAMPLES_PER_STRETCH}) = 0")
-    ids = sorted(sample.dropna().distinct().toArrow()["doc_id"].to_pylist())
-    return ids[SAMPLES_PER_STRETCH : len(ids) - SAMPLES_PER_STRETCH // 2 : SAMPLES_PER_STRETCH]
+def _in_stretches(rows: DataFrame) -> DataFrame:
+    """The rows in order of id and text, cut into numbered stretches of about equal size, each whole in a partition."""
+    size = max(DOCUMENTS_PER_STRETCH, rows.count() // MAX_STRETCHES)
+    starts, overflow = _stretch_starts(rows, size)
+    last_of_id = f"{overflow[None]} + {range_number('doc_id', integer_array(starts), len(starts))}"
+    rows = rows.selectExpr(f"{last_of_id} AS stretch", "*")
+
+    def arranged(numbered: DataFrame) -> DataFrame:
+        dealt = dealt_in_turn(numbered, "stretch", overflow[None] + len(starts) + 1)
+        return dealt.sortWithinPartitions("stretch", "doc_id", "text")
+
+    if not overflow:
+        return arranged(rows)
+    is_crowded = rows["doc_id"].isNull() | rows["doc_id"].isin(overflow.keys() - {None})
+    rows = rows.where(~is_crowded).selectExpr("*", "1 AS copies").union(_spread(rows.where(is_crowded), size))
+    return arranged(rows).selectExpr("*", "explode(sequence(1, copies))").select("stretch", "doc_id", "text")
+
+
+def _stretch_starts(rows: DataFrame, size: int) -> tuple[list[int], Counter]:
+    """The ids at which stretches start, and for each id with too many rows for one, how many more it fills.
+
+    Such an id starts that many stretches. The other starts are sampled by hash, so reruns agree.
+    """
+    is_sampled = f"doc_id IS NOT NULL AND pmod(xxhash64(doc_id), {size // SAMPLES_PER_STRETCH}) = 0"
+    seen = rows.groupBy("doc_id").count().where(f"count > {size} OR {is_sampled}").toArrow().to_pydict()
+    overflow = +Counter({doc_id: (count - 1) // size for doc_id, count in zip(seen["doc_id"], seen["count"])})
+    ids = sorted(set(seen["doc_id"]) - {None})
+    sampled = ids[SAMPLES_PER_STRETCH : len(ids) - SAMPLES_PER_STRETCH // 2 : SAMPLES_PER_STRETCH]
+    return sorted(sampled + [doc_id for doc_id in overflow.elements() if doc_id is not None]), overflow
+
+
+def _spread(crowded: DataFrame, size: int) -> DataFrame:
+    """Spread each id's rows over the stretches that end with their ``stretch``. Equal ones travel as ``copies``."""
+    texts = crowded.groupBy("stretch", "doc_id", "text").count()
+    placed = running_totals(texts, {"rows": "count"}, ["text"], ["doc_id"]).selectExpr(
+        "*", f"explode(sequence(rows_before DIV {size}, (rows_before + count - 1) DIV {size})) AS step"
+    )
+    return placed.selectExpr(
+        f"stretch - (rows_total - 1) DIV {size} + step AS stretch",
+        "doc_id",
+        "text",
+        f"least(rows_before + count, (step + 1) * {size}) - greatest(rows_before, step * {size}) AS copies",
+    )
 
 
 def _pack(rows: Iterator[tuple], tokenizer: SentenceTokenizer, packing: Packing) -> Iterator[tuple]:
