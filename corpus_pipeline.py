@@ -15,9 +15,10 @@ from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.packing import pack_in_order
 from tillhouse.llm.queries import TRAINING_MIX, WORD_TOKENIZER, read_table, training_labels
 from tillhouse.llm.simhash import drop_near_duplicates
+from tillhouse.llm.stages import run_stages
 from tillhouse.llm.toxicity import drop_toxic
 from tillhouse.llm.vocabularies import tokenizer_file
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +55,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next.
+
+    With an ``output_dir`` the results are kept there, and a run that was stopped skips the stages that it had finished.
+    """
+    return run_stages(STAGES, read_table(spark, sf_dir, "documents"), sf_dir, output_dir or scratch_folder(spark))
