@@ -1,6 +1,7 @@
 """Small corpora, made up for the tests."""
 
 import random
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,11 @@ def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in CLASHING if name not in rows.columns})
 
 
+def shuffle_keys(rows: DataFrame) -> list[str]:
+    """The first key of each shuffle in the plan of the rows."""
+    return re.findall(r"Exchange \w+partitioning\((\w+)", rows._jdf.queryExecution().executedPlan().toString())
+
+
 def prose(seed: int, words: int) -> str:
     """Sentences of made-up words."""
     chance = random.Random(seed)

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import bag
-from tests.llm.corpus import table
+from tests.llm.corpus import shuffle_keys, table
 from tillhouse.llm import documents, queries
 from tillhouse.llm.documents import one_row_per_id, sift, without
 
@@ -15,6 +15,13 @@ def test_an_id_names_its_first_row_whatever_other_columns_there_are(spark):
     assert chosen.dtypes == docs.dtypes and sorted(chosen.drop("first").collect()) == [(1, "a", 1), (2, None, 4)]
 
 
+def test_a_repeated_id_leaves_the_other_rows_unshuffled(spark):
+    rows = spark.range(1000).selectExpr("IF(id % 3 = 0, 0, id) AS vec_id", "string(id) AS text", "0 AS doc_id")
+    chosen = one_row_per_id(rows, "vec_id")
+    assert bag(chosen) == bag(rows.where("vec_id > 0 OR text = '0'"))
+    assert "vec_id" not in shuffle_keys(chosen) and shuffle_keys(rows.groupBy("vec_id").count()) == ["vec_id"]
+
+
 @pytest.mark.parametrize("doc_id", ["id", "id * 64", "xxhash64(id)"])
 def test_sifting_keeps_all_listed_documents_and_few_others(spark, doc_id):
     docs = spark.range(20_000).selectExpr("id", f"{doc_id} AS doc_id")

@@ -21,17 +21,20 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", order_by: Sequence[str]
     """The rows that an id names, with all their columns.
 
     A row with a null id cannot be referred to, and is left out. Of rows that share an id, the first by ``order_by``
-    stands for it, with null first and the other columns breaking ties. Where ids are unique, only they are shuffled.
+    stands for it, with null first and the other columns breaking ties. The ids are shuffled to find those that repeat,
+    and whole rows only where ``sift`` cannot rule them out.
     """
     rows = rows.where(f"{key} IS NOT NULL")
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
+    repeated = rows.select(F.col(key).alias("doc_id")).groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
         return rows
+    doubtful, unique = sift(rows, materialize(repeated), key)
     first = F.min_by(F.struct("*"), F.struct(*order_by, F.to_json(F.struct("*"))))
-    return rows.groupBy(key).agg(first.alias("first")).select("first.*")
+    return unique.union(materialize(doubtful.groupBy(key).agg(first.alias("first")).select("first.*")))
 
 
-def sift(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the documents, without a shuffle, into those whose ``doc_id`` may be listed and those whose id is not.
+def sift(docs: DataFrame, listed: DataFrame, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """Split the documents, without a shuffle, into those whose ``key`` may be a listed ``doc_id`` and the others.
 
     A join with the list then needs to shuffle only the first. The split uses a broadcast bitmap of ``BITMAP_WORDS``
     64-bit words at most. A list that would crowd it rules nothing out.
@@ -40,7 +43,7 @@ def sift(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
         return docs, docs.limit(0)
     word, bit = _bitmap_place(F.col("doc_id"))
     bitmap = F.broadcast(listed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
-    word, bit = _bitmap_place(docs["doc_id"])
+    word, bit = _bitmap_place(docs[key])
     is_marked = (word == bitmap["word"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
     return docs.join(bitmap, is_marked, "left_semi"), docs.join(bitmap, is_marked, "left_anti")
 
