@@ -92,3 +92,17 @@ def test_a_text_is_known_until_its_last_document_is_deleted(spark):
     index = index.delete(digests_of(corpus.where("doc_id < 2").union(arrivals.where("text = 'new'"))))
     assert index.probe(digests_of(arrivals)).count() == 2
     assert set(bag(drop_known(arrivals, index, corpus.where("doc_id >= 2")), "text")) == {("new",), ("once",)}
+
+
+def test_a_growing_index_gains_shards_and_keeps_every_count(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(exact_dedup, "DIGESTS_PER_SHARD", 16)
+    docs = spark.range(3000).selectExpr("id AS doc_id", "string(id DIV 2) AS text")
+    small = DigestIndex.empty(spark).insert(digests_of(docs.where("doc_id < 41")))
+    grown = small.insert(digests_of(docs.where("doc_id >= 41")))
+    assert (small.shard_count, small.size(), grown.size()) == (1, 21, 1500)
+    assert grown.shards.selectExpr("max(length(digests)) DIV 32").first()[0] <= 4 * 16
+
+    grown.save(str(tmp_path / "index"))
+    halved = DigestIndex.load(spark, str(tmp_path / "index")).delete(digests_of(docs.where("doc_id % 2 = 0")))
+    assert halved.probe(digests_of(docs)).count() == 1500
+    assert halved.delete(digests_of(docs.where("doc_id % 2 = 1"))).size() == 0

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import literal, named
+from tillhouse.llm import saving
 from tillhouse.llm.cuckoo import CuckooFilter, LiveDigests
 from tillhouse.llm.documents import DOC_ID, one_row_per_id, sift, without
 from tillhouse.llm.tasks import in_chunks, map_batches, map_rows
@@ -23,6 +24,7 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import materialize
 
 DIGESTS_PER_SHARD = 1024
+MAX_SHARD_GROWTH = 4
 DIGESTS_PER_TALLY = 500_000
 
 # A lone space is already as it should be, and not matching it makes the replacement much faster.
@@ -31,31 +33,52 @@ CONTENT = f"regexp_replace(coalesce(text, ''), {literal(IRREGULAR_SPACE)}, ' ')"
 DIGEST = f"unhex(sha2({CONTENT}, 256)) AS digest"
 
 SHARD_SCHEMA = "shard LONG, fingerprints BINARY, digests BINARY, counts BINARY, hits ARRAY<BINARY>"
+CHANGE_SCHEMA = "digest BINARY, change LONG"
 
 
 @dataclass(frozen=True)
 class DigestIndex:
     """The digests of the live documents, as one row of ``shards`` per cuckoo filter.
 
-    An index never changes: ``insert`` and ``delete`` return a new one. To keep it, write ``shards`` as a table and
-    remember ``shard_count``. The methods take tables with a column ``digest``, as ``digests_of`` makes them.
+    An index never changes: ``insert`` and ``delete`` return a new one. They take tables with a column ``digest``, as
+    ``digests_of`` makes them.
     """
 
     shards: DataFrame
     shard_count: int
 
     @classmethod
-    def empty(cls, spark: SparkSession, expected_documents: int) -> "DigestIndex":
-        """An index without digests. It holds more documents than expected by growing its filters."""
+    def empty(cls, spark: SparkSession, expected_documents: int = 0) -> "DigestIndex":
+        """An index without digests. It grows as they come, and more rarely if it is told how many to expect."""
         return cls(spark.createDataFrame([], SHARD_SCHEMA).limit(0), expected_documents // DIGESTS_PER_SHARD + 1)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "DigestIndex":
+        """The index that ``save`` wrote."""
+        shards, arrays = saving.load(spark, path)
+        return cls(shards, int(arrays["shard_count"]))
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder."""
+        saving.save(path, self.shards, shard_count=self.shard_count)
+
+    def size(self) -> int:
+        """The number of distinct live digests."""
+        return self.shards.selectExpr("coalesce(sum(length(counts)) DIV 8, 0)").first()[0]
+
     def insert(self, digests: DataFrame) -> "DigestIndex":
-        """The index with one more live document for each row."""
-        return self._changed(digests, 1)
+        """The index with one more live document for each row.
+
+        A filter that overflows doubles. Before the shards can outgrow their intended size ``MAX_SHARD_GROWTH`` times
+        over, the stored digests are dealt to more of them, so a task's share stays small however the corpus grows.
+        """
+        expected = self.size() + digests.count()
+        has_room = expected <= MAX_SHARD_GROWTH * DIGESTS_PER_SHARD * self.shard_count
+        return (self if has_room else self._resharded(expected))._changed(_tallied(digests, 1))
 
     def delete(self, digests: DataFrame) -> "DigestIndex":
         """The index with one live document fewer for each row. Digests that it doesn't hold are ignored."""
-        return self._changed(digests, -1)
+        return self._changed(_tallied(digests, -1))
 
     def hits(self) -> DataFrame:
         """The distinct digests that hit a filter during the last insertion: all repeats, and a few by chance."""
@@ -66,9 +89,12 @@ class DigestIndex:
         rows = self._beside(self.shards.select("shard", "fingerprints"), digests.select("digest").distinct())
         return map_rows(rows, _probe_shards, "digest BINARY")
 
-    def _changed(self, digests: DataFrame, sign: int) -> "DigestIndex":
-        tallies = map_batches(digests.select("digest"), _tally, "digest BINARY, documents LONG")
-        rows = self._beside(self.shards.drop("hits"), tallies.selectExpr("digest", f"{sign} * documents AS change"))
+    def _resharded(self, expected_documents: int) -> "DigestIndex":
+        stored = map_rows(self.shards.select("fingerprints", "digests", "counts"), _stored_keys, CHANGE_SCHEMA)
+        return DigestIndex.empty(self.shards.sparkSession, expected_documents)._changed(stored)
+
+    def _changed(self, changes: DataFrame) -> "DigestIndex":
+        rows = self._beside(self.shards.drop("hits"), changes)
         return DigestIndex(materialize(map_rows(rows, _change_shards, SHARD_SCHEMA)), self.shard_count)
 
     def _beside(self, shards: DataFrame, requests: DataFrame) -> DataFrame:
@@ -126,10 +152,20 @@ def _contents(docs: DataFrame, digests: DataFrame, hits: DataFrame) -> DataFrame
     return materialize(likely.join(suspects, "doc_id").selectExpr("doc_id", "digest", f"{CONTENT} AS content"))
 
 
+def _tallied(digests: DataFrame, sign: int) -> DataFrame:
+    """The ``change`` in the count of each digest, with a task's copies merged before they are shuffled."""
+    tallies = map_batches(digests.select("digest"), _tally, CHANGE_SCHEMA)
+    return tallies.selectExpr("digest", f"{sign} * change AS change")
+
+
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches, len, DIGESTS_PER_TALLY):
         tally = pa.Table.from_batches(chunk).column("digest").value_counts()
-        yield pa.record_batch(tally.flatten(), ["digest", "documents"])
+        yield pa.record_batch(tally.flatten(), ["digest", "change"])
+
+
+def _stored_keys(shards: Iterator[tuple]) -> Iterator[tuple]:
+    return (entry for stored in shards for entry in LiveDigests.restore(*stored))
 
 
 def _change_shards(rows: Iterator[tuple]) -> Iterator[tuple]:
