@@ -69,6 +69,15 @@ def test_copies_of_one_vector_are_split_over_blocks_and_tie_by_id(spark, monkeyp
     assert recall(index.search(rows.where("vec_id IN (1, 800)"), 10, 1), vectors, [1, 800]) == 1
 
 
+def test_neither_saving_the_index_nor_the_size_of_query_blocks_changes_a_search(spark, monkeypatch, tmp_path):
+    rows = table(spark, list(enumerate(clustered(600).tolist())), VECTORS)
+    index = LearnedIndex.build(rows)
+    expected = sorted(index.search(rows, 10, 2).collect())
+    index.save(str(tmp_path / "index"))
+    monkeypatch.setattr(neighbors, "QUERIES_PER_BLOCK", 16)
+    assert sorted(LearnedIndex.load(spark, str(tmp_path / "index")).search(rows, 10, 2).collect()) == expected
+
+
 def test_more_parts_are_searched_when_the_first_hold_too_few(spark):
     rows = table(spark, list(enumerate(clustered(600).tolist())), VECTORS)
     assert LearnedIndex.build(rows).search(rows.where("vec_id = 0"), 400, 1).count() == 400

@@ -15,9 +15,10 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import named
+from tillhouse.llm import saving
 from tillhouse.llm.documents import one_row_per_id
 from tillhouse.llm.routing import Router
 from tillhouse.llm.tasks import in_chunks, map_batches
@@ -62,8 +63,7 @@ class LearnedIndex:
         router = Router.fit(sample[trials:], seed)
 
         filed = map_batches(vectors, partial(_file, router), f"{vectors.schema.toNullable().toDDL()}, part LONG")
-        counts = dict(filed.groupBy("part").count().collect())
-        sizes = np.array([counts.get(part, 0) for part in range(router.part_count)])
+        sizes = _part_sizes(filed, router.part_count)
         blocks = materialize(_in_blocks(filed, _block_count(sizes, dimensions)))
 
         everywhere = map_batches(blocks, partial(_scan, ids[:trials], sample[:trials], k), CANDIDATE_SCHEMA)
@@ -71,6 +71,17 @@ class LearnedIndex:
         found_at = [turns[row.query_id][row.part] for row in _best(everywhere, k).collect()] or [len(sizes) - 1]
         return cls(router, blocks, sizes, np.bincount(found_at, minlength=len(sizes)).cumsum() / len(found_at))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LearnedIndex":
+        """The index that ``save`` wrote."""
+        blocks, arrays = saving.load(spark, path)
+        router = Router(arrays["center"], float(arrays["scale"]), arrays["layers"])
+        return cls(router, blocks, arrays["sizes"], arrays["recall"])
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder."""
+        saving.save(path, self.blocks, sizes=self.sizes, recall=self.recall, **vars(self.router))
+
     def probes_for(self, target_recall: float) -> int:
         """The fewest parts to search with which the trial queries reached this recall."""
         return int(np.searchsorted(self.recall, target_recall)) + 1
@@ -84,7 +95,8 @@ class LearnedIndex:
         queries = _usable(queries).where(f"cardinality(embedding) = {dimensions}")
         route = partial(_route, self.router, self.sizes, probes, k)
         routed = map_batches(queries, route, f"{queries.schema.toNullable().toDDL()}, part LONG")
-        asked = _in_blocks(routed, str(queries.count() // QUERIES_PER_BLOCK + 1)).selectExpr(
+        # Each block of queries takes a copy of its part's vectors, so a part's queries fill as few blocks as they can.
+        asked = _in_blocks(routed, _by_part(_part_sizes(routed, len(self.sizes)) // QUERIES_PER_BLOCK + 1)).selectExpr(
             "part",
             f"explode(sequence(0, ({_block_count(self.sizes, dimensions)} - 1) DIV {BLOCKS_PER_TILE})) AS tile",
             "ids AS query_ids",
@@ -120,7 +132,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _block_count(sizes: np.ndarray, dimensions: int) -> str:
     """The number of blocks in a row's ``part``."""
     rows_per_block = min(ceil(VALUES_PER_BLOCK / dimensions), MAX_BLOCK_ROWS)
-    return f"array({', '.join(map(str, sizes // rows_per_block + 1))})[int(part)]"
+    return _by_part(sizes // rows_per_block + 1)
+
+
+def _by_part(numbers: np.ndarray) -> str:
+    return f"array({', '.join(map(str, numbers))})[int(part)]"
+
+
+def _part_sizes(filed: DataFrame, part_count: int) -> np.ndarray:
+    counts = dict(filed.groupBy("part").count().collect())
+    return np.array([counts.get(part, 0) for part in range(part_count)])
 
 
 def _in_blocks(filed: DataFrame, block_count: str) -> DataFrame:
