@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.helpers import bag, by_key
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, ODD_TEXTS, documents, prose, table, with_clashes
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, ODD_TEXTS, documents, prose, shuffle_keys, table, with_clashes
 from tillhouse.llm import queries, text_cnn, toxicity
 
 LABELS = "doc_id LONG, toxic INT"
@@ -81,6 +81,17 @@ def test_odd_rows_stay_and_toxic_ones_go(spark):
     assert by_key(kept, "doc_id", "lang").keys() == {*ODD_TEXTS, *(n for n in range(100, 400) if n % 4)}
 
 
+def test_a_saved_filter_judges_new_documents_alike_and_shuffles_none(spark, tmp_path):
+    old, new = (documents(spark, [(n, example(n), "en") for n in range(first, first + 200)]) for first in (0, 200))
+    fitted = toxicity.ToxicityFilter.fit(old, old.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic"))
+    fitted.save(str(tmp_path / "filter"))
+    loaded = toxicity.ToxicityFilter.load(spark, str(tmp_path / "filter"))
+    assert bag(loaded.rate(new)) == bag(fitted.rate(new))
+    assert bag(loaded.keep(new)) == bag(new.where("doc_id % 4 > 0")) and not shuffle_keys(loaded.keep(new))
+    with pytest.raises(FileNotFoundError, match="no finished model"):
+        toxicity.ToxicityFilter.load(spark, str(tmp_path))
+
+
 def test_no_labels_and_no_rows(spark, odd_docs, no_docs):
     rated = toxicity.rate_toxicity(odd_docs, table(spark, [], LABELS))
     assert by_key(rated, "doc_id", "rejected") == dict.fromkeys(ODD_TEXTS, False)

@@ -10,7 +10,8 @@ from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,18 +28,17 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for a function of this library, which need not be installed on the executors.
-
-    Unless the session has a limit of its own on the size of Arrow batches, this gives it a small one. Spark's default
-    lets batches of documents grow to where their buffers, which lie outside the heap, endanger the executor.
-    """
-    spark = rows.sparkSession
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BYTES_PER_BATCH)
-    _ship_library(spark.sparkContext)
+    """``mapInArrow`` for a function of this library, which need not be installed on the executors."""
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
+def map_column(spark: SparkSession, values: Column, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
+    """A column that a function of this library makes from another. The rest of each row stays in the JVM."""
+    _prepare(spark)
+    return F.arrow_udf(function, kind)(values)
+
+
 def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition through a generator of tuples. Rows travel to and from it as Arrow batches."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -87,6 +87,16 @@ def _size(row: tuple) -> int:
     return size
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and give the session a small limit on the size of Arrow batches unless it has its own.
+
+    Spark's default lets batches of documents grow to where their buffers, outside the heap, endanger the executor.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BYTES_PER_BATCH)
+    _ship_library(spark.sparkContext)
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     package, content = Path(__file__).parents[1], io.BytesIO()

@@ -5,17 +5,17 @@ document labeled both ways is toxic. A null text is the empty text, and a null l
 Ids are read as in ``one_row_per_id``, other columns play no part, and no rows give no rows.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import integer_array, named
-from tillhouse.llm import text_cnn
-from tillhouse.llm.documents import DOC_ID, TEXT, one_row_per_id, without
-from tillhouse.llm.tasks import in_chunks, map_rows
+from tillhouse.llm import saving, text_cnn
+from tillhouse.llm.documents import DOC_ID, TEXT, one_row_per_id, sift
+from tillhouse.llm.tasks import in_chunks, map_column
 from tillhouse.llm.text_cnn import TextCnn
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.relations import union_all
@@ -40,25 +40,67 @@ class Sample:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class ToxicityFilter:
+    """A classifier and the ``thresholds`` of the languages, to be fitted once and applied to any documents.
+
+    A score, from 0 to 1, depends on the text alone. A document is rejected if its score reaches its language's
+    threshold. Texts are judged in the tasks that read them, so none is shuffled however many are rejected.
+    """
+
+    model: TextCnn
+    thresholds: DataFrame
+    default_threshold: float
+
+    @classmethod
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, sample: Sample = Sample(), default_threshold: float = DEFAULT_THRESHOLD
+    ) -> "ToxicityFilter":
+        """Train on a sample of the labeled documents, and calibrate the thresholds on all of them."""
+        docs = one_row_per_id(docs.select("doc_id", "text", "lang"))
+        model, (labeled, _) = fit_classifier(docs, labels, sample), sift(docs, labels)
+        scores = materialize(_scored(labeled, model, F.expr(DOC_ID)))
+        return cls(model, materialize(calibrate_thresholds(scores, labels, default_threshold)), default_threshold)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityFilter":
+        """The filter that ``save`` wrote."""
+        thresholds, arrays = saving.load(spark, path)
+        default_threshold = float(arrays.pop("default_threshold"))
+        return cls(TextCnn(**arrays), thresholds, default_threshold)
+
+    def save(self, path: str) -> None:
+        """Write the filter to a new folder."""
+        saving.save(path, self.thresholds, default_threshold=self.default_threshold, **vars(self.model))
+
+    def rate(self, docs: DataFrame) -> DataFrame:
+        """One row per document: ``doc_id``, ``lang``, ``score``, its language's ``threshold``, and ``rejected``."""
+        return self._judged(one_row_per_id(docs.select("doc_id", "text", "lang")), F.expr(DOC_ID))
+
+    def keep(self, docs: DataFrame) -> DataFrame:
+        """The documents that aren't rejected, with all their columns."""
+        judged = self._judged(one_row_per_id(docs), F.struct("*").alias("document"))
+        return judged.where("NOT rejected").select("document.*")
+
+    def _judged(self, docs: DataFrame, carried: Column) -> DataFrame:
+        scores = _scored(docs, self.model, carried)
+        return (
+            skew_join(scores, self.thresholds, "lang", "left", nulls_match=True)
+            .withColumn("threshold", F.coalesce("threshold", F.lit(self.default_threshold)))
+            .selectExpr("*", "score >= threshold AS rejected")
+        )
+
+
 def rate_toxicity(
     docs: DataFrame, labels: DataFrame, sample: Sample = Sample(), default_threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``lang``, ``score``, its language's ``threshold``, and ``rejected``.
-
-    The score, from 0 to 1, depends on the text alone. A document is rejected if its score reaches the threshold.
-    """
-    docs = one_row_per_id(docs.select("doc_id", "text", "lang"))
-    scores = materialize(score_texts(docs, fit_classifier(docs, labels, sample)))
-    thresholds = materialize(calibrate_thresholds(scores, labels, default_threshold))
-    threshold = f"coalesce(threshold, {default_threshold}D)"
-    return skew_join(scores, thresholds, "lang", "left", nulls_match=True).selectExpr(
-        "doc_id", "lang", "score", f"{threshold} AS threshold", f"score >= {threshold} AS rejected"
-    )
+    """Each document's score, threshold and verdict by a ``ToxicityFilter`` fitted to the labeled ones."""
+    return ToxicityFilter.fit(docs, labels, sample, default_threshold).rate(docs)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, sample: Sample = Sample()) -> DataFrame:
     """The documents that ``rate_toxicity`` doesn't reject, with all their columns."""
-    return without(docs, rate_toxicity(docs, labels, sample).where("rejected"))
+    return ToxicityFilter.fit(docs, labels, sample).keep(docs)
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame, sample: Sample = Sample()) -> TextCnn:
@@ -74,18 +116,6 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, sample: Sample = Sample()
     return text_cnn.train(examples["text"].to_pylist(), is_toxic, toxic_share, sample.seed)
 
 
-def score_texts(docs: DataFrame, model: TextCnn) -> DataFrame:
-    """``doc_id``, ``lang`` and ``score`` for every row, without a shuffle."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for some in in_chunks(rows, lambda row: len(row[2]) + 64, text_cnn.CHARS_PER_PASS):
-            ids, languages, texts = zip(*some)
-            yield from zip(ids, languages, shared.value.scores(texts).tolist())
-
-    return map_rows(docs.selectExpr(DOC_ID, "string(lang)", TEXT), score, "doc_id LONG, lang STRING, score DOUBLE")
-
-
 def calibrate_thresholds(scores: DataFrame, labels: DataFrame, default: float = DEFAULT_THRESHOLD) -> DataFrame:
     """``lang`` and the ``threshold``, in hundredths, with the best F1 over all its labeled documents.
 
@@ -112,6 +142,18 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame, default: float =
     return trials.where(f"fewest >= {MIN_LABELS_TO_CALIBRATE}").groupBy("lang").agg(*named(threshold=best))
 
 
+def _scored(docs: DataFrame, model: TextCnn, carried: Column) -> DataFrame:
+    """The carried column, ``lang`` and ``score`` for every row, without a shuffle."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def score(texts: pa.Array) -> pa.Array:
+        passes = in_chunks(texts.to_pylist(), lambda text: len(text) + 64, text_cnn.CHARS_PER_PASS)
+        return pa.array(np.concatenate([np.empty(0), *map(shared.value.scores, passes)]))
+
+    scores = map_column(docs.sparkSession, F.expr(TEXT), score, "DOUBLE")
+    return docs.select(carried, F.expr("string(lang) AS lang"), scores.alias("score"))
+
+
 def _within_budget(drawn: DataFrame, chars: int) -> list[int]:
     """The ids of the distinct drawn texts that, in the order of their draw, fit into so many characters per class."""
     left, chosen = {True: chars, False: chars}, {}
