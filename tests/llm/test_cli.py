@@ -38,6 +38,15 @@ def run(spark, paths, stored):
     return run_command
 
 
+@pytest.fixture
+def saved(paths, stored):
+    def run_command(*arguments: str, rows) -> str:
+        main([*arguments, stored(rows), output := next(paths)])
+        return output
+
+    return run_command
+
+
 def ids(rows) -> Counter:
     return Counter(row.doc_id for row in rows.collect())
 
@@ -47,10 +56,20 @@ def test_duplicates_are_dropped_or_reported(run):
     assert by_key(run("near-dedup", "--report"), "doc_id", "component_id") == {1: 1, 2: 1, 3: 1, 4: 4}
 
 
-def test_toxic_documents_go(spark, run, stored):
+def test_a_saved_index_follows_a_changing_corpus(spark, run, saved, stored):
+    docs = documents(spark, ROWS)
+    index = saved("index-digests", rows=docs.where("doc_id IN (1, 3)"))
+    index = saved("index-digests", "--index", index, rows=docs.where("doc_id = 4"))
+    index = saved("forget-digests", "--index", index, rows=docs.where("doc_id = 3"))
+    assert ids(run("drop-known", "--index", index, "--corpus", stored(docs))) == Counter([3])
+
+
+def test_toxic_documents_go(spark, run, saved, stored):
     docs = documents(spark, [(n, prose(n, 20) + "grok" * (n % 4 == 0), "en") for n in range(200)])
     labels = stored(table(spark, [(n, int(n % 4 == 0)) for n in range(150)], "doc_id LONG, toxic INT"))
     assert ids(run("toxicity", "--labels", labels, rows=docs)) == Counter(n for n in range(200) if n % 4)
+    model = saved("fit-toxicity", "--labels", labels, rows=docs)
+    assert ids(run("toxicity", "--model", model, rows=docs.where("doc_id > 195"))) == Counter([197, 198, 199])
 
 
 def test_the_key_comes_from_a_file(run, tmp_path):
@@ -82,10 +101,13 @@ def test_a_chat_is_rendered(spark, run):
     assert by_key(run("chat", rows=events), "conv_id", "formatted") == {1: "[INST]hi[/INST]"}
 
 
-def test_neighbors_are_found(spark, run, stored):
+def test_neighbors_are_found(spark, run, saved, stored):
     vectors = table(spark, [(n, [float(n * n), 1.0]) for n in range(9)], "vec_id LONG, embedding ARRAY<DOUBLE>")
     found = run("neighbors", "--queries", stored(vectors.where("vec_id = 5")), "--count", "2", rows=vectors)
     assert by_key(found, "rank", "vec_id") == {1: 4, 2: 6}
+    index = saved("index-vectors", rows=vectors)
+    found = run("search", "--index", index, "--count", "2", rows=vectors.where("vec_id = 0"))
+    assert by_key(found, "rank", "vec_id") == {1: 1, 2: 2}
 
 
 def test_an_existing_folder_is_left_alone(spark, stored):

@@ -1,4 +1,4 @@
-"""Prepare text for language models. Each command reads a Parquet table and writes a new one."""
+"""Prepare text for language models. Each command reads a Parquet table and writes a new table, model or index."""
 
 import argparse
 from argparse import Namespace
@@ -8,15 +8,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.chat import HEADERS, INSTRUCT, format_chats
-from tillhouse.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
+from tillhouse.llm.documents import one_row_per_id
+from tillhouse.llm.exact_dedup import DigestIndex, digests_of, drop_exact_duplicates, drop_known, find_exact_duplicates
 from tillhouse.llm.mixing import Mix, mix_sources, plan_mix
-from tillhouse.llm.neighbors import nearest_neighbors
+from tillhouse.llm.neighbors import LearnedIndex, nearest_neighbors
 from tillhouse.llm.packing import Packing, pack_in_order
 from tillhouse.llm.simhash import drop_near_duplicates, find_near_duplicates
 from tillhouse.llm.surrogates import replace_personal_data
 from tillhouse.llm.token_counts import apply_edits, count_tokens
 from tillhouse.llm.token_matrices import pack_best_fit
-from tillhouse.llm.toxicity import drop_toxic, rate_toxicity
+from tillhouse.llm.toxicity import ToxicityFilter
 from tillhouse.session import get_session
 
 TEMPLATES = {"instruct": INSTRUCT, "headers": HEADERS}
@@ -25,18 +26,41 @@ TEMPLATES = {"instruct": INSTRUCT, "headers": HEADERS}
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. An output folder that already exists is refused and left as it is."""
     args = _parser().parse_args(argv)
-    rows = get_session(args.master).read.parquet(args.input)
-    args.action(rows, args).write.parquet(args.output, compression="zstd")
+    result = args.action(get_session(args.master).read.parquet(args.input), args)
+    if isinstance(result, DataFrame):
+        result.write.parquet(args.output, compression="zstd")
+    else:
+        result.save(args.output)
+
+
+def _fit_toxicity(docs: DataFrame, args: Namespace) -> ToxicityFilter:
+    return ToxicityFilter.fit(docs, docs.sparkSession.read.parquet(args.labels))
 
 
 def _toxicity(docs: DataFrame, args: Namespace) -> DataFrame:
-    return (rate_toxicity if args.report else drop_toxic)(docs, docs.sparkSession.read.parquet(args.labels))
+    toxicity = ToxicityFilter.load(docs.sparkSession, args.model) if args.model else _fit_toxicity(docs, args)
+    return toxicity.rate(docs) if args.report else toxicity.keep(docs)
 
 
 def _exact_dedup(docs: DataFrame, args: Namespace) -> DataFrame:
     return (find_exact_duplicates if args.report else drop_exact_duplicates)(docs)
 
 
+def _index_digests(docs: DataFrame, args: Namespace) -> DigestIndex:
+    spark = docs.sparkSession
+    index = DigestIndex.load(spark, args.index) if args.index else DigestIndex.empty(spark)
+    return index.insert(digests_of(one_row_per_id(docs)))
+
+
+def _forget_digests(docs: DataFrame, args: Namespace) -> DigestIndex:
+    return DigestIndex.load(docs.sparkSession, args.index).delete(digests_of(one_row_per_id(docs)))
+
+
+def _drop_known(docs: DataFrame, args: Namespace) -> DataFrame:
+    spark = docs.sparkSession
+    return drop_known(docs, DigestIndex.load(spark, args.index), spark.read.parquet(args.corpus))
+
+
 def _near_dedup(docs: DataFrame, args: Namespace) -> DataFrame:
     return (find_near_duplicates if args.report else drop_near_duplicates)(docs, args.shingle_words, args.max_distance)
 
@@ -74,6 +98,18 @@ def _neighbors(vectors: DataFrame, args: Namespace) -> DataFrame:
     return nearest_neighbors(vectors, vectors.sparkSession.read.parquet(args.queries), args.count, args.recall)
 
 
+def _index_vectors(vectors: DataFrame, args: Namespace) -> LearnedIndex:
+    index = LearnedIndex.build(vectors, args.count)
+    if index is None:
+        raise ValueError(f"{args.input} holds no usable vector")
+    return index
+
+
+def _search(queries: DataFrame, args: Namespace) -> DataFrame:
+    index = LearnedIndex.load(queries.sparkSession, args.index)
+    return index.search(queries, args.count, index.probes_for(args.recall))
+
+
 def _source_weight(text: str) -> tuple[str, float]:
     source, weight = text.rsplit("=", 1)
     return source, float(weight)
@@ -87,6 +123,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--report", action="store_true", help="write the decision on each document, not the documents")
     ranks = argparse.ArgumentParser(add_help=False)
     ranks.add_argument("--ranks", required=True, help="a .tiktoken rank file")
+    index = argparse.ArgumentParser(add_help=False)
+    index.add_argument("--index", required=True, help="the folder of a saved index")
+    count = argparse.ArgumentParser(add_help=False)
+    count.add_argument("--count", type=int, default=10, help="the number of neighbors per query")
+    recall = argparse.ArgumentParser(add_help=False)
+    recall.add_argument("--recall", type=float, default=0.95, help="the share of true neighbors to aim for")
 
     def command(name: str, action: Callable, purpose: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=shared, help=purpose, description=purpose)
@@ -97,9 +139,18 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     toxicity = command("toxicity", _toxicity, "keep the documents that aren't toxic", report)
-    toxicity.add_argument("--labels", required=True, help="a table of doc_id and toxic to learn from")
+    learned = toxicity.add_mutually_exclusive_group(required=True)
+    learned.add_argument("--labels", help="a table of doc_id and toxic to learn from")
+    learned.add_argument("--model", help="a folder that fit-toxicity wrote")
+    fit = command("fit-toxicity", _fit_toxicity, "save a toxicity filter for use on other documents")
+    fit.add_argument("--labels", required=True, help="a table of doc_id and toxic to learn from")
 
     command("exact-dedup", _exact_dedup, "keep one of each group of equal texts", report)
+    digests = command("index-digests", _index_digests, "save an index of the documents' texts")
+    digests.add_argument("--index", help="a saved index to start from, which stays as it is")
+    command("forget-digests", _forget_digests, "save an index from which these documents are gone", index)
+    known = command("drop-known", _drop_known, "keep the documents whose texts an indexed corpus lacks", index)
+    known.add_argument("--corpus", required=True, help="the indexed documents, against which hits are verified")
 
     near = command("near-dedup", _near_dedup, "keep one of each group of nearly equal texts", report)
     near.add_argument("--shingle-words", type=int, default=4)
@@ -130,8 +181,8 @@ def _parser() -> argparse.ArgumentParser:
     chat = command("chat", _chat, "fold a log of chat events into formatted conversations")
     chat.add_argument("--template", choices=TEMPLATES, default="instruct")
 
-    neighbors = command("neighbors", _neighbors, "find the nearest vectors of each query")
+    neighbors = command("neighbors", _neighbors, "find the nearest vectors of each query", count, recall)
     neighbors.add_argument("--queries", required=True, help="a table of vec_id and embedding, like the input")
-    neighbors.add_argument("--count", type=int, default=10)
-    neighbors.add_argument("--recall", type=float, default=0.95, help="the share of true neighbors to aim for")
+    command("index-vectors", _index_vectors, "save an index of the vectors, with its measured recall", count)
+    command("search", _search, "find the nearest indexed vectors of each input vector", index, count, recall)
     return parser
