@@ -35,8 +35,13 @@ def map_batches(
 
 def map_column(spark: SparkSession, values: Column, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """A column that a function of this library makes from another. The rest of each row stays in the JVM."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(function, batches)
+        pa.default_memory_pool().release_unused()
+
     _prepare(spark)
-    return F.arrow_udf(function, kind)(values)
+    return F.arrow_udf(run, kind)(values)
 
 
 def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
