@@ -117,6 +117,23 @@ def as_text(rows: DataFrame, *columns: str) -> list[str]:
     return [str(value) for value in row]
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Compute the rows, and return the size of all that this shuffled, before compression."""
+    rows.collect()
+    steps, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        else:
+            steps += [step.children().apply(place) for place in range(step.children().size())]
+            if step.nodeName() == "Exchange":
+                total += step.metrics().apply("dataSize").value()
+    return total
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """What DuckDB makes of a statement over a data folder."""
     with duckdb.connect() as database:

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import duckdb
 import pytest
 
-from tests.helpers import Stopped, bag, stopping_before_commit, write_sources
+from tests.helpers import Stopped, bag, shuffled_bytes, stopping_before_commit, write_sources
 from tillhouse.inventory.change_log import KNOWN_FROM, TRACKED_MODELS, log_changes
 from tillhouse.inventory.queries import inventory_change_log
 from tillhouse.plain_sql import load_plain_sql
@@ -14,6 +14,8 @@ from tillhouse.plans.shop import Shop
 from tillhouse.run import DEFAULT_RUN_DATE, Run
 from tillhouse.sources.parquet import source_path
 from tillhouse.sources.schemas import SCHEMAS
+from tillhouse.sources.stored_table import StoredTable
+from tillhouse.sources.warehouse import AUDIT
 
 
 def models_by_plain_sql(data_dir: str, day: date) -> dict[tuple[str, int], dict]:
@@ -60,3 +62,41 @@ def test_a_run_stopped_before_logging_is_completed_by_the_next_and_repeats_add_n
     changes = (1, "inserted", None, None), (2, "updated", "Oak", "Elm")
     expected = {(model, *change): 1 for model in ("dim_suppliers", "rpt_supplier_performance") for change in changes}
     assert run(2, "Elm") == run(2, "Ash") == run(1, "Yew") == expected
+
+
+def test_rows_are_compared_without_spelling_out_their_names_and_values(spark, tmp_path, monkeypatch):
+    counts = [{"snapshot_id": number, "product_id": number, "quantity_on_hand": number} for number in range(2000)]
+    shop = Shop(spark, write_sources(tmp_path, raw_inventory_snapshots=counts))
+    log_changes(shop)
+    shuffled, replace = [], StoredTable.replace
+
+    def record(table: StoredTable, rows, **options) -> None:
+        shuffled.append(shuffled_bytes(rows))
+        replace(table, rows, **options)
+
+    monkeypatch.setattr(StoredTable, "replace", record)
+    assert bag(log_changes(shop.on(date(2025, 7, 2))), "change_type") == {("inserted",): len(counts)}
+    assert 0 < sum(shuffled) < 600 * len(counts)
+
+
+def test_a_version_stored_as_text_cells_is_continued_even_if_columns_came_and_went(spark, tmp_path):
+    shop = Shop(spark, write_sources(tmp_path, raw_suppliers=[{"supplier_name": "Elm"}]))
+    earlier = shop.read("dim_suppliers").selectExpr(
+        "* EXCEPT (supplier_name, supplier_tier)", "'Oak' AS supplier_name", "7 AS retired"
+    )
+    cells = ", ".join(f"struct('{each}' AS name, string({each}) AS value)" for each in earlier.columns)
+    stored = earlier.selectExpr(
+        "struct('dim_suppliers' AS table_name, supplier_id AS row_id) AS row_key",
+        "'inserted' AS change_type",
+        f"array({cells}) AS cells",
+        "IF(false, cells, NULL) AS old_cells",
+    )
+    shop.warehouse.table(AUDIT, "inventory_model_versions").replace(stored, progress="2025-06-30")
+    for run in (shop, shop.on(date(2025, 7, 2))):
+        log = log_changes(run).where("table_name = 'dim_suppliers' AND row_id = 1")
+        assert bag(log.selectExpr("day(run_date)", "change_type", "column_name", "old_value", "new_value")) == {
+            (30, "inserted", None, None, None): 1,
+            (1, "updated", "supplier_name", "Oak", "Elm"): 1,
+            (1, "updated", "supplier_tier", None, "silver"): 1,
+            (1, "updated", "retired", "7", None): 1,
+        }

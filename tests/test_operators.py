@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, by_key, frame
+from tests.helpers import bag, by_key, frame, shuffled_bytes
 from tillhouse.functions import named
 from tillhouse.operators.graphs import connected_components, trace_to_root
 from tillhouse.operators.joins import as_of_join, skew_join
@@ -207,3 +207,13 @@ def test_compare_versions_treats_null_as_a_value(spark):
 def test_cents_round_half_away_from_zero(spark, places, expected):
     dollars = cents_to_dollars(frame(spark, amount=[-250, 149, 5, None]), ["amount"], places)
     assert [str(row.amount) for row in dollars.collect()] == [*expected, "None"]
+
+
+def test_ordinary_rows_are_not_shuffled_in_full_to_find_outliers(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(10_000).selectExpr(
+        "id", "id % 10 AS key", "IF(id < 20, 1000, id % 7) AS size", "rpad(string(id), 500, '.') AS note"
+    )
+    unusual = outliers(rows, "key", "size")
+    assert shuffled_bytes(unusual) < 10_000 * 500 / 20
+    assert bag(unusual, "id") == {(number,): 1 for number in range(20)}

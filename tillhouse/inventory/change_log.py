@@ -1,15 +1,14 @@
 """A lasting log of what each run changed in the supplier, stock history and inventory report models."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import literal
-from tillhouse.operators.relations import union_all
 from tillhouse.operators.versions import compare_versions
 from tillhouse.plans.shop import Shop
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.stored_table import StoredTable
 from tillhouse.sources.warehouse import AUDIT
 
@@ -52,42 +51,88 @@ def log_changes(shop: Shop) -> DataFrame:
     if versions.exists():
         _copy_changes(versions, log)
     if run_date > (versions.progress() or ""):
-        new = _current_rows(shop)
-        old = versions.read().where("cells IS NOT NULL").select(new.columns) if versions.exists() else new.limit(0)
-        compared = compare_versions(old, new, "row_key", ["cells"]).selectExpr(
-            "row_key", "change_type", "new.cells", "IF(change_type = 'updated', old.cells, NULL) AS old_cells"
-        )
-        versions.replace(compared, progress=run_date)
+        _compute_shared_inputs(shop)
+        stored = _read_versions(versions) if versions.exists() else None
+        compared = side_by_side(shop.spark, lambda name: _next_version(shop, stored, name), TRACKED_MODELS)
+        together = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), compared)
+        versions.replace(together, progress=run_date)
         _copy_changes(versions, log)
     return log.read()
 
 
-def _current_rows(shop: Shop) -> DataFrame:
-    """Every tracked row, with its values as named text ``cells``. Doubles are left out, as their last digits vary."""
+def _compute_shared_inputs(shop: Shop) -> None:
+    shop.compute_once("current_products")
     shop.compute_once("stg_product_suppliers")
     shop.compute_once("dim_suppliers")
+    # A run that continues from the warehouse reads the ledger's two reports as they are stored.
+    if shop.data_dir:
+        shop.compute_once("ledger_timeline")
 
-    def as_cells(name: str) -> DataFrame:
-        rows = shop.read(name)
-        cells = (f"struct('{each}' AS name, string({each}) AS value)" for each, kind in rows.dtypes if kind != "double")
-        key = f"struct('{name}' AS table_name, {TRACKED_MODELS[name]} AS row_id)"
-        return materialize(rows.selectExpr(f"{key} AS row_key", f"array({', '.join(cells)}) AS cells"))
 
-    return union_all(side_by_side(shop.spark, as_cells, TRACKED_MODELS))
+def _next_version(shop: Shop, stored: DataFrame | None, name: str) -> DataFrame:
+    """A model's rows, in a column of its name, each with its ``changes`` from the stored version.
 
+    Values are compared and stored in their own types, which takes far less room than text, and only those that
+    changed are spelled out. Doubles are left out, as their last digits vary.
+    """
+    key, rows = TRACKED_MODELS[name], shop.read(name)
+    new = rows.select([column for column, kind in rows.dtypes if kind != "double"])
+    old = new.limit(0)
+    if stored is not None and name in stored.columns:
+        old = stored.where(f"table_name = '{name}' AND change_type <> 'deleted'").select(f"{name}.*")
+    columns = [column for column in dict.fromkeys(new.columns + old.columns) if column != key]
+    # A column that the model has gained, lost or given another type is compared as text.
+    alike = dict(set(old.dtypes) & set(new.dtypes))
+    compared_as = {column: column if column in alike else f"_text_{column}" for column in columns}
+
+    def keyed(side: DataFrame) -> DataFrame:
+        texts = (
+            f"string({column if column in side.columns else 'NULL'}) AS {compared_as[column]}"
+            for column in columns
+            if column not in alike
+        )
+        return side.selectExpr(f"struct(bigint({key}) AS row_id) AS row_key", f"* EXCEPT ({key})", *texts)
 
-def _copy_changes(versions: StoredTable, log: StoredTable) -> None:
-    """Append the stored run's changes, unless the log has them. A row that came or went is a single entry."""
-    run_date = date.fromisoformat(versions.progress())
+    values = ", ".join(f"row_key.row_id AS {key}" if column == key else f"new.{column}" for column in new.columns)
+    pairs = ", ".join(
+        f"struct('{column}' AS column_name, string(old.{value}) AS old_value, string(new.{value}) AS new_value)"
+        for column, value in compared_as.items()
+    )
+    return compare_versions(keyed(old), keyed(new), "row_key", list(compared_as.values())).selectExpr(
+        f"'{name}' AS table_name",
+        "row_key.row_id",
+        "change_type",
+        f"IF(change_type = 'updated', {_differing(f'array({pairs})')}, NULL) AS changes",
+        f"IF(change_type = 'deleted', NULL, struct({values})) AS {name}",
+    )
+
+
+def _differing(pairs: str) -> str:
+    return f"filter({pairs}, pair -> NOT pair.old_value <=> pair.new_value)"
+
+
+def _read_versions(versions: StoredTable) -> DataFrame:
+    """The stored run, as ``_next_version`` lays it out. Earlier releases stored rows as named text ``cells``."""
+    stored = versions.read()
+    if "cells" not in stored.columns:
+        return stored
     pairs = """map_values(map_zip_with(
         map_from_entries(old_cells), map_from_entries(cells),
         (name, old, new) -> struct(name AS column_name, old AS old_value, new AS new_value)
     ))"""
-    changed = versions.read().where("change_type <> 'unchanged'")
+    layouts = stored.where("cells IS NOT NULL").select("row_key.table_name", "cells.name").distinct().collect()
+    models = (
+        f"struct({', '.join(f'get(cells, {place}).value AS {each}' for place, each in enumerate(columns))}) AS {name}"
+        for name, columns in layouts
+    )
+    return stored.selectExpr("row_key.*", "change_type", f"{_differing(pairs)} AS changes", *models)
+
+
+def _copy_changes(versions: StoredTable, log: StoredTable) -> None:
+    """Append the stored run's changes, unless the log has them. A row that came or went is a single entry."""
+    run_date = date.fromisoformat(versions.progress())
+    changed = _read_versions(versions).where("change_type <> 'unchanged'")
     entries = changed.selectExpr(
-        f"{literal(run_date)} AS run_date",
-        "row_key.*",
-        "change_type",
-        f"inline_outer(filter({pairs}, pair -> NOT pair.old_value <=> pair.new_value))",
+        f"{literal(run_date)} AS run_date", "table_name", "row_id", "change_type", "inline_outer(changes)"
     )
     log.append(entries, batch_id=run_date.toordinal())

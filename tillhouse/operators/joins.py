@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import all_of, month_number
+from tillhouse.functions import all_of, month_number, named
+
+# The size of the bitmap by which rows are screened. It is broadcast, in 262,144 words at most.
+SCREEN_BITS = 2**24
 
 
 def splittable_match(left: str, right: str, equals: str = "=") -> str:
@@ -39,6 +42,18 @@ def skew_join(
     return joined.drop(*renamed.values())
 
 
+def may_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row whose keys are among the wanted ones, and some others, found without shuffling the rows.
+
+    It goes before a join that keeps few rows. The wanted keys, which must have the same types, are hashed into a
+    bitmap of fixed size: each million of them lets about 6% of the other rows through.
+    """
+    place = f"pmod(xxhash64({', '.join(keys)}), {SCREEN_BITS})"
+    word, bit = f"{place} DIV 64", f"shiftleft(1L, int({place} % 64))"
+    bitmap = wanted.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"_word = {word} AND (_bits & {bit}) <> 0"), "left_semi")
+
+
 def as_of_join(rows: DataFrame, changes: DataFrame, key: str, day: str, changed_on: str) -> DataFrame:
     """Add to each row its key's latest change on or before its day, or nulls. No row is lost or multiplied.
 

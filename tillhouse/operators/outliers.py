@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import may_match, skew_join
 
 WIDE_INTEGER = "DECIMAL(38, 0)"
 
@@ -14,18 +14,21 @@ def outliers(rows: DataFrame, key: str, value: str, deviations: int = 3) -> Data
     They gain the columns ``key_mean`` and ``key_stddev``. The statistics come from an aggregate that is joined
     back, since a window would hold all rows of a key in one task. Floating point cannot tell a value exactly
     on the limit from one just beyond it, so rows that come close are decided in integers where those fit.
+
+    Each distinct value of a key is judged once, and hardly any rows but the outliers are shuffled in full.
     """
-    wide, square = f"CAST({value} AS {WIDE_INTEGER})", f"try_multiply({value}, {value})"
-    statistics = rows.groupBy(key).agg(
+    valued = rows.selectExpr("*", f"{value} AS _value")
+    wide, square = f"CAST(_value AS {WIDE_INTEGER})", "try_multiply(_value, _value)"
+    statistics = valued.groupBy(key).agg(
         *named(
-            key_mean=f"avg({value})",
-            key_stddev=f"stddev_samp({value})",
-            _count=f"CAST(count({value}) AS {WIDE_INTEGER})",
-            _sum=f"try_sum({value})",
-            _squares=f"IF(count({square}) = count({value}), try_sum({square}), NULL)",
+            key_mean="avg(_value)",
+            key_stddev="stddev_samp(_value)",
+            _count=f"CAST(count(_value) AS {WIDE_INTEGER})",
+            _sum="try_sum(_value)",
+            _squares=f"IF(count({square}) = count(_value), try_sum({square}), NULL)",
         )
     )
-    distance, limit = f"abs({value} - key_mean)", f"{deviations} * key_stddev"
+    distance, limit = "abs(_value - key_mean)", f"{deviations} * key_stddev"
     # The same comparison, squared and multiplied out to clear every division.
     gap = f"(_count * {wide} - _sum)"
     spread = f"(_count * _squares - CAST(_sum AS {WIDE_INTEGER}) * _sum)"
@@ -34,4 +37,6 @@ def outliers(rows: DataFrame, key: str, value: str, deviations: int = 3) -> Data
     )
     is_outlier = f"{distance} > 0.999 * {limit} AND coalesce({exactly_beyond}, {distance} > {limit})"
     varying = statistics.where("key_stddev > 0")
-    return skew_join(rows, varying, key, where=is_outlier).drop("_count", "_sum", "_squares")
+    unusual = skew_join(valued.select(key, "_value").distinct(), varying, key, where=is_outlier)
+    on = [key, "_value"]
+    return skew_join(may_match(valued, unusual, on), unusual, on).drop("_value", "_count", "_sum", "_squares")

@@ -21,6 +21,8 @@ from tillhouse.sources.files import Folder
 APPENDS_PER_FOLD = 8
 # In sorted files a filter skips whole pages, so short pages let a lookup read little besides what it wants.
 ROWS_PER_SORTED_PAGE = 1000
+# Tables are rewritten whole and their earlier versions are kept, so they are packed tighter than by Spark's default.
+COMPRESSION = "zstd"
 
 
 class _Version(NamedTuple):
@@ -168,7 +170,7 @@ class StoredTable:
         if sort_by:
             writer = rows.sortWithinPartitions(*filter(None, [partition_by, sort_by])).write
             writer = writer.option("parquet.page.row.count.limit", ROWS_PER_SORTED_PAGE)
-        writer.parquet(f"{self._folder.path}/{folder}", partitionBy=partition_by)
+        writer.parquet(f"{self._folder.path}/{folder}", partitionBy=partition_by, compression=COMPRESSION)
         return self._folder.find(f"{folder}/{partition_by}=*") if partition_by else [folder]
 
     def _commit(
