@@ -60,6 +60,14 @@ def test_a_narrow_report_reads_few_columns_and_filters_in_the_scan(shop):
     assert not re.search("shipping_address|first_name|product_name", plan)
 
 
+@pytest.mark.parametrize("fact", ["fct_orders", "fct_order_items"])
+def test_columns_that_follow_from_others_are_not_shuffled(spark, one_row_dir, configure, fact):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "100"})
+    after_joins, before_joins = plan_of(Shop(spark, one_row_dir).read(fact)).split("Exchange", 1)
+    derived = "order_year|order_month|order_quarter|order_day_of_week|subtotal_amount|discount_percentage|has_discount"
+    assert re.search(derived, after_joins) and not re.search(derived, before_joins)
+
+
 def test_a_filter_on_a_key_reaches_both_sides_of_a_splittable_join(shop):
     assert plan_of(shop.read("fct_order_items").where("order_id = 5")).count("EqualTo(order_id,5)") == 2
 

@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
@@ -190,6 +191,17 @@ def test_csv_round_trip_keeps_nul_characters_beside_a_quote(spark, tmp_path):
     assert bag(read_csv(spark, str(tmp_path / "orders"), orders.schema)) == bag(orders)
 
 
+def test_compressed_csv_files_load_unchanged_into_a_tightly_packed_table(spark, warehouse, tmp_path):
+    # An address made up for the test.
+    orders = source(spark, "raw_orders", {"shipping_address": 'a, "b"\r\nc'}, {"order_id": 2})
+    write_csv(orders, str(tmp_path / "orders.csv"), compression="gzip")
+    assert {file.suffix for file in tmp_path.glob("orders.csv/part-*")} == {".gz"}
+    seed(warehouse, str(tmp_path), ["raw_orders"])
+    assert bag(warehouse.table(RAW, "raw_orders").read()) == bag(orders)
+    files = [pq.read_metadata(file) for file in tmp_path.rglob("part-*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
 @pytest.mark.parametrize(
     # Files deliberately corrupted for the test.
     "content",

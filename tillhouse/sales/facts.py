@@ -1,9 +1,15 @@
-"""The order and order line facts. Nothing is deduplicated: a repeated id on any side multiplies its rows."""
+"""The order and order line facts. Nothing is deduplicated: a repeated id on any side multiplies its rows.
+
+Once customers and products are too many to broadcast, each fact's rows are shuffled twice. Columns that follow from
+others are therefore worked out again after the joins, and Spark leaves them out of the shuffles.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions import classify, flag, if_positive, money, money_share, named, ratio
 from tillhouse.operators.joins import skew_join
+from tillhouse.sales.staging import HAS_LINE_DISCOUNT, HAS_ORDER_DISCOUNT, ORDER_CALENDAR, subtotal
 
 # The least dollars, products or units at which an order or a line is flagged.
 LARGE_ORDER_TOTAL = 100
@@ -18,6 +24,10 @@ PRICE_VS_CURRENT = classify(
 )
 
 
+def _with_formulas(rows: DataFrame, **formulas: str) -> DataFrame:
+    return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
+
+
 def _with_customer(orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
     customers = stg_customers.selectExpr(
         "customer_id",
@@ -39,7 +49,13 @@ def fct_orders(stg_orders: DataFrame, stg_customers: DataFrame, stg_order_items:
     baskets = stg_order_items.groupBy("order_id").agg(
         *named(products="count(DISTINCT product_id)", units="sum(quantity)")
     )
-    return _with_customer(skew_join(stg_orders, baskets, "order_id", "left"), stg_customers).selectExpr(
+    orders = _with_formulas(
+        _with_customer(skew_join(stg_orders, baskets, "order_id", "left"), stg_customers),
+        **ORDER_CALENDAR,
+        subtotal_amount=subtotal("total_amount", "shipping_cost", "tax_amount", "discount_amount"),
+        has_discount=HAS_ORDER_DISCOUNT,
+    )
+    return orders.selectExpr(
         "order_id",
         "customer_id",
         "customer_first_name",
@@ -83,9 +99,14 @@ def fct_order_items(
     Customers are joined to the orders first, which spares the lines, the largest table, one shuffle.
     """
     orders = _with_customer(stg_orders.drop("created_at", "has_discount"), stg_customers)
-    lines = skew_join(stg_order_items, orders, "order_id")
     net = "line_total_after_discount"
-    return skew_join(lines, stg_products.drop("created_at"), "product_id").selectExpr(
+    lines = _with_formulas(
+        skew_join(skew_join(stg_order_items, orders, "order_id"), stg_products.drop("created_at"), "product_id"),
+        **ORDER_CALENDAR,
+        discount_percentage=money_share("discount_applied", money(f"{net} + discount_applied")),
+        has_discount=HAS_LINE_DISCOUNT,
+    )
+    return lines.selectExpr(
         "order_item_id",
         "order_id",
         "product_id",

@@ -45,10 +45,26 @@ PRODUCT_RULES = {
     "is_active": "is_active",
 }
 
+# The columns of a cleaned order or line that follow from its other columns.
+ORDER_CALENDAR = {
+    "order_year": "year(order_date)",
+    "order_month": "month(order_date)",
+    "order_quarter": "quarter(order_date)",
+    "order_year_month": "date_format(order_date, 'yyyy-MM')",
+    "order_day_of_week": "dayname(order_date)",
+}
+HAS_ORDER_DISCOUNT = flag("discount_amount > 0")
+HAS_LINE_DISCOUNT = flag("discount_applied > 0")
+
 # The price bands, in dollars.
 PRICE_CATEGORY = classify({"budget": "price < 50", "mid_range": "price <= 150"}, otherwise="premium")
 
 
+def subtotal(total: str, shipping: str, tax: str, discount: str) -> str:
+    """What an order's goods cost before its discount."""
+    return money(f"{total} - {shipping} - {tax} + {discount}")
+
+
 @SqlModel
 def stg_orders(raw_orders: Relation) -> str:
     """Valid order headers with a subtotal, calendar parts and flags. Repeated rows and ids all stay.
@@ -68,18 +84,14 @@ def stg_orders(raw_orders: Relation) -> str:
         f"{shipping} AS shipping_cost",
         f"{tax} AS tax_amount",
         f"{discount} AS discount_amount",
-        f"{money(f'{total} - {shipping} - {tax} + {discount}')} AS subtotal_amount",
+        f"{subtotal(total, shipping, tax, discount)} AS subtotal_amount",
         f"{normalized('payment_method')} AS payment_method",
         "trim(shipping_address) AS shipping_address",
         "created_at",
-        "year(order_date) AS order_year",
-        "month(order_date) AS order_month",
-        "quarter(order_date) AS order_quarter",
-        "date_format(order_date, 'yyyy-MM') AS order_year_month",
-        "dayname(order_date) AS order_day_of_week",
+        *(f"{formula} AS {name}" for name, formula in ORDER_CALENDAR.items()),
         "order_status <=> 'delivered' AS is_completed",
         "order_status <=> 'cancelled' AS is_cancelled",
-        f"{flag('discount_amount > 0')} AS has_discount",
+        f"{HAS_ORDER_DISCOUNT} AS has_discount",
     ]
     return select_sql(raw_orders, columns, ORDER_RULES.values())
 
@@ -103,7 +115,7 @@ def stg_order_items(raw_order_items: Relation) -> str:
         f"{money_or_zero('quantity * unit_price')} AS calculated_line_total",
         f"{money(f'{gross} - {discount}')} AS line_total_after_discount",
         f"{money_share(discount, gross)} AS discount_percentage",
-        f"{flag('discount_applied > 0')} AS has_discount",
+        f"{HAS_LINE_DISCOUNT} AS has_discount",
         "created_at",
     ]
     return select_sql(raw_order_items, columns, ORDER_ITEM_RULES.values())

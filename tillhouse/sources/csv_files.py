@@ -54,10 +54,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return rows.selectExpr(*map(_exactly, schema))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files that ``read_csv`` reads back unchanged, but for empty text."""
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write a new folder of CSV files that ``read_csv`` reads back unchanged, but for empty text.
+
+    With a ``compression`` such as ``gzip`` they are read by as many tasks, since no CSV source is split anyway.
+    """
     rows.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
         path,
+        compression=compression,
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
