@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import as_text, bag, by_key, frame, source
 from tillhouse.plans.shop import Shop
@@ -10,6 +11,7 @@ from tillhouse.quality import checks, suite
 from tillhouse.quality.profile import profile_columns
 from tillhouse.quality.queries import silver_rejects
 from tillhouse.run import DEFAULT_RUN_DATE
+from tillhouse.sources import scratch
 from tillhouse.sources.schemas import SHOP_SOURCES
 
 
@@ -59,6 +61,29 @@ def test_a_suite_counts_the_same_failures(tables):
     }
 
 
+def test_more_values_are_tallied_by_more_tasks_and_not_by_larger_ones(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    monkeypatch.setattr(scratch, "SMALL_TASK_BYTES", 64_000, raising=False)
+    settings, largest = spark.conf.getAll, []
+    for count in (20_000, 120_000):
+        path = str(tmp_path / f"{count} ids, 100%")
+        spark.range(0, count, 1, 1).selectExpr("xxhash64(id) AS id").write.parquet(path)
+        given = {"child": spark.read.parquet(path), "parent": spark.range(1)}
+        orphans = suite.violations(given.get, [suite.relationships("child", "id", "parent")])
+        per_task = orphans.groupBy(F.spark_partition_id(), F.input_file_name()).count().toPandas()["count"]
+        assert per_task.sum() == count
+        largest.append(per_task.max())
+    assert largest[1] < 2 * largest[0]
+    assert spark.conf.getAll == settings
+
+
+def test_checks_follow_the_settings_of_the_session(spark, configure):
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo", "spark.sql.ansi.enabled": "false"})
+    rows = spark.range(2).selectExpr("timestamp_seconds(id * 0) AS at", "1 DIV id AS share")
+    found = suite.violations(lambda _: rows, [suite.unique("rows", "at"), suite.not_null("rows", "share")])
+    assert bag(found, "offending_value", "row_count") == {("1970-01-01 09:00:00", 2): 1, (None, 1): 1}
+
+
 def test_enforce_names_every_failed_check(tables):
     suite.enforce(tables.get, [suite.relationships("parent", "code", "child")])
     failing = [suite.unique("parent", "code"), suite.recency("child", "seen_on", 13, DEFAULT_RUN_DATE)]

@@ -3,7 +3,8 @@
 Every check is a tally of suspect rows by value. Uniqueness suspects every row and forgives values that occur
 once; a relationship suspects every row and forgives values that its parent also sends to the tally; the other
 checks suspect only the rows that break them. No two tables are joined, and tallies are combined before the shuffle,
-so a value held by most of a table costs no more than any other.
+so a value held by most of a table costs no more than any other. Nearly every key has a tally of its own, so the
+tallies are taken at once, in as many tasks as keeps each one's share small.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -16,6 +17,7 @@ from pyspark.sql.types import IntegralType
 from tillhouse.functions import flag, literal, named, one_of
 from tillhouse.functions.general import Scalar
 from tillhouse.operators.relations import literal_rows, union_all
+from tillhouse.sources.scratch import materialize_in_small_tasks
 
 Tables = Callable[[str], DataFrame]
 
@@ -98,7 +100,7 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     END"""
     return (
         _declared(offenders.sparkSession, checks)
-        .join(tallies, "check_no", "left")
+        .join(materialize_in_small_tasks(tallies), "check_no", "left")
         .selectExpr(*CHECK_KEY, f"{failures} AS failures", f"IF({failures} = 0, 'pass', 'fail') AS status")
     )
 
@@ -120,7 +122,7 @@ def measure_and_check(tables: Tables, table: str, checks: Sequence[Check]) -> tu
 
 def violations(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check and value that offends it, as text, with the number of rows that hold the value."""
-    offenders = _offenders(tables, checks)
+    offenders = materialize_in_small_tasks(_offenders(tables, checks))
     with_offenders = _declared(offenders.sparkSession, checks).where(f"counts <> '{ABSENCE}'")
     return offenders.join(with_offenders, "check_no").selectExpr(
         *CHECK_KEY, "coalesce(text, CAST(number AS STRING)) AS offending_value", "row_count"

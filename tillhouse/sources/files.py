@@ -25,6 +25,10 @@ class Folder:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files at or under the path."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         return self.read_bytes(name).decode()

@@ -1,12 +1,16 @@
 """Intermediate results, kept on shared storage so that they survive the loss of an executor."""
 
 import tempfile
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import Folder
 
+# Spark sizes a task by the compressed bytes that it reads. Short keys take some fifteen times that in a hash table.
+SMALL_TASK_BYTES = 8 * 2**20
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the Spark application."""
@@ -24,7 +28,42 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are written as Parquet, so later steps read only the columns they use and Spark plans them with
     true sizes in place of estimates.
     """
-    spark = rows.sparkSession
+    return _put_aside(rows.sparkSession, rows)
+
+
+def materialize_in_small_tasks(rows: DataFrame) -> DataFrame:
+    """``materialize`` for an aggregate with about as many groups as input rows: more input gives more tasks.
+
+    ``repartition`` could set their number too, but Spark would then no longer combine the rows of a frequent key
+    before the shuffle. The work runs in a session of its own, so that jobs beside it keep their settings.
+    """
+    spark, own = rows.sparkSession, rows.sparkSession.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    first_count = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    usual = int(spark.conf.get(first_count, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(usual, 2 * _input_bytes(rows) // SMALL_TASK_BYTES)
+    own.conf.set("spark.sql.shuffle.partitions", partitions)
+    own.conf.set(first_count, partitions)
+    own.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", SMALL_TASK_BYTES)
+    view = f"rows_{uuid4().hex}"
+    # Dropping a view uncaches its plan; the filter keeps that plan apart from the caller's.
+    rows.where("true").createGlobalTempView(view)
+    try:
+        return _put_aside(spark, own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"))
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def _put_aside(spark: SparkSession, rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """About the size of the files behind the rows, going by a hundred of them or so."""
+    files = sorted(rows.inputFiles())
+    sizes = [Folder(rows.sparkSession, unquote(file)).size() for file in files[:: len(files) // 100 + 1]]
+    return sum(sizes) * len(files) // max(len(sizes), 1)
