@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, by_key, frame, shuffled_bytes
+from tests.helpers import bag, by_key, counting_reads, frame, shuffled_bytes
 from tillhouse.functions import named
 from tillhouse.operators.graphs import connected_components, trace_to_root
 from tillhouse.operators.joins import as_of_join, skew_join
@@ -67,6 +67,32 @@ def test_timeline_in_blocks_equals_plain_windows(spark, id_spread):
     assert bag(along_timeline(rows, "key", "day", "id", measures, block_rows=50)) == bag(expected)
 
 
+@pytest.mark.parametrize(("keys", "passes"), [(100, 2), (2, 3)])
+def test_a_timeline_is_sized_in_one_pass_and_summarized_only_if_a_key_is_busy(spark, keys, passes):
+    rows, reads = counting_reads(spark.range(600).selectExpr("id", f"id % {keys} AS key", "id DIV 200 AS day"))
+    placed = along_timeline(rows, "key", "day", "id", {"place": running_sum("1")}, block_rows=50)
+    assert by_key(placed, "id", "place") == {number: number // keys + 1 for number in range(600)}
+    assert reads.value == passes * 600
+
+
+def test_the_blocks_of_a_timeline_grow_with_the_table(spark, configure, many_slices, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "64"})
+    monkeypatch.setattr("tillhouse.operators.timeline.MAX_BLOCKS", 4)
+    rows = spark.range(6400).selectExpr("id", "id DIV 6400 AS key", "id DIV 6400 AS day")
+    placed = along_timeline(rows, "key", "day", "id", {"place": running_sum("1")}, block_rows=64)
+    placed = placed.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(placed) == 6400 and (placed.place == placed.id + 1).all()
+    assert 2 <= placed.task.nunique() <= 6
+
+
+def test_a_timeline_may_be_sized_by_rows_with_nulls_and_copies_or_by_none(spark):
+    rows = spark.range(300).selectExpr("id", "id % 2 AS key", "id DIV 100 AS day")
+    untidy = rows.union(rows).union(rows.selectExpr("id", "NULL", "day")).union(rows.selectExpr("NULL", "key", "day"))
+    for sized_by in (untidy, rows.limit(0)):
+        placed = along_timeline(rows, "key", "day", "id", {"place": running_sum("1")}, sized_by, block_rows=50)
+        assert by_key(placed, "id", "place") == {number: number // 2 + 1 for number in range(300)}
+
+
 @pytest.mark.parametrize("within", [[], ["team"]])
 def test_positions_ranks_and_totals_equal_plain_windows(many_slices, scores, within):
     group = "PARTITION BY team" if within else ""
@@ -217,3 +243,13 @@ def test_ordinary_rows_are_not_shuffled_in_full_to_find_outliers(spark, configur
     unusual = outliers(rows, "key", "size")
     assert shuffled_bytes(unusual) < 10_000 * 500 / 20
     assert bag(unusual, "id") == {(number,): 1 for number in range(20)}
+
+
+def test_unusual_values_are_found_once_keeping_copies_and_leaving_out_nulls(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sizes = [900, 900, None, *[1] * 40]
+    rows, reads = counting_reads(frame(spark, key=[0] * len(sizes) + [None] * len(sizes), size=sizes * 2))
+    assert [(row.key, row.size) for row in outliers(rows, "key", "size").collect()] == [(0, 900)] * 2
+    # One pass for the statistics, one for the distinct values and one to fetch the outliers.
+    assert reads.value == 3 * 2 * len(sizes)
+    assert not outliers(rows.limit(0), "key", "size").collect()

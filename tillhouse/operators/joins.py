@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import all_of, month_number, named
 
-# The size of the bitmap by which rows are screened. It is broadcast, in 262,144 words at most.
+# The size of the bitmap by which rows are screened, a power of two. It is broadcast, in 262,144 words at most.
 SCREEN_BITS = 2**24
 
 
@@ -48,8 +48,9 @@ def may_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     It goes before a join that keeps few rows. The wanted keys, which must have the same types, are hashed into a
     bitmap of fixed size: each million of them lets about 6% of the other rows through.
     """
-    place = f"pmod(xxhash64({', '.join(keys)}), {SCREEN_BITS})"
-    word, bit = f"{place} DIV 64", f"shiftleft(1L, int({place} % 64))"
+    # Spark takes a quotient to be nullable, and would filter ``wanted`` for that in a scan that no other reader shares.
+    place = f"(xxhash64({', '.join(keys)}) & {SCREEN_BITS - 1})"
+    word, bit = f"shiftright({place}, 6)", f"shiftleft(1L, int({place} % 64))"
     bitmap = wanted.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
     return rows.join(F.broadcast(bitmap), F.expr(f"_word = {word} AND (_bits & {bit}) <> 0"), "left_semi")
 

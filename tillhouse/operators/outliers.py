@@ -39,4 +39,7 @@ def outliers(rows: DataFrame, key: str, value: str, deviations: int = 3) -> Data
     varying = statistics.where("key_stddev > 0")
     unusual = skew_join(valued.select(key, "_value").distinct(), varying, key, where=is_outlier)
     on = [key, "_value"]
-    return skew_join(may_match(valued, unusual, on), unusual, on).drop("_value", "_count", "_sum", "_squares")
+    # No unusual key or value is null. Given a plain equality, Spark would add a filter for that to only one of the
+    # two uses of ``unusual``, which then could not share their scan.
+    found = skew_join(may_match(valued, unusual, on), unusual, on, nulls_match=True)
+    return found.drop("_value", "_count", "_sum", "_squares")

@@ -73,11 +73,16 @@ def along_timeline(
     their ids come from a sample of the rows or, where those are costly to compute, of a cheaper relation ``sized_by``
     with about the same keys and ids. The sample goes by a hash of the id, so every part of the plan sees the same
     blocks. They affect only the speed, never the result.
+
+    The sample also tells the size of the table, and is thinned out if it would give more than ``MAX_BLOCKS``. Block
+    summaries come from an inner join with the busy keys, so Spark reads no rows for them if there are none.
     """
     sized_by = sized_by or rows
     block = f"{key}, _block_day, _block_no"
     samples = min(block_rows, SAMPLES_PER_BLOCK)
-    rows_per_sample = f"SELECT greatest({block_rows}, count(*) DIV {MAX_BLOCKS} + 1) DIV {samples} FROM {sized_by}"
+    rows_per_draw = block_rows // samples
+    rows_per_sample = f"SELECT {rows_per_draw} * (count(*) DIV {MAX_BLOCKS * samples} + 1) FROM drawn"
+    sampled_id = f"IF(pmod(xxhash64({row_id}), ({rows_per_sample})) = 0, {row_id}, NULL)"
 
     local, carried, combined = [], [], []
     for name, measure in measures.items():
@@ -91,13 +96,17 @@ def along_timeline(
         combined.append(f"{result} AS {name}")
 
     return f"""
-        WITH sampled AS (
+        WITH drawn AS (
+            SELECT DISTINCT {key}, {row_id}
+            FROM {sized_by}
+            WHERE {key} IS NOT NULL AND pmod(xxhash64({row_id}), {rows_per_draw}) = 0
+        ),
+        sampled AS (
             SELECT
                 {key},
-                sort_array(collect_set({row_id})) AS ids,
-                least(cardinality(collect_set({row_id})) DIV {samples} + 1, {MAX_RUNS_PER_KEY}) AS runs
-            FROM {sized_by}
-            WHERE pmod(xxhash64({row_id}), ({rows_per_sample})) = 0
+                sort_array(collect_list(_id)) AS ids,
+                least(cardinality(collect_list(_id)) DIV {samples} + 1, {MAX_RUNS_PER_KEY}) AS runs
+            FROM (SELECT {key}, {sampled_id} AS _id FROM drawn)
             GROUP BY {key}
         ),
         busy_keys AS (
@@ -108,15 +117,16 @@ def along_timeline(
         blocked AS (
             SELECT /*+ BROADCAST(busy_keys) */
                 given.*,
+                busy_keys.{key} IS NOT NULL AS _is_busy,
                 IF(_starts IS NULL, NULL, {day}) AS _block_day,
                 IF(_starts IS NULL, NULL, {range_number(row_id, "_starts", MAX_RUNS_PER_KEY - 1)}) AS _block_no
             FROM {rows} AS given LEFT JOIN busy_keys ON given.{key} = busy_keys.{key}
         ),
         own AS (SELECT *, {", ".join(local)} FROM blocked),
         carried AS (
-            SELECT {block}, {", ".join(carried)} FROM blocked WHERE _block_day IS NOT NULL GROUP BY {block}
+            SELECT {block}, {", ".join(carried)} FROM blocked WHERE _is_busy GROUP BY {block}
         )
-        SELECT own.* EXCEPT (_block_day, _block_no, {", ".join(measures)}), {", ".join(combined)}
+        SELECT own.* EXCEPT (_is_busy, _block_day, _block_no, {", ".join(measures)}), {", ".join(combined)}
         FROM own LEFT JOIN carried
             ON own.{key} = carried.{key}
             AND own._block_day = carried._block_day
