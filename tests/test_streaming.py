@@ -9,10 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
-from tests.helpers import bag, frame, source, stopping_before_commit
+from tests.helpers import bag, counting_reads, frame, source, stopping_before_commit
 from tillhouse.functions import named
 from tillhouse.inventory.stock import latest_counts
-from tillhouse.operators.lookups import near_values_of, with_keys_of
+from tillhouse.operators.lookups import near_values_of, outline_of, with_keys_of
 from tillhouse.plans.shop import Shop
 from tillhouse.quality.rejects import rejected_rows
 from tillhouse.sales.staging import ORDER_RULES
@@ -156,6 +156,42 @@ def test_streamed_profit_worked_by_hand(spark, one_row_dir, warehouse, tmp_path)
     assert bag(spark.table("gold.streamed_order_lines"), "estimated_profit") == {(30 - 5 - 3 * 4,): 1}
 
 
+def test_arrivals_are_read_once_and_repeats_multiply_across_deliveries(spark, one_row_dir, warehouse, tmp_path):
+    names, catalog = ("raw_order_items", "raw_orders"), Shop(spark, one_row_dir).read("current_products")
+
+    def deliver(lines: list[dict], headers: list[dict]) -> dict:
+        for name, rows in zip(names, (lines, headers)):
+            source(spark, name, *rows).write.mode("append").parquet(source_path(tmp_path, name))
+        streams, reads = zip(*(counting_reads(stream_source(spark, str(tmp_path), name)) for name in names))
+        match_order_lines(*streams, catalog, warehouse).awaitTermination()
+        assert [each.value for each in reads] == [len(lines), len(headers)]
+        return bag(spark.table("gold.streamed_order_lines"), "order_item_id")
+
+    early = {"order_item_id": 2, "order_id": 99, "created_at": "2025-07-03"}
+    assert deliver([{}, early, {"order_id": None}, {"created_at": None}], [{}]) == {(1,): 1}
+    assert deliver([{"order_item_id": None}], [{"customer_id": None}]) == {(1,): 1}
+    assert deliver([{}], [{}, {"order_id": 99, "created_at": "2025-06-26"}]) == {(1,): 4, (2,): 1}
+
+
+def test_logged_lines_and_headers_can_be_read_apart(spark, one_row_dir, warehouse, tmp_path):
+    orders = [{"order_id": number} for number in range(5 * ROWS_PER_SORTED_PAGE)]
+    streams = (landed(spark, tmp_path, name, *orders) for name in ("raw_order_items", "raw_orders"))
+    match_order_lines(*streams, Shop(spark, one_row_dir).read("current_products"), warehouse).awaitTermination()
+    for column in ("order_item_id", "customer_id"):
+        side = warehouse.table(SILVER, "order_arrivals").read().where(f"{column} IS NOT NULL")
+        assert len(side.collect()) == len(orders)
+        scan = side._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() <= len(orders) + ROWS_PER_SORTED_PAGE
+
+
+@pytest.mark.parametrize("key", ["id DIV 3", "xxhash64(id)", "IF(id % 2 = 0, NULL, -id * id)", "bigint(NULL)"])
+def test_an_outline_gives_the_same_lookups_as_its_rows(spark, key):
+    rows = spark.range(9000).where("id % 1000 < 700").selectExpr(f"{key} AS id", "2 * (id DIV 100) AS day")
+    outline = outline_of(rows, "id", "day")
+    for column in rows.columns:
+        assert near_values_of(outline, column, column) == near_values_of(rows, column, column)
+
+
 def test_a_lookup_reads_no_more_rows_as_the_history_grows(spark, warehouse):
     history, rows_read = warehouse.table(SILVER, "history"), set()
     for batch in range(26):

Read each batch once in stream_order_line_facts

Symptom: stream_order_line_facts read and cleaned the landed files of every batch seven times.
Evidence: The log's write, four lookup passes and two join sides each ran the batch again: 19.7 M rows read for 2.8 M landed, at 10 times sf0.1.
Fix: A batch is read once for the arrivals log and matched from there; lines are logged before headers so each join side skips the other's pages, and the lookups share one small outline of the batch's days and ids.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1699 -> 995 s, shuffle 1.72 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 2.22 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7127 -> 3466 s, shuffle 15.53 -> 15.34 GB, spill 0.12 -> 0.12 GB, read 33.42 -> 12.04 GB, longest task 44 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1506 -> 967 s, shuffle 1.78 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 2.18 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions import named
 from tillhouse.operators.joins import skew_join
 
+FINEST_CELL_BITS = 4
 MAX_CELLS = 4096
 MAX_SPANS = 64
 
@@ -20,7 +21,7 @@ def near_values_of(rows: DataFrame, formula: str, column: str, typed: str = "{}L
     It lists up to ``MAX_SPANS`` spans, which leave out the widest gaps. ``typed`` turns an integer into a bound.
     """
     values = rows.selectExpr(f"{formula} AS value").where("value IS NOT NULL")
-    for bits in range(4, 64, 8):
+    for bits in range(FINEST_CELL_BITS, 64, 8):
         cells = values.groupBy(*named(cell=f"shiftright(bigint(value), {bits})"))
         cells = sorted(cells.agg(*named(low="min(value)", high="max(value)")).take(MAX_CELLS + 1))
         if len(cells) <= MAX_CELLS:
@@ -33,6 +34,16 @@ def near_values_of(rows: DataFrame, formula: str, column: str, typed: str = "{}L
     return " OR ".join(f"{column} >= {low} AND {column} <= {high}" for low, high in zip(bounds[::2], bounds[1::2]))
 
 
+def outline_of(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Fewer rows that give ``near_values_of`` the same conditions, on an integer key and on some other columns.
+
+    Of the keys in one cell only the least and the greatest are kept, since no span starts or ends between them.
+    """
+    cells = rows.groupBy(*columns, *named(cell=f"shiftright(bigint({key}), {FINEST_CELL_BITS})"))
+    ends = cells.agg(*named(low=f"min({key})", high=f"max({key})"))
+    return ends.selectExpr(*columns, f"explode(array_distinct(array(low, high))) AS {key}")
+
+
 def with_keys_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows whose integer key occurs in the batch."""
     return skew_join(stored.where(near_values_of(batch, key, key)), batch.select(key).distinct(), key, "left_semi")

@@ -12,7 +12,8 @@ from typing import Any, NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.catalog import register_folder, register_partitions
@@ -79,22 +80,23 @@ class StoredTable:
         rows: DataFrame,
         partition_by: str | None = None,
         batch_id: int | None = None,
-        sort_by: str | None = None,
+        sort_by: str | Sequence[str] | None = None,
         progress: Any = None,
     ) -> None:
         """Add rows. If they bring new columns, the rows already stored read as null there.
 
         Every eight appends are folded into one write, every eight of those into one, and so on. A million appends so
-        leave fewer than fifty writes to read. ``sort_by`` names a column by which readers will filter.
+        leave fewer than fifty writes to read. ``sort_by`` gives the columns or formulas by which readers will filter.
         """
+        order = [sort_by] if isinstance(sort_by, str) else sort_by or []
         if self._is_new(batch_id):
             version = self._current()
             writes, count = list(version.writes), _writes_to_fold(version.appends)
             if count > 1:
-                small, keys = self._read(chain(*writes[-count:])), list(filter(None, [partition_by, sort_by]))
+                small, keys = self._read(chain(*writes[-count:])), _sort_keys(partition_by, order)
                 together = small.repartitionByRange(*keys) if keys else small.hint("rebalance")
-                writes[-count:] = [self._write(together, partition_by, sort_by)]
-            writes.append(self._write(rows, partition_by, sort_by))
+                writes[-count:] = [self._write(together, partition_by, order)]
+            writes.append(self._write(rows, partition_by, order))
             self._commit(rows, partition_by, writes, version.appends + 1, batch_id, progress)
         self.register()
 
@@ -164,11 +166,11 @@ class StoredTable:
             return self.spark.createDataFrame([], schema).where("false")
         return self.spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths).select(schema.names)
 
-    def _write(self, rows: DataFrame, partition_by: str | None, sort_by: str | None = None) -> list[str]:
+    def _write(self, rows: DataFrame, partition_by: str | None, sort_by: Sequence[str] = ()) -> list[str]:
         folder = _write_prefix(self._current().number + 1) + uuid4().hex[:8]
         writer = rows.write
         if sort_by:
-            writer = rows.sortWithinPartitions(*filter(None, [partition_by, sort_by])).write
+            writer = rows.sortWithinPartitions(*_sort_keys(partition_by, sort_by)).write
             writer = writer.option("parquet.page.row.count.limit", ROWS_PER_SORTED_PAGE)
         writer.parquet(f"{self._folder.path}/{folder}", partitionBy=partition_by, compression=COMPRESSION)
         return self._folder.find(f"{folder}/{partition_by}=*") if partition_by else [folder]
@@ -188,6 +190,10 @@ class StoredTable:
         self._folder.write_text(_version_file(version.number), json.dumps(version._asdict()))
 
 
+def _sort_keys(partition_by: str | None, sort_by: Sequence[str]) -> list[Column]:
+    return [F.expr(key) for key in [partition_by, *sort_by] if key]
+
+
 def _writes_to_fold(appends: int) -> int:
     """How many of the latest writes to make one, after so many appends."""
     if appends == 0 or appends % APPENDS_PER_FOLD:

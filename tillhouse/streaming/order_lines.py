@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions import month_number
 from tillhouse.operators.joins import skew_join
-from tillhouse.operators.lookups import near_values_of
+from tillhouse.operators.lookups import near_values_of, outline_of
 from tillhouse.operators.relations import distinct_values
 from tillhouse.sales.facts import LINE_PROFIT
 from tillhouse.sales.staging import stg_order_items, stg_orders
@@ -18,6 +18,8 @@ STREAMED_ORDER_LINES = "streamed_order_lines"
 
 LINE_COLUMNS = ("order_item_id", "order_id", "product_id", "quantity", "line_total_after_discount")
 HEADER_COLUMNS = ("order_id", "customer_id", "order_date", "order_status")
+# Lines are logged before headers, so that a reader of one kind skips the pages of the other.
+ARRIVAL_ORDER = ("order_item_id IS NULL", "order_id")
 
 
 def match_order_lines(
@@ -33,26 +35,37 @@ def match_order_lines(
     Either side may arrive first, by any delay. Both are logged in ``silver.order_arrivals`` by month of
     creation, and a batch looks for partners only on the days that the time limit allows and near its own order
     ids. A pair is written by the batch that brings its second half.
+
+    A batch is read and cleaned once, for the log, and is matched from there.
     """
     arrivals = warehouse.table(SILVER, ORDER_ARRIVALS)
     facts = warehouse.table(GOLD, STREAMED_ORDER_LINES)
     catalog = materialize(current_products.select("product_id", "product_category", "cost"))
     limit = f"INTERVAL {within_days} DAYS"
-    first_month, last_month = month_number(f"created_at - {limit}"), month_number(f"created_at + {limit}")
+    first_day, last_day = f"created_day - {within_days}", f"created_day + {within_days}"
+    first_month, last_month = (month_number(f"date_from_unix_date({day})") for day in (first_day, last_day))
     months_in_reach = f"explode(sequence({first_month}, {last_month}))"
-    days_in_reach = f"explode(sequence(created_day - {within_days}, created_day + {within_days}))"
+    days_in_reach = f"explode(sequence({first_day}, {last_day}))"
+
+    def logged_near(arrived: DataFrame) -> DataFrame:
+        outline = outline_of(arrived, "order_id", "created_day").cache()
+        try:
+            return (
+                arrivals.read_partitions(distinct_values(outline, months_in_reach))
+                .where(near_values_of(outline.select("created_day").distinct(), days_in_reach, "created_day"))
+                .where(near_values_of(outline, "order_id", "order_id"))
+            )
+        finally:
+            outline.unpersist()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         logged = batch.selectExpr("*", f"{batch_id}L AS batch_id", f"{month_number('created_at')} AS created_month")
-        arrivals.append(logged.hint("rebalance", "created_month"), "created_month", batch_id, sort_by="order_id")
-
-        nearby = (
-            arrivals.read_partitions(distinct_values(batch, months_in_reach))
-            .where(near_values_of(batch.select("created_day").distinct(), days_in_reach, "created_day"))
-            .where(near_values_of(batch, "order_id", "order_id"))
-        )
-        earlier = nearby.where(f"batch_id < {batch_id}")
-        pairs = _pairs(batch, nearby, limit).unionByName(_pairs(earlier, batch, limit))
+        arrivals.append(logged.hint("rebalance", "created_month"), "created_month", batch_id, sort_by=ARRIVAL_ORDER)
+
+        arrived = arrivals.read_last_write()
+        # The first batch, often a whole backlog, has no earlier partners to look up.
+        earlier = logged_near(arrived).where(f"batch_id < {batch_id}") if batch_id else arrived.where("false")
+        pairs = _pairs(arrived, earlier.unionByName(arrived), limit).unionByName(_pairs(earlier, arrived, limit))
         facts.append(_priced(pairs, catalog), batch_id=batch_id)
 
     lines = stg_order_items(raw_order_items).select(*LINE_COLUMNS, "created_at")
