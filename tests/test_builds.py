@@ -7,6 +7,7 @@ from tillhouse.cli import main
 from tillhouse.plans import builds, queries
 from tillhouse.plans.models import MODELS, inputs_of, with_upstream
 from tillhouse.plans.shop import Shop
+from tillhouse.quality import suite
 from tillhouse.quality.declared import FRESHNESS_COLUMNS
 from tillhouse.run import Run
 from tillhouse.sources.csv_files import csv_path, write_csv
@@ -46,6 +47,18 @@ def test_a_stopped_build_is_finished_by_the_next_and_clean_data_passes(spark, cs
     assert len(stamps) == 1
 
 
+def test_the_checks_of_a_build_scan_each_relation_once(spark, csv_dir, monkeypatch):
+    plans, tally = [], suite.materialize_in_small_tasks
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return tally(rows)
+
+    monkeypatch.setattr(suite, "materialize_in_small_tasks", record)
+    builds.medallion_build(spark, csv_dir)
+    assert "".join(plans).count("FileScan") == len(builds.AREAS["shop"])
+
+
 def test_views_follow_their_raw_tables_and_tables_wait_for_the_next_run(spark, tmp_path):
     run = Run(warehouse_dir=str(tmp_path))
     raw_orders = Shop(spark, run=run).warehouse.table(RAW, "raw_orders")

@@ -61,6 +61,24 @@ def test_a_suite_counts_the_same_failures(tables):
     }
 
 
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_a_parent_key_is_judged_alike_with_and_without_relationships_to_it(spark, kind):
+    ids = {"parent": [1, 1, 2, 3, 3, 3, None, None], "child": [1, 2, 2, 4, 4, None], "other": [3, 5]}
+    given = {name: frame(spark, id=values).selectExpr(f"{kind}(id) AS id") for name, values in ids.items()}
+    given["empty"] = given["parent"].limit(0)
+    keys = [*suite.primary_key("parent", "id"), suite.unique("empty", "id")]
+    links = [("child", "parent"), ("empty", "parent"), ("other", "parent"), ("parent", "empty")]
+
+    def found(declared: list[suite.Check]):
+        return bag(suite.violations(given.get, declared), "check_name", "table_name", "offending_value", "row_count")
+
+    relationships = [suite.relationships(child, "id", parent) for child, parent in links]
+    on_keys, orphans = found(keys), found(relationships)
+    assert set(on_keys) == {("unique", "parent", "1", 2), ("unique", "parent", "3", 3), ("not_null", "parent", None, 2)}
+    assert {row[1:] for row in orphans if row[1] != "parent"} == {("child", "4", 2), ("other", "5", 1)}
+    assert found(keys + relationships) == on_keys + orphans
+
+
 def test_more_values_are_tallied_by_more_tasks_and_not_by_larger_ones(spark, configure, monkeypatch, tmp_path):
     configure({"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
     monkeypatch.setattr(scratch, "SMALL_TASK_BYTES", 64_000, raising=False)

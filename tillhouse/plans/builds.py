@@ -3,6 +3,7 @@
 Each table is replaced all at once, so a build that was stopped is finished by simply running it again.
 """
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,7 +14,7 @@ from tillhouse.plans.models import MODELS, layer_of, with_upstream
 from tillhouse.plans.shop import Shop
 from tillhouse.quality import declared
 from tillhouse.quality.profile import profile_columns
-from tillhouse.quality.suite import CHECK_KEY, measure_and_check, run_checks
+from tillhouse.quality.suite import CHECK_KEY, Check, measure_and_check, run_checks
 from tillhouse.run import Run
 from tillhouse.session import side_by_side
 from tillhouse.sources.csv_files import seed
@@ -102,7 +103,7 @@ def medallion_build(spark: SparkSession, csv_dir: str, run: Run = Run()) -> Data
 
 
 def build_area(shop: Shop, area: str, csv_dir: str | None = None, full_refresh: bool = False) -> DataFrame:
-    """Publish a subject area with everything upstream, and run each relation's checks as soon as it is there.
+    """Publish a subject area with everything upstream, and check its relations as soon as they are there.
 
     With a ``csv_dir``, the area's sources are loaded from it first. Incremental models are merged unless
     ``full_refresh`` is set. Failed checks stop nothing: their outcomes replace the table ``audit.<area>_checks``,
@@ -116,15 +117,29 @@ def build_area(shop: Shop, area: str, csv_dir: str | None = None, full_refresh:
     if csv_dir:
         seed(shop.warehouse, csv_dir, [name for name in everything if layer_of(name) == RAW])
 
-    def publish_and_check(name: str) -> tuple[int, list[Row]]:
-        own = [check for check in checks if check.table == name]
-        for needed in [name, *(check.parent for check in own if check.parent)]:
-            shop.publish(needed, after=everything, incremental=not full_refresh)
-        return measure_and_check(shop.read, name, own)
+    def publish(name: str) -> None:
+        shop.publish(name, after=everything, incremental=not full_refresh)
+
+    def publish_and_check(relations: list[str]) -> dict[str, tuple[int, list[Row]]]:
+        own = [check for check in checks if check.table in relations]
+        side_by_side(shop.spark, publish, [*relations, *(check.parent for check in own if check.parent)])
+        return measure_and_check(shop.read, relations, own)
 
     # The last relations have the longest chains behind them, so they are started first.
-    order = names[::-1]
-    return _report(shop, area, dict(zip(order, side_by_side(shop.spark, publish_and_check, order))))
+    groups = _checked_together(names[::-1], checks)
+    return _report(shop, area, ChainMap(*side_by_side(shop.spark, publish_and_check, groups)))
+
+
+def _checked_together(names: Sequence[str], checks: Sequence[Check]) -> list[list[str]]:
+    """The relations in groups. Those of a layer that foreign keys link form one, so that a parent is scanned once.
+
+    Each other relation stays alone: it has no scan to share, and would only make the group's tasks larger.
+    """
+    linked = {name for check in checks if check.parent for name in (check.table, check.parent)}
+    groups = {}
+    for name in names:
+        groups.setdefault(layer_of(name) if name in linked else name, []).append(name)
+    return list(groups.values())
 
 
 def _report(shop: Shop, area: str, measured: Mapping[str, tuple[int, list[Row]]]) -> DataFrame:

@@ -4,10 +4,11 @@ Every check is a tally of suspect rows by value. Uniqueness suspects every row a
 once; a relationship suspects every row and forgives values that its parent also sends to the tally; the other
 checks suspect only the rows that break them. No two tables are joined, and tallies are combined before the shuffle,
 so a value held by most of a table costs no more than any other. Nearly every key has a tally of its own, so the
-tallies are taken at once, in as many tasks as keeps each one's share small.
+tallies are taken at once, in as many tasks as keeps each one's share small. A parent's key is sent only once: the
+tally of the relationship also shows whether it is unique.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -112,12 +113,15 @@ def enforce(tables: Tables, checks: Sequence[Check]) -> None:
         raise ChecksFailed(", ".join(f"{each.check_name} on {each.table_name}.{each.column_name}" for each in failed))
 
 
-def measure_and_check(tables: Tables, table: str, checks: Sequence[Check]) -> tuple[int, list[Row]]:
-    """A table's row count and the rows of ``run_checks``, both from the same scan."""
-    every_row = Check(table, None, "row_count", suspects="true")
-    outcomes = run_checks(tables, [every_row, *checks]).collect()
-    (row_count,) = (outcome.failures for outcome in outcomes if outcome.column_name is None)
-    return row_count, [outcome for outcome in outcomes if outcome.column_name is not None]
+def measure_and_check(
+    tables: Tables, names: Sequence[str], checks: Sequence[Check]
+) -> dict[str, tuple[int, list[Row]]]:
+    """Each named table's row count and its rows of ``run_checks``, both from the same scan."""
+    every_row = [Check(name, None, "row_count", suspects="true") for name in names]
+    outcomes = run_checks(tables, [*every_row, *checks]).collect()
+    row_counts = {each.table_name: each.failures for each in outcomes if each.column_name is None}
+    checked = [each for each in outcomes if each.column_name is not None]
+    return {name: (row_counts[name], [each for each in checked if each.table_name == name]) for name in names}
 
 
 def violations(tables: Tables, checks: Sequence[Check]) -> DataFrame:
@@ -138,16 +142,42 @@ def _declared(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
 def _offenders(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """The values that each check suspects and doesn't forgive, with their row counts."""
     involved = dict.fromkeys(name for check in checks for name in (check.table, check.parent) if name)
+    shared = _shared_tallies(checks)
+    forgiven = {number: check.forgiven_rows for number, check in enumerate(checks) if check.forgiven_rows}
+    repeated_in_parent = "parent_rows > 1 AND (number IS NOT NULL OR text IS NOT NULL)"
     return (
-        union_all(_contributions(name, tables(name), checks) for name in involved)
-        .groupBy("check_no", "forgiven_rows", "number", "text")
-        .agg(*named(row_count="count(*)", has_parent="bool_or(is_parent)"))
-        .where("row_count > forgiven_rows AND NOT has_parent")
+        union_all(_contributions(name, tables(name), checks, shared.values()) for name in involved)
+        .groupBy("check_no", "number", "text")
+        .agg(*named(all_rows="count(*)", parent_rows="count_if(is_parent)"))
+        # A value that the parent holds is no orphan, so it can offend only the parent's own check, if there is one.
+        .where(f"IF(parent_rows = 0, all_rows > {_of_check(forgiven, 0)}, {repeated_in_parent})")
+        .selectExpr(
+            f"IF(parent_rows = 0, check_no, {_of_check(shared, None)}) AS check_no",
+            "number",
+            "text",
+            "IF(parent_rows = 0, all_rows, parent_rows) AS row_count",
+        )
+        .where("check_no IS NOT NULL")
     )
 
 
-def _contributions(table: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """What one table sends to the tallies: its suspect values, and all its values where it is a parent."""
+def _shared_tallies(checks: Sequence[Check]) -> dict[int, int]:
+    """The numbers of the uniqueness checks on parents' keys, each under that of one relationship to the key."""
+    by_key = {unique(check.parent, check.column): number for number, check in enumerate(checks) if check.parent}
+    return {number: checks.index(check) for check, number in by_key.items() if check in checks}
+
+
+def _of_check(values: Mapping[int, int], otherwise: int | None) -> str:
+    """The value that is listed under the row's ``check_no``."""
+    cases = " ".join(f"WHEN {number} THEN {value}" for number, value in values.items())
+    return f"CASE check_no {cases} ELSE {literal(otherwise)} END" if values else literal(otherwise)
+
+
+def _contributions(table: str, rows: DataFrame, checks: Sequence[Check], shared: Collection[int]) -> DataFrame:
+    """What one table sends to the tallies: its suspect values, and all its values where it is a parent.
+
+    The checks numbered in ``shared`` are answered by another's tally, and send nothing.
+    """
     integers = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
 
     def entry(check_no: int, check: Check, is_parent: bool) -> str:
@@ -155,13 +185,13 @@ def _contributions(table: str, rows: DataFrame, checks: Sequence[Check]) -> Data
         number, text = (check.column, "NULL") if check.column in integers else ("NULL", check.column or "NULL")
         return f"""struct(
             {check_no} AS check_no,
-            {check.forgiven_rows} AS forgiven_rows,
             CAST({number} AS BIGINT) AS number,
             CAST({text} AS STRING) AS text,
             {is_parent} AS is_parent,
             {"true" if is_parent else flag(check.suspects)} AS is_sent
         )"""
 
-    own = [entry(number, check, is_parent=False) for number, check in enumerate(checks) if check.table == table]
-    as_parent = [entry(number, check, is_parent=True) for number, check in enumerate(checks) if check.parent == table]
+    tallied = [(number, check) for number, check in enumerate(checks) if number not in shared]
+    own = [entry(number, check, is_parent=False) for number, check in tallied if check.table == table]
+    as_parent = [entry(number, check, is_parent=True) for number, check in tallied if check.parent == table]
     return rows.selectExpr(f"inline(array({', '.join(own + as_parent)}))").where("is_sent")
